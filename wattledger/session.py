@@ -1,0 +1,27 @@
+"""A Spark session with the settings that suit these jobs. The library also runs on any session of your own."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # The streams never forget a key, so their state belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session in which ``settings`` come first, then the cluster's configuration, then the defaults above."""
+    builder = SparkSession.builder.appName("wattledger").config(map=dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for name, value in DEFAULT_SETTINGS.items():
+        if not configured.contains(name):
+            spark.conf.set(name, value)
+    return spark
