@@ -1,0 +1,45 @@
+"""Running aggregates in Spark's state store, mirrored in a stored table after each batch.
+
+No row is dropped for being late, so there is no watermark. Each batch hands on the new totals of
+the keys that it changed, and upserting totals is safe to repeat. On a cluster, keep the state in
+RocksDB, as :func:`wattledger.session.build_session` does.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wattledger.operators.kpi import category_kpis, category_sums
+from wattledger.operators.stage_log import failure_windows
+from wattledger.schema import CATEGORY, RUN_DATE, TableSpec, struct_of, types_of
+from wattledger.sources.parquet_table import ParquetTable
+from wattledger.sources.scratch import materialize
+from wattledger.streaming.runner import process_available
+
+
+def track_category_kpis(declarations: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Keep the category figures of a stream of declarations current at ``path``, and return them.
+
+    The state is one row of unrounded sums per date and category; only totals are ever rounded.
+    """
+    return _mirror(category_kpis(category_sums(declarations)), [RUN_DATE, CATEGORY], path, checkpoint)
+
+
+def track_stage_failures(log: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Keep the failure counts and alerts per stage and five minutes current at ``path``, and return them.
+
+    The state holds the key of every try, so that one logged twice counts once, and one row per window.
+    The table is partitioned by the day on which a window starts.
+    """
+    windows = failure_windows(log).withColumn(RUN_DATE, F.col("window_start").cast("date"))
+    return _mirror(windows, [RUN_DATE, "window_start", "stage"], path, checkpoint).drop(RUN_DATE)
+
+
+def _mirror(totals: DataFrame, keys: Sequence[str], path: str, checkpoint: str) -> DataFrame:
+    spec = TableSpec("running_totals", struct_of(types_of(totals.schema)), tuple(keys), max_text_length=None)
+    table = ParquetTable(totals.sparkSession, path, spec)
+    process_available(totals, checkpoint, lambda changed, _number: table.upsert(materialize(changed)), "update")
+    return table.read()
