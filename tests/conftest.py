@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_data import write_awkward_tables, write_empty_tables
 from wattledger.session import build_session
 
 
@@ -56,3 +57,31 @@ def settings(spark):
 def as_if_large(settings) -> None:
     """Make small inputs take the paths of large ones: nothing is broadcast, and partitions are not merged."""
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    """A data folder of small tables with odd rows."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """A data folder whose tables have no rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    """The sample data at the middle scale."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    """The sample data, then the awkward tables."""
+    return request.getfixturevalue(request.param)

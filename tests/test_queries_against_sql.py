@@ -1,4 +1,4 @@
-"""Every query whose result SQL can state, against DuckDB on the sample data."""
+"""The ready-made queries against their DuckDB SQL, and on tables without rows."""
 
 from __future__ import annotations
 
@@ -7,10 +7,23 @@ import pytest
 from tests.comparison import assert_matches_sql
 from wattledger.queries.catalog import all_queries, sql_of
 
-STATED = [pytest.param(query, sql_of(query), id=name) for name, query in all_queries().items() if sql_of(query)]
+STATED = [pytest.param(query, id=name) for name, query in all_queries().items() if sql_of(query)]
 
+# These two describe their inputs, and so have rows even if the inputs have none.
+ROWS_WITHOUT_DATA = {"warehouse_init": 19, "quality_gate_any_table": 3}
 
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_on_sample_data(spark, data_root, query, sql):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+
+@pytest.mark.parametrize("query", STATED)
+def test_on_sample_data(spark, sample_dir, query):
+    assert_matches_sql(query(spark, sample_dir), sql_of(query), sample_dir)
+
+
+@pytest.mark.parametrize("query", STATED)
+def test_on_awkward_data_with_the_plans_of_large_data(spark, awkward_dir, as_if_large, settings, query):
+    settings({"spark.sql.session.timeZone": "America/New_York"})
+    assert_matches_sql(query(spark, awkward_dir), sql_of(query), awkward_dir)
+
+
+@pytest.mark.parametrize("name", all_queries())
+def test_on_empty_tables(spark, empty_dir, name):
+    assert len(all_queries()[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)

@@ -77,15 +77,6 @@ def absent_columns(wanted: Sequence[str]) -> Column:
     return F.array_except(F.lit(list(wanted)).cast("array<string>"), "column_names")
 
 
-def sound_records() -> Column:
-    """The records of a parsed file if its status is ``ok``, else null.
-
-    Exploding this is cheaper than filtering on the status, because Spark would push such a filter
-    below the parsing and so parse each file once for every use of the result.
-    """
-    return F.when(F.col("status") == "ok", F.col("records"))
-
-
 def read_fields(files: DataFrame, names: Sequence[str], audited: bool = False) -> tuple[DataFrame, dict[str, Column]]:
     """One row per record, and for each column name the expression that gives its unquoted text there.
 
@@ -99,9 +90,9 @@ def read_fields(files: DataFrame, names: Sequence[str], audited: bool = False) -
         .select(
             *kept,
             *(positions[slot].alias(f"_position_{slot}") for slot in slots),
-            (F.col("records") if audited else sound_records()).alias("_records"),
+            "records" if audited else _if_sound("records"),
         )
-        .withColumn("_record", F.explode_outer("_records"))
+        .withColumn("_record", F.explode_outer("records"))
         .where(F.col("_record").isNotNull())
         .withColumn("_fields", csv_text.split_fields(F.col("_record")))
         .select(*kept, *(csv_text.unquote(F.get("_fields", f"_position_{s}")).alias(f"_text_{s}") for s in slots))
@@ -117,8 +108,8 @@ def explode_fields(files: DataFrame) -> DataFrame:
     """
     return (
         parse_files(files)
-        .select(*_other_columns(files), "column_names", sound_records().alias("_records"))
-        .withColumn("_record", F.explode_outer("_records"))
+        .select(*_other_columns(files), _if_sound("column_names"), _if_sound("records"))
+        .withColumn("_record", F.explode_outer("records"))
         .withColumn("_fields", csv_text.split_fields(F.col("_record")))
         .select("*", F.posexplode_outer("column_names").alias("position", "column_name"))
         .select(
@@ -140,5 +131,14 @@ def normalize_columns(table: DataFrame) -> DataFrame:
     return table.toDF(*names)
 
 
+def _if_sound(name: str) -> Column:
+    """A column of a parsed file if its status is ``ok``, else null.
+
+    Exploding this is cheaper than filtering on the status, because Spark would push such a filter
+    below the parsing and so parse each file once for every use of the result.
+    """
+    return F.when(F.col("status") == "ok", F.col(name)).alias(name)
+
+
 def _other_columns(files: DataFrame) -> list[str]:
     return [name for name in files.columns if name != TEXT]

@@ -74,7 +74,7 @@ def run_days(dates: Iterable[date], locations: Locations, spec: QualitySpec = DE
         "date_execution date, failed_stage string, rows_extracted bigint",
     )
     succeeded = [day for day, stage in failed_stage.items() if stage is None]
-    summaries = on_dates(loaded.indicators.summaries(), succeeded)
+    summaries = on_dates(loaded.indicators.summaries, succeeded)
     write_reports(daily_reports(on_dates(runs, succeeded), summaries), locations.reports)
     status = F.when(F.col("failed_stage").isNull(), "SUCCESS").otherwise("FAILED")
     return join_per_date(runs, summaries, "left").select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -21,10 +21,10 @@ def store_versions(snapshots: DataFrame, path: str) -> DataFrame:
     return snapshots.sparkSession.read.schema(versions.schema).parquet(path)
 
 
-def update_site_sketches(snapshots: DataFrame, path: str, rerun: Iterable[date] = ()) -> DataFrame:
+def update_site_sketches(snapshots: DataFrame, path: str, rerun: Collection[date] = ()) -> DataFrame:
     """Sketch the sites of the dates that have no stored sketch yet, or are in ``rerun``, and return all sketches."""
     spark = snapshots.sparkSession
     store = DatedFolder(spark, path, site_sketches(snapshots).schema)
     up_to_date = set(store.dates()).difference(rerun)
-    store.write(site_sketches(snapshots.where(~F.col(RUN_DATE).isin(list(up_to_date)))))
+    store.replace(site_sketches(snapshots.where(~F.col(RUN_DATE).isin(list(up_to_date)))), rerun)
     return store.read()

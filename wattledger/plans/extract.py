@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -17,7 +17,7 @@ from wattledger.operators.csv_types import DECLARED_TYPES
 from wattledger.operators.run_dates import on_dates
 from wattledger.schema import CONTENT, CRITICAL, RUN_DATE
 from wattledger.sources.lake import Lake
-from wattledger.sources.landing import Deliveries, LandingZone
+from wattledger.sources.landing import LandingZone
 from wattledger.sources.literals import literal_table
 from wattledger.sources.scratch import scratch_scope
 
@@ -64,7 +64,7 @@ def extract_dates(
     dates = sorted(set(landing.dates() if dates is None else dates))
     deliveries = landing.current_deliveries(dates)
     with scratch_scope(landing.spark):
-        texts = deliveries.texts()
+        texts = landing.read(deliveries)
         extractions = _audit(dates, deliveries, texts, critical)
         _store([extraction for extraction in extractions if extraction.accepted], texts, lake)
     for extraction in extractions:
@@ -80,7 +80,9 @@ def extraction_table(spark: SparkSession, extractions: Iterable[Extraction]) ->
     return literal_table(spark, map(asdict, extractions), REPORT_LAYOUT)
 
 
-def _audit(dates: Sequence[date], deliveries: Deliveries, texts: DataFrame, critical: Sequence[str]) -> list[Extraction]:
+def _audit(
+    dates: Sequence[date], deliveries: Mapping[date, int], texts: DataFrame, critical: Sequence[str]
+) -> list[Extraction]:
     def all_names(names):
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.sort_array(names)))))
 
@@ -104,18 +106,16 @@ def _audit(dates: Sequence[date], deliveries: Deliveries, texts: DataFrame, crit
             all_names("extra").alias("extra"),
         )
     )
-    by_date, listed = {row[RUN_DATE]: row for row in findings.collect()}, deliveries.file_counts()
+    by_date = {row[RUN_DATE]: row for row in findings.collect()}
 
     def outcome(day: date) -> Extraction:
-        found, delivery = by_date.get(day), (day, deliveries.numbers.get(day), listed[day])
+        found = by_date.get(day)
         if found is None:
-            return Extraction(*delivery, problems=("bad_header" if listed[day] else "no_delivery",))
-        # A file that was listed but gave no text is empty, and so has no header.
-        problems = {*found.statuses, "bad_header" if found.n_files < listed[day] else "ok"} - {"ok"}
-        if problems:
-            return Extraction(*delivery, problems=tuple(sorted(problems)))
+            return Extraction(day, deliveries.get(day), 0, problems=("no_delivery",))
+        if found.statuses != ["ok"]:
+            return Extraction(day, deliveries[day], found.n_files, tuple(sorted(set(found.statuses) - {"ok"})))
         absent = tuple(name for name in critical if name in found.absent)
-        return Extraction(*delivery, (), found.n_records, absent, tuple(found.extra))
+        return Extraction(day, deliveries[day], found.n_files, (), found.n_records, absent, tuple(found.extra))
 
     return [outcome(day) for day in dates]
 

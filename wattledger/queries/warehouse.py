@@ -39,14 +39,14 @@ def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_category_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert every snapshot's category figures, without the gate, and read the category table back."""
     table = Sandbox(spark, data_dir).category_table()
-    load_whole_dates([Load(table, Indicators(tables.declarations(spark, data_dir)).category_rows())])
+    load_whole_dates(Load(table, Indicators(tables.declarations(spark, data_dir)).category_rows()))
     return table.read()
 
 
 def load_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert every snapshot's summary, without the gate, and read the summary table back."""
     table = Sandbox(spark, data_dir).summary_table()
-    load_whole_dates([Load(table, Indicators(tables.declarations(spark, data_dir)).summary_rows())])
+    load_whole_dates(Load(table, Indicators(tables.declarations(spark, data_dir)).summary_rows()))
     return table.read()
 
 

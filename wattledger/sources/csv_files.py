@@ -11,6 +11,7 @@ from wattledger.functions import csv_text
 from wattledger.operators.csv_structure import TEXT, audit_files
 from wattledger.operators.csv_types import typed_table
 from wattledger.operators.joins import lookup
+from wattledger.sources.literals import literal_table
 from wattledger.sources.scratch import materialize
 from wattledger.sources.storage import Folder
 
@@ -38,22 +39,25 @@ class CsvFiles:
         self._lines_per_piece = lines_per_piece
         self._files = self._reader().format("binaryFile").load(self._paths)
 
-    def listed(self) -> list[str]:
-        """The path of every file, including those of zero bytes, which Spark's readers pass over."""
-        return self._files.inputFiles()
-
     def texts(self) -> DataFrame:
         """``path`` and ``csv_text``: one row for a small file, and several for a large one.
 
         Each piece of a large file is a CSV text of its own, made of the header and whole records.
         """
         is_small = F.col("length") <= self._whole_file_bytes
-        small = self._files.where(is_small).select("path", F.col("content").cast("string").alias(TEXT))
-        if not self._files.where(~is_small).count():
-            return small
-        lines = self._reader().text(self._paths, lineSep="\n")
-        large = lines.where(F.col("_metadata.file_size") > self._whole_file_bytes)
-        return small.unionByName(materialize(_pieces(materialize(_chunks(large, self._lines_per_piece)))))
+        texts = self._files.where(is_small).select("path", F.col("content").cast("string").alias(TEXT))
+        n_small, n_large = self._files.agg(F.count_if(is_small), F.count_if(~is_small)).first()
+        if n_large:
+            lines = self._reader().text(self._paths, lineSep="\n")
+            large = lines.where(F.col("_metadata.file_size") > self._whole_file_bytes)
+            texts = texts.union(_pieces(materialize(_chunks(large, self._lines_per_piece))))
+        listed = self._files.inputFiles()
+        if len(listed) > n_small + n_large:
+            # Spark lists files of zero bytes but reads no row from them.
+            paths = literal_table(self._spark, ({"path": path} for path in listed), "path string")
+            read = self._files.select(F.col("_metadata.file_path").alias("path"))
+            texts = texts.union(_plain(paths).subtract(_plain(read)).withColumn(TEXT, F.lit("")))
+        return texts
 
     def _reader(self) -> DataFrameReader:
         return self._spark.read.option("recursiveFileLookup", True)
@@ -70,28 +74,28 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return typed_table(texts)
 
 
+def _plain(paths: DataFrame) -> DataFrame:
+    """The paths with ``file:///a`` written as ``file:/a``; Spark uses both forms."""
+    return paths.select(F.replace("path", F.lit(":///"), F.lit(":/")).alias("path"))
+
+
 def _chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
     """Runs of consecutive lines, each with how it would end if it began outside or inside a quoted field."""
-    line_id = F.col("line_id")
-    chunks = (
-        lines.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_id"),
-            F.concat("value", F.lit("\n")).alias("line"),
-        )
-        .groupBy("path", "block", (line_id - line_id % lines_per_chunk).alias("run"))
+    line_id, text = F.col("line_id"), F.col("text")
+    chunk = F.struct(F.col("file.file_block_start").alias("block"), (line_id - line_id % lines_per_chunk).alias("run"))
+    return (
+        lines.select(F.col("_metadata").alias("file"), F.monotonically_increasing_id().alias("line_id"), "value")
+        .withColumn("line", F.concat("value", F.lit("\n")))
+        .groupBy(F.col("file.file_path").alias("path"), "file.file_size", chunk.alias("chunk"))
         .agg(_concat_in_order("line", "line_id").alias("text"))
-    )
-    text, unmarked = F.col("text"), csv_text.without_byte_order_mark(F.col("text"))
-    return chunks.select(
-        "path",
-        F.struct("block", "run").alias("chunk"),
-        text,
-        csv_text.ends_inside_quote(text).alias("opens_quote"),
-        F.when(text != unmarked, csv_text.ends_inside_quote(unmarked)).alias("opens_quote_after_mark"),
-        csv_text.ends_inside_quote(F.concat(F.lit('"'), text)).alias("keeps_quote"),
-        F.coalesce(F.length(_rest_of_record(text)) < F.length(text), F.lit(False)).alias("outlasts_record"),
+        .withColumns(
+            {
+                "n_bytes": F.octet_length(text),
+                "opens_quote": csv_text.ends_inside_quote(text),
+                "keeps_quote": csv_text.ends_inside_quote(F.concat(F.lit('"'), text)),
+                "outlasts_record": F.octet_length(_rest_of_record(text)) < F.octet_length(text),
+            }
+        )
     )
 
 
@@ -105,22 +109,22 @@ def _chunk_states(chunks: DataFrame) -> DataFrame:
     so_far = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    opens = F.coalesce(F.when(F.col("is_first"), F.col("opens_quote_after_mark")), "opens_quote")
-    keeps = F.col("keeps_quote")
+    opens, keeps = F.col("opens_quote"), F.col("keeps_quote")
     settled = F.last(F.when(opens == keeps, opens.cast("int") - F.col("flips")), ignorenulls=True).over(so_far)
     record_start = F.when(~F.col("begins_inside") | F.col("outlasts_record"), F.col("chunk"))
+    # The lines are one byte longer than the file if its last had no LF, less three if the reader dropped a BOM.
+    has_added_line_feed = (F.sum("n_bytes").over(whole) - F.col("file_size")).isin(1, -2)
     return (
-        chunks.withColumn("is_first", F.row_number().over(in_file) == 1)
-        .withColumn("flips", F.count_if(opens & ~keeps).over(so_far))
+        chunks.withColumn("flips", F.count_if(opens & ~keeps).over(so_far))
         .withColumn("ends_inside", (F.zeroifnull(settled) + F.col("flips")) % 2 == 1)
         .withColumn("begins_inside", F.lag("ends_inside", default=False).over(in_file))
         .select(
             "path",
             "chunk",
-            "is_first",
             "begins_inside",
             F.last(record_start, ignorenulls=True).over(earlier).alias("continues"),
             F.when(F.last("ends_inside").over(whole), F.max(record_start).over(whole)).alias("never_closed"),
+            (has_added_line_feed & F.lead("chunk").over(in_file).isNull()).cast("int").alias("surplus"),
         )
     )
 
@@ -137,16 +141,17 @@ def _pieces(chunks: DataFrame) -> DataFrame:
     )
     bodies = materialize(
         chunks.join(_chunk_states(chunks), ["path", "chunk"])
-        .withColumn("text", F.when(F.col("is_first"), csv_text.without_byte_order_mark(text)).otherwise(text))
+        .withColumn("text", F.left(text, F.length(text) - F.col("surplus")))
         .withColumn("head", head)
         .select("path", "chunk", F.inline(fragments))
         .where(F.col("piece").isNotNull())
         .groupBy("path", "piece")
         .agg(_concat_in_order("fragment", "chunk").alias("body"))
-        .where(~F.col("body").rlike(r"\A(?:\r?\n)*+\z"))
+        .withColumn("has_record", ~F.col("body").rlike(r"\A(?:\r?\n)*+\z"))
         .withColumn("first_record", csv_text.leading_record(F.col("body")))
     )
-    headers = bodies.groupBy("path").agg(F.min(F.struct("piece", "first_record")).alias("header"))
+    first_of_file = F.min(F.when(F.col("has_record"), F.struct("piece", "first_record")))
+    headers = bodies.groupBy("path").agg(first_of_file.alias("header"))
     borrowed_header = F.when(F.col("piece") != F.col("header.piece"), F.col("header.first_record"))
     return lookup(bodies, headers, ["path"]).select(
         "path", F.concat_ws("", F.lit(csv_text.BYTE_ORDER_MARK), borrowed_header, "body").alias(TEXT)

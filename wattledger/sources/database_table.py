@@ -1,22 +1,22 @@
-"""A keyed table in a relational database, reached over JDBC, that takes upserts.
+"""A keyed table in a relational database, reached over JDBC.
 
-The executors write the rows to a work table in parallel. One statement, and so one transaction,
-then merges them into the real table: only the upserted rows change, and either all or none do.
+The executors write the rows to a work table in parallel. One transaction then merges them into the
+real table: only the upserted rows change, and either all or none do.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
-from wattledger.operators.constraints import conform, require_loadable
-from wattledger.operators.run_dates import on_dates
+from wattledger.operators.run_dates import dates_in, on_dates
 from wattledger.schema import RUN_DATE, TableSpec
+from wattledger.sources.keyed_table import KeyedTable
 
 
 def _identifier(name: str) -> str:
@@ -103,7 +103,7 @@ class DerbyDialect(PostgresDialect):
 _DIALECTS = {"postgresql": PostgresDialect, "derby": DerbyDialect}
 
 
-class DatabaseTable:
+class DatabaseTable(KeyedTable):
     """The table that ``spec`` names and describes, in the database at ``url``.
 
     ``properties`` are connection properties such as the user and password. At most
@@ -121,8 +121,7 @@ class DatabaseTable:
         product = url.removeprefix("jdbc:").partition(":")[0]
         if product not in _DIALECTS:
             raise ValueError(f"Cannot upsert into {product!r}; the supported databases are {sorted(_DIALECTS)}.")
-        self.spark = spark
-        self.spec = spec
+        super().__init__(spark, spec)
         self._url = url
         self._properties = dict(properties or {})
         self._max_connections = max_connections
@@ -148,20 +147,22 @@ class DatabaseTable:
         rows = self._load(dbtable=table, fetchsize=10_000, **(ranges if first else {})).select(*self.spec.schema.names)
         return rows if dates is None else on_dates(rows, dates)
 
-    def upsert(self, rows: DataFrame, columns: Sequence[str] | None = None) -> None:
-        """Insert new keys and set ``columns`` (by default all) of matching keys; all other rows stay.
+    def restore(self, export: DataFrame, dates: Iterable[date] = ()) -> None:
+        days = ", ".join(f"'{day.isoformat()}'" for day in sorted({*dates, *dates_in(export)}))
+        if days:
+            clearing = f"DELETE FROM {_identifier(self.spec.name)} WHERE {_identifier(RUN_DATE)} IN ({days})"
+            self._merge_after([clearing], export, self.spec.values)
 
-        ``rows`` is read twice, first to check the table's constraints. If it breaks one, nothing is written.
-        """
-        columns = columns or self.spec.values
+    def _merge(self, rows: DataFrame, dates: Collection[date], columns: Sequence[str]) -> None:
+        self._merge_after([], rows, columns)
+
+    def _merge_after(self, statements: Sequence[str], rows: DataFrame, columns: Sequence[str]) -> None:
         self.create()
-        if not require_loadable(rows, self.spec, columns):
-            return
         with self._work_table() as incoming, self._work_table() as spare:
-            writer = conform(rows, self.spec, columns).repartition(self._max_connections, *self.spec.keys).write
-            writer.option("batchsize", 10_000).jdbc(self._url, _identifier(incoming), properties=self._properties)
-            with self._connect() as connection:
-                for statement in self._dialect.merge(self.spec.name, incoming, spare, columns):
+            writer = rows.repartition(self._max_connections, *self.spec.keys).write.option("batchsize", 10_000)
+            writer.jdbc(self._url, _identifier(incoming), properties=self._properties)
+            with self._transaction() as connection:
+                for statement in (*statements, *self._dialect.merge(self.spec.name, incoming, spare, columns)):
                     _execute(connection, statement)
 
     def _load(self, **options) -> DataFrame:
@@ -174,6 +175,17 @@ class DatabaseTable:
             properties.setProperty(name, value)
         return closing(java.sql.DriverManager.getConnection(self._url, properties))
 
+    @contextmanager
+    def _transaction(self):
+        with self._connect() as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
+
     @contextmanager
     def _work_table(self) -> Iterator[str]:
         """A new table name. If the block creates that table, it is dropped again afterwards."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattledger.functions.columns import column
+from wattledger.operators.run_dates import dates_in
 from wattledger.schema import DECLARATIONS, RUN_DATE
 from wattledger.sources.storage import Folder, every_new_file
 
@@ -50,10 +51,17 @@ class DatedFolder:
         """Replace whole every date that ``rows`` holds. Columns beyond the declared ones are stored too."""
         overwrite_partitions(rows, self.folder.path, RUN_DATE)
 
+    def replace(self, rows: DataFrame, dates: Iterable[date]) -> None:
+        """:meth:`write`, and empty those stored ones of ``dates`` for which ``rows`` holds nothing."""
+        at_risk = {day for day in dates if self._partition(day).exists()}
+        emptied = at_risk.difference(dates_in(rows)) if at_risk else ()
+        self.write(rows)
+        self.write_empty(emptied)
+
     def write_empty(self, dates: Iterable[date], like: DataFrame | None = None) -> None:
         """Store each date as one without rows, with the declared columns or those of ``like``."""
-        empty = (self._no_rows() if like is None else like.limit(0)).drop(RUN_DATE)
         for day in dates:
+            empty = (self._no_rows() if like is None else like.limit(0)).drop(RUN_DATE)
             empty.write.mode("overwrite").parquet(self._partition(day).path, compression="snappy")
 
     def _partition(self, day: date) -> Folder:

@@ -6,10 +6,7 @@ A delivery with a higher number replaces the earlier ones of its date.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,22 +21,6 @@ _DATE_IN_PATH = rf".*/{RUN_DATE}=([0-9-]+)/{DELIVERY}="
 _FILE_LAYOUT = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-@dataclass(frozen=True)
-class Deliveries:
-    """The current delivery of each of some run dates."""
-
-    numbers: dict[date, int]
-    files: CsvFiles
-
-    def file_counts(self) -> Counter[date]:
-        """How many files each date's delivery has."""
-        return Counter(date.fromisoformat(re.match(_DATE_IN_PATH, path)[1]) for path in self.files.listed())
-
-    def texts(self) -> DataFrame:
-        """The CSV texts of the deliveries, each with its file's path and run date."""
-        return _with_run_date(self.files.texts())
-
-
 class LandingZone:
     """A folder of deliveries."""
 
@@ -55,11 +36,14 @@ class LandingZone:
         """The folder of one delivery."""
         return (self.folder / f"{RUN_DATE}={day}" / f"{DELIVERY}={number}").path
 
-    def current_deliveries(self, dates: Iterable[date]) -> Deliveries:
-        """The highest-numbered delivery of each date that has one."""
+    def current_deliveries(self, dates: Iterable[date]) -> dict[date, int]:
+        """The highest delivery number of each date that has a delivery."""
         landed = {day: (self.folder / f"{RUN_DATE}={day}").partition_values(DELIVERY) for day in dates}
-        numbers = {day: max(map(int, values)) for day, values in landed.items() if values}
-        return Deliveries(numbers, CsvFiles(self.spark, [self.delivery_path(*item) for item in numbers.items()]))
+        return {day: max(map(int, numbers)) for day, numbers in landed.items() if numbers}
+
+    def read(self, deliveries: Mapping[date, int]) -> DataFrame:
+        """The CSV texts of some deliveries, each with its file's path and run date."""
+        return _with_run_date(CsvFiles(self.spark, [self.delivery_path(*item) for item in deliveries.items()]).texts())
 
     def restore(self, archive: DataFrame) -> None:
         """Write every row of an archive of downloads back as a file of its delivery."""

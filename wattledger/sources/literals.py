@@ -15,3 +15,8 @@ def literal_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], layout
     """The rows as a table with a DDL layout. Going through Arrow puts them in the plan, with no Python task to run."""
     schema = StructType.fromDDL(layout)
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+
+
+def pin_per_date(per_date: DataFrame) -> DataFrame:
+    """Compute a table with at most one row per run date now, and put its rows in the plan for all later uses."""
+    return per_date.sparkSession.createDataFrame(per_date.toArrow(), per_date.schema)

@@ -1,16 +1,15 @@
-"""A keyed table on plain Parquet, partitioned by run date, that takes upserts."""
+"""A keyed table on plain Parquet, partitioned by run date."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.operators.constraints import conform, require_loadable
-from wattledger.operators.run_dates import dates_in
 from wattledger.operators.upsert import upsert_columns
 from wattledger.schema import TableSpec
+from wattledger.sources.keyed_table import KeyedTable
 from wattledger.sources.lake import DatedFolder
 from wattledger.sources.storage import Folder
 
@@ -18,73 +17,53 @@ _COMPLETE = "_complete"
 _PUBLISHED = "_published"
 
 
-class ParquetTable:
-    """A write replaces only the partitions of the dates that it touches.
+class ParquetTable(KeyedTable):
+    """An upsert rewrites only the partitions of the dates that it touches.
 
     Swapping partitions is not atomic, so their new content is first staged in the table's
-    ``_staged`` folder. If a write stops during the swap, the next read or write finishes it from
+    ``_staged`` folder. If an upsert stops during the swap, the next read or write finishes it from
     there, and no stored row is lost. Only one job may use a table in this way at a time; other
     readers go through the catalog or read the Parquet files.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, catalog_name: str | None = None):
-        self.spark = spark
+        super().__init__(spark, spec)
         self.path = path
-        self.spec = spec
         self.catalog_name = catalog_name
         self._partitions = DatedFolder(spark, path, spec.schema)
         self._staging = Folder(spark, path) / "_staged"
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """The stored rows of the given dates, or of all."""
-        self._finish_interrupted_write()
+        self._finish_interrupted_upsert()
         return self._partitions.read(dates)
 
-    def upsert(self, rows: DataFrame, columns: Sequence[str] | None = None) -> None:
-        """Insert new keys and set ``columns`` (by default all) of matching keys; all other rows stay.
-
-        ``rows`` is read twice, first to check the table's constraints. If it breaks one, nothing is written.
-        """
-        columns = columns or self.spec.values
-        dates = require_loadable(rows, self.spec, columns)
-        if dates:
-            self._write(upsert_columns(self.read(dates), conform(rows, self.spec, columns), self.spec.keys, columns))
-
     def restore(self, export: DataFrame, dates: Iterable[date] = ()) -> None:
-        """Make the dates of an export of this table hold exactly its rows, and empty any other of ``dates``."""
-        self._finish_interrupted_write()
-        emptied = set(dates).intersection(self._partitions.dates())
-        if emptied:
-            self._partitions.write_empty(emptied.difference(dates_in(export)))
-        self._publish(export)
+        self._finish_interrupted_upsert()
+        self._publish(export, dates)
 
     def sync_catalog(self) -> None:
         """Tell the catalog, if the table is registered there, about new partitions and files."""
         if self.catalog_name and self.spark.catalog.tableExists(self.catalog_name):
             self.spark.catalog.recoverPartitions(self.catalog_name)
 
-    def _write(self, rows: DataFrame) -> None:
-        with self._staging.child_until_done("write") as staged:
-            rows.repartitionByRange(self._n_writers, *self.spec.keys).write.parquet((staged / "rows").path)
+    def _merge(self, rows: DataFrame, dates: Collection[date], columns: Sequence[str]) -> None:
+        merged = upsert_columns(self.read(dates), rows, self.spec.keys, columns)
+        with self._staging.child_until_done("upsert") as staged:
+            merged.write.parquet((staged / "rows").path)
             (staged / _COMPLETE).create()
             self._publish_staged(staged)
 
-    def _finish_interrupted_write(self) -> None:
+    def _finish_interrupted_upsert(self) -> None:
         for staged in (self._staging / name for name in self._staging.names()):
             if (staged / _COMPLETE).exists() and not (staged / _PUBLISHED).exists():
                 self._publish_staged(staged)
 
     def _publish_staged(self, staged: Folder) -> None:
-        self._partitions.write(self.spark.read.schema(self.spec.schema).parquet((staged / "rows").path))
-        self.sync_catalog()
+        self._publish(self.spark.read.schema(self.spec.schema).parquet((staged / "rows").path))
         (staged / _PUBLISHED).create()
 
-    def _publish(self, rows: DataFrame) -> None:
-        self._partitions.write(rows.repartitionByRange(self._n_writers, *self.spec.keys))
+    def _publish(self, rows: DataFrame, dates: Iterable[date] = ()) -> None:
+        # Ranges of keys give every task an even share, even of one huge date, and each date only a few files.
+        n_tasks = min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.spark.sparkContext.defaultParallelism)
+        self._partitions.replace(rows.repartitionByRange(n_tasks, *self.spec.keys), dates)
         self.sync_catalog()
-
-    @property
-    def _n_writers(self) -> int:
-        """Key ranges give every task an even share, even of one huge date, and each date only a few files."""
-        shuffle_partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return min(shuffle_partitions, self.spark.sparkContext.defaultParallelism)

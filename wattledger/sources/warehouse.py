@@ -10,11 +10,10 @@ from pyspark.sql import SparkSession
 from wattledger.functions.columns import quoted
 from wattledger.schema import CATEGORY_TABLE, RUN_DATE, SUMMARY_TABLE, TableSpec
 from wattledger.sources.database_table import DatabaseTable
+from wattledger.sources.keyed_table import KeyedTable
 from wattledger.sources.parquet_table import ParquetTable
 from wattledger.sources.storage import Folder
 
-KeyedTable = ParquetTable | DatabaseTable
-
 TOP_CONSUMERS_VIEW = "latest_top_consumers"
 
 _TOP_CONSUMERS = """

@@ -16,7 +16,6 @@ from wattledger.operators.kpi import category_kpis, category_sums
 from wattledger.operators.stage_log import failure_windows
 from wattledger.schema import CATEGORY, RUN_DATE, TableSpec, struct_of, types_of
 from wattledger.sources.parquet_table import ParquetTable
-from wattledger.sources.scratch import materialize
 from wattledger.streaming.runner import process_available
 
 
@@ -41,5 +40,5 @@ def track_stage_failures(log: DataFrame, path: str, checkpoint: str) -> DataFram
 def _mirror(totals: DataFrame, keys: Sequence[str], path: str, checkpoint: str) -> DataFrame:
     spec = TableSpec("running_totals", struct_of(types_of(totals.schema)), tuple(keys), max_text_length=None)
     table = ParquetTable(totals.sparkSession, path, spec)
-    process_available(totals, checkpoint, lambda changed, _number: table.upsert(materialize(changed)), "update")
+    process_available(totals, checkpoint, lambda changed, _number: table.upsert_valid(changed), "update")
     return table.read()

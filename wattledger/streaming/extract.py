@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from wattledger.operators.run_dates import dates_in
 from wattledger.plans.extract import REPORT_LAYOUT, extract_dates, extraction_table
-from wattledger.schema import RUN_DATE
 from wattledger.sources.lake import DatedFolder, Lake
 from wattledger.sources.landing import LandingZone
-from wattledger.streaming.runner import process_available
+from wattledger.streaming.runner import process_changed_dates
 
 
 def extract_landed_files(
@@ -20,20 +20,14 @@ def extract_landed_files(
 
     A date is always extracted from the whole of its highest-numbered delivery, so files may come
     late and in any order, and none is stored twice. One faulty file empties the date, since the
-    rows already stored belong to a delivery that is now rejected or replaced. Files are taken never
-    to change once landed: a date whose delivery still has as many files is not read again.
+    rows already stored belong to a delivery that is now rejected or replaced.
     """
     log = DatedFolder(lake.spark, f"{checkpoint}/extractions", StructType.fromDDL(REPORT_LAYOUT))
 
-    def extract_changed_dates(batch: DataFrame, _number: int) -> None:
-        current = landing.current_deliveries(dates_in(batch))
-        n_files = current.file_counts()
-        done = {row[RUN_DATE]: (row.delivery_no, row.n_files) for row in log.read(current.numbers).collect()}
-        changed = [day for day, number in current.numbers.items() if done.get(day) != (number, n_files[day])]
-        if changed:
-            extractions = extract_dates(landing, lake, changed)
-            lake.write_empty({e.date_execution for e in extractions if not e.accepted}.intersection(lake.dates()))
-            log.write(extraction_table(lake.spark, extractions))
-
-    process_available(landing.watch(files_per_batch), checkpoint, extract_changed_dates)
+    def extract_again(dates: list[date]) -> None:
+        extractions = extract_dates(landing, lake, dates)
+        lake.write_empty({e.date_execution for e in extractions if not e.accepted}.intersection(lake.dates()))
+        log.write(extraction_table(lake.spark, extractions))
+
+    process_changed_dates(landing.watch(files_per_batch), checkpoint, extract_again)
     return log.read()

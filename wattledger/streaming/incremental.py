@@ -5,16 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
-
 from wattledger.operators.quality import DECLARATION_RULES, QualitySpec
-from wattledger.operators.run_dates import dates_in
-from wattledger.plans.backfill import Outcome, backfill
-from wattledger.schema import RUN_DATE
+from wattledger.plans.backfill import assess
 from wattledger.sources.lake import DatedFolder, Lake
 from wattledger.sources.storage import Folder
 from wattledger.sources.warehouse import Warehouse
-from wattledger.streaming.runner import process_available
+from wattledger.streaming.runner import process_changed_dates
 
 
 def load_new_snapshots(
@@ -28,42 +24,44 @@ def load_new_snapshots(
 
     The gate and the indicators are defined over whole snapshots, so a batch only tells which dates
     changed, and those are read again in full. A date can pass while it is incomplete and fail once
-    the rest has arrived. It is then put back to what the warehouse held before this job first saw it.
+    the rest has arrived. It is then put back to what the warehouse held before this job loaded it.
     """
     originals = _Originals(Folder(lake.spark, checkpoint) / "originals", warehouse)
 
-    def reload(batch: DataFrame, _number: int) -> None:
-        dates = dates_in(batch)
-        seen_before = originals.keep(dates)
-        results = backfill(lake, warehouse, dates, spec).dates
-        originals.restore(seen_before & {r.date_execution for r in results if r.outcome is not Outcome.LOADED})
+    def reload(dates: list[date]) -> None:
+        assessment = assess(lake.read(dates), dates, warehouse, spec, stored=dates)
+        originals.keep(assessment.loadable_dates)
+        assessment.load()
+        originals.restore(set(dates).difference(assessment.loadable_dates))
 
-    process_available(lake.watch(files_per_batch).select(RUN_DATE), checkpoint, reload)
+    process_changed_dates(lake.watch(files_per_batch), checkpoint, reload)
 
 
 class _Originals:
-    """The rows that the warehouse held for each date before the stream first touched it."""
+    """The rows that the warehouse held for each date before the stream first loaded it."""
 
     def __init__(self, folder: Folder, warehouse: Warehouse):
-        self._kept = folder / "dates"
+        self._markers = folder / "dates"
         self._copies = [
             (table, DatedFolder(folder.spark, (folder / table.spec.name).path, table.spec.schema))
             for table in (warehouse.summary, warehouse.category)
         ]
 
-    def keep(self, dates: Iterable[date]) -> set[date]:
-        """Copy the rows of the dates that have no complete copy yet, and return the dates that had one."""
-        known = set(map(date.fromisoformat, self._kept.names()))
-        new = set(dates) - known
+    def keep(self, dates: Iterable[date]) -> None:
+        """Copy the rows of those dates that have no complete copy yet."""
+        new = set(dates) - self._kept_dates()
         if new:
             for table, copy in self._copies:
                 copy.write(table.read(new))
             for day in new:
-                (self._kept / day.isoformat()).create()
-        return known
+                (self._markers / day.isoformat()).create()
 
-    def restore(self, dates: set[date]) -> None:
-        """Put the dates back as they were, the summary first."""
-        if dates:
+    def restore(self, dates: Iterable[date]) -> None:
+        """Put those of the dates that the stream has loaded back as they were, the summary first."""
+        loaded = self._kept_dates().intersection(dates)
+        if loaded:
             for table, copy in self._copies:
-                table.restore(copy.read(dates), dates)
+                table.restore(copy.read(loaded), loaded)
+
+    def _kept_dates(self) -> set[date]:
+        return set(map(date.fromisoformat, self._markers.names()))

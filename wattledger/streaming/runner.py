@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 
+from wattledger.operators.run_dates import dates_in
+from wattledger.schema import RUN_DATE
 from wattledger.sources.scratch import scratch_scope
 
 
@@ -24,3 +27,20 @@ def process_available(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_in_scope)
     writer.trigger(availableNow=True).start(checkpointLocation=f"{checkpoint}/stream").awaitTermination()
+
+
+def process_changed_dates(files: DataFrame, checkpoint: str, redo: Callable[[list[date]], None]) -> None:
+    """Call ``redo`` for the run dates that have new files, which it must read again in full.
+
+    Which files count as arrived is settled before the first batch. A date that was redone has
+    therefore seen them all, and is skipped when later batches of the same run name it again.
+    """
+    redone: set[date] = set()
+
+    def redo_new_dates(batch: DataFrame, _number: int) -> None:
+        dates = [day for day in dates_in(batch) if day not in redone]
+        if dates:
+            redo(dates)
+            redone.update(dates)
+
+    process_available(files.select(RUN_DATE), checkpoint, redo_new_dates)

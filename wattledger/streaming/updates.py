@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, TimestampNTZType
 
 from wattledger.functions.columns import joined_labels
-from wattledger.operators.constraints import conform, violations
+from wattledger.operators.constraints import violations
 from wattledger.operators.run_dates import dates_in
 from wattledger.operators.updates import PRECEDENCE, winning_updates
 from wattledger.schema import CATEGORY_TABLE, TableSpec, struct_of, types_of
-from wattledger.sources.scratch import materialize
-from wattledger.sources.warehouse import KeyedTable
+from wattledger.sources.keyed_table import KeyedTable
 from wattledger.streaming.runner import process_available
 
 _VERSION = {"last_sent_at": TimestampNTZType(), "last_update_id": LongType()}
@@ -32,23 +31,16 @@ def apply_update_stream(updates: DataFrame, table: KeyedTable, quarantine: str,
     batches harmless without any streaming state. Rows that do not fit the table go to the folder
     ``quarantine`` with their reasons.
     """
-    reasons = joined_labels({f"{kind}:{name}": broken for (kind, name), broken in _violations(table.spec).items()})
+    spec = table.spec
+    figures = [name for name in spec.values if name not in _VERSION]
+    reasons = joined_labels({f"{kind}:{name}": broken for (kind, name), broken in violations(spec, figures).items()})
+    is_newer = F.col("_stored").isNull() | (F.struct(*_VERSION) > F.col("_stored"))
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         set_aside = batch.withColumn("reasons", reasons).where(F.col("reasons") != "")
         set_aside.write.mode("overwrite").parquet(f"{quarantine}/batch={number}")
-        winners = winning_updates(batch, table.spec, _figures(table.spec))
-        candidates = conform(winners.withColumnsRenamed(dict(zip(PRECEDENCE, _VERSION))), table.spec)
-        stored = table.read(dates_in(batch)).select(*table.spec.keys, F.struct(*_VERSION).alias("_stored"))
-        is_newer = F.col("_stored").isNull() | (F.struct(*_VERSION) > F.col("_stored"))
-        table.upsert(materialize(candidates.join(stored, list(table.spec.keys), "left").where(is_newer).drop("_stored")))
+        winners = winning_updates(batch, spec, figures).withColumnsRenamed(dict(zip(PRECEDENCE, _VERSION)))
+        stored = table.read(dates_in(batch)).select(*spec.keys, F.struct(*_VERSION).alias("_stored"))
+        table.upsert_valid(winners.join(stored, list(spec.keys), "left").where(is_newer).drop("_stored"))
 
     process_available(updates, checkpoint, apply_batch)
-
-
-def _figures(spec: TableSpec) -> list[str]:
-    return [name for name in spec.values if name not in _VERSION]
-
-
-def _violations(spec: TableSpec) -> dict:
-    return violations(spec, _figures(spec))
