@@ -9,23 +9,23 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import write_awkward_tables, write_empty_tables
-from wattledger.session import build_session
+from wattledger.settings import MAX_GROUP_ROWS
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     folder = tmp_path_factory.mktemp("spark")
-    session = build_session(
-        "local[*]",
-        {
+    session = SparkSession.builder.config(
+        map={
+            "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
-        },
-    )
+        }
+    ).getOrCreate()
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(folder / "shared"))
     session.sparkContext.setLogLevel("OFF")
@@ -45,18 +45,27 @@ def settings(spark):
 
     def change(values: dict[str, str]) -> None:
         for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
 def as_if_large(settings) -> None:
-    """Make small inputs take the paths of large ones: nothing is broadcast, and partitions are not merged."""
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    """Make small inputs take the paths of large ones: no lookup is broadcast, and groups of 21 rows are split."""
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            MAX_GROUP_ROWS: "20",
+        }
+    )
 
 
 @pytest.fixture(scope="session")

@@ -14,8 +14,10 @@ from tests.builders import INF, table
 from tests.comparison import assert_same_rows
 from wattledger.operators.clipping import clipped_means
 from wattledger.operators.components import connected_components
-from wattledger.operators.joins import Lookup, broadcast_limit, join_on_keys, salted_join
-from wattledger.operators.ordering import exact_percentiles, top_rows, with_rank, with_running_sums
+from wattledger.operators.joins import Lookup, join_on_keys, salted_join
+from wattledger.operators.ordering import top_rows, with_rank, with_running_sums
+from wattledger.operators.percentiles import exact_percentiles
+from wattledger.settings import MAX_GROUP_ROWS, broadcast_limit
 
 
 @pytest.fixture
@@ -55,7 +57,7 @@ def test_a_lookup_is_broadcast_by_its_size_in_memory_and_not_on_disk(spark, skew
 def test_running_sums_equal_a_window(skewed, as_if_large):
     group = Window.partitionBy("key")
     through = F.sum("id").over(group.orderBy(F.desc("score"), "id"))
-    running = with_running_sums(skewed, ["key"], [F.desc("score"), "id"], ids=F.col("id"))
+    running = with_running_sums(skewed, ["key"], [F.desc("score"), "id"], {"ids": F.col("id")})
     assert_same_rows(running, skewed.select("*", through - F.col("id"), through, F.sum("id").over(group)))
     assert largest_share(running) < 0.4
 
@@ -63,7 +65,7 @@ def test_running_sums_equal_a_window(skewed, as_if_large):
 def test_ranks_equal_a_window_even_if_one_tie_spans_slices(skewed, as_if_large):
     group = Window.partitionBy("key")
     expected = skewed.select("*", F.rank().over(group.orderBy(F.desc("score"))), F.count("*").over(group))
-    assert_same_rows(with_rank(skewed, ["key"], "score", "id", n=F.lit(1)), expected)
+    assert_same_rows(with_rank(skewed, ["key"], "score", "id", {"n": F.lit(1)}), expected)
 
 
 def test_top_rows_beyond_the_limit_that_spark_pushes_down(skewed, as_if_large):
@@ -79,13 +81,16 @@ def test_percentiles_equal_numpy(skewed, as_if_large):
     assert_same_rows(exact_percentiles(skewed, ["key"], "score", percents), expected)
 
 
-def test_percentiles_beside_an_infinite_value(spark):
+@pytest.mark.parametrize("max_task_rows", [0, 10_000])
+def test_percentiles_beside_an_infinite_value(spark, settings, max_task_rows):
+    settings({MAX_GROUP_ROWS: max_task_rows})
     rows = table(spark, [(1, x) for x in (1.0, 2.0, INF)], "key int, x double")
     assert_same_rows(exact_percentiles(rows, ["key"], "x", [25, 50, 75, 100]), [(1, 3, 1.5, 2.0, INF, INF)])
 
 
-@pytest.mark.parametrize("max_task_rows", [0, 50, 10_000], ids=["all scanned", "mixed", "all in windows"])
-def test_clipping_equals_a_plain_loop(spark, max_task_rows):
+@pytest.mark.parametrize("max_task_rows", [0, 50, 10_000], ids=["all scanned", "mixed", "all gathered"])
+def test_clipping_equals_a_plain_loop(spark, settings, max_task_rows):
+    settings({MAX_GROUP_ROWS: max_task_rows})
     draw = random.Random(3)
     groups = {
         "single": [5.0],
@@ -106,15 +111,16 @@ def test_clipping_equals_a_plain_loop(spark, max_task_rows):
         return len(values), len(kept), passes, statistics.fmean(values), statistics.fmean(kept)
 
     rows = table(spark, [(name, x) for name, values in groups.items() for x in values], "name string, x double")
-    found = clipped_means(rows, ["name"], "x", max_task_rows=max_task_rows)
+    found = clipped_means(rows, ["name"], "x")
     assert clip(groups["never settles"])[2] == 10
     assert_same_rows(found, [(name, *clip(values)) for name, values in groups.items()])
 
 
 @pytest.mark.parametrize("max_task_rows", [0, 10_000])
-def test_clipping_removes_nothing_around_an_infinite_mean(spark, max_task_rows):
+def test_clipping_removes_nothing_around_an_infinite_mean(spark, settings, max_task_rows):
+    settings({MAX_GROUP_ROWS: max_task_rows})
     rows = table(spark, [("a", 1.0), ("a", 2.0), ("a", INF)], "name string, x double")
-    assert_same_rows(clipped_means(rows, ["name"], "x", max_task_rows=max_task_rows), [("a", 3, 3, 0, INF, INF)])
+    assert_same_rows(clipped_means(rows, ["name"], "x"), [("a", 3, 3, 0, INF, INF)])
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):

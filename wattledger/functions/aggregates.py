@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wattledger.functions.columns import any_of
+
 
 def sum_or_zero(value: Column | str) -> Column:
     """The sum of the non-null values, and 0 if there are none."""
@@ -23,3 +25,16 @@ def top_label(label: str, score: str) -> Column:
     """
     candidate = F.struct((-F.col(score)).alias("order"), F.col(label).alias("label"))
     return F.min(F.when(F.col(label).isNotNull() & F.col(score).isNotNull(), candidate))["label"]
+
+
+def has_three_values(value: str) -> Column:
+    """Whether a group has at least three distinct values, without the shuffle of a distinct count.
+
+    With two values, a bit on which the least and the greatest hash agree is the same in all hashes.
+    A third value hides from this with a chance of (3/4)^64 per hash function, or 1e-24 with three.
+    """
+
+    def shows_third_value(hashed: Column) -> Column:
+        return F.bit_or(hashed).bitwiseXOR(F.bit_and(hashed)) != F.min(hashed).bitwiseXOR(F.max(hashed))
+
+    return any_of(shows_third_value(F.xxhash64(F.lit(seed), value)) for seed in range(3))

@@ -23,6 +23,11 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def array_sum(values: Column | str) -> Column:
+    """The sum of an array of numbers, as a double."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def intensity(consumption: Column | str, surface: Column | str) -> Column:
     """Consumption per unit of surface (kWh/m²); null without a surface."""
     return F.try_divide(consumption, surface)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.columns import any_of
 from wattledger.functions.numbers import round_scaled
 from wattledger.models.features import log_intensity, log_of
-from wattledger.operators.joins import Lookup, lookup
+from wattledger.operators.joins import Lookup
 from wattledger.schema import CATEGORY, COUNT, GROUP, SITE, SURFACE, YEAR
 from wattledger.sources.scratch import materialize
 
@@ -49,8 +49,9 @@ def anomaly_scores(declarations: DataFrame, review_from: float = 5.0) -> DataFra
     sites = Lookup.compute(_site_norms(seen), [SITE])
     overall = sites.join(seen, "left").agg(*_norms(), *map(_site_spread, _SITE_MEASURES)).first()
     filings = seen.dropna(subset=[CATEGORY, GROUP]).groupBy(CATEGORY, GROUP).agg(F.sum("copies").alias("filed_rows"))
-    with_norms = lookup(rows, _category_norms(seen), [CATEGORY], "left")
-    with_norms = sites.join(lookup(with_norms, filings, [CATEGORY, GROUP], "left"), "left")
+    with_norms = rows
+    for norms in (Lookup.compute(_category_norms(seen), [CATEGORY]), Lookup.compute(filings, [CATEGORY, GROUP]), sites):
+        with_norms = norms.join(with_norms, "left", key_source=rows)
 
     def norm(name: str) -> Column:
         return F.coalesce(name, F.lit(overall[name]))

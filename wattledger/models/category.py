@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.functions.numbers import array_sum
 from wattledger.models.features import log_intensity, log_of
 from wattledger.operators.joins import Lookup
 from wattledger.schema import CATEGORY, COUNT, GROUP, SUBCATEGORY, SURFACE
@@ -50,7 +51,7 @@ class CategoryModel:
             .groupBy(*_EVIDENCE_KEY)
             .agg(F.map_from_entries(F.collect_list(F.struct(CATEGORY, "count"))).alias("seen"), F.sum("count").alias("n"))
             .withColumn("candidates", candidates.scalar())
-            .withColumn("overall", F.col("n") / _array_sum(F.col("candidates.n")))
+            .withColumn("overall", F.col("n") / array_sum(F.col("candidates.n")))
         )
 
         def log_likelihood(candidate: Column) -> Column:
@@ -66,14 +67,15 @@ class CategoryModel:
         scores, best = F.col("_scores"), F.col("_best")
         scored = rows.withColumn("_scores", F.lit([math.log(c.n) for c in candidates]).cast("array<double>"))
         for feature, label in _features().items():
-            joined = self.evidence.join(scored.withColumns({"feature": F.lit(feature), "label": label}), "left")
+            key = {"feature": F.lit(feature), "label": label}
+            joined = self.evidence.join(scored.withColumns(key), "left", key_source=rows.withColumns(key))
             updated = F.zip_with(scores, "log_likelihoods", lambda score, evidence: score + evidence)
             scored = joined.select(*rows.columns, F.coalesce(updated, scores).alias("_scores"))
         names = F.lit([c.name for c in candidates]).cast("array<string>")
         return scored.withColumn("_best", F.array_max(scores)).select(
             *rows.columns,
             F.get(names, F.array_position(scores, best).cast("int") - 1).alias("predicted_category"),
-            F.try_divide(F.lit(1), _array_sum(F.transform(scores, lambda s: F.exp(s - best)))).alias("confidence"),
+            F.try_divide(F.lit(1), array_sum(F.transform(scores, lambda s: F.exp(s - best)))).alias("confidence"),
         )
 
     def save(self, path: str) -> None:
@@ -99,7 +101,3 @@ def _features() -> dict[str, Column]:
         "intensity": binned(log_intensity(), 0.25),
         "count": binned(log_of(COUNT), 0.5),
     }
-
-
-def _array_sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -62,7 +63,8 @@ class ConsumptionModel:
 
         residuals = activities.withColumn("residual", F.col("y") - _trend(trend))
         levels = Lookup.compute(_effects(residuals, GROUP).unionByName(_effects(residuals, CATEGORY)), _EFFECT_KEY)
-        residuals = _with_level(residuals, levels).withColumn("residual", F.col("residual") - F.col("_level"))
+        residuals = _with_effects(residuals, levels, [GROUP, CATEGORY])
+        residuals = residuals.withColumn("residual", F.col("residual") - _level())
         effects = Lookup.compute(levels.table.unionByName(_effects(residuals, SUBCATEGORY)), _EFFECT_KEY)
         constants = (F.lit(value).alias(name) for name, value in trend.asDict().items())
         return cls(training.sparkSession.range(0, 1, numPartitions=1).select(*constants), effects)
@@ -70,9 +72,8 @@ class ConsumptionModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_kwh``, which is positive and finite for every row with a positive surface."""
         trend = self.trend.first()
-        scored = _with_level(rows.withColumns(_trend_inputs(trend.usual_year)), self.effects)
-        scored = _with_estimate(scored, self.effects, SUBCATEGORY, "_correction", prior=F.lit(0.0))
-        log_kwh = F.log(SURFACE) + _trend(trend) + F.col("_level") + F.col("_correction")
+        scored = _with_effects(rows, self.effects, ACTIVITY).withColumns(_trend_inputs(trend.usual_year))
+        log_kwh = F.log(SURFACE) + _trend(trend) + _level() + _estimate(SUBCATEGORY)
         return scored.select(*rows.columns, from_log(log_kwh).alias("predicted_kwh"))
 
     def save(self, path: str) -> None:
@@ -111,18 +112,27 @@ def _trend(trend: Row) -> Column:
 
 
 def _effects(activities: DataFrame, feature: str) -> DataFrame:
-    return activities.groupBy(F.lit(feature).alias("feature"), F.col(feature).alias("label")).agg(
-        F.sum("n").alias("_n_rows"), F.sum(F.col("n") * F.col("residual")).alias("_residual_sum")
-    ).where(F.col("label").isNotNull())
+    return (
+        activities.where(F.col(feature).isNotNull())
+        .groupBy(F.lit(feature).alias("feature"), F.col(feature).alias("label"))
+        .agg(F.struct(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("residual")).alias("total")).alias("effect"))
+    )
 
 
-def _with_estimate(rows: DataFrame, effects: Lookup, feature: str, name: str, prior: Column) -> DataFrame:
-    """Add the mean residual of the row's label, shrunk toward ``prior``."""
-    joined = effects.join(rows.withColumns({"feature": F.lit(feature), "label": F.col(feature)}), "left")
-    estimate = (F.zeroifnull("_residual_sum") + _PRIOR_ROWS * prior) / (F.zeroifnull("_n_rows") + _PRIOR_ROWS)
-    return joined.withColumn(name, estimate).drop(*effects.table.columns)
+def _with_effects(rows: DataFrame, effects: Lookup, features: Sequence[str]) -> DataFrame:
+    joined = rows
+    for feature in features:
+        key = {"feature": F.lit(feature), "label": F.col(feature)}
+        joined = effects.join(joined.withColumns(key), "left", key_source=rows.withColumns(key))
+        joined = joined.withColumnRenamed("effect", f"{feature}_effect").drop(*key)
+    return joined
 
 
-def _with_level(rows: DataFrame, effects: Lookup) -> DataFrame:
-    by_group = _with_estimate(rows, effects, GROUP, "_level", prior=F.lit(0.0))
-    return _with_estimate(by_group, effects, CATEGORY, "_level", prior=F.col("_level"))
+def _estimate(feature: str, prior: Column | float = 0.0) -> Column:
+    """The mean residual of the row's label, shrunk toward ``prior``."""
+    effect = F.col(f"{feature}_effect")
+    return (F.zeroifnull(effect["total"]) + _PRIOR_ROWS * prior) / (F.zeroifnull(effect["n"]) + _PRIOR_ROWS)
+
+
+def _level() -> Column:
+    return _estimate(CATEGORY, prior=_estimate(GROUP))

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.functions.aggregates import has_three_values
 from wattledger.operators.joins import Lookup
 from wattledger.operators.kpi import measure_sums, positive_rows
 from wattledger.schema import CATEGORY, CONSUMPTION, RUN_DATE, SURFACE, YEAR
@@ -29,9 +30,10 @@ def category_year_fit(declarations: DataFrame, passes: int = 10) -> DataFrame:
     year_factor = F.try_divide(F.sum(actual), F.sum(surface * F.col("category_factor"))).alias("year_factor")
     years = Lookup.compute(cells.groupBy(*year_key).agg(F.lit(1.0).alias("year_factor")), year_key)
     fitted = cells.withColumn("category_factor", F.lit(1.0))
+    by_category = cells.repartition(RUN_DATE, CATEGORY)
     for _ in range(passes):
-        fitted = years.join(cells).select(*cells.columns, category_factor.alias("category_factor"))
-        years = replace(years, table=materialize(fitted.groupBy(*year_key).agg(year_factor)))
+        fitted = years.join(by_category, key_source=cells).select(*cells.columns, category_factor.alias("category_factor"))
+        years = replace(years, table=fitted.groupBy(*year_key).agg(year_factor))
 
     expected = surface * F.col("category_factor") * F.col("year_factor")
     return years.join(fitted).select(
@@ -42,8 +44,7 @@ def category_year_fit(declarations: DataFrame, passes: int = 10) -> DataFrame:
 def surface_elasticity(declarations: DataFrame, min_rows: int = 10) -> DataFrame:
     """The least-squares line of log consumption on log surface, for categories with at least three distinct surfaces.
 
-    An ``elasticity`` of 1 means that intensity does not depend on size. The line needs only moments,
-    and the surfaces are counted in a theta sketch that is exact up to its 16 entries, so no row is shuffled.
+    An ``elasticity`` of 1 means that intensity does not depend on size. Only moments are shuffled.
     """
     x, y = F.log(SURFACE), F.log(CONSUMPTION)
     return (
@@ -54,8 +55,8 @@ def surface_elasticity(declarations: DataFrame, min_rows: int = 10) -> DataFrame
             F.regr_slope(y, x).alias("elasticity"),
             F.regr_intercept(y, x).alias("intercept"),
             F.when(F.min(CONSUMPTION) < F.max(CONSUMPTION), F.regr_r2(y, x)).alias("r_squared"),
-            F.theta_sketch_estimate(F.theta_sketch_agg(SURFACE, 4)).alias("n_surfaces"),
+            has_three_values(SURFACE).alias("varied"),
         )
-        .where((F.col("n_rows") >= min_rows) & (F.col("n_surfaces") >= 3))
-        .drop("n_surfaces")
+        .where((F.col("n_rows") >= min_rows) & F.col("varied"))
+        .drop("varied")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,20 +11,33 @@ from pyspark.sql import functions as F
 from wattledger.functions.aggregates import sum_or_zero, sum_where
 from wattledger.functions.columns import values_of
 from wattledger.operators.kpi import usable_rows
-from wattledger.operators.ordering import with_running_sums
+from wattledger.operators.ordering import has_large_group, with_running_sums
 from wattledger.operators.run_dates import beside_previous, date_sequence, join_per_date
 from wattledger.schema import CATEGORY, CONSUMPTION, CRITICAL, MEASURES, RUN_DATE, SITE, YEAR
 
 
-def snapshot_diff(snapshots: DataFrame) -> DataFrame:
-    """A change feed: each row whose number of copies differs from the previous snapshot, by ``row_delta``."""
-    content = snapshots.drop(RUN_DATE).columns
-    return (
-        beside_previous(snapshots.select(*values_of(snapshots, snapshots.columns)), date_sequence(snapshots))
-        .groupBy(RUN_DATE, "previous_date", *content)
-        .agg(F.sum(F.when(F.col("is_current"), 1).otherwise(-1)).alias("row_delta"))
+def snapshot_diff(snapshots: DataFrame, dates_per_block: int = 15) -> DataFrame:
+    """A change feed: each row whose number of copies differs from the previous snapshot, by ``row_delta``.
+
+    Comparing pair by pair would shuffle every row twice. Instead each distinct row gets one counter
+    per date in a block of dates, and only the date that two blocks share is shuffled twice.
+    """
+    content, sequence = snapshots.drop(RUN_DATE).columns, date_sequence(snapshots)
+    position, start = F.col("position"), F.col("_block_start")
+    own_block = position - position % dates_per_block
+    is_shared = (own_block == position) & (position > 0)
+    blocks = F.when(is_shared, F.array(position - dates_per_block, position)).otherwise(F.array(own_block))
+    copies = [F.count_if(position - start == n) for n in range(dates_per_block + 1)]
+    changes = (
+        join_per_date(snapshots, sequence)
+        .withColumn("_block_start", F.explode(blocks))
+        .groupBy(start, *values_of(snapshots, content))
+        .agg(F.array(*(new - old for old, new in pairwise(copies))).alias("_deltas"))
+        .select("*", F.posexplode("_deltas").alias("_step", "row_delta"))
         .where(F.col("row_delta") != 0)
+        .withColumn("position", start + F.col("_step") + 1)
     )
+    return changes.join(F.broadcast(sequence), "position").select(RUN_DATE, "previous_date", *content, "row_delta")
 
 
 def version_ranges(snapshots: DataFrame, version: Sequence[str] = (SITE, *CRITICAL)) -> DataFrame:
@@ -105,8 +119,8 @@ def distribution_drift(snapshots: DataFrame, columns: Sequence[str] = MEASURES,
         .groupBy(*pair, value)
         .agg(F.count_if(is_current).alias("n_new"), F.count_if(~is_current).alias("n_old"))
     )
-    has_value = value.isNotNull().cast("int")
-    running = with_running_sums(counts, pair, [value], new=has_value * F.col("n_new"), old=has_value * F.col("n_old"))
+    n_values = {side: value.isNotNull().cast("int") * F.col(f"n_{side}") for side in ("new", "old")}
+    running = with_running_sums(counts, pair, [value], n_values, sliced=has_large_group(snapshots, [RUN_DATE]))
     gap = F.abs(F.try_divide("new_through", "new_total") - F.try_divide("old_through", "old_total"))
 
     def null_share(count: str) -> Column:

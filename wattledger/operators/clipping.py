@@ -6,10 +6,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.operators.joins import Lookup
+from wattledger.functions.numbers import array_sum
+from wattledger.operators.joins import Lookup, join_on_keys
+from wattledger.settings import max_group_rows
 from wattledger.sources.scratch import materialize
 
 
@@ -23,41 +25,59 @@ class ClippingRule:
 
     def reach(self, deviation: Column) -> Column:
         """How far from the mean a value may lie. A single value has no deviation and stays."""
-        return self.sigmas * F.zeroifnull(deviation) + self.slack
+        return self.sigmas * F.coalesce(deviation, F.lit(0.0)) + self.slack
 
 
-def clipped_means(
-    rows: DataFrame, by: Sequence[str], value: str, rule: ClippingRule = ClippingRule(), max_task_rows: int = 100_000
-) -> DataFrame:
+def clipped_means(rows: DataFrame, by: Sequence[str], value: str, rule: ClippingRule = ClippingRule()) -> DataFrame:
     """Per group: ``n_rows``, ``n_kept``, ``n_rounds`` (passes that removed a value), ``raw_mean``, ``clipped_mean``.
 
-    Groups of up to ``max_task_rows`` rows are shuffled once and make all their passes in one task.
-    Larger ones are never shuffled: each of their passes is a scan with partial aggregation.
+    The groups are counted first. A small one is shuffled once and makes all its passes in one task.
+    A large one is never gathered: each of its passes is a scan with partial aggregation.
     """
     values = rows.select(*by, F.col(value).alias("value"))
-    sizes = values.groupBy(*by).agg(F.count("*").alias("n_rows"), F.avg("value").alias("raw_mean"))
-    large = Lookup.compute(sizes.where(F.col("n_rows") > max_task_rows), by)
-    results = _clip_in_windows(large.join(values, "left_anti"), by, rule)
+    sizes = [F.count("*").alias("n_rows"), F.avg("value").alias("raw_mean")]
+    is_large = F.col("n_rows") > max_group_rows(rows.sparkSession)
+    large = Lookup.compute(values.groupBy(*by).agg(*sizes).where(is_large), by)
+    small = large.join(values, "left_anti").groupBy(*by).agg(*sizes, F.collect_list("value").alias("values"))
+    results = small.select(*by, "n_rows", "raw_mean", F.inline(F.array(_clip_array(F.col("values"), rule))))
     if large.n_bytes:
         scanned = _clip_in_scans(materialize(large.join(values, "left_semi")), by, rule)
-        results = results.unionByName(large.join(scanned))
+        results = results.unionByName(join_on_keys(scanned, large.table, by))
     return results.select(*by, "n_rows", "n_kept", "n_rounds", "raw_mean", "clipped_mean")
 
 
-def _clip_in_windows(values: DataFrame, by: Sequence[str], rule: ClippingRule) -> DataFrame:
-    group = Window.partitionBy(*by)
-    kept = F.when(F.col("removed_in").isNull(), F.col("value"))
-    is_extreme = F.abs(kept - F.avg(kept).over(group)) > rule.reach(F.stddev_samp(kept).over(group))
-    values = values.withColumn("removed_in", F.lit(None).cast("int"))
-    for number in range(1, rule.max_passes + 1):
-        values = values.withColumn("removed_in", F.when(is_extreme, number).otherwise(F.col("removed_in")))
-    return values.groupBy(*by).agg(
-        F.count("*").alias("n_rows"),
-        F.count(kept).alias("n_kept"),
-        F.zeroifnull(F.max("removed_in")).alias("n_rounds"),
-        F.avg("value").alias("raw_mean"),
-        F.avg(kept).alias("clipped_mean"),
-    )
+def _clip_array(values: Column, rule: ClippingRule) -> Column:
+    """The last argument of ``aggregate`` receives its sum, which is so computed once and not for every value."""
+
+    def without_extremes(kept: Column) -> Column:
+        def around(total: Column) -> Column:
+            def distance(x: Column) -> Column:
+                return F.abs(x - total / F.size(kept))
+
+            def within(squares: Column) -> Column:
+                reach = rule.reach(F.sqrt(squares / F.greatest(F.size(kept) - 1, F.lit(1))))
+                return F.filter(kept, lambda x: distance(x) <= reach)
+
+            return F.aggregate(kept, F.lit(0.0), lambda squares, x: squares + distance(x) ** 2, within)
+
+        return F.aggregate(kept, F.lit(0.0), lambda total, x: total + x, around)
+
+    def next_state(state: Column, number: Column) -> Column:
+        clipped = F.struct(
+            without_extremes(state["kept"]).alias("kept"), F.size(state["kept"]).alias("before"), number.alias("passes")
+        )
+        return F.when(F.size(state["kept"]) < state["before"], clipped).otherwise(state)
+
+    def result(state: Column) -> Column:
+        n_kept = F.size(state["kept"])
+        return F.struct(
+            n_kept.cast("bigint").alias("n_kept"),
+            (state["passes"] - (n_kept == state["before"]).cast("int")).alias("n_rounds"),
+            (array_sum(state["kept"]) / n_kept).alias("clipped_mean"),
+        )
+
+    start = F.struct(values.alias("kept"), (F.size(values) + 1).alias("before"), F.lit(0).alias("passes"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(rule.max_passes)), start, next_state, result)
 
 
 def _clip_in_scans(values: DataFrame, by: Sequence[str], rule: ClippingRule) -> DataFrame:

@@ -111,11 +111,11 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int = 20, se
         return -F.log(_uniform(F.xxhash64("_content", index))) / (copies - index)
 
     ticket = F.aggregate(F.sequence(F.lit(0), "_index"), F.lit(0.0), lambda total, index: total + spacing(index))
+    contents = marked.groupBy(*strata, "_content").agg(F.count("*").alias("_copies"))
     tickets = (
-        marked.groupBy(*strata, "_content")
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_index", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(size)) - 1)))
-        .withColumn("_ticket", ticket)
+        top_rows(contents.withColumn("_lowest", spacing(F.lit(0))), strata, ["_lowest", "_content"], size)
+        .withColumn("_index", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(size)).cast("int") - 1)))
+        .select(*strata, "_content", ticket.alias("_ticket"))
     )
     winners = (
         top_rows(tickets, strata, ["_ticket", "_content"], size)

@@ -5,19 +5,19 @@ Null keys match each other in every join of this module.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from wattledger.functions.aggregates import sum_or_zero
 from wattledger.functions.columns import all_of, column
+from wattledger.schema import struct_of
+from wattledger.settings import broadcast_limit, shuffle_partitions
 from wattledger.sources.scratch import materialize, materialize_and_measure
 
-_BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 _BYTES_PER_FIELD = 8
 _SAMPLED_ROWS_PER_TASK = 1000
 
@@ -53,11 +53,14 @@ class Lookup:
         """Measure a table that is already read from files."""
         return cls(table, keys, table.agg(_table_bytes(table)).first()[0])
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows`` joined to the table; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
-        if self.n_bytes <= broadcast_limit(rows.sparkSession):
-            return join_on_keys(rows, F.broadcast(self.table), self.keys, how)
-        return salted_join(rows, self.table, self.keys, how)
+    def join(self, rows: DataFrame, how: str = "inner", key_source: DataFrame | None = None) -> DataFrame:
+        """``rows`` joined to the table; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+        If ``rows`` is costly to compute, ``key_source`` can offer the same keys for finding the hot ones.
+        """
+        if self.n_bytes <= max(broadcast_limit(rows.sparkSession), 0):
+            return join_on_keys(rows, F.broadcast(self.table if self.n_bytes else self.table.limit(0)), self.keys, how)
+        return salted_join(rows, self.table, self.keys, how, key_source)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -65,13 +68,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return Lookup.compute(table, keys).join(rows, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", key_source: DataFrame | None = None
+) -> DataFrame:
     """A shuffle join in which no key brings a task much more than an even share of the rows.
 
     Only the table rows of hot keys are copied, once for each salt. The salt of a row is the
     partition it comes from: that separates even identical rows, and a retried task repeats it.
     """
-    hot_keys = F.broadcast(_hot_keys(rows, keys))
+    hot_keys = F.broadcast(_hot_keys(rows if key_source is None else key_source, keys))
 
     def with_salt_count(side: DataFrame) -> DataFrame:
         hashed = side.withColumn("_key_hash", _key_hash(keys))
@@ -82,19 +87,13 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return join_on_keys(salted.drop("_n_salts"), copied.drop("_n_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasts are switched off."""
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(_BROADCAST_SETTING).strip().lower()).groups()
-    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-
-
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hashes of the keys with more than half a task's share of the rows, and the salts that each needs.
 
     There are fewer such keys than twice the number of tasks. Shares are estimated from a sample,
     which only steers rows to tasks and has no effect on the result of the join.
     """
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_partitions(rows.sparkSession)
     n_rows = max(rows.count(), 1)
     n_sampled = min(n_rows, _SAMPLED_ROWS_PER_TASK * n_tasks)
     sample = rows.select(_key_hash(keys).alias("_key_hash")).sample(n_sampled / n_rows, seed=0)
@@ -114,6 +113,9 @@ def _bytes_in_memory(value: Column, data_type: DataType) -> Column | int:
     """About how many bytes a value takes in one of Spark's rows."""
     if isinstance(data_type, StructType):
         return sum(_bytes_in_memory(value[field.name], field.dataType) for field in data_type)
+    if isinstance(data_type, MapType):
+        entry = struct_of({"key": data_type.keyType, "value": data_type.valueType})
+        return _bytes_in_memory(F.map_entries(value), ArrayType(entry))
     if isinstance(data_type, (StringType, BinaryType)):
         content = F.octet_length(value).cast("bigint")
     elif isinstance(data_type, ArrayType):

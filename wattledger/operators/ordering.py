@@ -1,8 +1,11 @@
-"""Running sums, ranks and exact percentiles within groups of any size.
+"""Running sums and ranks within groups of any size.
 
 A window over a group sorts the whole group in one task. Here the table is instead cut into even,
 ordered slices, so that a large group spans many of them. Windows run within a slice, and what the
 group's earlier slices hold is added from a small table of carries.
+
+Slicing costs one more shuffle. A caller that has measured its groups with :func:`has_large_group`
+can pass the answer as ``sliced``, and so skip it where every group is small.
 """
 
 from __future__ import annotations
@@ -13,14 +16,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.operators.joins import join_on_keys
+from wattledger.settings import max_group_rows
 from wattledger.sources.scratch import materialize
 
 # monotonically_increasing_id() numbers the rows of partition p from p * 2^33.
 _IDS_PER_PARTITION = 2**33
 
 
+def has_large_group(rows: DataFrame, by: Sequence[str]) -> bool:
+    """Whether some group has more rows than one task may hold. Only counts are shuffled."""
+    return rows.groupBy(*by).count().agg(F.zeroifnull(F.max("count"))).first()[0] > max_group_rows(rows.sparkSession)
+
+
 def with_running_sums(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **amounts: Column
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: dict[str, Column], sliced: bool = True
 ) -> DataFrame:
     """Add three sums within the group for each named amount.
 
@@ -28,7 +37,7 @@ def with_running_sums(
     ``<name>_total`` the whole group. ``order`` must tell the rows of a group apart, and the amounts
     must not be null.
     """
-    slices = _ordered_slices(rows, [*by, *order])
+    slices = _Slices(rows, [*by, *order], sliced)
     in_slice = Window.partitionBy("_slice", *by).orderBy(*order)
     earlier = in_slice.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -40,28 +49,33 @@ def with_running_sums(
             (carried + (local + amount)).alias(f"{name}_through"),
             F.coalesce(f"_{name}_total", F.sum(amount).over(whole)).alias(f"{name}_total"),
         ]
-    return _with_carries(slices, slices, by, amounts).select(*rows.columns, *sums)
+    return slices.with_carries(slices.rows, by, amounts).select(*rows.columns, *sums)
 
 
-def with_row_number(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+def with_row_number(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str, sliced: bool = True
+) -> DataFrame:
     """Number the rows of each group from 1. ``order`` must tell them apart."""
-    numbered = with_running_sums(rows, by, order, rows_seen=F.lit(1))
-    return numbered.select(*rows.columns, F.col("rows_seen_through").alias(name))
+    numbered = with_running_sums(rows, by, order, {"_rows": F.lit(1)}, sliced)
+    return numbered.select(*rows.columns, F.col("_rows_through").alias(name))
 
 
-def with_rank(rows: DataFrame, by: Sequence[str], score: str, identity: str, **totals: Column) -> DataFrame:
+def with_rank(
+    rows: DataFrame, by: Sequence[str], score: str, identity: str, totals: dict[str, Column], sliced: bool = True
+) -> DataFrame:
     """Add ``rank``, 1 plus the number of the group's rows with a higher score, and each named group total.
 
     ``identity`` tells rows with one score apart, so that even a huge tie is spread over many slices.
     """
-    slices = _ordered_slices(rows, [*by, F.desc(score), identity])
-    carrying = _with_carries(slices, slices, by, {"ahead": F.lit(1), **totals})
-    carrying = _with_carries(carrying, slices, [*by, score], {"tied": F.lit(1)})
+    slices = _Slices(rows, [*by, F.desc(score), identity], sliced)
+    carrying = slices.with_carries(slices.rows, by, {"ahead": F.lit(1), **totals})
+    carrying = slices.with_carries(carrying, [*by, score], {"tied": F.lit(1)})
     in_slice = Window.partitionBy("_slice", *by).orderBy(F.desc(score))
     whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rank = F.rank().over(in_slice).cast("bigint") + F.zeroifnull("_ahead_carried") - F.zeroifnull("_tied_carried")
     return carrying.select(
         *rows.columns,
-        (F.rank().over(in_slice) + F.zeroifnull("_ahead_carried") - F.zeroifnull("_tied_carried")).alias("rank"),
+        rank.alias("rank"),
         *(F.coalesce(f"_{name}_total", F.sum(amount).over(whole)).alias(name) for name, amount in totals.items()),
     )
 
@@ -79,60 +93,42 @@ def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str],
     return ranked.where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("int"))
 
 
-def exact_percentiles(rows: DataFrame, by: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
-    """Per group, ``n_rows`` and a column ``p<percent>`` for each whole percent of a non-null value.
+class _Slices:
+    """Rows with the number of their ``_slice``.
 
-    With the n values sorted and numbered from 0, a percentile lies at position
-    ``percent / 100 * (n - 1)`` and is interpolated linearly between its neighbours.
+    Spark samples the slice borders anew whenever it runs the plan, so the slices are stored.
     """
-    counts = rows.groupBy(*by, value).agg(F.count("*").alias("copies"))
-    placed = with_running_sums(counts, by, [value], n=F.col("copies"))
-
-    def value_at(position: Column) -> Column:
-        return F.max(F.when((F.col("n_before") <= position) & (position < F.col("n_through")), F.col(value)))
-
-    neighbours, percentiles = [], []
-    for percent in percents:
-        hundredths = (F.col("n_total") - 1) * percent
-        neighbours += [
-            value_at(F.call_function("div", hundredths, F.lit(100))).alias(f"below_{percent}"),
-            value_at(F.call_function("div", hundredths + 99, F.lit(100))).alias(f"above_{percent}"),
-        ]
-        below, above = F.col(f"below_{percent}"), F.col(f"above_{percent}")
-        between = F.least(below + (above - below) * (hundredths % 100 / 100), above)
-        percentiles.append(F.when(below == above, below).otherwise(between).alias(f"p{percent}"))
-    return placed.groupBy(*by, "n_total").agg(*neighbours).select(*by, F.col("n_total").alias("n_rows"), *percentiles)
-
-
-def _ordered_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """The rows with their ``_slice``, and ``_opens_slice`` on the first row of each.
 
-    Spark samples the slice borders anew whenever it runs the plan, so the result is stored.
-    """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    opens_slice = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
-    return materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_opens_slice": opens_slice}))
-
-
-def _with_carries(rows: DataFrame, slices: DataFrame, by: Sequence[str], amounts: dict[str, Column]) -> DataFrame:
-    """Add each amount's sum over the group's earlier slices and over all of them; null within a lone slice.
-
-    A group that spans slices opens at least one. So there is at most one such group per slice, and
-    at most two carry rows per slice, which bounds both broadcasts whatever the size of the data.
-    """
-    opening_groups = slices.where("_opens_slice").select(*by)
-    parts = (
-        join_on_keys(slices, F.broadcast(opening_groups), by, "left_semi")
-        .groupBy("_slice", *by)
-        .agg(*(F.sum(amount).alias(f"_{name}") for name, amount in amounts.items()))
-    )
-    group = Window.partitionBy(*by).orderBy("_slice")
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carries = parts.select(
-        "_slice",
-        *by,
-        *(F.sum(f"_{name}").over(earlier).alias(f"_{name}_carried") for name in amounts),
-        *(F.sum(f"_{name}").over(whole).alias(f"_{name}_total") for name in amounts),
-    )
-    return join_on_keys(rows, F.broadcast(carries), ["_slice", *by], "left")
+    def __init__(self, rows: DataFrame, order: Sequence[Column | str], sliced: bool):
+        self._sliced = sliced
+        if sliced:
+            marks = {
+                "_slice": F.spark_partition_id(),
+                "_opens_slice": F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0,
+            }
+            self.rows = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(marks))
+        else:
+            self.rows = rows.withColumn("_slice", F.lit(0))
+
+    def with_carries(self, rows: DataFrame, by: Sequence[str], amounts: dict[str, Column]) -> DataFrame:
+        """Add each amount's sum over the group's earlier slices and over all of them; null within a lone slice.
+
+        A group that spans slices opens at least one. So there is at most one such group per slice, and
+        at most two carry rows per slice, which bounds both broadcasts whatever the size of the data.
+        """
+        group = Window.partitionBy(*by).orderBy("_slice")
+        frames = {
+            "carried": group.rowsBetween(Window.unboundedPreceding, -1),
+            "total": group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+        }
+        sums = {f"_{name}_{kind}": F.sum(f"_{name}").over(frame) for name in amounts for kind, frame in frames.items()}
+        if not self._sliced:
+            return rows.withColumns(dict.fromkeys(sums, F.lit(None)))
+        opening_groups = self.rows.where("_opens_slice").select(*by)
+        carries = (
+            join_on_keys(self.rows, F.broadcast(opening_groups), by, "left_semi")
+            .groupBy("_slice", *by)
+            .agg(*(F.sum(amount).alias(f"_{name}") for name, amount in amounts.items()))
+            .select("_slice", *by, *(total.alias(name) for name, total in sums.items()))
+        )
+        return join_on_keys(rows, F.broadcast(carries), ["_slice", *by], "left")

@@ -11,7 +11,8 @@ from wattledger.functions.columns import first_label
 from wattledger.functions.numbers import intensity
 from wattledger.operators.joins import lookup
 from wattledger.operators.kpi import measure_sums, pooled_intensity, usable_rows
-from wattledger.operators.ordering import exact_percentiles, with_rank, with_running_sums
+from wattledger.operators.ordering import has_large_group, with_rank, with_running_sums
+from wattledger.operators.percentiles import exact_percentiles
 from wattledger.schema import CATEGORY, CONSUMPTION, RUN_DATE, SITE, SURFACE, YEAR
 
 
@@ -56,15 +57,12 @@ def site_peer_ranking(declarations: DataFrame) -> DataFrame:
     sites = measure_sums(usable_rows(declarations, CATEGORY, YEAR, SITE), [*peers, SITE]).select(
         *peers, SITE, "total_surface_m2", "total_consumption", pooled_intensity().alias("intensity")
     )
-    ranked = with_rank(
-        sites,
-        peers,
-        score="intensity",
-        identity=SITE,
-        n_peers=F.lit(1),
-        peer_surface=F.col("total_surface_m2"),
-        peer_consumption=F.col("total_consumption"),
-    )
+    totals = {
+        "n_peers": F.lit(1),
+        "peer_surface": F.col("total_surface_m2"),
+        "peer_consumption": F.col("total_consumption"),
+    }
+    ranked = with_rank(sites, peers, "intensity", SITE, totals, sliced=has_large_group(declarations, peers))
     peer_intensity = intensity("peer_consumption", "peer_surface").alias("peer_intensity")
     return ranked.select(*peers, SITE, "intensity", peer_intensity, "n_peers", F.col("rank").alias("peer_rank"))
 
@@ -73,7 +71,8 @@ def consumption_concentration(declarations: DataFrame, share: float = 0.8) -> Da
     """The largest sites of each date, down to the one with which they reach ``share`` of its consumption."""
     total = F.col("total_consumption")
     sites = measure_sums(usable_rows(declarations, SITE), [RUN_DATE, SITE]).select(RUN_DATE, SITE, total)
-    running = with_running_sums(sites, [RUN_DATE], [total.desc(), SITE], sites=F.lit(1), kwh=total)
+    sliced = has_large_group(declarations, [RUN_DATE])
+    running = with_running_sums(sites, [RUN_DATE], [total.desc(), SITE], {"sites": F.lit(1), "kwh": total}, sliced)
     return running.where(F.try_divide("kwh_before", "kwh_total") < share).select(
         RUN_DATE,
         SITE,

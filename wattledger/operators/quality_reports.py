@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegralType, NumericType
 
 from wattledger.functions.aggregates import sum_where
 from wattledger.functions.columns import value_of, values_of
+from wattledger.operators.joins import Lookup
 from wattledger.operators.quality import (
     DECLARATION_RULES,
     QualitySpec,
@@ -48,13 +49,22 @@ def rule_failures(snapshots: DataFrame, spec: QualitySpec = DECLARATION_RULES) -
 
 
 def duplicate_groups(snapshots: DataFrame, spec: QualitySpec = DECLARATION_RULES) -> DataFrame:
-    """The groups that the duplicate rule rejects, with their numbers of rows and of distinct sites."""
+    """The groups that the duplicate rule rejects, with their numbers of rows and of distinct sites.
+
+    A distinct count would shuffle every row twice. The least and greatest site settle it for nearly
+    all groups, and only the rows of the others are counted by site.
+    """
     keys = [RUN_DATE, *spec.critical]
-    return (
-        snapshots.groupBy(*values_of(snapshots, keys))
-        .agg(F.count("*").alias("n_rows"), F.count_distinct(SITE).alias("n_sites"))
+    rows = snapshots.select(*values_of(snapshots, keys), F.col(SITE).alias("_site"))
+    n_named, has_one_site = F.count("_site"), F.min("_site") == F.max("_site")
+    groups = materialize(
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("n_rows"), F.when(has_one_site, 1).when(n_named <= 2, n_named).alias("n_sites"))
         .where(F.col("n_rows") > 1)
     )
+    unsettled = Lookup.of_stored(groups.where(F.col("n_sites").isNull()), keys)
+    counted = unsettled.join(rows).groupBy(*keys, "n_rows").agg(F.count_distinct("_site").alias("n_sites"))
+    return groups.where(F.col("n_sites").isNotNull()).unionByName(counted)
 
 
 def quality_by(snapshots: DataFrame, columns: Sequence[str], spec: QualitySpec = DECLARATION_RULES) -> DataFrame:

@@ -68,9 +68,9 @@ def extraction_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the deliveries into the existing lake, and list its snapshots as ``kept``, ``replaced`` or ``added``."""
     sandbox = Sandbox(spark, data_dir)
-    lake = sandbox.lake()
+    lake, landing = sandbox.together(sandbox.lake, sandbox.landing_zone)
     was_stored = F.col(RUN_DATE).isin(lake.dates())
-    written = [e.date_execution for e in extract_dates(sandbox.landing_zone(), lake) if e.accepted]
+    written = [e.date_execution for e in extract_dates(landing, lake) if e.accepted]
     origin = first_label({"kept": ~F.col(RUN_DATE).isin(written), "replaced": was_stored}, otherwise="added")
     snapshots = literal_table(spark, ({RUN_DATE: day} for day in lake.dates()), f"{RUN_DATE} date")
     return with_snapshot_totals(snapshots.withColumn("origin", origin), lake.read())

@@ -18,8 +18,8 @@ from wattledger.sources.scratch import scratch_path
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily job, from CSV files to warehouse and report, for every date that has a delivery."""
     sandbox = Sandbox(spark, data_dir)
-    locations = Locations(sandbox.landing_zone(), sandbox.empty_lake(), sandbox.warehouse(), sandbox.path("reports"))
-    return run_days(locations.landing.dates(), locations)
+    warehouse, landing = sandbox.together(sandbox.warehouse, sandbox.landing_zone)
+    return run_days(landing.dates(), Locations(landing, sandbox.empty_lake(), warehouse, sandbox.path("reports")))
 
 
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,15 +37,15 @@ def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate and load every snapshot of the lake, and read the category table back."""
     sandbox = Sandbox(spark, data_dir)
-    warehouse = sandbox.warehouse()
-    backfilling.backfill(sandbox.lake(), warehouse)
+    lake, warehouse = sandbox.together(sandbox.lake, sandbox.warehouse)
+    backfilling.backfill(lake, warehouse)
     return warehouse.category.read()
 
 
 def backfill_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate and load every snapshot of the lake, and report for each date whether it loaded, or why not."""
     sandbox = Sandbox(spark, data_dir)
-    return backfilling.backfill(sandbox.lake(), sandbox.warehouse()).table()
+    return backfilling.backfill(*sandbox.together(sandbox.lake, sandbox.warehouse)).table()
 
 
 def resume_unfinished_runs(spark: SparkSession, data_dir: str) -> DataFrame:

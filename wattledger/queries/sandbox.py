@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
+from typing import Any
 
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.schema import CATEGORY_TABLE, SUMMARY_TABLE, TableSpec
@@ -40,6 +43,12 @@ class Sandbox:
         """A location for a job's output."""
         return f"{self._root}/{name}"
 
+    def together(self, *stores: Callable[[], Any]) -> list[Any]:
+        """Fill several stores at the same time, and return them in order."""
+        with ThreadPoolExecutor(len(stores)) as threads:
+            filling = [threads.submit(inheritable_thread_target(self._spark)(store)) for store in stores]
+            return [store.result() for store in filling]
+
     def landing_zone(self) -> LandingZone:
         """A landing zone with every archived download as a file."""
         landing = LandingZone(self._spark, self.path("landing"))
@@ -66,7 +75,7 @@ class Sandbox:
 
     def warehouse(self) -> Warehouse:
         """Both tables as earlier runs left them."""
-        return Warehouse(self.category_table(), self.summary_table())
+        return Warehouse(*self.together(self.category_table, self.summary_table))
 
     def replay(self, rows: DataFrame) -> DataFrame:
         """The rows as a stream of Parquet files that takes several batches."""

@@ -19,7 +19,7 @@ from wattledger.streaming.updates import apply_update_stream, versioned
 def incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate and load the lake's dates as their files are noticed, and read the summary table back."""
     sandbox = Sandbox(spark, data_dir)
-    lake, warehouse = sandbox.lake(), sandbox.warehouse()
+    lake, warehouse = sandbox.together(sandbox.lake, sandbox.warehouse)
     batch_size = files_per_batch(len(lake.read().inputFiles()))
     load_new_snapshots(lake, warehouse, sandbox.path("checkpoint"), files_per_batch=batch_size)
     return warehouse.summary.read()

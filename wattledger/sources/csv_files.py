@@ -43,9 +43,11 @@ class CsvFiles:
         """``path`` and ``csv_text``: one row for a small file, and several for a large one.
 
         Each piece of a large file is a CSV text of its own, made of the header and whole records.
+        A filter on the path spares the reading of the small files that it excludes.
         """
         is_small = F.col("length") <= self._whole_file_bytes
-        texts = self._files.where(is_small).select("path", F.col("content").cast("string").alias(TEXT))
+        path = F.col("_metadata.file_path").alias("path")
+        texts = self._files.where(is_small).select(path, F.col("content").cast("string").alias(TEXT))
         n_small, n_large = self._files.agg(F.count_if(is_small), F.count_if(~is_small)).first()
         if n_large:
             lines = self._reader().text(self._paths, lineSep="\n")
@@ -54,9 +56,9 @@ class CsvFiles:
         listed = self._files.inputFiles()
         if len(listed) > n_small + n_large:
             # Spark lists files of zero bytes but reads no row from them.
-            paths = literal_table(self._spark, ({"path": path} for path in listed), "path string")
-            read = self._files.select(F.col("_metadata.file_path").alias("path"))
-            texts = texts.union(_plain(paths).subtract(_plain(read)).withColumn(TEXT, F.lit("")))
+            paths = literal_table(self._spark, ({"path": name} for name in listed), "path string")
+            unread = _plain(paths).subtract(_plain(self._files.select(path)))
+            texts = texts.union(unread.withColumn(TEXT, F.lit("")))
         return texts
 
     def _reader(self) -> DataFrameReader:

@@ -133,6 +133,14 @@ class DatabaseTable(KeyedTable):
             if not _exists(connection, self.spec.name):
                 _execute(connection, self._dialect.create_table(self.spec.name))
 
+    def create_view(self, name: str, query: str) -> None:
+        """Create the table and a view over it, unless they exist. In ``query``, ``{table}`` stands for the table."""
+        self.create()
+        with self._connect() as connection:
+            if not _exists(connection, name):
+                definition = query.format(table=_identifier(self.spec.name))
+                _execute(connection, f"CREATE VIEW {_identifier(name)} AS {definition}")
+
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The stored rows of the given dates, or of all, fetched in parallel by ranges of dates."""
         self.create()

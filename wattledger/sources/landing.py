@@ -20,6 +20,9 @@ from wattledger.sources.storage import Folder, every_new_file
 _DATE_IN_PATH = rf".*/{RUN_DATE}=([0-9-]+)/{DELIVERY}="
 _FILE_LAYOUT = "path string, modificationTime timestamp, length bigint, content binary"
 
+# On a mounted disk, Hadoop would put a hidden checksum file beside every file that it writes.
+_WITHOUT_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 
 class LandingZone:
     """A folder of deliveries."""
@@ -49,7 +52,7 @@ class LandingZone:
         """Write every row of an archive of downloads back as a file of its delivery."""
         # Spark ends each row with a line separator. CRLF cannot merge with the last character of a text.
         writer = archive.select(RUN_DATE, DELIVERY, TEXT).write.mode("append").partitionBy(RUN_DATE, DELIVERY)
-        writer.option("maxRecordsPerFile", 1).text(self.folder.path, lineSep="\r\n")
+        writer.options(maxRecordsPerFile=1, **_WITHOUT_CHECKSUM_FILES).text(self.folder.path, lineSep="\r\n")
 
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
         """A stream with the path and run date of each file that lands. The files are not opened."""

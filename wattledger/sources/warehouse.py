@@ -17,11 +17,10 @@ from wattledger.sources.storage import Folder
 TOP_CONSUMERS_VIEW = "latest_top_consumers"
 
 _TOP_CONSUMERS = """
-    SELECT activity_category, avg_consumption_m2, nb_declarations, total_consumption
-    FROM {table}
-    WHERE date_execution = (SELECT max(date_execution) FROM {table})
-    ORDER BY avg_consumption_m2 DESC NULLS FIRST, activity_category
-    LIMIT 5
+    SELECT "activity_category", "avg_consumption_m2", "nb_declarations", "total_consumption"
+    FROM {table} figures
+    JOIN (SELECT MAX("date_execution") AS "latest" FROM {table}) newest ON "date_execution" = "latest"
+    ORDER BY "avg_consumption_m2" DESC NULLS FIRST, "activity_category"
 """
 
 
@@ -71,8 +70,18 @@ def init_warehouse(spark: SparkSession, path: str, namespace: str, wide: bool =
             args={"path": table.path},
         )
         table.sync_catalog()
-    definition = _TOP_CONSUMERS.format(table=warehouse.category.catalog_name)
-    spark.sql(f"CREATE OR REPLACE VIEW {catalog_name(namespace, TOP_CONSUMERS_VIEW)} AS {definition}")
+    ranking = _TOP_CONSUMERS.replace('"', "`").format(table=warehouse.category.catalog_name)
+    spark.sql(f"CREATE OR REPLACE VIEW {catalog_name(namespace, TOP_CONSUMERS_VIEW)} AS {ranking} LIMIT 5")
+    return warehouse
+
+
+def init_database_warehouse(
+    spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, wide: bool = False
+) -> Warehouse:
+    """Create, where they are absent, the same two tables and the same view in a database."""
+    warehouse = Warehouse.in_database(spark, url, properties, wide)
+    warehouse.summary.create()
+    warehouse.category.create_view(TOP_CONSUMERS_VIEW, f"{_TOP_CONSUMERS} FETCH FIRST 5 ROWS ONLY")
     return warehouse
 
 

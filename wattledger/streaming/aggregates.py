@@ -1,8 +1,8 @@
 """Running aggregates in Spark's state store, mirrored in a stored table after each batch.
 
 No row is dropped for being late, so there is no watermark. Each batch hands on the new totals of
-the keys that it changed, and upserting totals is safe to repeat. On a cluster, keep the state in
-RocksDB, as :func:`wattledger.session.build_session` does.
+the keys that it changed, and upserting totals is safe to repeat. The state is kept in RocksDB
+unless the session names another store.
 """
 
 from __future__ import annotations

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators.run_dates import dates_in
 from wattledger.schema import RUN_DATE
+from wattledger.settings import unless_set
 from wattledger.sources.scratch import scratch_scope
 
 
@@ -26,7 +27,8 @@ def process_available(
             handle(batch, number)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_in_scope)
-    writer.trigger(availableNow=True).start(checkpointLocation=f"{checkpoint}/stream").awaitTermination()
+    with unless_set(stream.sparkSession, _stream_defaults(stream.sparkSession)):
+        writer.trigger(availableNow=True).start(checkpointLocation=f"{checkpoint}/stream").awaitTermination()
 
 
 def process_changed_dates(files: DataFrame, checkpoint: str, redo: Callable[[list[date]], None]) -> None:
@@ -44,3 +46,15 @@ def process_changed_dates(files: DataFrame, checkpoint: str, redo: Callable[[lis
             redone.update(dates)
 
     process_available(files.select(RUN_DATE), checkpoint, redo_new_dates)
+
+
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    return {
+        # The streams never forget a key, so their state belongs on disk and not on the heap.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Spark would otherwise start one task for each file of a batch, only to look up its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
