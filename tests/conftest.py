@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import write_awkward_tables, write_empty_tables
-from wattledger.settings import MAX_GROUP_ROWS
+from tests.sessions import AS_IF_LARGE, changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +21,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -41,31 +43,14 @@ def data_root() -> Path:
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings for the rest of the test."""
-    before = {}
-
-    def change(values: dict[str, str]) -> None:
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture
 def as_if_large(settings) -> None:
-    """Make small inputs take the paths of large ones: no lookup is broadcast, and groups of 21 rows are split."""
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            MAX_GROUP_ROWS: "20",
-        }
-    )
+    """Make small inputs take the paths of large ones."""
+    settings(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

@@ -1,29 +1,61 @@
-"""The ready-made queries against their DuckDB SQL, and on tables without rows."""
+"""The ready-made queries against their DuckDB SQL, and on tables without rows.
+
+On small tables a query mostly waits for its next Spark job, so several are started at a time.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_matches_sql
+from tests.sessions import AS_IF_LARGE, changed_settings
 from wattledger.queries.catalog import all_queries, sql_of
 
-STATED = [pytest.param(query, id=name) for name, query in all_queries().items() if sql_of(query)]
+QUERIES = all_queries()
+STATED = [name for name, query in QUERIES.items() if sql_of(query)]
 
 # These two describe their inputs, and so have rows even if the inputs have none.
 ROWS_WITHOUT_DATA = {"warehouse_init": 19, "quality_gate_any_table": 3}
 
 
-@pytest.mark.parametrize("query", STATED)
-def test_on_sample_data(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), sql_of(query), sample_dir)
+def run_all(check, names: Iterable[str]) -> dict[str, Future]:
+    with ThreadPoolExecutor(4) as threads:
+        return {name: threads.submit(check, QUERIES[name]) for name in names}
+
+
+def compare_all(spark, data_dir: str) -> dict[str, Future]:
+    return run_all(lambda query: assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir), STATED)
+
+
+@pytest.fixture(scope="module")
+def sample_comparisons(spark, sample_dir):
+    return compare_all(spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_comparisons(spark, awkward_dir):
+    with changed_settings(spark, {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"}):
+        return compare_all(spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def results_without_data(spark, empty_dir):
+    return run_all(lambda query: query(spark, empty_dir).collect(), QUERIES)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_sample_data(sample_comparisons, name):
+    sample_comparisons[name].result()
 
 
-@pytest.mark.parametrize("query", STATED)
-def test_on_awkward_data_with_the_plans_of_large_data(spark, awkward_dir, as_if_large, settings, query):
-    settings({"spark.sql.session.timeZone": "America/New_York"})
-    assert_matches_sql(query(spark, awkward_dir), sql_of(query), awkward_dir)
+@pytest.mark.parametrize("name", STATED)
+def test_on_awkward_data_with_the_plans_of_large_data(awkward_comparisons, name):
+    awkward_comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", all_queries())
-def test_on_empty_tables(spark, empty_dir, name):
-    assert len(all_queries()[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(results_without_data, name):
+    assert len(results_without_data[name].result()) == ROWS_WITHOUT_DATA.get(name, 0)

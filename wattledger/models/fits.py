@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from wattledger.functions.aggregates import has_three_values
 from wattledger.operators.joins import Lookup
 from wattledger.operators.kpi import measure_sums, positive_rows
 from wattledger.schema import CATEGORY, CONSUMPTION, RUN_DATE, SURFACE, YEAR
+from wattledger.settings import shuffle_partitions
 from wattledger.sources.scratch import materialize
 
 
@@ -19,26 +18,30 @@ def category_year_fit(declarations: DataFrame, passes: int = 10) -> DataFrame:
 
     The factors come from iterative proportional fitting: each pass rescales the category factors
     until expected and actual category totals agree, then the year factors likewise. The passes run
-    on the sums per category and year, and only the year factors go from one to the next.
+    on the sums per category and year, partitioned once, and only the year factors go from one to the next.
     """
-    surface, actual, year_key = F.col("total_surface_m2"), F.col("total_consumption"), [RUN_DATE, YEAR]
-    sums = measure_sums(positive_rows(declarations, CATEGORY, YEAR), [RUN_DATE, CATEGORY, YEAR])
-    cells = materialize(sums.select(RUN_DATE, CATEGORY, YEAR, surface, actual))
+    surface, actual = F.col("total_surface_m2"), F.col("total_consumption")
+    category_key, year_key = [RUN_DATE, CATEGORY], [RUN_DATE, YEAR]
+    sums = measure_sums(positive_rows(declarations, CATEGORY, YEAR), [*category_key, YEAR])
+    cells = materialize(sums.select(*category_key, YEAR, surface, actual))
 
-    category = Window.partitionBy(RUN_DATE, CATEGORY)
+    category = Window.partitionBy(*category_key)
     category_factor = F.try_divide(F.sum(actual).over(category), F.sum(surface * F.col("year_factor")).over(category))
     year_factor = F.try_divide(F.sum(actual), F.sum(surface * F.col("category_factor"))).alias("year_factor")
     years = Lookup.compute(cells.groupBy(*year_key).agg(F.lit(1.0).alias("year_factor")), year_key)
     fitted = cells.withColumn("category_factor", F.lit(1.0))
-    by_category = cells.repartition(RUN_DATE, CATEGORY)
-    for _ in range(passes):
-        fitted = years.join(by_category, key_source=cells).select(*cells.columns, category_factor.alias("category_factor"))
-        years = replace(years, table=fitted.groupBy(*year_key).agg(year_factor))
-
-    expected = surface * F.col("category_factor") * F.col("year_factor")
-    return years.join(fitted).select(
-        *cells.columns, expected.alias("expected_consumption"), F.try_divide(actual, expected).alias("performance_ratio")
-    )
+    by_category = cells.repartition(shuffle_partitions(cells.sparkSession), *category_key).persist()
+    try:
+        for _ in range(passes):
+            with_years = years.join(by_category, key_source=cells)
+            fitted = with_years.select(*cells.columns, category_factor.alias("category_factor"))
+            years = years.recompute(fitted.groupBy(*year_key).agg(year_factor))
+    finally:
+        by_category.unpersist()
+
+    expected = (surface * F.col("category_factor") * F.col("year_factor")).alias("expected_consumption")
+    performance = F.try_divide(actual, expected).alias("performance_ratio")
+    return years.join(fitted, key_source=cells).select(*cells.columns, expected, performance)
 
 
 def surface_elasticity(declarations: DataFrame, min_rows: int = 10) -> DataFrame:

@@ -40,7 +40,7 @@ def clipped_means(rows: DataFrame, by: Sequence[str], value: str, rule: Clipping
     large = Lookup.compute(values.groupBy(*by).agg(*sizes).where(is_large), by)
     small = large.join(values, "left_anti").groupBy(*by).agg(*sizes, F.collect_list("value").alias("values"))
     results = small.select(*by, "n_rows", "raw_mean", F.inline(F.array(_clip_array(F.col("values"), rule))))
-    if large.n_bytes:
+    if not large.is_empty:
         scanned = _clip_in_scans(materialize(large.join(values, "left_semi")), by, rule)
         results = results.unionByName(join_on_keys(scanned, large.table, by))
     return results.select(*by, "n_rows", "n_kept", "n_rounds", "raw_mean", "clipped_mean")
@@ -102,7 +102,7 @@ def _clip_in_scans(values: DataFrame, by: Sequence[str], rule: ClippingRule) ->
         results = done if results is None else results.unionByName(done)
         narrowed = {"low": F.greatest("low", mean - reach), "high": F.least("high", mean + reach)}
         limits = Lookup.of_stored(moments.where(goes_on).withColumns(narrowed).select(*by, *narrowed), by)
-        if not limits.n_bytes:
+        if limits.is_empty:
             break
         remaining = limits.join(values).where(value.between(F.col("low"), F.col("high")))
     return results

@@ -6,7 +6,7 @@ Null keys match each other in every join of this module.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from wattledger.functions.aggregates import sum_or_zero
 from wattledger.functions.columns import all_of, column
 from wattledger.schema import struct_of
 from wattledger.settings import broadcast_limit, shuffle_partitions
+from wattledger.sources.literals import pin
 from wattledger.sources.scratch import materialize, materialize_and_measure
 
 _BYTES_PER_FIELD = 8
@@ -53,13 +54,27 @@ class Lookup:
         """Measure a table that is already read from files."""
         return cls(table, keys, table.agg(_table_bytes(table)).first()[0])
 
+    @property
+    def is_empty(self) -> bool:
+        """Whether the table has no rows."""
+        return self.n_bytes == 0
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.is_empty or self.n_bytes <= broadcast_limit(self.table.sparkSession)
+
+    def recompute(self, table: DataFrame) -> Lookup:
+        """The next state of an iteration, with the same keys and new numbers, and so with the same size."""
+        return replace(self, table=pin(table) if self.is_small else materialize(table))
+
     def join(self, rows: DataFrame, how: str = "inner", key_source: DataFrame | None = None) -> DataFrame:
         """``rows`` joined to the table; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
         If ``rows`` is costly to compute, ``key_source`` can offer the same keys for finding the hot ones.
         """
-        if self.n_bytes <= max(broadcast_limit(rows.sparkSession), 0):
-            return join_on_keys(rows, F.broadcast(self.table if self.n_bytes else self.table.limit(0)), self.keys, how)
+        if self.is_small:
+            return join_on_keys(rows, F.broadcast(self.table.limit(0) if self.is_empty else self.table), self.keys, how)
         return salted_join(rows, self.table, self.keys, how, key_source)
 
 

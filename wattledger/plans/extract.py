@@ -124,22 +124,20 @@ def _store(accepted: Sequence[Extraction], texts: DataFrame, lake: Lake) -> None
     """Write all dates that have the same columns in one job."""
     layouts: dict[tuple[str, ...], list[Extraction]] = defaultdict(list)
     for extraction in accepted:
-        layouts[extraction.extra_columns].append(extraction)
-    for extra_columns, extractions in layouts.items():
+        layouts[(*CONTENT, *extraction.extra_columns)].append(extraction)
+    records, text = read_fields(texts, sorted(set().union(*layouts)), audited=True)
+    values = {name: PARSERS[DECLARED_TYPES.get(name, "string")](text[name]) for name in text}
+    for names, extractions in layouts.items():
+        rows = records.select(RUN_DATE, *(values[name].alias(_stored_name(name, names)) for name in names))
         filled = [extraction.date_execution for extraction in extractions if extraction.rows_extracted]
-        rows = _snapshot_rows(on_dates(texts, filled), extra_columns)
         if filled:
-            lake.write(rows)
+            lake.write(on_dates(rows, filled))
         lake.write_empty((e.date_execution for e in extractions if not e.rows_extracted), like=rows)
 
 
-def _snapshot_rows(texts: DataFrame, extra_columns: Sequence[str]) -> DataFrame:
-    stored_names = {name: name for name in (*CONTENT, *extra_columns)}
-    if RUN_DATE in stored_names:
-        # A source column with the name of the partition column gives way to it.
-        stored_names[RUN_DATE] = max((name for name in stored_names if name.rstrip("_") == RUN_DATE), key=len) + "_"
-    records, text = read_fields(texts, list(stored_names), audited=True)
-    return records.select(
-        RUN_DATE,
-        *(PARSERS[DECLARED_TYPES.get(name, "string")](text[name]).alias(stored) for name, stored in stored_names.items()),
-    )
+def _stored_name(name: str, names: Sequence[str]) -> str:
+    """A source column with the name of the partition column gives way to it, by trailing underscores."""
+    stored = name
+    while name == RUN_DATE and stored in names:
+        stored += "_"
+    return stored

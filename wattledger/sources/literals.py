@@ -17,6 +17,6 @@ def literal_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], layout
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
-def pin_per_date(per_date: DataFrame) -> DataFrame:
-    """Compute a table with at most one row per run date now, and put its rows in the plan for all later uses."""
-    return per_date.sparkSession.createDataFrame(per_date.toArrow(), per_date.schema)
+def pin(small: DataFrame) -> DataFrame:
+    """Compute a table now and put its rows in the plan. It must have been measured, or have one row per run date."""
+    return small.sparkSession.createDataFrame(small.toArrow(), small.schema)
