@@ -20,7 +20,9 @@ LAYOUTS = {
     "quality_specs": schema.QUALITY_SPECS,
     "events": "user_id bigint, ts timestamp_ntz, event_type string, value double",
     "orders": "o_custkey bigint, o_orderdate timestamp_ntz, o_totalprice double",
-    "lineitem": "l_orderkey long, l_linenumber int, l_quantity double, l_extendedprice double, l_shipdate timestamp_ntz",
+    "lineitem": (
+        "l_orderkey bigint, l_linenumber int, l_quantity double, l_extendedprice double, l_shipdate timestamp_ntz"
+    ),
 }
 
 _DAYS = [date(2025, 3, n) for n in (1, 2, 4, 5, 6, 7, 8, 9)]
@@ -48,7 +50,7 @@ def write_awkward_tables(folder: Path) -> None:
         "stage_log": _stage_log(draw),
         "quality_specs": [("standard", list(schema.CRITICAL), list(schema.MEASURES), None, None)],
         "events": [
-            (draw.choice([*range(40), None]), draw.choice([moment, moment, None]), "view", draw.choice([1, -1, NAN, None]))
+            tuple(map(draw.choice, ([*range(40), None], [moment, moment, None], ["view"], [1, -1, NAN, None])))
             for _ in range(60)
         ],
         "orders": [(n, moment, 0.0) for n in range(20)],
@@ -112,7 +114,10 @@ def _source_files() -> list[tuple]:
         (6, 1, csv_of(distinct_declarations(25, count="1e9", surface=".5"))),
         (7, 1, csv_of(distinct_declarations(25) + distinct_declarations(2, count="Na", year=2**63))),
     ]
-    return [(n, _DAYS[day], number, datetime(2025, 3, 4, 6, 0, n, 500), text) for n, (day, number, text) in enumerate(texts)]
+    return [
+        (file_id, _DAYS[day], number, datetime(2025, 3, 4, 6, 0, file_id, 500), text)
+        for file_id, (day, number, text) in enumerate(texts)
+    ]
 
 
 def _category_history(draw: random.Random) -> list[tuple]:
@@ -154,7 +159,8 @@ def _stage_log(draw: random.Random) -> list[tuple]:
             start = datetime(2025, 3, 9, 1, 55) + timedelta(seconds=draw.choice([0, 299.999999, 300, 4000]))
             end = draw.choice([None, start + timedelta(seconds=draw.choice([-5000, 0, 1.5, 3600]))])
             state = draw.choice(["success"] * 6 + ["failed"] * 3 + ["running"])
-            rows.append((task, number, day, stage, state, start, end, draw.choice([None, 0, 9]), draw.choice([None, *"aZ"])))
+            n_rows, error = draw.choice([None, 0, 9]), draw.choice([None, "a", "Z"])
+            rows.append((task, number, day, stage, state, start, end, n_rows, error))
     rows += rows[::4]
     draw.shuffle(rows)
     return rows

@@ -23,6 +23,12 @@ def duckdb_over(data_dir: str | Path):
     return connection
 
 
+def value_in_duckdb(sql: str, data_dir: str | Path):
+    """The single value that a statement gives on a data folder."""
+    [(value,)] = duckdb_over(data_dir).execute(sql).fetchall()
+    return value
+
+
 def assert_same_rows(actual: DataFrame, expected: DataFrame | Iterable[Sequence]) -> None:
     """The two hold the same rows, each as often, in any order."""
     found = sorted(map(tuple, actual.collect()), key=_sort_key)
@@ -54,5 +60,5 @@ def _equal(value, other) -> bool:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = ["float" if isinstance(value, float) else repr(value) for value in row]
     return exact, [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if isinstance(value, float)]

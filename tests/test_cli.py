@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 import pytest
 
 from tests.builders import DAY_1, DAY_2, WORKED_EXAMPLE, csv_of, deliver, distinct_declarations, write_table
 from wattledger.cli import main
 from wattledger.queries.sandbox import Sandbox
-from wattledger.schema import STAGE_LOG
+from wattledger.schema import CATEGORY_UPDATES, STAGE_LOG
 from wattledger.sources.landing import LandingZone
+from wattledger.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -46,12 +48,22 @@ def test_the_incremental_jobs_into_a_database(spark, run):
         assert [row[0] for row in view.collect()] == ["Bureaux", "Commerce", "Logistique", "École", "Santé"]
 
 
-def test_extracting_and_resuming(run, tmp_path):
+def test_the_maintenance_commands_one_after_the_other(spark, run, tmp_path):
     write_table(tmp_path / "stage-log" / "log.parquet", [], STAGE_LOG)
     assert run(f"extract {DAY_1} @landing @lake")[0] == 0
     status, (resumed,) = run("resume @stage-log @lake @warehouse")
     assert (status, resumed["outcome"], resumed["rows_processed"]) == (0, "loaded", 3)
 
+    warehouse = Warehouse.on_parquet(spark, str(tmp_path / "warehouse"))
+    assert run(f"record {DAY_1} @stage-log @lake @warehouse")[0] == 0
+    assert warehouse.summary.read().first().quality_ratio == 1
+    update = (1, 1, datetime(2025, 3, 3), DAY_1, "New", *[1.0] * 5)
+    write_table(tmp_path / "updates" / "1.parquet", [update], CATEGORY_UPDATES)
+    assert run("apply-updates @updates @warehouse")[0] == 0
+    assert warehouse.category.read().count() == 2
+    assert run("screen @lake @screened")[0] == 0
+    assert spark.read.parquet(str(tmp_path / "screened" / "destination=clean")).count() == 3
+
 
 def test_the_gate_on_a_csv_file(run, tmp_path):
     command = f"gate {tmp_path}/landing/date_execution={DAY_2} --csv --critical"

@@ -20,7 +20,7 @@ from wattledger.functions.values import MISSING_MARKERS, parse_integer, parse_nu
 from wattledger.operators.csv_structure import normalize_columns, parse_files
 from wattledger.operators.csv_types import DECLARED_TYPES
 from wattledger.queries import ingestion
-from wattledger.schema import CRITICAL
+from wattledger.schema import CONTENT, CRITICAL
 from wattledger.sources.csv_files import CsvFiles, MalformedCsv, read_csv
 
 
@@ -35,7 +35,9 @@ def described_columns(files):
     for name, text in (cell for file in sound for cell in file.cells() if cell[1] not in MISSING_MARKERS):
         values[name].append(text)
     n_records = sum(len(file.records) for file in sound)
-    return {name: (narrowest_type(found, n_records), len(found), n_records - len(found)) for name, found in values.items()}
+    return {
+        name: (narrowest_type(found, n_records), len(found), n_records - len(found)) for name, found in values.items()
+    }
 
 
 def test_every_short_text_parses_as_it_does_character_by_character(spark):
@@ -94,7 +96,8 @@ def test_a_large_file_is_cut_into_pieces_with_the_same_records(spark, tmp_path,
 
 
 def test_read_csv_infers_types_from_all_values(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('\ufeff Whole ,Année-N.1,Mixed,Day,Flag,Gap\n1,1,1,2024-01-01,TRUE\n\nNA,2.5,"1d",,false,')
+    header = "\N{BYTE ORDER MARK} Whole ,Année-N.1,Mixed,Day,Flag,Gap\n"
+    (tmp_path / "a.csv").write_text(header + '1,1,1,2024-01-01,TRUE\n\nNA,2.5,"1d",,false,', encoding="utf-8")
     rows = read_csv(spark, str(tmp_path / "a.csv"))
     assert rows.schema.simpleString() == (
         "struct<whole:bigint,année-n.1:double,mixed:string,day:string,flag:boolean,gap:double>"
@@ -129,6 +132,27 @@ def test_file_audit(spark, data_dir):
     assert_same_rows(ingestion.csv_file_audit(spark, data_dir), expected)
 
 
+def test_raw_records(spark, data_dir):
+    expected = [
+        (row["file_id"], row["date_execution"], row["delivery_no"], *map(dict(zip(file.names, record)).get, CONTENT))
+        for row, file in archive(data_dir)
+        for record in file.records
+        if file.status == "ok"
+    ]
+    assert_same_rows(ingestion.csv_scan(spark, data_dir), expected)
+
+
+def test_misshapen_records(spark, data_dir):
+    expected = []
+    for row, file in archive(data_dir):
+        for number, record in enumerate(file.records, 1):
+            if len(record) != len(file.names):
+                expected.append((row["file_id"], number, "long" if len(record) > len(file.names) else "short"))
+        if file.status == "unclosed_quote" and file.names:
+            expected.append((row["file_id"], len(file.records) + 1, "unclosed_quote"))
+    assert_same_rows(ingestion.csv_misshapen_records(spark, data_dir).drop("record"), expected)
+
+
 def test_header_check(spark, data_dir):
     expected = [
         (
@@ -175,8 +199,9 @@ def test_schema_drift(spark, data_dir):
         for day, files in accepted_dates(data_dir).items()
         if any(file.records for file in files)
     }
+    kinds = {(False, True): "added", (True, False): "removed", (True, True): "retyped"}
     expected = [
-        (day, name, before, "added" if name not in old else "retyped" if name in new else "removed", old.get(name), new.get(name))
+        (day, name, before, kinds[name in old, name in new], old.get(name), new.get(name))
         for (before, old), (day, new) in itertools.pairwise(schemas.items())
         for name in {*old, *new}
         if old.get(name) != new.get(name)
@@ -185,7 +210,8 @@ def test_schema_drift(spark, data_dir):
 
 
 def test_extracted_snapshots(spark, data_dir):
-    expected = [(day, *row) for day, files in accepted_dates(data_dir).items() for f in files for row in f.declarations()]
+    accepted = accepted_dates(data_dir)
+    expected = [(day, *row) for day, files in accepted.items() for file in files for row in file.declarations()]
     assert_same_rows(ingestion.extract_snapshots(spark, data_dir), expected)
 
 

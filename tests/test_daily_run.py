@@ -113,7 +113,8 @@ def test_daily_run_against_plain_parsing_and_sql(spark, data_dir, tmp_path):
     database = duckdb_over(tmp_path)
     outcomes = {row[0]: row[1] for row in database.execute(BACKFILL_OUTCOMES).fetchall()}
     columns = "rows_processed, nb_categories, total_consumption_kwh, avg_consumption_kwh, top_energy_category"
-    summaries = {row[0]: row[1:] for row in database.execute(f"SELECT {RUN_DATE}, {columns} FROM ({KPI_SUMMARY})").fetchall()}
+    summarised = database.execute(f"SELECT {RUN_DATE}, {columns} FROM ({KPI_SUMMARY})").fetchall()
+    summaries = {day: figures for day, *figures in summarised}
 
     def expected(day: date) -> tuple:
         stage = {"loaded": None, "no_categories": "kpi", "refused": "load"}.get(outcomes.get(day), "validate")
@@ -143,7 +144,13 @@ def test_only_the_highest_delivery_counts_and_a_rerun_replaces_only_its_own_date
 
 @pytest.mark.parametrize(
     ("content", "problem"),
-    [('a\n"open', "unclosed_quote"), ("a,A\n", "bad_header"), ("", "bad_header"), ("a\n1,", "long_record"), (b"a\n\xe9", "bad_encoding")],
+    [
+        ('a\n"open', "unclosed_quote"),
+        ("a,A\n", "bad_header"),
+        ("", "bad_header"),
+        ("a\n1,", "long_record"),
+        (b"a\n\xe9", "bad_encoding"),
+    ],
 )
 def test_one_faulty_file_rejects_the_date_and_keeps_its_old_snapshot(spark, at, content, problem):
     at.lake.write(table(spark, [declaration()]))
@@ -154,7 +161,8 @@ def test_one_faulty_file_rejects_the_date_and_keeps_its_old_snapshot(spark, at,
 
 
 def test_extra_columns_are_kept_on_their_own_date_only(at):
-    deliver(at.landing, DAY_1, {"a.csv": "Code Zone,Site Id,N.1\nH1,7,x\n", "b.csv": "site_id,Date Execution\n8,today\n"})
+    files = {"a.csv": "Code Zone,Site Id,N.1\nH1,7,x\n", "b.csv": "site_id,Date Execution\n8,today\n"}
+    deliver(at.landing, DAY_1, files)
     deliver(at.landing, DAY_2, {"a.csv": "surface_declaree\n2\n"})
     first, _ = extract_dates(at.landing, at.lake)
     assert (first.missing_critical, first.extra_columns) == (CRITICAL, ("code_zone", RUN_DATE, "n.1"))

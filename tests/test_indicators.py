@@ -57,7 +57,12 @@ def test_the_monthly_change_is_null_after_a_gap(spark):
     months = monthly_evolution(table(spark, WORKED_EXAMPLE[:4]))
     assert_same_rows(
         months.select(CATEGORY, F.month("month_start"), "change_kwh", "change_ratio"),
-        [("Bureaux", 1, None, None), ("Bureaux", 2, 40000.0, 4.0), ("Commerce", 1, None, None), ("Commerce", 3, None, None)],
+        [
+            ("Bureaux", 1, None, None),
+            ("Bureaux", 2, 40000.0, 4.0),
+            ("Commerce", 1, None, None),
+            ("Commerce", 3, None, None),
+        ],
     )
 
 

@@ -11,9 +11,12 @@ import pyarrow.parquet as pq
 from tests.builders import table
 from tests.comparison import assert_same_rows
 from wattledger.functions.labels import fold_label
+from wattledger.operators.kpi import category_kpis, category_sums
 from wattledger.operators.labels import label_clusters
+from wattledger.queries.indicators import kpi_by_merged_category
 from wattledger.queries.quality import category_label_clusters, category_label_variants
 from wattledger.schema import CATEGORY
+from wattledger.sources import tables
 
 
 def fold(label: str) -> str:
@@ -37,7 +40,11 @@ def clusters_by_hand(counts: Counter) -> list[tuple]:
     for label in counts:
         touched = [c for c in clusters if any(within_one_edit(folded[label], folded[other]) for other in c)]
         clusters = [c for c in clusters if c not in touched] + [{label}.union(*touched)]
-    return [(label, counts[label], most_used(c, counts), len(c), sum(map(counts.get, c))) for c in clusters for label in c]
+    return [
+        (label, counts[label], most_used(cluster, counts), len(cluster), sum(map(counts.get, cluster)))
+        for cluster in clusters
+        for label in cluster
+    ]
 
 
 def label_counts(data_dir: str) -> Counter:
@@ -45,14 +52,22 @@ def label_counts(data_dir: str) -> Counter:
 
 
 def test_folding(spark):
-    cases = {" ÉCOLE\u00a0\t d'e\u0301te\u0301 ": "ecole d'ete", "Œuvre ﬁne²": "œuvre ﬁne²", "\u0301 ": "", "İ": "i", None: None}
+    cases = {
+        " ÉCOLE\N{NO-BREAK SPACE}\t d'e\N{COMBINING ACUTE ACCENT}té ": "ecole d'ete",
+        "Œuvre ﬁne²": "œuvre ﬁne²",
+        "\N{COMBINING ACUTE ACCENT} ": "",
+        "İ": "i",
+        None: None,
+    }
     assert_same_rows(table(spark, zip(cases), "label string").select("label", fold_label("label")), cases.items())
 
 
 def test_variants(spark, data_dir):
     counts = label_counts(data_dir)
     kinds = {label: [other for other in counts if fold(other) == fold(label)] for label in counts}
-    expected = [(label, fold(label), most_used(kind, counts), counts[label]) for label, kind in kinds.items() if kind[1:]]
+    expected = [
+        (label, fold(label), most_used(kind, counts), counts[label]) for label, kind in kinds.items() if len(kind) > 1
+    ]
     assert_same_rows(category_label_variants(spark, data_dir), expected)
 
 
@@ -60,6 +75,12 @@ def test_clusters(spark, data_dir):
     assert_same_rows(category_label_clusters(spark, data_dir), clusters_by_hand(label_counts(data_dir)))
 
 
+def test_merged_figures_equal_those_of_relabelled_rows(spark, awkward_dir):
+    preferred = {label: name for label, _, name, _, _ in clusters_by_hand(label_counts(awkward_dir))}
+    relabelled = tables.declarations(spark, awkward_dir).replace(preferred, subset=CATEGORY)
+    assert_same_rows(kpi_by_merged_category(spark, awkward_dir), category_kpis(category_sums(relabelled)))
+
+
 def test_clusters_of_chains_swaps_and_characters_beyond_sixteen_bits(spark, as_if_large):
     draw = random.Random(5)
     labels = ["".join(draw.choices("ab:1\U0001f3e0", k=draw.randint(4, 7))) for _ in range(300)]

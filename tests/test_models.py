@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import DAY_1, DAY_2, INF, NAN, declaration, distinct_declarations, table
-from tests.comparison import assert_matches_sql, assert_same_rows, duckdb_over
+from tests.comparison import assert_matches_sql, assert_same_rows, duckdb_over, value_in_duckdb
 from wattledger.models.anomalies import anomaly_scores
 from wattledger.models.category import CategoryModel
 from wattledger.models.consumption import ConsumptionModel
@@ -44,7 +44,7 @@ def test_consumption_is_predicted_far_better_than_by_surface_alone(spark, scale_
     kept = f"FROM {CURRENT} WHERE {SURFACE} > 0"
     assert_matches_sql(predicted.drop("predicted_kwh"), f"SELECT * {kept} AND NOT {is_training}", scale_dir)
 
-    [(usual,)] = duckdb_over(scale_dir).execute(f"SELECT avg(ln({CONSUMPTION} / {SURFACE})) {kept} AND {is_training}").fetchall()
+    usual = value_in_duckdb(f"SELECT avg(ln({CONSUMPTION} / {SURFACE})) {kept} AND {is_training}", scale_dir)
     errors = (F.avg(F.abs(guess - F.log(CONSUMPTION))) for guess in (F.log("predicted_kwh"), F.log(SURFACE) + usual))
     error, baseline = predicted.where(F.col(YEAR) == 2024).agg(*errors).first()
     assert error <= 0.45 * baseline
@@ -52,7 +52,8 @@ def test_consumption_is_predicted_far_better_than_by_surface_alone(spark, scale_
 
 def test_a_saved_consumption_model_recovers_a_known_law(spark, tmp_path):
     def row(level, surface, year):
-        return declaration(category=f"c{level}", surface=surface, year=year, kwh=level * surface**0.8 * 0.97 ** (year - 2020))
+        kwh = level * surface**0.8 * 0.97 ** (year - 2020)
+        return declaration(category=f"c{level}", surface=surface, year=year, kwh=kwh)
 
     training = [row(level, 10.0 * n, year) for level in (20, 400) for n in range(1, 60) for year in range(2015, 2024)]
     ConsumptionModel.fit(table(spark, [*training, *ODD_ROWS])).save(str(tmp_path / "model"))
@@ -61,7 +62,7 @@ def test_a_saved_consumption_model_recovers_a_known_law(spark, tmp_path):
         assert scored.predicted_kwh == pytest.approx(scored[CONSUMPTION], rel=0.01)
 
 
-@pytest.mark.parametrize("training", [[], [declaration()], distinct_declarations(9)], ids=["none", "one row", "constant"])
+@pytest.mark.parametrize("training", [[], [declaration()], distinct_declarations(9)], ids=["none", "one", "constant"])
 def test_every_prediction_is_positive_and_finite(spark, training):
     scored = ConsumptionModel.fit(table(spark, training)).predict(table(spark, ODD_ROWS)).collect()
     assert [0 < row.predicted_kwh < INF for row in scored] == [True] * len(ODD_ROWS)
@@ -98,18 +99,21 @@ def test_the_forecast_beats_the_plain_mean(spark, scale_dir):
         SELECT {RUN_DATE}, {CATEGORY}, target_year, (count(*) FILTER ({YEAR} < target_year))::INT AS n_years,
             max(x) FILTER ({YEAR} = target_year) AS actual_intensity, avg(x) FILTER ({YEAR} < target_year) AS plain
         FROM (
-            SELECT {RUN_DATE}, {CATEGORY}, {YEAR}, sum({CONSUMPTION}) / sum({SURFACE}) AS x, unnest([2024, 2025]) AS target_year
+            SELECT {RUN_DATE}, {CATEGORY}, {YEAR}, sum({CONSUMPTION}) / sum({SURFACE}) AS x,
+                unnest([2024, 2025]) AS target_year
             FROM {CATEGORISED} WHERE {YEAR} BETWEEN 2015 AND 2024 GROUP BY 1, 2, 3 HAVING x > 0)
         GROUP BY 1, 2, 3 HAVING n_years >= 4"""
     forecasts = models.intensity_forecast(spark, scale_dir)
     assert_matches_sql(forecasts.drop("forecast_intensity"), f"SELECT * EXCLUDE (plain) FROM ({series})", scale_dir)
-    [(baseline,)] = duckdb_over(scale_dir).execute(f"SELECT median(abs(ln(plain / actual_intensity))) FROM ({series})").fetchall()
-    assert forecasts.agg(F.median(F.abs(F.log("forecast_intensity") - F.log("actual_intensity")))).first()[0] <= 0.7 * baseline
+    baseline = value_in_duckdb(f"SELECT median(abs(ln(plain / actual_intensity))) FROM ({series})", scale_dir)
+    error = F.median(F.abs(F.log("forecast_intensity") - F.log("actual_intensity")))
+    assert forecasts.agg(error).first()[0] <= 0.7 * baseline
 
 
 def test_a_forecast_uses_neither_its_target_year_nor_another_snapshot(spark):
     rows = [declaration(year=year, kwh=1000 * 0.9 ** (year - 2020)) for year in (2018, 2020, 2021, 2022, 2023)]
-    rows += [declaration(year=2024, kwh=1e9), *(declaration(DAY_2, year=year, kwh=2.0 ** (year - 2000)) for year in range(2015, 2025))]
+    rows += [declaration(year=2024, kwh=1e9)]
+    rows += [declaration(DAY_2, year=year, kwh=2.0 ** (year - 2000)) for year in range(2015, 2025)]
     backtest = forecast_intensity(table(spark, rows)).where((F.col(RUN_DATE) == DAY_1) & (F.col("target_year") == 2024))
     assert backtest.first().forecast_intensity == pytest.approx(10 * 0.9**4, rel=0.002)
 
@@ -146,7 +150,7 @@ def test_planted_anomalies_get_the_highest_scores_for_the_right_reasons(spark):
     draw = random.Random(2)
     levels = {site: math.exp(draw.gauss(0, 0.5)) for site in range(60)} | {0: 0.6}
     rows = [
-        declaration(day, year, site=site, surface=100.0 + site, kwh=(100 + site) * 150 * level * draw.uniform(0.95, 1.05))
+        declaration(day, year, site=site, surface=100 + site, kwh=(100 + site) * level * draw.uniform(142.5, 157.5))
         for site, level in levels.items()
         for year in range(2016, 2024)
         for day in (DAY_1, DAY_2)

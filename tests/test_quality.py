@@ -141,7 +141,7 @@ def test_the_format_is_guessed_by_vote(spark):
         "stamps": ["2024-01-02T10:00:00", "2024-01-02T25:00:00"],
         "words": ["soon"],
     }
-    rows = table(spark, [(name, text) for name, values in texts.items() for text in values], "source string, day string")
+    rows = table(spark, [(name, text) for name in texts for text in texts[name]], "source string, day string")
     assert_same_rows(
         guess_date_format(rows, "day", ["source"]).drop("valid_ratio"),
         [

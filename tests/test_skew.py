@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import statistics
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -29,7 +30,8 @@ def skewed(spark):
 
 
 def largest_share(rows) -> float:
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).agg(F.count(F.struct("*")).alias("count"), F.max(F.struct("*"))).collect()]
+    """The share of the rows that the busiest task of the last stage produces."""
+    sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect()).values()
     return max(sizes) / sum(sizes)
 
 
@@ -124,7 +126,8 @@ def test_clipping_removes_nothing_around_an_infinite_mean(spark, settings, max_t
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
-    edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1300)] + [(2000, 2001), (2001, 2000), (3000, 3000)]
+    edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1300)]
+    edges += [(2000, 2001), (2001, 2000), (3000, 3000)]
     components = connected_components(table(spark, edges, "a bigint, b bigint")).table
     spans = components.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
     assert_same_rows(spans, [(0, 300, 301), (1000, 1299, 300), (2000, 2001, 2)])

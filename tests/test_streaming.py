@@ -11,7 +11,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.builders import DAY_1, DAY_2, DAY_3, NAN, csv_of, data_files, declaration, deliver, distinct_declarations, table, write_table
+from tests.builders import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    NAN,
+    csv_of,
+    data_files,
+    declaration,
+    deliver,
+    distinct_declarations,
+    table,
+    write_table,
+)
 from tests.comparison import assert_same_rows
 from tests.plain_csv import deliveries
 from wattledger.plans.backfill import backfill
@@ -149,7 +161,8 @@ def test_running_figures_round_only_the_totals(tmp_path, lake, checkpoint, with_
     arrive(lake, [declaration(surface=1, kwh=0.004), declaration(category="x" * 300)])
     run()
     arrive(lake, [declaration(surface=1, kwh=0.004)])
-    assert_same_rows(with_replay(run), [("Bureaux", 2.0, 2.0, 0.01, 0.0, 0.0), ("x" * 300, 1.0, 100.0, 1000.0, 1000.0, 10.0)])
+    expected = [("Bureaux", 2.0, 2.0, 0.01, 0.0, 0.0), ("x" * 300, 1.0, 100.0, 1000.0, 1000.0, 10.0)]
+    assert_same_rows(with_replay(run), expected)
 
 
 def test_a_try_counts_once_however_late_it_is_logged_again(spark, tmp_path, checkpoint, with_replay):
@@ -162,7 +175,8 @@ def test_a_try_counts_once_however_late_it_is_logged_again(spark, tmp_path, chec
 
     write_table(tmp_path / "log/1.parquet", [attempt(0, "failed", 0), attempt(9, "running", 5)], STAGE_LOG)
     assert run().where("alert").count() == 1
-    write_table(tmp_path / "log/2.parquet", [attempt(0, "failed", 0), *(attempt(n, "success", 4) for n in range(1, 5))], STAGE_LOG)
+    late = [attempt(0, "failed", 0), *(attempt(task, "success", 4) for task in range(1, 5))]
+    write_table(tmp_path / "log/2.parquet", late, STAGE_LOG)
     expected = [(datetime(2025, 3, 2, 6, 0), 5, 1, 40, False), (datetime(2025, 3, 2, 6, 5), 1, 0, 0, False)]
     assert_same_rows(with_replay(run), expected)
 

@@ -13,14 +13,16 @@ from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
-from tests.builders import DAY_1, DAY_2, DAY_3, INF, NAN, data_files, table
+from tests.builders import DAY_1, DAY_2, DAY_3, INF, NAN, data_files, declaration, table
 from tests.comparison import assert_same_rows
 from wattledger.operators.constraints import ConstraintViolation
 from wattledger.operators.history import latest_top_consumers
 from wattledger.operators.upsert import upsert_by_key, upsert_columns
+from wattledger.plans.load import Indicators, Load, load_whole_dates
 from wattledger.queries.sandbox import Sandbox
 from wattledger.schema import CATEGORY_TABLE, RUN_DATE, STORED_CATEGORY
-from wattledger.sources.database_table import DatabaseTable, PostgresDialect
+from wattledger.sources.database_table import DatabaseTable
+from wattledger.sources.dialects import PostgresDialect
 from wattledger.sources.lake import DatedFolder
 from wattledger.sources.parquet_table import ParquetTable
 from wattledger.sources.warehouse import Warehouse, init_warehouse
@@ -56,7 +58,8 @@ _KEYED_ROWS = st.dictionaries(st.integers(0, 6), st.tuples(*[st.none() | st.inte
 @hypothesis_settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(_KEYED_ROWS, _KEYED_ROWS)
 def test_upserting_twice_equals_updating_a_dictionary_once(spark, stored, sent):
-    target, updates = (table(spark, [(k, *v) for k, v in rows.items()], "k int, a int, b int") for rows in (stored, sent))
+    target = table(spark, [(k, *values) for k, values in stored.items()], "k int, a int, b int")
+    updates = table(spark, [(k, *values) for k, values in sent.items()], target.schema)
     whole = upsert_by_key(upsert_by_key(target, updates, ["k"]), updates, ["k"])
     assert_same_rows(whole, [(k, *values) for k, values in (stored | sent).items()])
     listed = upsert_columns(upsert_columns(target, updates, ["k"], ["a"]), updates, ["k"], ["a"])
@@ -101,6 +104,13 @@ def test_one_violation_refuses_the_whole_upsert(spark, open_warehouse, row, prob
     assert stored.read().isEmpty()
 
 
+def test_a_summary_whose_count_is_not_finite_is_refused_and_reported(spark, tmp_path):
+    summary = Warehouse.on_parquet(spark, str(tmp_path)).summary
+    rows = [declaration(DAY_1, count=INF), declaration(DAY_2, count=1e30), declaration(DAY_3)]
+    assert load_whole_dates(Load(summary, Indicators(table(spark, rows)).summary_rows())) == [DAY_1, DAY_2]
+    assert_same_rows(summary.read().select(RUN_DATE, "total_declarations"), [(DAY_3, 1)])
+
+
 def test_a_wide_warehouse_takes_larger_totals(spark, open_warehouse):
     stored = open_warehouse(wide=True).category
     stored.upsert(figures(spark, (DAY_1, "A", 2.0**40, 1e18)))

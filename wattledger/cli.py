@@ -19,12 +19,18 @@ from wattledger.operators.quality import (
     MissingColumn,
     QualitySpec,
     explained_verdicts,
+    quality_verdicts,
 )
+from wattledger.operators.run_dates import on_dates
+from wattledger.operators.stage_log import run_durations
 from wattledger.plans.backfill import Outcome, backfill, resume_unfinished_runs
 from wattledger.plans.daily import Locations, run_days
 from wattledger.plans.extract import extract_dates, extraction_table
+from wattledger.plans.load import record_run_figures
+from wattledger.plans.screening import ScreenedTables
+from wattledger.plans.updates import apply_batches
 from wattledger.queries.catalog import all_queries
-from wattledger.schema import STAGE_LOG
+from wattledger.schema import CATEGORY_UPDATES, RUN_DATE, STAGE_LOG
 from wattledger.sources.csv_files import MalformedCsv, read_csv
 from wattledger.sources.lake import Lake
 from wattledger.sources.landing import LandingZone
@@ -101,11 +107,39 @@ def _load_new(spark: SparkSession, arguments: Arguments) -> bool:
 
 def _resume(spark: SparkSession, arguments: Arguments) -> bool:
     """Finish, from their snapshots, the runs that the stage log shows as unfinished."""
-    log, snapshots = spark.read.schema(STAGE_LOG).parquet(arguments.stage_log), Lake(spark, arguments.lake).read()
+    log, snapshots = _stage_log(spark, arguments), Lake(spark, arguments.lake).read()
     resumed = resume_unfinished_runs(log, snapshots, _warehouse(spark, arguments), _declaration_rules(arguments))
     return all(result["outcome"] == Outcome.LOADED for result in _print_rows(resumed))
 
 
+def _record(spark: SparkSession, arguments: Arguments) -> bool:
+    """Fill the summary table's quality ratio and run duration for the given run dates, or for all."""
+    snapshots = Lake(spark, arguments.lake).read(arguments.dates or None)
+    durations = run_durations(_stage_log(spark, arguments))
+    record_run_figures(
+        _warehouse(spark, arguments).summary,
+        quality_verdicts(snapshots, DECLARATION_RULES, [RUN_DATE]),
+        on_dates(durations, arguments.dates) if arguments.dates else durations,
+    )
+    return True
+
+
+def _apply_updates(spark: SparkSession, arguments: Arguments) -> bool:
+    """Upsert pending batches of category figures, and show those that are refused."""
+    updates = spark.read.schema(CATEGORY_UPDATES).parquet(arguments.updates)
+    refused = apply_batches(_warehouse(spark, arguments).category, updates)
+    if refused.isEmpty():
+        return True
+    refused.show()
+    return False
+
+
+def _screen(spark: SparkSession, arguments: Arguments) -> bool:
+    """Split the snapshots of the given run dates, or of all, into a clean table and a quarantine."""
+    ScreenedTables(spark, arguments.screened).split(Lake(spark, arguments.lake).read(arguments.dates or None))
+    return True
+
+
 def _gate(spark: SparkSession, arguments: Arguments) -> bool:
     """Apply the quality gate to any Parquet or CSV table."""
     rows = read_csv(spark, arguments.table) if arguments.csv else spark.read.parquet(arguments.table)
@@ -136,6 +170,8 @@ def _parser() -> argparse.ArgumentParser:
         "reports": "folder for the JSON reports",
         "checkpoint": "folder in which this job remembers what it has processed",
         "stage-log": "Parquet table of task tries",
+        "updates": "Parquet table of pending category figures",
+        "screened": "folder for the clean table and the quarantine",
         "data": "folder with one Parquet table per input",
     }
 
@@ -156,13 +192,16 @@ def _parser() -> argparse.ArgumentParser:
     refill = command("backfill", _backfill, "lake", "warehouse")
     load_new = command("load-new", _load_new, "lake", "warehouse", "checkpoint")
     resume = command("resume", _resume, "stage-log", "lake", "warehouse")
+    record = command("record", _record, "stage-log", "lake", "warehouse")
+    command("apply-updates", _apply_updates, "updates", "warehouse")
+    screen = command("screen", _screen, "lake", "screened")
     gate = command("gate", _gate)
     query = command("query", _query, "data")
 
-    for dated, how_many in ((daily, "+"), (extract, "*"), (refill, "*")):
-        dated.add_argument("dates", nargs=how_many, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    for dated in (daily, extract, refill, record, screen):
+        dated.add_argument("dates", nargs="+" if dated is daily else "*", type=date.fromisoformat, metavar="YYYY-MM-DD")
     for gated in (daily, refill, load_new, resume, gate):
-        gated.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD, help="share of rows that must be valid")
+        gated.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD, help="least share of valid rows")
     gate.add_argument("table", help="file or folder to check")
     gate.add_argument("--csv", action="store_true", help="the table is CSV and not Parquet")
     gate.add_argument("--critical", nargs="+", required=True, help="columns that must be filled and unique together")
@@ -180,6 +219,10 @@ def _warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
     return Warehouse.on_parquet(spark, arguments.warehouse, arguments.namespace, arguments.wide)
 
 
+def _stage_log(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    return spark.read.schema(STAGE_LOG).parquet(arguments.stage_log)
+
+
 def _credentials() -> dict[str, str]:
     return {name: os.environ[variable] for name, variable in _CREDENTIALS.items() if variable in os.environ}
 

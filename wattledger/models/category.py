@@ -49,7 +49,10 @@ class CategoryModel:
             .groupBy(*_EVIDENCE_KEY, CATEGORY)
             .count()
             .groupBy(*_EVIDENCE_KEY)
-            .agg(F.map_from_entries(F.collect_list(F.struct(CATEGORY, "count"))).alias("seen"), F.sum("count").alias("n"))
+            .agg(
+                F.map_from_entries(F.collect_list(F.struct(CATEGORY, "count"))).alias("seen"),
+                F.sum("count").alias("n"),
+            )
             .withColumn("candidates", candidates.scalar())
             .withColumn("overall", F.col("n") / array_sum(F.col("candidates.n")))
         )

@@ -20,7 +20,7 @@ _RESTARTS = 20
 
 
 def site_profiles(declarations: DataFrame) -> DataFrame:
-    """Each site's mean ``log_surface`` and ``log_intensity`` in the latest snapshot in which it has positive measures."""
+    """Each site's mean ``log_surface`` and ``log_intensity`` in its latest snapshot with positive measures."""
     return (
         positive_rows(declarations, SITE)
         .groupBy(SITE, RUN_DATE)

@@ -39,7 +39,8 @@ def relabel(rows: DataFrame, name: str, components: Lookup) -> DataFrame:
 
 def _simple_graph(edges: DataFrame) -> tuple[DataFrame, bool]:
     """The stored edges without loops and repeats, and whether there are any."""
-    ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    links = edges.where(F.col("a") != F.col("b"))
+    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     stored, measured = materialize_and_measure(ordered.distinct(), n_edges=F.count("*"))
     return stored, measured["n_edges"] > 0
 

@@ -60,6 +60,34 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
 
 
+def misshapen_records(files: DataFrame) -> DataFrame:
+    """Each record that is ``short`` or ``long`` for its header, or has an ``unclosed_quote``, with its text.
+
+    ``record_no`` counts the records after the header from 1.
+    """
+    n_fields, n_columns = F.col("n_fields"), F.col("n_columns")
+    faults = {
+        "unclosed_quote": csv_text.ends_inside_quote(F.col("record")),
+        "long": n_fields > n_columns,
+        "short": n_fields < n_columns,
+    }
+    return (
+        parse_files(files)
+        .withColumn("n_columns", F.size("column_names"))
+        .select(*_other_columns(files), n_columns, F.posexplode_outer("records").alias("position", "record"))
+        .withColumn("n_fields", csv_text.count_fields(F.col("record")))
+        .withColumns({"record_no": F.col("position") + 1, "fault": first_label(faults)})
+        .where(F.col("fault").isNotNull())
+        .select(*_other_columns(files), "record_no", "fault", "record")
+    )
+
+
+def raw_records(files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The records of the sound files, with the unquoted but otherwise untouched text of the named columns."""
+    records, text = read_fields(files, names)
+    return records.select(*_other_columns(files), *(text[name].alias(name) for name in names))
+
+
 def check_headers(files: DataFrame, critical: Sequence[str] = CRITICAL) -> DataFrame:
     """Each file's normalised column names, those that collide, and the critical columns that it lacks."""
     names = F.col("column_names")

@@ -90,7 +90,8 @@ def estimate_quality(
         .count()
         .groupBy(RUN_DATE, total_rows)
         .agg(F.count_if(F.col("key").isNotNull() & (F.col("count") == 1)).alias("found"))
-        .select(RUN_DATE, total_rows, F.least(F.lit(1.0), F.col("found") / (rate * total_rows)).alias("estimated_ratio"))
+        .withColumn("estimated_ratio", F.least(F.lit(1.0), F.col("found") / (rate * total_rows)))
+        .drop("found")
         .withColumn("verdict", first_label(verdicts, otherwise="unsure"))
     )
 

@@ -20,7 +20,8 @@ def monthly_evolution(declarations: DataFrame, date_column: str = READING_DATE)
     Rows without a valid date are left out, and the change is null after a month without rows.
     """
     month = F.col("month_start")
-    dated = usable_rows(declarations, CATEGORY).withColumn("month_start", F.trunc(parse_iso_day(F.col(date_column)), "MM"))
+    day = parse_iso_day(F.col(date_column))
+    dated = usable_rows(declarations, CATEGORY).withColumn("month_start", F.trunc(day, "month"))
     series = Window.partitionBy(RUN_DATE, CATEGORY).orderBy(month)
     previous = F.when(F.add_months(F.lag(month).over(series), 1) == month, F.lag("total_consumption").over(series))
     total = F.col("total_consumption")

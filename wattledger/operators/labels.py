@@ -9,6 +9,7 @@ from wattledger.functions.aggregates import top_label
 from wattledger.functions.labels import fold_label
 from wattledger.operators.components import connected_components, relabel
 from wattledger.operators.joins import lookup
+from wattledger.operators.kpi import category_sums
 from wattledger.schema import CATEGORY, GROUP, RUN_DATE
 from wattledger.sources.scratch import materialize
 
@@ -40,6 +41,15 @@ def label_clusters(rows: DataFrame, label: str = CATEGORY) -> DataFrame:
     return lookup(members, clusters, ["cluster"]).drop("cluster")
 
 
+def merged_category_sums(declarations: DataFrame) -> DataFrame:
+    """The sums per date and category, with each cluster of spellings added up under its most used label."""
+    sums = materialize(category_sums(declarations))
+    clusters = label_clusters(declarations).select(CATEGORY, "cluster_label")
+    totals = (F.sum(name).alias(name) for name in sums.drop(RUN_DATE, CATEGORY).columns)
+    merged = lookup(sums, clusters, [CATEGORY], "left").withColumn(CATEGORY, F.col("cluster_label"))
+    return merged.groupBy(RUN_DATE, CATEGORY).agg(*totals)
+
+
 def single_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
     """Edges ``a``-``b`` that connect exactly the distinct texts which one insertion, deletion or replacement connects.
 

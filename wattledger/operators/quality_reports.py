@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType
 
 from wattledger.functions.aggregates import sum_where
-from wattledger.functions.columns import value_of, values_of
+from wattledger.functions.columns import any_of, value_of, values_of
 from wattledger.operators.joins import Lookup
+from wattledger.operators.kpi import usable_rows
 from wattledger.operators.quality import (
     DECLARATION_RULES,
     QualitySpec,
@@ -20,7 +21,7 @@ from wattledger.operators.quality import (
     with_verdict,
 )
 from wattledger.operators.run_dates import join_per_date
-from wattledger.schema import RUN_DATE, SITE
+from wattledger.schema import CONSUMPTION, RUN_DATE, SITE, SURFACE, YEAR
 from wattledger.sources.scratch import materialize
 
 
@@ -67,6 +68,27 @@ def duplicate_groups(snapshots: DataFrame, spec: QualitySpec = DECLARATION_RULES
     return groups.where(F.col("n_sites").isNotNull()).unionByName(counted)
 
 
+def conflicting_site_years(declarations: DataFrame) -> DataFrame:
+    """The site-years that a snapshot counts several times with different measures, which no rule of the gate sees.
+
+    ``excess_kwh`` is the least that the indicators overstate: all the rows' consumption but the highest.
+    """
+    disagree = any_of(F.min(name) != F.max(name) for name in (SURFACE, CONSUMPTION))
+    return (
+        usable_rows(declarations, SITE, YEAR)
+        .groupBy(RUN_DATE, SITE, YEAR)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min(CONSUMPTION).alias("lowest_kwh"),
+            F.max(CONSUMPTION).alias("highest_kwh"),
+            (F.sum(CONSUMPTION) - F.max(CONSUMPTION)).alias("excess_kwh"),
+            disagree.alias("disagree"),
+        )
+        .where("disagree")
+        .drop("disagree")
+    )
+
+
 def quality_by(snapshots: DataFrame, columns: Sequence[str], spec: QualitySpec = DECLARATION_RULES) -> DataFrame:
     """The gate's verdict per date and value of some critical columns, with its share of the date's invalid rows."""
     if not set(columns) <= set(spec.critical):

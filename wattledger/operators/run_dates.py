@@ -18,7 +18,7 @@ from wattledger.schema import RUN_DATE
 
 def dates_in(rows: DataFrame) -> list[date]:
     """The distinct run dates of the rows, in order."""
-    return sorted(rows.agg(F.collect_set(RUN_DATE)).first()[0])
+    return sorted(day for (day,) in rows.select(RUN_DATE).distinct().collect() if day is not None)
 
 
 def on_dates(rows: DataFrame, dates: Iterable[date]) -> DataFrame:

@@ -71,7 +71,8 @@ def extract_dates(
         if extraction.accepted:
             logger.info("Extracted %d rows for %s.", extraction.rows_extracted, extraction.date_execution)
         else:
-            logger.warning("Rejected the delivery for %s: %s.", extraction.date_execution, ", ".join(extraction.problems))
+            problems = ", ".join(extraction.problems)
+            logger.warning("Rejected the delivery for %s: %s.", extraction.date_execution, problems)
     return extractions
 
 

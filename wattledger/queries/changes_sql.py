@@ -3,7 +3,8 @@
 from wattledger.queries.shared_sql import CATEGORISED, CRITICAL, DATE_SEQUENCE, WITHOUT_NAN
 
 _BOTH_SIDES = f"""(
-    SELECT s.date_execution, s.previous_date, r.date_execution = s.date_execution AS is_new, r.* EXCLUDE (date_execution)
+    SELECT s.date_execution, s.previous_date, r.date_execution = s.date_execution AS is_new,
+        r.* EXCLUDE (date_execution)
     FROM {DATE_SEQUENCE} s JOIN {{rows}} r ON r.date_execution IN (s.date_execution, s.previous_date)
     WHERE s.previous_date IS NOT NULL)"""
 

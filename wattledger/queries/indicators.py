@@ -5,14 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators import evolution, kpi
+from wattledger.operators.labels import merged_category_sums
 from wattledger.sources import tables
 
 
+def rows_extracted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in each snapshot, before any filter."""
+    return kpi.rows_extracted(tables.declarations(spark, data_dir))
+
+
+def filter_usable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declarations on which the indicators rest: those with a positive surface and a consumption of at least 0."""
+    return kpi.usable_rows(tables.declarations(spark, data_dir))
+
+
 def kpi_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declarations, surface, total and mean consumption and intensity per snapshot and activity category."""
     return kpi.category_kpis(kpi.category_sums(tables.declarations(spark, data_dir)))
 
 
+def kpi_by_merged_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`kpi_by_category` with misspelt labels merged, so that a typo does not rank as a category of its own."""
+    return kpi.category_kpis(merged_category_sums(tables.declarations(spark, data_dir)))
+
+
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's totals, mean consumption, row counts and most intensive category."""
     return kpi.snapshot_summaries(kpi.category_sums(tables.declarations(spark, data_dir)))

@@ -2,6 +2,12 @@
 
 from wattledger.queries.shared_sql import CATEGORISED, FLAGGED, IS_REAL_DATE, USABLE, WITHOUT_NAN
 
+ROWS_EXTRACTED = "SELECT date_execution, count(*) AS rows_extracted FROM declarations GROUP BY 1"
+
+FILTER_USABLE = """
+SELECT * FROM declarations WHERE surface_declaree > 0 AND consommation_declaree >= 0
+    AND NOT isnan(surface_declaree) AND NOT isnan(consommation_declaree)"""
+
 KPI_BY_CATEGORY = f"""
 SELECT date_execution, categorie_activite,
     round_even(coalesce(sum(nombre_declaration), 0) * 100, 0) / 100 AS nb_declarations,

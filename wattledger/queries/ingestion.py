@@ -11,7 +11,7 @@ from wattledger.operators.csv_structure import TEXT
 from wattledger.operators.deliveries import arrival_calendar, current_files, with_snapshot_totals
 from wattledger.plans.extract import extract_dates, extraction_table
 from wattledger.queries.sandbox import Sandbox
-from wattledger.schema import DELIVERY, RUN_DATE
+from wattledger.schema import CONTENT, DELIVERY, RUN_DATE
 from wattledger.sources import tables
 from wattledger.sources.literals import literal_table
 
@@ -21,6 +21,17 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_structure.audit_files(tables.source_files(spark, data_dir).select("file_id", TEXT))
 
 
+def csv_misshapen_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records behind the audit's counts, by file and position, for whoever has to repair a delivery."""
+    return csv_structure.misshapen_records(tables.source_files(spark, data_dir).select("file_id", TEXT))
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of every sound file as the source wrote it, before markers and types are applied."""
+    files = tables.source_files(spark, data_dir).select("file_id", RUN_DATE, DELIVERY, TEXT)
+    return csv_structure.raw_records(files, CONTENT)
+
+
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file's normalised column names, those that collide, and the critical ones that it lacks."""
     return csv_structure.check_headers(tables.source_files(spark, data_dir).select("file_id", TEXT))

@@ -14,7 +14,7 @@ SELECT *, total_surface_m2
     / sum(total_surface_m2) OVER (PARTITION BY date_execution, categorie_activite, annee_consommation) AS surface_share
 FROM (
     SELECT date_execution, categorie_activite, annee_consommation,
-        CASE WHEN row_intensity <= 50 THEN 'efficient' WHEN row_intensity >= 200 THEN 'poor' ELSE 'ordinary' END AS band,
+        if(row_intensity <= 50, 'efficient', if(row_intensity >= 200, 'poor', 'ordinary')) AS band,
         count(*) AS n_rows, sum(surface_declaree) AS total_surface_m2, sum(consommation_declaree) AS total_consumption
     FROM {CATEGORISED} GROUP BY ALL)"""
 

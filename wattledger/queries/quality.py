@@ -61,6 +61,11 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_reports.duplicate_groups(tables.declarations(spark, data_dir))
 
 
+def conflicting_site_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sites that declare one year several times with different figures, and so are counted more than once."""
+    return quality_reports.conflicting_site_years(tables.declarations(spark, data_dir))
+
+
 def quality_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of each category and consumption year, to find those that pull a snapshot down."""
     return quality_reports.quality_by(tables.declarations(spark, data_dir), [CATEGORY, YEAR])

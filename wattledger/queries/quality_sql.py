@@ -1,7 +1,7 @@
 """The results of the quality queries, stated in DuckDB SQL."""
 
 from wattledger import schema
-from wattledger.queries.shared_sql import CRITICAL, FLAGGED, HAS_DATE_SHAPE, IS_REAL_DATE, WITHOUT_NAN
+from wattledger.queries.shared_sql import CRITICAL, FLAGGED, HAS_DATE_SHAPE, IS_REAL_DATE, USABLE, WITHOUT_NAN
 
 _VERDICT = """count(*) AS total_rows, count(*) FILTER (passes_gate) AS valid_rows,
     valid_rows / nullif(total_rows, 0) AS valid_ratio, coalesce(valid_ratio >= 0.95::DOUBLE, false) AS passed"""
@@ -50,6 +50,12 @@ DUPLICATE_GROUPS = f"""
 SELECT date_execution, {CRITICAL}, count(*) AS n_rows, count(DISTINCT site_id) AS n_sites
 FROM {WITHOUT_NAN} GROUP BY ALL HAVING n_rows > 1"""
 
+CONFLICTING_SITE_YEARS = f"""
+SELECT date_execution, site_id, annee_consommation, count(*) AS n_rows, min(consommation_declaree) AS lowest_kwh,
+    max(consommation_declaree) AS highest_kwh, sum(consommation_declaree) - highest_kwh AS excess_kwh
+FROM {USABLE} WHERE site_id IS NOT NULL AND annee_consommation IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(DISTINCT (surface_declaree, consommation_declaree)) > 1"""
+
 QUALITY_BY_CATEGORY = f"""
 SELECT *, (total_rows - valid_rows) / nullif(sum(total_rows - valid_rows) OVER (PARTITION BY date_execution), 0)
     AS share_of_invalid

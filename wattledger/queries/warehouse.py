@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.operators import history, updates
+from wattledger.operators import history, run_dates, updates
 from wattledger.operators.quality import DECLARATION_RULES, quality_verdicts
 from wattledger.operators.stage_log import run_durations
 from wattledger.plans.load import Indicators, Load, load_whole_dates, record_run_figures
@@ -95,6 +95,11 @@ def database_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(table.read())
 
 
+def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current figures: every row of the category table's latest date."""
+    return run_dates.latest_snapshot(tables.category_history(spark, data_dir))
+
+
 def latest_top_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the warehouse's view, ranked: the five most intensive categories of the latest date."""
     return history.latest_top_consumers(tables.category_history(spark, data_dir))
@@ -121,7 +126,7 @@ def warehouse_torn_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _describe(kind: str, rows: DataFrame) -> DataFrame:
-    types = F.create_map(*(F.lit(text) for field in rows.schema for text in (field.name, field.dataType.simpleString())))
+    types = F.map_from_arrays(F.lit(rows.columns), F.lit([data_type for _, data_type in rows.dtypes]))
     return rows.agg(F.count("*").alias("n_rows")).select(
         F.lit(kind).alias("object_kind"), F.explode(types).alias("column_name", "data_type"), "n_rows"
     )

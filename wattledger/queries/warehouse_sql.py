@@ -99,11 +99,12 @@ UPSERT_LISTED_COLUMNS = CATEGORIES_AFTER_UPSERT.format(
     LEFT JOIN category_history h USING (date_execution, activity_category)"""
 )
 
-LATEST_TOP_CONSUMERS = """
+LATEST_SNAPSHOT = "SELECT * FROM category_history QUALIFY date_execution = max(date_execution) OVER ()"
+
+LATEST_TOP_CONSUMERS = f"""
 SELECT (row_number() OVER (ORDER BY avg_consumption_m2 DESC NULLS FIRST, activity_category))::INT AS rank,
     activity_category, avg_consumption_m2, nb_declarations, total_consumption
-FROM category_history WHERE date_execution = (SELECT max(date_execution) FROM category_history)
-QUALIFY rank <= 5"""
+FROM ({LATEST_SNAPSHOT}) QUALIFY rank <= 5"""
 
 WAREHOUSE_INIT = " UNION ALL ".join(
     f"""

@@ -12,97 +12,13 @@ from contextlib import closing, contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType
 
 from wattledger.operators.run_dates import dates_in, on_dates
 from wattledger.schema import RUN_DATE, TableSpec
+from wattledger.sources.dialects import dialect_for, identifier
 from wattledger.sources.keyed_table import KeyedTable
 
 
-def _identifier(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
-
-
-def _identifiers(names: Iterable[str], qualifier: str = "") -> str:
-    return ", ".join(qualifier + _identifier(name) for name in names)
-
-
-class PostgresDialect:
-    """The statements for PostgreSQL."""
-
-    def __init__(self, spec: TableSpec):
-        self.spec = spec
-
-    def column_type(self, name: str) -> str:
-        """The SQL type of one of the table's columns."""
-        data_type = self.spec.schema[name].dataType
-        return f"VARCHAR({self.spec.max_text_length})" if data_type == StringType() else data_type.simpleString()
-
-    def create_table(self, table: str) -> str:
-        """The statement that creates the table with its constraints."""
-        return f"CREATE TABLE {_identifier(table)} ({self._definitions()}, UNIQUE ({_identifiers(self.spec.keys)}))"
-
-    def merge(self, table: str, incoming: str, spare: str, columns: Sequence[str]) -> list[str]:
-        """The statements that upsert ``incoming``; only the last changes ``table``.
-
-        A retried task may have written its rows twice, hence ``DISTINCT``. ``spare`` is a free name
-        for a second work table.
-        """
-        names = _identifiers([*self.spec.keys, *columns])
-        assignments = ", ".join(f"{name} = EXCLUDED.{name}" for name in map(_identifier, columns))
-        return [
-            f"INSERT INTO {_identifier(table)} ({names}) SELECT DISTINCT {names} FROM {_identifier(incoming)} "
-            f"WHERE TRUE ON CONFLICT ({_identifiers(self.spec.keys)}) DO UPDATE SET {assignments}"
-        ]
-
-    def _definitions(self) -> str:
-        return ", ".join(
-            f"{_identifier(name)} {self.column_type(name)}{' NOT NULL' if name in self.spec.keys else ''}"
-            for name in self.spec.schema.names
-        )
-
-
-class DerbyDialect(PostgresDialect):
-    """The statements for Apache Derby, which ships with Spark.
-
-    Derby ignores trailing spaces when it compares text, so the length of each text key is made part
-    of the key. It also counts UTF-16 units, of which one character may take two.
-    """
-
-    def __init__(self, spec: TableSpec):
-        super().__init__(spec)
-        self._lengths = {f"{key}_length": key for key in spec.keys if spec.schema[key].dataType == StringType()}
-        self._keys = [*spec.keys, *self._lengths]
-
-    def column_type(self, name: str) -> str:
-        if self.spec.schema[name].dataType == StringType():
-            return f"VARCHAR({2 * self.spec.max_text_length})"
-        return super().column_type(name)
-
-    def create_table(self, table: str) -> str:
-        lengths = "".join(f", {_identifier(name)} INT NOT NULL" for name in self._lengths)
-        return f"CREATE TABLE {_identifier(table)} ({self._definitions()}{lengths}, UNIQUE ({_identifiers(self._keys)}))"
-
-    def merge(self, table: str, incoming: str, spare: str, columns: Sequence[str]) -> list[str]:
-        values = {name: f"CAST({_identifier(name)} AS {self.column_type(name)})" for name in (*self.spec.keys, *columns)}
-        values |= {name: f"LENGTH({_identifier(key)})" for name, key in self._lengths.items()}
-
-        def pairs(names: Iterable[str], separator: str) -> str:
-            return separator.join(f"stored.{name} = sent.{name}" for name in map(_identifier, names))
-
-        return [
-            self.create_table(spare),
-            f"INSERT INTO {_identifier(spare)} ({_identifiers(values)}) "
-            f"SELECT DISTINCT {', '.join(values.values())} FROM {_identifier(incoming)}",
-            f"MERGE INTO {_identifier(table)} stored USING {_identifier(spare)} sent ON {pairs(self._keys, ' AND ')} "
-            f"WHEN MATCHED THEN UPDATE SET {pairs(columns, ', ')} "
-            f"WHEN NOT MATCHED THEN INSERT ({_identifiers(values)}) VALUES ({_identifiers(values, 'sent.')})",
-        ]
-
-
-_DIALECTS = {"postgresql": PostgresDialect, "derby": DerbyDialect}
-
-
 class DatabaseTable(KeyedTable):
     """The table that ``spec`` names and describes, in the database at ``url``.
 
@@ -118,14 +34,11 @@ class DatabaseTable(KeyedTable):
         properties: Mapping[str, str] | None = None,
         max_connections: int = 8,
     ):
-        product = url.removeprefix("jdbc:").partition(":")[0]
-        if product not in _DIALECTS:
-            raise ValueError(f"Cannot upsert into {product!r}; the supported databases are {sorted(_DIALECTS)}.")
         super().__init__(spark, spec)
         self._url = url
-        self._properties = dict(properties or {})
+        self._dialect = dialect_for(url, spec)
+        self._properties = {"driver": self._dialect.jdbc_class, **(properties or {})}
         self._max_connections = max_connections
-        self._dialect = _DIALECTS[product](spec)
 
     def create(self) -> None:
         """Create the table with its constraints, unless it exists."""
@@ -138,13 +51,13 @@ class DatabaseTable(KeyedTable):
         self.create()
         with self._connect() as connection:
             if not _exists(connection, name):
-                definition = query.format(table=_identifier(self.spec.name))
-                _execute(connection, f"CREATE VIEW {_identifier(name)} AS {definition}")
+                definition = query.format(table=identifier(self.spec.name))
+                _execute(connection, f"CREATE VIEW {identifier(name)} AS {definition}")
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """The stored rows of the given dates, or of all, fetched in parallel by ranges of dates."""
         self.create()
-        table, run_date = _identifier(self.spec.name), _identifier(RUN_DATE)
+        table, run_date = identifier(self.spec.name), identifier(RUN_DATE)
         first, last = self._load(query=f"SELECT MIN({run_date}) AS lo, MAX({run_date}) AS hi FROM {table}").first()
         ranges = {
             "partitionColumn": RUN_DATE,
@@ -158,7 +71,7 @@ class DatabaseTable(KeyedTable):
     def restore(self, export: DataFrame, dates: Iterable[date] = ()) -> None:
         days = ", ".join(f"'{day.isoformat()}'" for day in sorted({*dates, *dates_in(export)}))
         if days:
-            clearing = f"DELETE FROM {_identifier(self.spec.name)} WHERE {_identifier(RUN_DATE)} IN ({days})"
+            clearing = f"DELETE FROM {identifier(self.spec.name)} WHERE {identifier(RUN_DATE)} IN ({days})"
             self._merge_after([clearing], export, self.spec.values)
 
     def _merge(self, rows: DataFrame, dates: Collection[date], columns: Sequence[str]) -> None:
@@ -168,7 +81,7 @@ class DatabaseTable(KeyedTable):
         self.create()
         with self._work_table() as incoming, self._work_table() as spare:
             writer = rows.repartition(self._max_connections, *self.spec.keys).write.option("batchsize", 10_000)
-            writer.jdbc(self._url, _identifier(incoming), properties=self._properties)
+            writer.jdbc(self._url, identifier(incoming), properties=self._properties)
             with self._transaction() as connection:
                 for statement in (*statements, *self._dialect.merge(self.spec.name, incoming, spare, columns)):
                     _execute(connection, statement)
@@ -177,6 +90,9 @@ class DatabaseTable(KeyedTable):
         return self.spark.read.format("jdbc").options(url=self._url, **self._properties, **options).load()
 
     def _connect(self):
+        # Java finds a JDBC class that was added with --jars only once Spark has registered it.
+        registry = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry
+        registry.register(self._properties["driver"])
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self._properties.items():
@@ -203,7 +119,7 @@ class DatabaseTable(KeyedTable):
         finally:
             with self._connect() as connection:
                 if _exists(connection, name):
-                    _execute(connection, f"DROP TABLE {_identifier(name)}")
+                    _execute(connection, f"DROP TABLE {identifier(name)}")
 
 
 def _exists(connection, table: str) -> bool:

@@ -21,7 +21,10 @@ _DATE_IN_PATH = rf".*/{RUN_DATE}=([0-9-]+)/{DELIVERY}="
 _FILE_LAYOUT = "path string, modificationTime timestamp, length bigint, content binary"
 
 # On a mounted disk, Hadoop would put a hidden checksum file beside every file that it writes.
-_WITHOUT_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 
 
 class LandingZone:

@@ -34,7 +34,7 @@ def load_new_snapshots(
         assessment.load()
         originals.restore(set(dates).difference(assessment.loadable_dates))
 
-    process_changed_dates(lake.watch(files_per_batch), checkpoint, reload)
+    process_changed_dates(lake.watch(files_per_batch), f"{checkpoint}/snapshot-files", reload)
 
 
 class _Originals:

@@ -37,7 +37,8 @@ def track_quality(rows: DataFrame, path: str, checkpoint: str, spec: QualitySpec
             verdicts.write(with_verdict(on_dates(tallies, dates).groupBy(RUN_DATE).agg(*totals), spec.threshold))
 
     needed = dict.fromkeys([RUN_DATE, *spec.critical, *spec.numeric, *spec.dates])
-    process_available(rows.select(*(column(name) for name in needed if name in rows.columns)), checkpoint, add_batch)
+    checked = rows.select(*(column(name) for name in needed if name in rows.columns))
+    process_available(checked, f"{checkpoint}/checked-files", add_batch)
     return verdicts.read()
 
 

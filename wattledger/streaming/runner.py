@@ -28,7 +28,7 @@ def process_available(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_in_scope)
     with unless_set(stream.sparkSession, _stream_defaults(stream.sparkSession)):
-        writer.trigger(availableNow=True).start(checkpointLocation=f"{checkpoint}/stream").awaitTermination()
+        writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
 
 
 def process_changed_dates(files: DataFrame, checkpoint: str, redo: Callable[[list[date]], None]) -> None:
