@@ -52,7 +52,8 @@ class CsvFiles:
         if n_large:
             lines = self._reader().text(self._paths, lineSep="\n")
             large = lines.where(F.col("_metadata.file_size") > self._whole_file_bytes)
-            texts = texts.union(_pieces(materialize(_chunks(large, self._lines_per_piece))))
+            chunks = materialize(_chunks(large, self._lines_per_piece))
+            texts = texts.union(_with_headers(materialize(_whole_records(chunks))))
         listed = self._files.inputFiles()
         if len(listed) > n_small + n_large:
             # Spark lists files of zero bytes but reads no row from them.
@@ -124,39 +125,46 @@ def _chunk_states(chunks: DataFrame) -> DataFrame:
             "path",
             "chunk",
             "begins_inside",
+            "ends_inside",
             F.last(record_start, ignorenulls=True).over(earlier).alias("continues"),
             F.when(F.last("ends_inside").over(whole), F.max(record_start).over(whole)).alias("never_closed"),
-            (has_added_line_feed & F.lead("chunk").over(in_file).isNull()).cast("int").alias("surplus"),
+            (has_added_line_feed & F.lead("chunk").over(in_file).isNull()).alias("has_surplus"),
         )
     )
 
 
-def _pieces(chunks: DataFrame) -> DataFrame:
-    """Hand the head of each chunk to the chunk whose last record it completes, and give all a header."""
+def _whole_records(chunks: DataFrame) -> DataFrame:
+    """Hand the head of each chunk to the chunk whose last record it completes. The other chunks stay where they are."""
     text, begins_inside = F.col("text"), F.col("begins_inside")
-    head = F.when(begins_inside, F.coalesce(_rest_of_record(text), text)).otherwise("")
+    placed = lookup(chunks, _chunk_states(chunks), ["path", "chunk"])
+    placed = placed.withColumn("text", F.when(F.col("has_surplus"), F.left(text, F.length(text) - 1)).otherwise(text))
+    cuts_record = begins_inside | F.col("ends_inside")
     # A quote that never closes would pull the rest of the file into one piece. Its opening is enough to report it.
     head_owner = F.when(begins_inside, F.nullif("continues", "never_closed"))
     fragments = F.array(
         F.struct(head_owner.alias("piece"), F.col("head").alias("fragment")),
         F.struct(F.col("chunk").alias("piece"), F.substr(text, F.length("head") + 1).alias("fragment")),
     )
-    bodies = materialize(
-        chunks.join(_chunk_states(chunks), ["path", "chunk"])
-        .withColumn("text", F.left(text, F.length(text) - F.col("surplus")))
-        .withColumn("head", head)
+    mended = (
+        placed.where(cuts_record)
+        .withColumn("head", F.when(begins_inside, F.coalesce(_rest_of_record(text), text)).otherwise(""))
         .select("path", "chunk", F.inline(fragments))
         .where(F.col("piece").isNotNull())
         .groupBy("path", "piece")
         .agg(_concat_in_order("fragment", "chunk").alias("body"))
-        .withColumn("has_record", ~F.col("body").rlike(r"\A(?:\r?\n)*+\z"))
-        .withColumn("first_record", csv_text.leading_record(F.col("body")))
     )
-    first_of_file = F.min(F.when(F.col("has_record"), F.struct("piece", "first_record")))
-    headers = bodies.groupBy("path").agg(first_of_file.alias("header"))
-    borrowed_header = F.when(F.col("piece") != F.col("header.piece"), F.col("header.first_record"))
+    return mended.union(placed.where(~cuts_record).select("path", "chunk", text))
+
+
+def _with_headers(bodies: DataFrame) -> DataFrame:
+    """Put a file's first record before each of its other pieces."""
+    body = F.col("body")
+    candidate = F.when(~body.rlike(r"\A(?:\r?\n)*+\z"), F.struct("piece", csv_text.leading_record(body).alias("text")))
+    headers = bodies.groupBy("path").agg(F.min(candidate).alias("header"))
+    borrowed_header = F.when(F.col("piece") != F.col("header.piece"), F.col("header.text"))
+    # The reader has dropped the file's byte-order mark. A new one keeps the parser from dropping a second.
     return lookup(bodies, headers, ["path"]).select(
-        "path", F.concat_ws("", F.lit(csv_text.BYTE_ORDER_MARK), borrowed_header, "body").alias(TEXT)
+        "path", F.concat_ws("", F.lit(csv_text.BYTE_ORDER_MARK), borrowed_header, body).alias(TEXT)
     )
 
 
@@ -166,4 +174,7 @@ def _rest_of_record(text: Column) -> Column:
 
 
 def _concat_in_order(text: str, order: str) -> Column:
-    return F.concat_ws("", F.sort_array(F.collect_list(F.struct(order, text)))[text])
+    """The texts of a group joined together. They nearly always arrive in order, and are sorted only if not."""
+    texts, positions = F.collect_list(text), F.collect_list(order)
+    in_order = F.sort_array(F.arrays_zip(positions.alias("position"), texts.alias("text")))["text"]
+    return F.concat_ws("", F.when(positions == F.sort_array(positions), texts).otherwise(in_order))

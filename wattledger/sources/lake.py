@@ -6,12 +6,12 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattledger.functions.columns import column
 from wattledger.operators.run_dates import dates_in
 from wattledger.schema import DECLARATIONS, RUN_DATE
+from wattledger.sources.literals import literal_table
 from wattledger.sources.storage import Folder, every_new_file
 
 
@@ -71,7 +71,7 @@ class DatedFolder:
         return self.spark.read.option("basePath", self.folder.path)
 
     def _no_rows(self) -> DataFrame:
-        return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
+        return literal_table(self.spark, [], self.schema)
 
 
 class Lake(DatedFolder):

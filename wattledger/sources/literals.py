@@ -11,9 +11,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], layout: str) -> DataFrame:
-    """The rows as a table with a DDL layout. Going through Arrow puts them in the plan, with no Python task to run."""
-    schema = StructType.fromDDL(layout)
+def literal_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], layout: StructType | str) -> DataFrame:
+    """The rows as a table. Going through Arrow puts them in the plan, with no Python task to run."""
+    schema = StructType.fromDDL(layout) if isinstance(layout, str) else layout
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
