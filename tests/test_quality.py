@@ -26,7 +26,7 @@ from wattledger.operators.quality import (
     validate_quality,
 )
 from wattledger.operators.quality_specs import verdicts_by_spec
-from wattledger.operators.reading_dates import guess_date_format
+from wattledger.operators.reading_dates import guess_date_format, with_guessed_formats
 from wattledger.plans.screening import ScreenedTables, check_snapshot
 from wattledger.queries.quality import date_rule_guessed_format, quality_gate_by_spec
 from wattledger.schema import CATEGORY, COUNT, CRITICAL, QUALITY_SPECS, READING_DATE, RUN_DATE, SITE, SURFACE, YEAR
@@ -74,7 +74,7 @@ def test_the_same_row_on_two_dates_is_no_duplicate(spark):
 
 def test_any_column_names_and_an_explicit_date_format(spark):
     rows = table(spark, [(1, 1.0, "31/12/2024"), (2, 1.0, "2024-12-31")], "`a.b` int, `n rows` float, `x``y` string")
-    spec = QualitySpec(["a.b"], numeric=["n rows", "absent"], dates=["x`y", "absent"], date_format="dd/MM/yyyy")
+    spec = QualitySpec(["a.b"], ["n rows", "absent"], dates=["x`y", "absent"], date_formats={"x`y": "dd/MM/yyyy"})
     assert [row.is_valid for row in flag_rows(rows, spec).sort("`a.b`").collect()] == [True, False]
     assert_same_rows(explained_verdicts(rows, spec), [(2, 0, 0, 1, 0, 1, 0.5, False)])
 
@@ -155,6 +155,13 @@ def test_the_format_is_guessed_by_vote(spark):
     )
 
 
+def test_the_gate_can_guess_a_format_for_each_date_column(spark):
+    rows = table(spark, [(1, "31/12/2024", "20241231", DAY_1)], "id int, read string, sent string, stored date")
+    spec = QualitySpec(["id"], dates=["read", "sent", "stored", "absent"])
+    assert not quality_verdicts(rows, spec).first().passed
+    assert quality_verdicts(rows, with_guessed_formats(spec, rows)).first().passed
+
+
 def test_the_sample_reading_dates_are_iso(spark, sample_dir):
     guesses = date_rule_guessed_format(spark, sample_dir).collect()
     assert {(row.guessed_format, row.passed) for row in guesses} == {("yyyy-MM-dd", True)}

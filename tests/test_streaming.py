@@ -107,6 +107,20 @@ def test_incremental_runs_end_where_a_backfill_does(spark, tmp_path, lake, check
     assert data_files(tmp_path / "streamed") == before
 
 
+def test_a_snapshot_that_is_replaced_before_a_replay_is_loaded_in_its_new_form(
+    spark, tmp_path, lake, checkpoint, with_replay
+):
+    warehouse, sizes = Warehouse.on_parquet(spark, str(tmp_path / "warehouse")), iter([2, 5])
+
+    def replace_and_run():
+        lake.write(table(spark, distinct_declarations(next(sizes))))
+        load_new_snapshots(lake, warehouse, checkpoint)
+
+    load_new_snapshots(lake, warehouse, checkpoint)
+    with_replay(replace_and_run)
+    assert warehouse.summary.read().first().rows_processed == 5
+
+
 def test_an_incremental_run_does_not_undo_what_it_never_loaded(spark, tmp_path, lake, checkpoint):
     warehouse = Warehouse.on_parquet(spark, str(tmp_path / "warehouse"))
     arrive(lake, [declaration(count=-1)])

@@ -21,6 +21,7 @@ from wattledger.operators.quality import (
     explained_verdicts,
     quality_verdicts,
 )
+from wattledger.operators.reading_dates import with_guessed_formats
 from wattledger.operators.run_dates import on_dates
 from wattledger.operators.stage_log import run_durations
 from wattledger.plans.backfill import Outcome, backfill, resume_unfinished_runs
@@ -143,9 +144,11 @@ def _screen(spark: SparkSession, arguments: Arguments) -> bool:
 def _gate(spark: SparkSession, arguments: Arguments) -> bool:
     """Apply the quality gate to any Parquet or CSV table."""
     rows = read_csv(spark, arguments.table) if arguments.csv else spark.read.parquet(arguments.table)
-    spec = QualitySpec(
-        arguments.critical, arguments.numeric, arguments.date_columns, arguments.threshold, arguments.date_format
-    )
+    spec = QualitySpec(arguments.critical, arguments.numeric, arguments.date_columns, arguments.threshold)
+    if arguments.date_format == "guess":
+        spec = with_guessed_formats(spec, rows)
+    elif arguments.date_format:
+        spec = replace(spec, date_formats=dict.fromkeys(spec.dates, arguments.date_format))
     (verdict,) = _print_rows(explained_verdicts(rows, spec))
     return verdict["passed"]
 
@@ -207,7 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     gate.add_argument("--critical", nargs="+", required=True, help="columns that must be filled and unique together")
     gate.add_argument("--numeric", nargs="+", help="columns that must not be negative")
     gate.add_argument("--date-columns", nargs="+", help="columns that must hold dates")
-    gate.add_argument("--date-format", help="Spark datetime pattern of the dates, if they are not ISO")
+    gate.add_argument("--date-format", help="for dates that are not ISO: a Spark datetime pattern, or 'guess'")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--output", help="new folder for the result as Parquet")
     return parser

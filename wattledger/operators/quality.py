@@ -5,8 +5,8 @@ The gate only decides, it never cleans. NaN counts as null throughout.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,15 +45,15 @@ class QualitySpec:
 
     ``critical`` columns must exist and hold a value, and no two rows may agree on all of them.
     ``numeric`` columns must hold a number that is not negative, and ``dates`` a date; these two
-    rules skip columns that the table lacks. Dates in text are ISO unless ``date_format`` gives a
-    Spark datetime pattern. Column names are case-sensitive.
+    rules skip columns that the table lacks. Dates in text are ISO unless ``date_formats`` gives
+    a Spark datetime pattern for their column. Column names are case-sensitive.
     """
 
     critical: Sequence[str]
     numeric: Sequence[str] = ()
     dates: Sequence[str] = ()
     threshold: float = DEFAULT_THRESHOLD
-    date_format: str | None = None
+    date_formats: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         for role in ("critical", "numeric", "dates"):
@@ -85,7 +85,9 @@ def column_checks(rows: DataFrame, spec: QualitySpec) -> dict[str, dict[str, Col
     def as_date(name: str) -> Column:
         if not isinstance(types[name], StringType):
             return column(name)
-        return parse_day(column(name), spec.date_format) if spec.date_format else parse_iso_day(column(name))
+        if name in spec.date_formats:
+            return parse_day(column(name), spec.date_formats[name])
+        return parse_iso_day(column(name))
 
     return {
         "not_null": {name: value_of(rows, name).isNotNull() for name in spec.critical},

@@ -45,7 +45,7 @@ class DatedFolder:
         """A stream of the rows of every file that arrives."""
         date_last = StructType(sorted(self.schema, key=lambda field: field.name == RUN_DATE))
         reader = every_new_file(self.spark.readStream.schema(date_last), files_per_batch)
-        return reader.parquet(self.folder.path).select(*self.schema.names)
+        return reader.parquet(self.folder.create().path).select(*self.schema.names)
 
     def write(self, rows: DataFrame) -> None:
         """Replace whole every date that ``rows`` holds. Columns beyond the declared ones are stored too."""
