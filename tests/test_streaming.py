@@ -33,9 +33,10 @@ from wattledger.sources.lake import Lake
 from wattledger.sources.landing import LandingZone
 from wattledger.sources.parquet_table import ParquetTable
 from wattledger.sources.warehouse import Warehouse
-from wattledger.streaming.aggregates import track_category_kpis, track_stage_failures
 from wattledger.streaming.extract import extract_landed_files
+from wattledger.streaming.failures import track_stage_failures
 from wattledger.streaming.incremental import load_new_snapshots
+from wattledger.streaming.indicators import track_category_kpis
 from wattledger.streaming.quality import track_quality
 from wattledger.streaming.updates import apply_update_stream, versioned
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.builders import DAY_1, DAY_2, DAY_3, INF, NAN, data_files, declaration, table
 from tests.comparison import assert_same_rows
-from wattledger.operators.constraints import ConstraintViolation
+from wattledger.operators.constraints import ConstraintViolation, conform
 from wattledger.operators.history import latest_top_consumers
 from wattledger.operators.upsert import upsert_by_key, upsert_columns
 from wattledger.plans.load import Indicators, Load, load_whole_dates
@@ -76,6 +76,13 @@ def test_an_upsert_keeps_the_other_rows_of_its_date_and_can_be_repeated(spark, o
     assert stored.read([DAY_1, DAY_3]).count() == 1
 
 
+def test_restoring_replaces_and_empties_whole_dates(spark, open_warehouse):
+    stored = open_warehouse().category
+    stored.upsert(figures(spark, (DAY_1, "A", 1), (DAY_2, "A", 2), (DAY_3, "A", 3)))
+    stored.restore(conform(figures(spark, (DAY_1, "B", 4)), CATEGORY_TABLE), [DAY_1, DAY_2])
+    assert_same_rows(counts(stored), [(DAY_1, "B", 4), (DAY_3, "A", 3)])
+
+
 def test_unlisted_columns_stay_and_a_new_null_wins(spark, open_warehouse):
     summary, layout = open_warehouse().summary, f"{RUN_DATE} date, top_category string, quality_ratio double"
     summary.upsert(table(spark, [(DAY_1, "A", 0.97)], layout), ["top_category", "quality_ratio"])

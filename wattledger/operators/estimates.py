@@ -11,7 +11,7 @@ from wattledger.functions.columns import column, first_label, value_of
 from wattledger.operators.joins import lookup
 from wattledger.operators.ordering import top_rows
 from wattledger.operators.peers import row_intensities
-from wattledger.operators.quality import DECLARATION_RULES, QualitySpec, passes_row_rules
+from wattledger.operators.quality import DECLARATION_RULES, QualitySpec, is_lone_valid_row
 from wattledger.operators.run_dates import join_per_date
 from wattledger.schema import GROUP, RUN_DATE, SITE
 
@@ -81,15 +81,15 @@ def estimate_quality(
     total_rows = F.col("total_rows")
     rate = F.least(F.lit(1.0), (sigmas / margin) ** 2 / total_rows)
     key = F.xxhash64(*(value_of(snapshots, name) for name in spec.critical))
-    counted_key = F.when(passes_row_rules(snapshots, spec) & (_uniform(key) <= rate), key)
+    sampled_key = F.when(_uniform(key) <= rate, key)
     ratio = F.col("estimated_ratio")
     verdicts = {"pass": ratio >= round(spec.threshold + margin, 9), "fail": ratio < round(spec.threshold - margin, 9)}
     return (
         join_per_date(snapshots, snapshots.groupBy(RUN_DATE).agg(F.count("*").alias("total_rows")))
-        .groupBy(RUN_DATE, total_rows, counted_key.alias("key"))
-        .count()
+        .groupBy(RUN_DATE, total_rows, sampled_key.alias("key"))
+        .agg(is_lone_valid_row(snapshots, spec).alias("is_valid"))
         .groupBy(RUN_DATE, total_rows)
-        .agg(F.count_if(F.col("key").isNotNull() & (F.col("count") == 1)).alias("found"))
+        .agg(F.count_if(F.col("key").isNotNull() & F.col("is_valid")).alias("found"))
         .withColumn("estimated_ratio", F.least(F.lit(1.0), F.col("found") / (rate * total_rows)))
         .drop("found")
         .withColumn("verdict", first_label(verdicts, otherwise="unsure"))

@@ -101,21 +101,19 @@ def row_rules(rows: DataFrame, spec: QualitySpec) -> dict[str, Column]:
     return {rule: all_of(checks.values()) for rule, checks in column_checks(rows, spec).items()}
 
 
-def passes_row_rules(rows: DataFrame, spec: QualitySpec) -> Column:
-    """Whether a row is valid provided that it has no duplicate."""
-    return all_of(row_rules(rows, spec).values())
+def is_lone_valid_row(rows: DataFrame, spec: QualitySpec) -> Column:
+    """An aggregate over rows with the same critical values: whether there is just one, and it passes the row rules."""
+    return (F.count("*") == 1) & F.bool_and(all_of(row_rules(rows, spec).values()))
 
 
 def key_groups(rows: DataFrame, spec: QualitySpec, by: Sequence[str] = (), **aggregates: Column) -> DataFrame:
     """One row per ``by`` and combination of critical values: its ``_n_rows``, and whether it ``_is_valid``.
 
-    A valid group is a single row that passes the other rules. Counting these groups finds the
-    duplicates in one shuffle, before which every task folds the copies that it holds into one row.
+    This finds the duplicates in one shuffle, before which every task folds its copies of a row into one.
     """
-    is_valid = (F.count("*") == 1) & F.bool_and(passes_row_rules(rows, spec))
     return rows.groupBy(*values_of(rows, dict.fromkeys([*by, *spec.critical]))).agg(
         F.count("*").alias("_n_rows"),
-        is_valid.alias("_is_valid"),
+        is_lone_valid_row(rows, spec).alias("_is_valid"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
 

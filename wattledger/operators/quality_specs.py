@@ -16,7 +16,7 @@ from wattledger.operators.quality import (
     BadSpec,
     MissingColumn,
     QualitySpec,
-    passes_row_rules,
+    is_lone_valid_row,
     with_verdict,
 )
 
@@ -58,13 +58,13 @@ def _shared_verdicts(
     slots = {f"_valid_{n}": item for n, item in enumerate(specs.items())}
     groups = rows.groupBy(*values_of(rows, dict.fromkeys([*by, *critical]))).agg(
         F.count("*").alias("_n_rows"),
-        *(F.bool_and(passes_row_rules(rows, spec)).alias(slot) for slot, (_, spec) in slots.items()),
+        *(is_lone_valid_row(rows, spec).alias(slot) for slot, (_, spec) in slots.items()),
     )
     results = [
         F.struct(
             F.lit(name).alias("spec_name"),
             F.lit(spec.threshold).alias("threshold"),
-            F.count_if(F.col(slot) & (F.col("_n_rows") == 1)).alias("valid_rows"),
+            F.count_if(slot).alias("valid_rows"),
         )
         for slot, (name, spec) in slots.items()
     ]

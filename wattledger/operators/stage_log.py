@@ -104,11 +104,10 @@ def unfinished_runs(log: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def failure_windows(log: DataFrame, width: str = "5 minutes", alert_share: float = 0.2) -> DataFrame:
-    """Tries, failures and rows per stage and window of start time; ``log`` may be a batch or a stream."""
+    """Tries, failures and rows per stage and window of start time, with an ``alert`` above ``alert_share`` failed."""
     n_tries, n_failed = F.count("*"), F.count_if(_failed())
     return (
-        log.select(*TRY_KEY, "stage", "try_state", "started_at", "n_rows")
-        .dropDuplicates(TRY_KEY)
+        log.dropDuplicates(TRY_KEY)
         .groupBy(F.window("started_at", width)["start"].alias("window_start"), "stage")
         .agg(
             n_tries.alias("n_tries"),

@@ -34,18 +34,18 @@ def consumption_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated consumption for the newest year, and for older rows that lack a positive one. The model is saved."""
     rows = materialize(current_declarations(tables.declarations(spark, data_dir)).where(F.col(SURFACE) > 0))
     is_training = ((F.col(YEAR) < HELD_OUT_YEAR) & (F.col(CONSUMPTION) > 0)).eqNullSafe(True)
-    model = ConsumptionModel.fit(rows.where(is_training))
-    model.save(scratch_path(spark, "consumption-model"))
-    return model.predict(rows.where(~is_training))
+    path = scratch_path(spark, "consumption-model")
+    ConsumptionModel.fit(rows.where(is_training)).save(path)
+    return ConsumptionModel.load(spark, path).predict(rows.where(~is_training))
 
 
 def missing_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested category for the rows that lack one, and for those of the newest year. The model is saved."""
     rows = materialize(current_declarations(tables.declarations(spark, data_dir)))
     is_training = (F.col(YEAR) < HELD_OUT_YEAR) & F.col(CATEGORY).isNotNull()
-    model = CategoryModel.fit(rows.where(is_training))
-    model.save(scratch_path(spark, "category-model"))
-    return model.predict(rows.where(~is_training))
+    path = scratch_path(spark, "category-model")
+    CategoryModel.fit(rows.where(is_training)).save(path)
+    return CategoryModel.load(spark, path).predict(rows.where(~is_training))
 
 
 def intensity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,8 @@ class Sandbox:
     def replay(self, rows: DataFrame) -> DataFrame:
         """The rows as a stream of Parquet files that takes several batches."""
         folder = self.path("arrivals")
-        rows.write.option("maxRecordsPerFile", files_per_batch(rows.count())).parquet(folder)
+        rows_per_file = math.ceil(rows.count() / (REPLAY_BATCHES * self._spark.sparkContext.defaultParallelism))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         n_files = len(self._spark.read.schema(rows.schema).parquet(folder).inputFiles())
         return every_new_file(self._spark.readStream.schema(rows.schema), files_per_batch(n_files)).parquet(folder)
 

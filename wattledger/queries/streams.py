@@ -9,9 +9,10 @@ from wattledger.operators.deliveries import with_snapshot_totals
 from wattledger.queries.sandbox import Sandbox, files_per_batch
 from wattledger.schema import DELIVERY, RUN_DATE
 from wattledger.sources import tables
-from wattledger.streaming.aggregates import track_category_kpis, track_stage_failures
 from wattledger.streaming.extract import extract_landed_files
+from wattledger.streaming.failures import track_stage_failures
 from wattledger.streaming.incremental import load_new_snapshots
+from wattledger.streaming.indicators import track_category_kpis
 from wattledger.streaming.quality import track_quality
 from wattledger.streaming.updates import apply_update_stream, versioned
 

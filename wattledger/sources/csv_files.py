@@ -1,4 +1,9 @@
-"""Folders of CSV files as rows of CSV text, with large files cut into pieces that many tasks can parse."""
+"""Folders of CSV files as rows of CSV text, with large files cut into pieces that many tasks can parse.
+
+A quoted field may hold line breaks, so a task that starts in the middle of a file cannot know
+whether it is inside one. Each chunk of lines is therefore examined under both assumptions, and a
+short pass over the answers settles which of them holds.
+"""
 
 from __future__ import annotations
 
@@ -139,15 +144,16 @@ def _whole_records(chunks: DataFrame) -> DataFrame:
     placed = lookup(chunks, _chunk_states(chunks), ["path", "chunk"])
     placed = placed.withColumn("text", F.when(F.col("has_surplus"), F.left(text, F.length(text) - 1)).otherwise(text))
     cuts_record = begins_inside | F.col("ends_inside")
+    head = F.coalesce(_rest_of_record(text), text)
     # A quote that never closes would pull the rest of the file into one piece. Its opening is enough to report it.
     head_owner = F.when(begins_inside, F.nullif("continues", "never_closed"))
     fragments = F.array(
-        F.struct(head_owner.alias("piece"), F.col("head").alias("fragment")),
-        F.struct(F.col("chunk").alias("piece"), F.substr(text, F.length("head") + 1).alias("fragment")),
+        F.struct(head_owner.alias("piece"), F.left(text, "head_length").alias("fragment")),
+        F.struct(F.col("chunk").alias("piece"), F.substr(text, F.col("head_length") + 1).alias("fragment")),
     )
     mended = (
         placed.where(cuts_record)
-        .withColumn("head", F.when(begins_inside, F.coalesce(_rest_of_record(text), text)).otherwise(""))
+        .withColumn("head_length", F.when(begins_inside, F.length(head)).otherwise(0))
         .select("path", "chunk", F.inline(fragments))
         .where(F.col("piece").isNotNull())
         .groupBy("path", "piece")

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from wattledger.functions.columns import column
 from wattledger.operators.run_dates import dates_in
 from wattledger.schema import DECLARATIONS, RUN_DATE
+from wattledger.settings import shuffle_partitions
 from wattledger.sources.literals import literal_table
 from wattledger.sources.storage import Folder, every_new_file
 
@@ -21,6 +22,16 @@ def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None
     writer.partitionBy(*partition_by).parquet(path, compression="snappy")
 
 
+def in_date_ranges(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal the rows to the writers in ranges of date and ``keys``.
+
+    With unique keys every task gets an even share, even of one huge date, and each date only a few files.
+    """
+    spark = rows.sparkSession
+    n_tasks = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return rows.repartitionByRange(n_tasks, *dict.fromkeys([RUN_DATE, *keys]))
+
+
 class DatedFolder:
     """A Parquet table whose run dates are written, replaced and read independently of each other."""
 

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators.upsert import upsert_columns
 from wattledger.schema import TableSpec
-from wattledger.settings import shuffle_partitions
 from wattledger.sources.keyed_table import KeyedTable
-from wattledger.sources.lake import DatedFolder
+from wattledger.sources.lake import DatedFolder, in_date_ranges
 from wattledger.sources.storage import Folder
 
 _COMPLETE = "_complete"
@@ -64,7 +63,5 @@ class ParquetTable(KeyedTable):
         (staged / _PUBLISHED).create()
 
     def _publish(self, rows: DataFrame, dates: Iterable[date] = ()) -> None:
-        # Ranges of keys give every task an even share, even of one huge date, and each date only a few files.
-        n_tasks = min(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism)
-        self._partitions.replace(rows.repartitionByRange(n_tasks, *self.spec.keys), dates)
+        self._partitions.replace(in_date_ranges(rows, *self.spec.keys), dates)
         self.sync_catalog()

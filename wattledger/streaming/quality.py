@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattledger.functions.columns import all_of, column
+from wattledger.functions.columns import column
 from wattledger.operators.quality import DECLARATION_RULES, QualitySpec, key_groups, row_counts, with_verdict
-from wattledger.operators.run_dates import dates_in, on_dates
 from wattledger.schema import RUN_DATE
-from wattledger.sources.lake import DatedFolder, overwrite_partitions
+from wattledger.sources.lake import DatedFolder
+from wattledger.streaming.ledger import BATCH, record_batch
 from wattledger.streaming.runner import process_available
 
 _VERDICT_LAYOUT = "date_execution date, total_rows bigint, valid_rows bigint, valid_ratio double, passed boolean"
@@ -19,22 +19,17 @@ _VERDICT_LAYOUT = "date_execution date, total_rows bigint, valid_rows bigint, va
 def track_quality(rows: DataFrame, path: str, checkpoint: str, spec: QualitySpec = DECLARATION_RULES) -> DataFrame:
     """Keep a verdict per date at ``path`` current for a stream of snapshot rows, and return the verdicts.
 
-    A copy may arrive at any time and then also spoils the earlier row, so no key can ever be
-    forgotten. The keys therefore go to a Parquet ledger by date and batch, not into the state store:
-    it takes no memory, and a batch reads only the dates that it touches. Each batch replaces its own
-    part of the ledger and its own tally, so a replay counts nothing twice.
+    A copy that arrives in a later batch also spoils the earlier row, so a date's valid rows can fall.
+    One ledger holds the critical values seen so far, and another what each batch did to the counts.
     """
     verdicts = DatedFolder(rows.sparkSession, path, StructType.fromDDL(_VERDICT_LAYOUT))
 
     def add_batch(batch: DataFrame, number: int) -> None:
-        ledger = _record(key_groups(batch, spec, [RUN_DATE]), number, f"{checkpoint}/keys", RUN_DATE)
-        arrived = ledger.where(F.col("_batch") == number)
-        dates = dates_in(arrived)
-        if dates:
-            earlier = on_dates(ledger, dates).where(F.col("_batch") < number)
-            tallies = _record(_tally(arrived, earlier, spec), number, f"{checkpoint}/tallies")
-            totals = (F.sum(name).alias(name) for name in ("total_rows", "valid_rows"))
-            verdicts.write(with_verdict(on_dates(tallies, dates).groupBy(RUN_DATE).agg(*totals), spec.threshold))
+        keys = record_batch(key_groups(batch, spec, [RUN_DATE]), number, f"{checkpoint}/keys")
+        tally = _tally(keys.where(F.col(BATCH) == number), keys.where(F.col(BATCH) < number), spec)
+        tallies = record_batch(tally, number, f"{checkpoint}/tallies")
+        totals = tallies.groupBy(RUN_DATE).agg(*(F.sum(name).alias(name) for name in ("total_rows", "valid_rows")))
+        verdicts.write(with_verdict(totals, spec.threshold))
 
     needed = dict.fromkeys([RUN_DATE, *spec.critical, *spec.numeric, *spec.dates])
     checked = rows.select(*(column(name) for name in needed if name in rows.columns))
@@ -42,22 +37,13 @@ def track_quality(rows: DataFrame, path: str, checkpoint: str, spec: QualitySpec
     return verdicts.read()
 
 
-def _record(rows: DataFrame, number: int, path: str, *partition_by: str) -> DataFrame:
-    """Store one batch's part of a table, and return the whole table."""
-    part = rows.withColumn("_batch", F.lit(number).cast("bigint"))
-    overwrite_partitions(part, path, *partition_by, "_batch")
-    return rows.sparkSession.read.schema(part.schema).parquet(path)
-
-
 def _tally(arrived: DataFrame, earlier: DataFrame, spec: QualitySpec) -> DataFrame:
     """What a batch adds to each date's counts: its own, less the rows on either side that have met a copy."""
     keys = list(dict.fromkeys([RUN_DATE, *spec.critical]))
-    same_key = all_of(F.col("old")[key] == F.col("new")[key] for key in keys)
-    met = earlier.select(F.struct("*").alias("old")).join(arrived.select(F.struct("*").alias("new")), same_key)
-    was_valid = (F.count("*") == 1) & F.bool_and("old._is_valid")
-    spoiled = met.groupBy(*(F.col("new")[key].alias(key) for key in keys)).agg(
-        (-was_valid.cast("int") - F.bool_and("new._is_valid").cast("int")).alias("valid_rows")
+    met = arrived.join(earlier.select(*map(column, keys), F.col("_is_valid").alias("_was_valid")), keys)
+    earlier_loss = (F.count("*") == 1) & F.bool_and("_was_valid")
+    losses = met.groupBy(*map(column, keys)).agg(
+        (earlier_loss.cast("int") + F.bool_and("_is_valid").cast("int")).alias("_n_spoiled")
     )
-    own = arrived.groupBy(RUN_DATE).agg(*row_counts())
-    lost = spoiled.groupBy(RUN_DATE).agg(F.lit(0).alias("total_rows"), F.sum("valid_rows").alias("valid_rows"))
-    return own.unionByName(lost)
+    lost = losses.groupBy(RUN_DATE).agg(F.lit(0).alias("total_rows"), (-F.sum("_n_spoiled")).alias("valid_rows"))
+    return arrived.groupBy(RUN_DATE).agg(*row_counts()).unionByName(lost)

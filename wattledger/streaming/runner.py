@@ -50,7 +50,7 @@ def process_changed_dates(files: DataFrame, checkpoint: str, redo: Callable[[lis
 
 def _stream_defaults(spark: SparkSession) -> dict[str, str]:
     return {
-        # The streams never forget a key, so their state belongs on disk and not on the heap.
+        # State that never expires belongs on disk and not on the heap.
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),

@@ -43,4 +43,4 @@ def apply_update_stream(updates: DataFrame, table: KeyedTable, quarantine: str,
         stored = table.read(dates_in(batch)).select(*spec.keys, F.struct(*_VERSION).alias("_stored"))
         table.upsert_valid(winners.join(stored, list(spec.keys), "left").where(is_newer).drop("_stored"))
 
-    process_available(updates, checkpoint, apply_batch)
+    process_available(updates, f"{checkpoint}/update-files", apply_batch)
