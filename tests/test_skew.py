@@ -15,7 +15,7 @@ from tests.builders import INF, table
 from tests.comparison import assert_same_rows
 from wattledger.operators.clipping import clipped_means
 from wattledger.operators.components import connected_components
-from wattledger.operators.joins import Lookup, join_on_keys, salted_join
+from wattledger.operators.joins import Lookup, join_on_keys, lookup
 from wattledger.operators.ordering import top_rows, with_rank, with_running_sums
 from wattledger.operators.percentiles import exact_percentiles
 from wattledger.settings import MAX_GROUP_ROWS, broadcast_limit
@@ -38,13 +38,13 @@ def largest_share(rows) -> float:
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, as_if_large, how):
     labels = table(spark, [(None, "hot"), *((n, f"cold {n}") for n in range(0, 200, 3))], "key bigint, label string")
-    assert_same_rows(salted_join(skewed, labels, ["key"], how), join_on_keys(skewed, labels, ["key"], how))
+    assert_same_rows(lookup(skewed, labels, ["key"], how), join_on_keys(skewed, labels, ["key"], how))
 
 
 def test_a_salted_join_spreads_the_hot_key(skewed, as_if_large):
     counts = skewed.groupBy("key").agg(F.count("*").alias("n"))
     assert largest_share(join_on_keys(skewed, counts, ["key"])) > 0.5
-    assert largest_share(salted_join(skewed, counts, ["key"])) < 0.3
+    assert largest_share(lookup(skewed, counts, ["key"])) < 0.3
 
 
 def test_a_lookup_is_broadcast_by_its_size_in_memory_and_not_on_disk(spark, skewed, settings):
@@ -53,7 +53,7 @@ def test_a_lookup_is_broadcast_by_its_size_in_memory_and_not_on_disk(spark, skew
     for length, is_broadcast in ((10, True), (10_000, False)):
         labels = spark.range(50).select(F.col("id").alias("key"), F.array(F.lit("x" * length)).alias("labels"))
         joined = Lookup.compute(labels, ["key"]).join(skewed)
-        assert ("_salt" not in joined._jdf.queryExecution().toString()) is is_broadcast
+        assert ("ShuffledHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()) is is_broadcast
 
 
 def test_running_sums_equal_a_window(skewed, as_if_large):

@@ -8,15 +8,21 @@ from pyspark.sql import functions as F
 from wattledger.functions.columns import values_of
 from wattledger.functions.numbers import clamp, is_finite
 from wattledger.operators.joins import lookup
+from wattledger.operators.run_dates import dates_in
 from wattledger.schema import CONSUMPTION, CRITICAL, RUN_DATE, SITE, SURFACE, YEAR
 
 
 def current_declarations(declarations: DataFrame) -> DataFrame:
-    """For each site and year, its rows in the latest snapshot that has any, with NaN as null."""
+    """For each site and year, its rows in the latest snapshot that has any, with NaN as null.
+
+    For most that is the newest snapshot, so only the site-years that have vanished need a join.
+    """
     identified = declarations.where(F.col(SITE).isNotNull() & F.col(YEAR).isNotNull())
-    latest = identified.groupBy(SITE, YEAR).agg(F.max(RUN_DATE).alias(RUN_DATE))
     rows = identified.select(RUN_DATE, *values_of(declarations, [SITE, *CRITICAL]))
-    return lookup(rows, latest, [SITE, YEAR, RUN_DATE], "left_semi").drop(RUN_DATE)
+    is_newest = F.col(RUN_DATE).isin(dates_in(declarations)[-1:])
+    vanished = identified.groupBy(SITE, YEAR).agg(F.max(RUN_DATE).alias(RUN_DATE)).where(~is_newest)
+    last_seen = lookup(rows.where(~is_newest), vanished, [SITE, YEAR, RUN_DATE], "left_semi")
+    return rows.where(is_newest).unionByName(last_seen).drop(RUN_DATE)
 
 
 def log_of(name: str) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -14,6 +15,7 @@ from wattledger.operators.kpi import usable_rows
 from wattledger.operators.ordering import has_large_group, with_running_sums
 from wattledger.operators.run_dates import beside_previous, date_sequence, join_per_date
 from wattledger.schema import CATEGORY, CONSUMPTION, CRITICAL, MEASURES, RUN_DATE, SITE, YEAR
+from wattledger.sources.literals import pin
 
 
 def snapshot_diff(snapshots: DataFrame, dates_per_block: int = 15) -> DataFrame:
@@ -44,25 +46,30 @@ def version_ranges(snapshots: DataFrame, version: Sequence[str] = (SITE, *CRITIC
     """One row per combination of the ``version`` columns and unbroken run of snapshots that hold it.
 
     ``valid_to`` is the first snapshot after the run, and null while the version is current. Days
-    without a snapshot break no run. A version gathers at most one number per snapshot, however
-    often its row is repeated, and the rows are shuffled once.
+    without a snapshot break no run. A version gathers one bit per snapshot, however often its row is
+    repeated, and the rows are shuffled once.
     """
-    sequence = date_sequence(snapshots)
-    held = F.col("held")
-    firsts = F.filter(held, lambda position, n: ~F.get(held, n - 1).eqNullSafe(position - 1))
-    lasts = F.filter(held, lambda position, n: ~F.get(held, n + 1).eqNullSafe(position + 1))
+    sequence = pin(date_sequence(snapshots))
+    position = F.col("position")
+    own_word, own_bit = F.shiftright(position, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), position % 64)
+    words = [F.bit_or(F.when(own_word == n, own_bit).otherwise(0)) for n in range(math.ceil(sequence.count() / 64))]
+    # As text with the oldest snapshot first, "0110111" falls into the stretches "011" and "0111", one for each run.
+    timeline = F.concat(*(F.reverse(F.lpad(F.bin(word), 64, "0")) for word in words))
+    up_to_here = F.array_join(F.slice("stretches", 1, F.col("number") + 1), "")
     runs = (
         join_per_date(snapshots, sequence)
         .groupBy(*values_of(snapshots, version))
-        .agg(F.sort_array(F.collect_set("position")).alias("held"))
-        .select(*version, F.inline(F.arrays_zip(firsts.alias("first"), lasts.alias("last"))))
+        .agg(F.regexp_extract_all(timeline, F.lit(r"\G0*+1+"), 0).alias("stretches"))
+        .select("*", F.posexplode_outer("stretches").alias("number", "stretch"))
+        .withColumns({"last": F.length(up_to_here) - 1, "n_snapshots": F.length(F.replace("stretch", F.lit("0")))})
+        .withColumn("first", F.col("last") - F.col("n_snapshots") + 1)
     )
     starts = sequence.select(F.col("position").alias("first"), F.col(RUN_DATE).alias("valid_from"))
     ends = sequence.select(F.col("position").alias("last"), F.col("next_date").alias("valid_to"))
     return (
         runs.join(F.broadcast(starts), "first")
         .join(F.broadcast(ends), "last")
-        .select(*version, "valid_from", "valid_to", (F.col("last") - F.col("first") + 1).alias("n_snapshots"))
+        .select(*version, "valid_from", "valid_to", "n_snapshots")
     )
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.columns import column, first_label, value_of
-from wattledger.operators.joins import lookup
+from wattledger.operators.joins import Lookup, lookup
 from wattledger.operators.ordering import top_rows
 from wattledger.operators.peers import row_intensities
 from wattledger.operators.quality import DECLARATION_RULES, QualitySpec, is_lone_valid_row
@@ -102,37 +103,37 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int = 20, se
     Every row holds a random ticket and the lowest tickets win. Tickets follow from the seed and the
     row's content, so the sample does not depend on row order or retries. Copies of a row each hold
     their own: the lowest of n exponential tickets are generated directly from their spacings
-    (Rényi, 1953), so a row with a billion copies costs no more than ``size`` tickets.
+    (Rényi, 1953), so a row with a billion copies costs no more than ``size`` tickets. Only hashes
+    are shuffled, and the rows that were drawn are fetched afterwards.
     """
     parts = [part for name in rows.columns for part in (column(name).isNull(), column(name))]
     marked = rows.withColumn("_content", F.xxhash64(F.lit(seed), *parts))
-    copies, draws = F.col("_copies"), F.col("_draws")
+    copies, stratum_rows = F.col("_copies"), F.col("stratum_rows")
 
     def spacing(index: Column) -> Column:
         return -F.log(_uniform(F.xxhash64("_content", index))) / (copies - index)
 
-    ticket = F.aggregate(F.sequence(F.lit(0), "_index"), F.lit(0.0), lambda total, index: total + spacing(index))
+    # A stratum expects this many tickets below the cut-off. The chance of fewer than ``size`` is below 1e-20.
+    n_contenders = size + 10 * math.sqrt(size) + 40
     contents = marked.groupBy(*strata, "_content").agg(F.count("*").alias("_copies"))
-    tickets = (
-        top_rows(contents.withColumn("_lowest", spacing(F.lit(0))), strata, ["_lowest", "_content"], size)
-        .withColumn("_index", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(size)).cast("int") - 1)))
-        .select(*strata, "_content", ticket.alias("_ticket"))
+    sizes = Lookup.compute(rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows")), strata)
+    contenders = (
+        sizes.join(contents, key_source=rows)
+        .withColumn("_lowest", spacing(F.lit(0)))
+        .where(-F.expm1(-F.col("_lowest")) <= n_contenders / stratum_rows)
     )
+    ticket = F.aggregate(F.sequence(F.lit(0), "_index"), F.lit(0.0), lambda total, index: total + spacing(index))
+    n_tickets = F.least(copies, F.lit(size)).cast("int")
+    tickets = contenders.withColumn("_index", F.explode(F.sequence(F.lit(0), n_tickets - 1)))
     winners = (
-        top_rows(tickets, strata, ["_ticket", "_content"], size)
-        .groupBy(*strata, "_content")
+        top_rows(tickets.withColumn("_ticket", ticket), strata, ["_ticket", "_content"], size)
+        .groupBy(*strata, "_content", stratum_rows)
         .agg(F.count("*").alias("_draws"))
     )
-    # Rows that were not drawn lose their content here, and so fold into one count per stratum.
-    counted = (
-        lookup(marked, winners, [*strata, "_content"], "left")
-        .groupBy(*strata, draws, F.when(draws.isNotNull(), F.struct(*map(column, rows.columns))).alias("_row"))
-        .count()
-        .withColumn("stratum_rows", F.sum("count").over(Window.partitionBy(*strata)))
+    drawn = lookup(marked, winners, [*strata, "_content"]).distinct()
+    return drawn.withColumn("_draw", F.explode(F.sequence(F.lit(1), "_draws"))).select(
+        *map(column, rows.columns), stratum_rows, (stratum_rows / F.least(stratum_rows, F.lit(size))).alias("weight")
     )
-    weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
-    drawn = counted.withColumn("_draw", F.explode(F.sequence(F.lit(1), draws)))
-    return drawn.select("_row.*", "stratum_rows", weight.alias("weight"))
 
 
 def _uniform(hashed: Column) -> Column:

@@ -20,6 +20,7 @@ from wattledger.sources.literals import pin
 from wattledger.sources.scratch import materialize, materialize_and_measure
 
 _BYTES_PER_FIELD = 8
+_HASHED_BYTES_PER_TASK = 32 * 1024**2
 _SAMPLED_ROWS_PER_TASK = 1000
 
 
@@ -75,31 +76,34 @@ class Lookup:
         """
         if self.is_small:
             return join_on_keys(rows, F.broadcast(self.table.limit(0) if self.is_empty else self.table), self.keys, how)
-        return salted_join(rows, self.table, self.keys, how, key_source)
+        return self._salted_join(rows, how, _hot_keys(rows if key_source is None else key_source, self.keys))
 
+    def _salted_join(self, rows: DataFrame, how: str, hot_keys: DataFrame) -> DataFrame:
+        """Only the table rows of hot keys are copied, once for each salt.
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a :class:`Lookup` that is needed only once."""
-    return Lookup.compute(table, keys).join(rows, how)
+        The salt of a row is the partition it comes from: that separates even identical rows, and a
+        retried task repeats it.
+        """
+        n_salts = F.coalesce("_n_salts", F.lit(1))
 
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.withColumn("_key_hash", _key_hash(self.keys)).join(F.broadcast(hot_keys), "_key_hash", "left")
+            return marked.withColumn("_salt", salt).drop(*hot_keys.columns)
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", key_source: DataFrame | None = None
-) -> DataFrame:
-    """A shuffle join in which no key brings a task much more than an even share of the rows.
+        # A hash join spares the sorting of the rows, but each task must hold its part of the table in memory.
+        fits_tasks = self.n_bytes <= _HASHED_BYTES_PER_TASK * shuffle_partitions(rows.sparkSession)
+        copies = salted(self.table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return join_on_keys(
+            salted(rows, F.spark_partition_id() % n_salts),
+            copies.hint("shuffle_hash" if fits_tasks else "merge"),
+            [*self.keys, "_salt"],
+            how,
+        ).drop("_salt")
 
-    Only the table rows of hot keys are copied, once for each salt. The salt of a row is the
-    partition it comes from: that separates even identical rows, and a retried task repeats it.
-    """
-    hot_keys = F.broadcast(_hot_keys(rows if key_source is None else key_source, keys))
 
-    def with_salt_count(side: DataFrame) -> DataFrame:
-        hashed = side.withColumn("_key_hash", _key_hash(keys))
-        return hashed.join(hot_keys, "_key_hash", "left").drop("_key_hash").fillna({"_n_salts": 1})
-
-    salted = with_salt_count(rows).withColumn("_salt", F.spark_partition_id() % F.col("_n_salts"))
-    copied = with_salt_count(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_n_salts") - 1)))
-    return join_on_keys(salted.drop("_n_salts"), copied.drop("_n_salts"), [*keys, "_salt"], how).drop("_salt")
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a :class:`Lookup` that is needed only once."""
+    return Lookup.compute(table, keys).join(rows, how)
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
