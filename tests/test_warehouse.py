@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import os
 from decimal import Decimal
-from pathlib import Path
 
 import duckdb
 import pytest
@@ -194,7 +194,7 @@ def test_an_unknown_database_is_named_in_the_error(spark):
 
 
 def test_the_view_follows_later_loads_and_survives_a_second_setup(spark, tmp_path):
-    path = str(Path(tmp_path, "l'entrepôt 1"))
+    path = os.path.relpath(tmp_path / "l'entrepôt 1")
     warehouse = init_warehouse(spark, path, "reporting")
 
     def view():

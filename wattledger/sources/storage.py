@@ -30,6 +30,10 @@ class Folder:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The path in full, with its file system."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored under this path."""
         return self._file_system.exists(self._hadoop_path)

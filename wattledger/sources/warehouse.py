@@ -60,6 +60,8 @@ def init_warehouse(spark: SparkSession, path: str, namespace: str, wide: bool =
     Repeating this loses nothing. The view shows the five most intensive categories of whichever
     date is the latest when it is read.
     """
+    # The catalog would take a relative location to lie in its own folder.
+    path = Folder(spark, path).absolute()
     warehouse = Warehouse.on_parquet(spark, path, namespace, wide)
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {catalog_name(namespace)} LOCATION :path", args={"path": path})
     for table in (warehouse.category, warehouse.summary):
