@@ -60,7 +60,7 @@ def csv_of(rows: Iterable[Sequence]) -> str:
     return "\n".join([HEADER, *records]) + "\n"
 
 
-def deliver(landing: LandingZone, day: date, files: Mapping[str, str | bytes], number: int = 1) -> None:
+def deliver(landing: LandingZone, day: date, files: Mapping[str, str | bytes], number: int | str = 1) -> None:
     """Put files into a delivery."""
     folder = Path(landing.delivery_path(day, number))
     folder.mkdir(parents=True, exist_ok=True)

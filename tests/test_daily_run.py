@@ -135,7 +135,7 @@ def test_only_the_highest_delivery_counts_and_a_rerun_replaces_only_its_own_date
     first_day = data_files(f"{at.lake.folder.path}/{RUN_DATE}={DAY_1}")
     assert pq.read_metadata(next(iter(first_day))).row_group(0).column(0).compression == "SNAPPY"
 
-    deliver(at.landing, DAY_2, {"a.csv": HEADER}, number=10)
+    deliver(at.landing, DAY_2, {"a.csv": HEADER}, number="010")
     (extraction,) = extract_dates(at.landing, at.lake, [DAY_2])
     assert (extraction.delivery_no, extraction.accepted, extraction.rows_extracted) == (10, True, 0)
     assert at.lake.snapshot(DAY_2).isEmpty() and at.lake.read().count() == 2

@@ -125,7 +125,9 @@ def test_clipping_removes_nothing_around_an_infinite_mean(spark, settings, max_t
     assert_same_rows(clipped_means(rows, ["name"], "x"), [("a", 3, 3, 0, INF, INF)])
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("edges_per_batch", [1, 50, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, settings, edges_per_batch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1300)]
     edges += [(2000, 2001), (2001, 2000), (3000, 3000)]
     components = connected_components(table(spark, edges, "a bigint, b bigint")).table

@@ -34,9 +34,14 @@ def split_records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def header_record(text: Column) -> Column:
+    """The first of the :func:`split_records`, without splitting the others; null if there is none."""
+    return F.regexp_substr(text, F.lit(_RECORD))
+
+
 def leading_record(text: Column) -> Column:
     """The text up to and including the line end of its first record; null if no record ends in it."""
-    return F.nullif(F.regexp_extract(text, rf"\A(?:\r?\n)*+{_CLOSED_RECORD}\r?\n", 0), F.lit(""))
+    return F.regexp_substr(text, F.lit(rf"\A(?:\r?\n)*+{_CLOSED_RECORD}\r?\n"))
 
 
 def ends_inside_quote(text: Column) -> Column:

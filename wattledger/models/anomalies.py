@@ -1,4 +1,4 @@
-"""How unusual each declaration is, judged against its activity and its own site's history."""
+"""How unusual each declaration is, compared with its activity and its own site's history."""
 
 from __future__ import annotations
 

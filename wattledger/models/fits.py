@@ -9,7 +9,7 @@ from wattledger.functions.aggregates import has_three_values
 from wattledger.operators.joins import Lookup
 from wattledger.operators.kpi import measure_sums, positive_rows
 from wattledger.schema import CATEGORY, CONSUMPTION, RUN_DATE, SURFACE, YEAR
-from wattledger.settings import shuffle_partitions
+from wattledger.settings import parallel_tasks
 from wattledger.sources.scratch import materialize
 
 
@@ -30,7 +30,7 @@ def category_year_fit(declarations: DataFrame, passes: int = 10) -> DataFrame:
     year_factor = F.try_divide(F.sum(actual), F.sum(surface * F.col("category_factor"))).alias("year_factor")
     years = Lookup.compute(cells.groupBy(*year_key).agg(F.lit(1.0).alias("year_factor")), year_key)
     fitted = cells.withColumn("category_factor", F.lit(1.0))
-    by_category = cells.repartition(shuffle_partitions(cells.sparkSession), *category_key).persist()
+    by_category = cells.repartition(parallel_tasks(cells.sparkSession), *category_key).persist()
     try:
         for _ in range(passes):
             with_years = years.join(by_category, key_source=cells)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wattledger.functions.numbers import clamp, is_finite
@@ -44,13 +46,14 @@ def segment_sites(
     """
     sites = _standardised(materialize(site_profiles(declarations)))
     centres = _starting_centres(sites, k, np.random.default_rng(seed))
-    for n_passes in range(1, max_passes + k + 1):
+    for n_passes in itertools.count(1):
         members = _summarise(sites, centres)
+        in_use = centres[[member.centre for member in members]]
         means = np.array([(member.x, member.y) for member in members]).reshape(-1, 2)
-        spare = _farthest_point(sites, centres) if len(members) < k else None
-        if spare is not None:
-            centres = np.vstack([centres[[member.centre for member in members]], spare])
-        elif n_passes >= max_passes or np.allclose(means, centres[[m.centre for m in members]], 0, tolerance):
+        founder = _farthest_point(sites, centres) if len(members) < k else None
+        if founder is not None:
+            centres = np.vstack([in_use, founder])
+        elif n_passes >= max_passes or np.allclose(means, in_use, rtol=0, atol=tolerance):
             break
         else:
             centres = means
@@ -78,7 +81,8 @@ def _nearest(centres: np.ndarray) -> Column:
     return F.array_min(F.array(*options))
 
 
-def _summarise(sites: DataFrame, centres: np.ndarray) -> list:
+def _summarise(sites: DataFrame, centres: np.ndarray) -> list[Row]:
+    """For each centre that is the nearest to some sites, their mean."""
     assigned = sites.groupBy(_nearest(centres)["centre"].alias("centre"))
     return sorted(assigned.agg(F.avg("x").alias("x"), F.avg("y").alias("y")).collect())
 
@@ -90,7 +94,8 @@ def _farthest_point(sites: DataFrame, centres: np.ndarray) -> list[float] | None
         F.max(F.struct(nearest["distance"].alias("distance"), point.alias("point"))).alias("farthest"),
         (F.min(point) != F.max(point)).alias("can_split"),
     )
-    return clusters.where("can_split").agg(F.max("farthest")["point"]).first()[0]
+    splittable = clusters.where(F.col("can_split") & (F.col("farthest.distance") > 0))
+    return splittable.agg(F.max("farthest")["point"]).first()[0]
 
 
 def _starting_centres(sites: DataFrame, k: int, random: np.random.Generator) -> np.ndarray:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +17,11 @@ def connected_components(edges: DataFrame) -> Lookup:
 
     A component is named after one of its nodes. Nodes without a neighbour are not listed.
 
-    In each step every node merges into the neighbour, or itself, with the lowest random priority,
+    In each step every node merges into the nearby node, or itself, with the lowest random priority,
     which shrinks the graph by a constant factor however long its chains are (Bögeholz, Brand and
-    Todor, "In-database connected component analysis", 2020). Hubs only ever meet aggregates and
-    salted joins.
+    Todor, "In-database connected component analysis", 2020). Nearby means connected within one
+    bounded batch of edges, which saves the many last steps on an already tiny graph. Hubs only ever
+    meet aggregates and salted joins.
     """
     merges: list[Lookup] = []
     edges, has_edges = _simple_graph(edges)
@@ -46,10 +50,26 @@ def _simple_graph(edges: DataFrame) -> tuple[DataFrame, bool]:
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
-    priority_a, priority_b = F.xxhash64(F.lit(step), "a"), F.xxhash64(F.lit(step), "b")
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(priority_a <= priority_b, F.col("a")).otherwise(F.col("b")).alias("target"),
-        F.least(priority_a, priority_b).alias("priority"),
+    """For each node, the node of lowest priority that any one Arrow batch of edges connects it to."""
+
+    # Nested, so that it travels with the task and executors do not need this package installed.
+    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def root(node: tuple, parents: dict) -> tuple:
+            while parents.setdefault(node, node) != node:
+                parents[node] = parents[parents[node]]
+                node = parents[node]
+            return node
+
+        for batch in batches:
+            parents: dict[tuple, tuple] = {}
+            for edge in batch.to_pylist():
+                lower, higher = sorted(root(tuple(end.values()), parents) for end in edge.values())
+                parents[higher] = lower
+            nodes = list(parents)
+            yield pa.record_batch([nodes, [root(node, parents) for node in nodes]], schema=batch.schema)
+
+    ranked = edges.select(
+        *(F.struct(F.xxhash64(F.lit(step), end).alias("priority"), F.col(end).alias("node")).alias(end) for end in "ab")
     )
-    return offers.groupBy("node").agg(F.min_by("target", "priority").alias("component"))
+    offers = ranked.mapInArrow(union_find, ranked.schema)
+    return offers.groupBy("a.node").agg(F.min_by("b.node", "b.priority").alias("component"))

@@ -25,8 +25,6 @@ def parse_files(files: DataFrame) -> DataFrame:
     blank or repeated name), ``long_record`` (more fields than the header) and ``ok``.
     """
     lines, names = F.col("_lines"), F.col("column_names")
-    header = F.get(lines, 0)
-    header_names = F.transform(csv_text.split_fields(header), lambda n: csv_text.normalize_name(csv_text.unquote(n)))
     faults = {
         "unclosed_quote": csv_text.ends_inside_quote(F.try_element_at(lines, F.lit(-1))),
         "bad_header": (F.size(names) == 0) | F.array_contains(names, "") | (F.array_distinct(names) != names),
@@ -34,7 +32,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     }
     return (
         files.withColumn("_lines", csv_text.split_records(csv_text.without_byte_order_mark(F.col(TEXT))))
-        .withColumn("column_names", F.when(~csv_text.ends_inside_quote(header), header_names).otherwise(F.array()))
+        .withColumn("column_names", _column_names(F.get(lines, 0)))
         .withColumn("records", F.slice(lines, 2, F.size(lines)))
         .withColumn("widths", F.transform("records", csv_text.count_fields))
         .withColumn("status", first_label(faults, otherwise="ok"))
@@ -92,7 +90,8 @@ def check_headers(files: DataFrame, critical: Sequence[str] = CRITICAL) -> DataF
     """Each file's normalised column names, those that collide, and the critical columns that it lacks."""
     names = F.col("column_names")
     repeats = F.filter(names, lambda name, position: F.array_position(names, name) <= position)
-    return parse_files(files).select(
+    headers = files.withColumn("_header", csv_text.header_record(csv_text.without_byte_order_mark(F.col(TEXT))))
+    return headers.withColumn("column_names", _column_names(F.col("_header"))).select(
         *_other_columns(files),
         names,
         F.sort_array(F.array_distinct(repeats)).alias("colliding_names"),
@@ -159,6 +158,12 @@ def normalize_columns(table: DataFrame) -> DataFrame:
     return table.toDF(*names)
 
 
+def _column_names(header: Column) -> Column:
+    """The normalised names in a header record; none unless it is complete."""
+    names = F.transform(csv_text.split_fields(header), lambda name: csv_text.normalize_name(csv_text.unquote(name)))
+    return F.when(~csv_text.ends_inside_quote(header), names).otherwise(F.array())
+
+
 def _if_sound(name: str) -> Column:
     """A column of a parsed file if its status is ``ok``, else null.
 

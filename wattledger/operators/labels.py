@@ -11,6 +11,7 @@ from wattledger.operators.components import connected_components, relabel
 from wattledger.operators.joins import lookup
 from wattledger.operators.kpi import category_sums
 from wattledger.schema import CATEGORY, GROUP, RUN_DATE
+from wattledger.settings import parallel_tasks
 from wattledger.sources.scratch import materialize
 
 
@@ -61,8 +62,10 @@ def single_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
     length, at = F.length(text), F.col("at")
     end = F.substr(text, at + F.col("gap") + 1)
     cut = F.unhex(F.sha2(F.concat_ws(":", at, F.left(text, at), end), 224))
+    # The texts are few and their cuts many, so Spark must not size this stage by its input.
     return (
-        texts.withColumn("at", F.explode(F.sequence(F.lit(0), length)))
+        texts.repartition(parallel_tasks(texts.sparkSession), node)
+        .withColumn("at", F.explode(F.sequence(F.lit(0), length)))
         .withColumn("gap", F.explode(F.sequence(F.lit(0), F.least(length - at, F.lit(1)))))
         .select(F.col(node).alias("a"), cut.alias("cut"))
         .select("a", F.min("a").over(Window.partitionBy("cut")).alias("b"))

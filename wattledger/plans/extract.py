@@ -65,7 +65,7 @@ def extract_dates(
     deliveries = landing.current_deliveries(dates)
     with scratch_scope(landing.spark):
         texts = landing.read(deliveries)
-        extractions = _audit(dates, deliveries, texts, critical)
+        extractions = _audit(dates, {day: int(number) for day, number in deliveries.items()}, texts, critical)
         _store([extraction for extraction in extractions if extraction.accepted], texts, lake)
     for extraction in extractions:
         if extraction.accepted:

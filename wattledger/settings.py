@@ -21,6 +21,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def parallel_tasks(spark: SparkSession) -> int:
+    """The number of tasks that keeps the cluster busy with a table that is already aggregated."""
+    return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that a table may take to be broadcast; negative if broadcasts are switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from wattledger.functions.columns import column
 from wattledger.operators.run_dates import dates_in
 from wattledger.schema import DECLARATIONS, RUN_DATE
-from wattledger.settings import shuffle_partitions
+from wattledger.settings import parallel_tasks
 from wattledger.sources.literals import literal_table
 from wattledger.sources.storage import Folder, every_new_file
 
@@ -27,9 +27,7 @@ def in_date_ranges(rows: DataFrame, *keys: str) -> DataFrame:
 
     With unique keys every task gets an even share, even of one huge date, and each date only a few files.
     """
-    spark = rows.sparkSession
-    n_tasks = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return rows.repartitionByRange(n_tasks, *dict.fromkeys([RUN_DATE, *keys]))
+    return rows.repartitionByRange(parallel_tasks(rows.sparkSession), *dict.fromkeys([RUN_DATE, *keys]))
 
 
 class DatedFolder:

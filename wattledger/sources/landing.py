@@ -38,16 +38,16 @@ class LandingZone:
         """The run dates for which something has landed, in order."""
         return [date.fromisoformat(value) for value in self.folder.partition_values(RUN_DATE)]
 
-    def delivery_path(self, day: date, number: int) -> str:
+    def delivery_path(self, day: date, number: int | str) -> str:
         """The folder of one delivery."""
         return (self.folder / f"{RUN_DATE}={day}" / f"{DELIVERY}={number}").path
 
-    def current_deliveries(self, dates: Iterable[date]) -> dict[date, int]:
-        """The highest delivery number of each date that has a delivery."""
+    def current_deliveries(self, dates: Iterable[date]) -> dict[date, str]:
+        """The highest delivery number of each date that has a delivery, as its folder writes it."""
         landed = {day: (self.folder / f"{RUN_DATE}={day}").partition_values(DELIVERY) for day in dates}
-        return {day: max(map(int, numbers)) for day, numbers in landed.items() if numbers}
+        return {day: max(numbers, key=int) for day, numbers in landed.items() if numbers}
 
-    def read(self, deliveries: Mapping[date, int]) -> DataFrame:
+    def read(self, deliveries: Mapping[date, int | str]) -> DataFrame:
         """The CSV texts of some deliveries, each with its file's path and run date."""
         return _with_run_date(CsvFiles(self.spark, [self.delivery_path(*item) for item in deliveries.items()]).texts())
 

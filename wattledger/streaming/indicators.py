@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from wattledger.operators.kpi import category_kpis, category_sums
 from wattledger.schema import CATEGORY, RUN_DATE, TableSpec
+from wattledger.settings import parallel_tasks, unless_set
 from wattledger.sources.parquet_table import ParquetTable
 from wattledger.streaming.runner import process_available
 
@@ -17,8 +18,14 @@ def track_category_kpis(declarations: DataFrame, path: str, checkpoint: str) ->
     rounded. No row is dropped for being late, hence no watermark. Each batch hands on the new totals
     of the keys that it changed, and upserting totals is safe to repeat.
     """
-    totals = category_kpis(category_sums(declarations))
+    spark, totals = declarations.sparkSession, category_kpis(category_sums(declarations))
     spec = TableSpec("running_figures", totals.schema, keys=(RUN_DATE, CATEGORY), max_text_length=None)
-    table = ParquetTable(declarations.sparkSession, path, spec)
-    process_available(totals, f"{checkpoint}/summed-files", lambda changed, _: table.upsert_valid(changed), "update")
+    table = ParquetTable(spark, path, spec)
+
+    def store_changed(changed: DataFrame, _number: int) -> None:
+        table.upsert_valid(changed)
+
+    # Every partition opens a state store and none are ever merged, so Spark's 200 would be too many for these sums.
+    with unless_set(spark, {"spark.sql.shuffle.partitions": str(parallel_tasks(spark))}):
+        process_available(totals, f"{checkpoint}/summed-files", store_changed, output_mode="update")
     return table.read()
