@@ -5,12 +5,14 @@ from __future__ import annotations
 import re
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from tests.builders import DAY_1, DAY_2, HEADER, deliver
 from wattledger.operators.run_dates import on_dates
 from wattledger.queries.catalog import all_queries
+from wattledger.settings import MAX_GROUP_ROWS, max_group_rows, shuffle_partitions, unless_set
 from wattledger.sources import scratch
 from wattledger.sources.landing import LandingZone
 
@@ -81,6 +83,20 @@ def test_a_filter_on_the_run_date_spares_the_files_of_other_deliveries(spark, tm
     assert scan.metrics().apply("numFiles").value() == 2
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
+        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    named = SimpleNamespace(conf={scratch.SHARED_FOLDER_SETTING: "hdfs:///scratch"}, sparkContext=context)
+    assert scratch.shared_folder(named).path == "hdfs:///scratch"
+
+
+def test_a_default_applies_only_for_its_block_and_never_over_a_chosen_value(spark):
+    with unless_set(spark, {MAX_GROUP_ROWS: "5", "spark.sql.shuffle.partitions": "3"}):
+        assert (max_group_rows(spark), shuffle_partitions(spark)) == (5, 8)
+    assert (max_group_rows(spark), shuffle_partitions(spark)) == (100_000, 8)
+
+
 def test_scratch_tables_go_to_the_shared_folder_and_a_scope_frees_its_own_only(spark):
     def folder_of(rows) -> Path:
         return Path(rows.inputFiles()[0].removeprefix("file://")).parent

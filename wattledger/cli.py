@@ -1,4 +1,4 @@
-"""The command line: one sub-command per job. The exit status is 1 if a date or a check fails."""
+"""The command line: one sub-command per job. The exit status is 1 if a requested date or a check fails."""
 
 from __future__ import annotations
 

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.values import PARSERS
@@ -57,8 +57,8 @@ def extract_dates(
     """Extract the given dates, or all that have landed.
 
     The files are audited in a first pass and written in a second. An accepted date replaces its
-    snapshot whole, even by an empty one. A rejected date changes nothing, and neither affects any
-    other date. Known columns get the same types on every date, so that all snapshots can be read
+    snapshot whole, even by an empty one. A rejected date changes nothing, and no date affects
+    another. Known columns get the same types on every date, so that all snapshots can be read
     together; extra columns are kept as text.
     """
     dates = sorted(set(landing.dates() if dates is None else dates))
@@ -84,7 +84,9 @@ def extraction_table(spark: SparkSession, extractions: Iterable[Extraction]) ->
 def _audit(
     dates: Sequence[date], deliveries: Mapping[date, int], texts: DataFrame, critical: Sequence[str]
 ) -> list[Extraction]:
-    def all_names(names):
+    """The outcome of each date, from one pass over the files that brings back one row per date."""
+
+    def all_names(names: str) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.sort_array(names)))))
 
     status = F.when(F.col("is_utf8"), F.col("status")).otherwise("bad_encoding")

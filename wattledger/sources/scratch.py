@@ -18,7 +18,7 @@ from wattledger.sources.storage import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -34,9 +34,10 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 
 def _current_folder(spark: SparkSession) -> Folder:
-    application = spark.sparkContext.applicationId
+    shared = shared_folder(spark)
+    application = (spark.sparkContext.applicationId, shared.path)
     if application not in _application_folders:
-        _application_folders[application] = shared_folder(spark).child_until_exit("wattledger").path
+        _application_folders[application] = shared.child_until_exit("wattledger").path
     return Folder(spark, _scope_folder.get() or _application_folders[application])
 
 
