@@ -79,6 +79,7 @@ def estimate_quality(
     rows look like. ``(sigmas / margin)²`` rows then keep the error within ``margin`` at that many
     standard deviations. A smaller date is counted whole.
     """
+    spec.check(snapshots.schema)
     total_rows = F.col("total_rows")
     rate = F.least(F.lit(1.0), (sigmas / margin) ** 2 / total_rows)
     key = F.xxhash64(*(value_of(snapshots, name) for name in spec.critical))

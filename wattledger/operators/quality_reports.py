@@ -55,6 +55,7 @@ def duplicate_groups(snapshots: DataFrame, spec: QualitySpec = DECLARATION_RULES
     A distinct count would shuffle every row twice. The least and greatest site settle it for nearly
     all groups, and only the rows of the others are counted by site.
     """
+    spec.check(snapshots.schema)
     keys = [RUN_DATE, *spec.critical]
     rows = snapshots.select(*values_of(snapshots, keys), F.col(SITE).alias("_site"))
     n_named, has_one_site = F.count("_site"), F.min("_site") == F.max("_site")
