@@ -47,7 +47,11 @@ def clipped_means(rows: DataFrame, by: Sequence[str], value: str, rule: Clipping
 
 
 def _clip_array(values: Column, rule: ClippingRule) -> Column:
-    """The last argument of ``aggregate`` receives its sum, which is so computed once and not for every value."""
+    """``n_kept``, ``n_rounds`` and ``clipped_mean`` of a group whose values are in one array.
+
+    Each sum is handed to the next step through the last argument of ``aggregate``. Written inline,
+    it would be computed again for every value.
+    """
 
     def without_extremes(kept: Column) -> Column:
         def around(total: Column) -> Column:

@@ -133,7 +133,10 @@ def _store(accepted: Sequence[Extraction], texts: DataFrame, lake: Lake) -> None
     for names, extractions in layouts.items():
         rows = records.select(RUN_DATE, *(values[name].alias(_stored_name(name, names)) for name in names))
         filled = [extraction.date_execution for extraction in extractions if extraction.rows_extracted]
-        if filled:
+        if len(filled) == 1:
+            # With a constant date, Spark need not sort each task's rows by partition before it writes them.
+            lake.write(on_dates(rows, filled).withColumn(RUN_DATE, F.lit(filled[0])))
+        elif filled:
             lake.write(on_dates(rows, filled))
         lake.write_empty((e.date_execution for e in extractions if not e.rows_extracted), like=rows)
 
