@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from decimal import Decimal
 
 import duckdb
@@ -208,3 +209,4 @@ def test_the_view_follows_later_loads_and_survives_a_second_setup(spark, tmp_pat
     init_warehouse(spark, path, "reporting")
     assert view().collect() == latest_top_consumers(warehouse.category.read()).sort("rank").drop("rank").collect()
     assert spark.table("reporting.category_history").count() == 8
+    assert re.search(r"PartitionFilters: \[[^\]]*Subquery", view()._jdf.queryExecution().executedPlan().toString())

@@ -16,10 +16,11 @@ from wattledger.sources.storage import Folder
 
 TOP_CONSUMERS_VIEW = "latest_top_consumers"
 
+# Spark turns the subquery into a partition filter, so only the latest date's figures are read.
 _TOP_CONSUMERS = """
     SELECT "activity_category", "avg_consumption_m2", "nb_declarations", "total_consumption"
-    FROM {table} figures
-    JOIN (SELECT MAX("date_execution") AS "latest" FROM {table}) newest ON "date_execution" = "latest"
+    FROM {table}
+    WHERE "date_execution" = (SELECT MAX("date_execution") FROM {table})
     ORDER BY "avg_consumption_m2" DESC NULLS FIRST, "activity_category"
 """
 
