@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.llm.decontamination import find_leaks
 from wattledger.llm.lexicon import Lexicon
+from wattledger.llm.licenses import scan_licenses
 from wattledger.llm.main_text import extract_main_text
+from wattledger.llm.nearest import is_finite_vector, top_inner_products
+from wattledger.llm.pieces import PieceModel, encode, load_model
+from wattledger.llm.repeats import remove_repeats
 from wattledger.llm.secret_scan import BASE_RULES, find_secrets
 from wattledger.llm.sharding import write_shards
 from wattledger.llm.simhash import near_duplicate_groups
@@ -18,6 +26,11 @@ SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 TOXIC_SCORE = 0.5
 N_FOLDS = 5
+PIECE_MODEL = "piece_bpe_32k.model"
+VECTOR_SCALE = 64
+QUERY_EVERY = 20
+N_NEIGHBOURS = 20
+REPEAT_BYTES = 400
 N_SHARDS = 24
 RECORD_HEADER_BYTES = 8
 
@@ -40,6 +53,21 @@ def trained_lexicon(documents: DataFrame, data_dir: str) -> Lexicon:
     return learn_lexicon(documents, labels.where(~is_held_out(F.col("doc_id"))))
 
 
+def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
+    """The 32k BPE model in the given folder, by default the one that ``TOKENIZER_DIR`` names."""
+    return load_model(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document states, the strictest family among them, and the evidence."""
+    return scan_licenses(corpus_table(spark, data_dir)).select("doc_id", "licenses", "license_family", "findings")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair of a document and a benchmark item that it holds, with the evidence. Clean documents have no row."""
+    return find_leaks(corpus_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal, and the smallest id in its group of near duplicates."""
     groups = near_duplicate_groups(corpus_table(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
@@ -76,6 +104,38 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of pieces, and digests of their ids, of the decoded text and of their source spans."""
+    encoded = encode(corpus_table(spark, data_dir), piece_model(), packed=True, round_trip=True)
+    return encoded.select(
+        "doc_id",
+        F.shiftright(F.length("ids"), 2).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.xxhash64("starts", "ends").alias("spans_xxh64"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 20th embedding, the 20 others with the greatest inner product after rounding down to 64ths."""
+    embeddings = read_table(spark, data_dir, "embeddings").where(is_finite_vector(F.col("embedding")))
+    rounded = F.transform("embedding", lambda x: F.floor(x.cast("double") * VECTOR_SCALE))
+    vectors = embeddings.select("vec_id", rounded.alias("embedding"))
+    return top_inner_products(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), N_NEIGHBOURS)
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in runs of 400 bytes that also occur elsewhere, and a digest of the rest."""
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return remove_repeats(corpus_table(spark, data_dir), REPEAT_BYTES).select(
+        "doc_id",
+        "n_bytes",
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle the documents into 24 shards of equal row counts in scratch space, and list what the files hold."""
     stored = write_shards(corpus_table(spark, data_dir), scratch_path(spark, "shards"), N_SHARDS)
