@@ -88,6 +88,7 @@ def test_empty_tables(spark):
 
 def test_query_on_the_sample(spark, data_root):
     folder = str(data_root / "sf0.1")
-    documents, items = sample_rows(folder, "documents"), sample_rows(folder, "benchmark")
-    planted = {(row["doc_id"], item["item_id"]) for row in documents for item in items if item["text"] in row["text"]}
+    texts = {row["doc_id"]: row["text"].upper() for row in sample_rows(folder, "documents")}
+    items = {row["item_id"]: row["text"].upper() for row in sample_rows(folder, "benchmark")}
+    planted = {(doc_id, item_id) for doc_id, text in texts.items() for item_id, item in items.items() if item in text}
     assert planted and pairs(queries.benchmark_leaks(spark, folder)) == planted

@@ -32,10 +32,10 @@ def test_disguised_terms_count_as_whole_words_outside_exceptions(text, counts):
 
 
 def test_scores_fall_with_length_and_odd_rows_score_the_bias(spark):
-    texts = ["dolt " + prose(1, 99), "dolt " + prose(1, 299), prose(1, 199_899) + " dolt", *ODD_TEXTS]
+    texts = ["dolt " + prose(1, 299), "dolt " + prose(1, 1499), prose(1, 159_899) + " dolt", *ODD_TEXTS]
     documents = corpus(spark, [*enumerate(texts), (None, texts[0]), (None, texts[0])]).withColumn("score", F.lit("x"))
     scored = score_toxicity(documents, Lexicon({"dolt": 8.0}, bias=-3)).drop("text").orderBy("doc_id").collect()
-    log_odds = [1, 1, 1, -1, -2.996, *[-3] * len(ODD_TEXTS)]
+    log_odds = [1, 1, 1, -1, -2.8, *[-3] * len(ODD_TEXTS)]
     assert [row.score for row in scored] == pytest.approx([1 / (1 + math.exp(-value)) for value in log_odds])
     assert [row.toxic_terms for row in scored] == [["dolt"]] * 5 + [[]] * len(ODD_TEXTS)
     assert score_toxicity(corpus(spark, []), Lexicon({})).collect() == []

@@ -16,11 +16,11 @@ from wattledger.llm.batches import annotate, chunks, whole_text
 from wattledger.llm.lexicon import HARMLESS_PHRASES, Lexicon, TermMatcher, term_matcher
 from wattledger.sources.scratch import materialize_and_measure, scratch_scope
 
-# Hits are counted per this many words, and as many are added to every text so that one word cannot swamp a short one.
+# Hits are discounted by the root of the length in such units, so that padding weakens an insult but does not hide it.
 _UNIT_WORDS = 100
 _CONFIDENCE_Z = 2.0
 _COUNTED_BYTES = 8 << 20
-_RIDGE = 0.05
+_RIDGE = 0.01
 _FITTING_SWEEPS = 30
 
 
@@ -28,7 +28,7 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon, text_column: str = "t
     """Add ``score``, from 0 to 1, and the sorted ``toxic_terms`` that it rests on.
 
     Case, accents, look-alike letters and digits written for letters are folded away before matching. The
-    log-odds are the lexicon's bias plus the summed weights of all hits times ``100 / (words + 100)``.
+    log-odds are the lexicon's bias plus the summed weights of all hits over ``sqrt(1 + words / 100)``.
 
     Texts of any length are read whole; a null or empty one scores the bias alone, and equal texts tie. Every
     row stays, repeats and nulls included, so an empty table stays empty. Existing columns named like the two
@@ -90,7 +90,7 @@ def learn_lexicon(
 
 def _densities(matcher: TermMatcher, text: str) -> dict[int, float]:
     counts, n_words = matcher.count(text)
-    return {term: count * _UNIT_WORDS / (n_words + _UNIT_WORDS) for term, count in counts.items()}
+    return {term: count / math.sqrt(1 + n_words / _UNIT_WORDS) for term, count in counts.items()}
 
 
 def _sigmoid(log_odds):
