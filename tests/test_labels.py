@@ -86,3 +86,9 @@ def test_clusters_of_chains_swaps_and_characters_beyond_sixteen_bits(spark, as_i
     labels = ["".join(draw.choices("ab:1\U0001f3e0", k=draw.randint(4, 7))) for _ in range(300)]
     labels += ["chain" + "x" * n for n in range(12)] + ["swapped", "swapepd", "", "q", "y" * 3000, "y" * 2999 + "z"]
     assert_same_rows(label_clusters(table(spark, zip(labels), f"{CATEGORY} string")), clusters_by_hand(Counter(labels)))
+
+
+def test_very_long_labels_link_like_short_ones(spark):
+    label = "".join(random.Random(0).choices("abcdef", k=200_000))
+    rows = table(spark, [(label,), (label[:70_000] + label[70_001:],), (f"x{label[1:-1]}y",)], f"{CATEGORY} string")
+    assert sorted(row.cluster_size for row in label_clusters(rows).select("cluster_size").collect()) == [1, 2, 2]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import unicodedata
 
@@ -29,3 +30,28 @@ def fold_label(label: Column | str) -> Column:
         return pa.array([None if text is None else fold(text) for text in labels.to_pylist()], pa.string())
 
     return F.arrow_udf(fold_batch, "string")(label)
+
+
+def cut_digests(label: Column | str) -> Column:
+    """A digest for each way of reading a non-null label as a beginning, at most one character, and an end.
+
+    It joins a 128-bit digest of the beginning to one of the end. Each grows out of the one before, so the
+    work is linear in the label's length. Apply it to distinct labels, not to every row.
+    """
+
+    def growing_digests(text: str) -> list[bytes]:
+        state = hashlib.blake2s(digest_size=16)
+        digests = [state.digest()]
+        for character in text:
+            state.update(character.encode())
+            digests.append(state.digest())
+        return digests
+
+    def cuts(text: str) -> list[bytes]:
+        beginnings, ends = growing_digests(text), growing_digests(text[::-1])[::-1]
+        return [beginning + end for gap in (0, 1) for beginning, end in zip(beginnings, ends[gap:])]
+
+    def cut_batch(labels: pa.Array) -> pa.Array:
+        return pa.array(map(cuts, labels.to_pylist()), pa.list_(pa.binary()), size=len(labels))
+
+    return F.arrow_udf(cut_batch, "array<binary>")(label)

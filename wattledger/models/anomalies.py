@@ -48,10 +48,10 @@ def anomaly_scores(declarations: DataFrame, review_from: float = 5.0) -> DataFra
 
     sites = Lookup.compute(_site_norms(seen), [SITE])
     overall = sites.join(seen, "left").agg(*_norms(), *map(_site_spread, _SITE_MEASURES)).first()
-    filings = seen.dropna(subset=[CATEGORY, GROUP]).groupBy(CATEGORY, GROUP).agg(F.sum("copies").alias("filed_rows"))
-    with_norms = rows
-    for norms in (Lookup.compute(_category_norms(seen), [CATEGORY]), Lookup.compute(filings, [CATEGORY, GROUP]), sites):
-        with_norms = norms.join(with_norms, "left", key_source=rows)
+    filings = seen.groupBy(CATEGORY, GROUP).agg(F.when(F.col(GROUP).isNotNull(), F.sum("copies")).alias("filed_rows"))
+    # Only categories frequent enough to have a norm are listed, so the long tail of free text stays out of the table.
+    activities = Lookup.compute(filings.join(_category_norms(seen), CATEGORY), [CATEGORY, GROUP])
+    with_norms = sites.join(activities.join(rows, "left"), "left", key_source=rows)
 
     def norm(name: str) -> Column:
         return F.coalesce(name, F.lit(overall[name]))

@@ -70,8 +70,7 @@ class CategoryModel:
         scores, best = F.col("_scores"), F.col("_best")
         scored = rows.withColumn("_scores", F.lit([math.log(c.n) for c in candidates]).cast("array<double>"))
         for feature, label in _features().items():
-            key = {"feature": F.lit(feature), "label": label}
-            joined = self.evidence.join(scored.withColumns(key), "left", key_source=rows.withColumns(key))
+            joined = self.evidence.part("feature", feature).join(scored, "left", key_source=rows, on=[label])
             updated = F.zip_with(scores, "log_likelihoods", lambda score, evidence: score + evidence)
             scored = joined.select(*rows.columns, F.coalesce(updated, scores).alias("_scores"))
         names = F.lit([c.name for c in candidates]).cast("array<string>")

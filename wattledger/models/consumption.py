@@ -122,9 +122,8 @@ def _effects(activities: DataFrame, feature: str) -> DataFrame:
 def _with_effects(rows: DataFrame, effects: Lookup, features: Sequence[str]) -> DataFrame:
     joined = rows
     for feature in features:
-        key = {"feature": F.lit(feature), "label": F.col(feature)}
-        joined = effects.join(joined.withColumns(key), "left", key_source=rows.withColumns(key))
-        joined = joined.withColumnRenamed("effect", f"{feature}_effect").drop(*key)
+        joined = effects.part("feature", feature).join(joined, "left", key_source=rows, on=[F.col(feature)])
+        joined = joined.withColumnRenamed("effect", f"{feature}_effect")
     return joined
 
 

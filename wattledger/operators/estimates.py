@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.columns import column, first_label, value_of
-from wattledger.operators.joins import Lookup, lookup
+from wattledger.operators.joins import join_on_keys, lookup
 from wattledger.operators.ordering import top_rows
 from wattledger.operators.peers import row_intensities
 from wattledger.operators.quality import DECLARATION_RULES, QualitySpec, is_lone_valid_row
@@ -114,23 +113,16 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int = 20, se
     def spacing(index: Column) -> Column:
         return -F.log(_uniform(F.xxhash64("_content", index))) / (copies - index)
 
-    # A stratum expects this many tickets below the cut-off. The chance of fewer than ``size`` is below 1e-20.
-    n_contenders = size + 10 * math.sqrt(size) + 40
     contents = marked.groupBy(*strata, "_content").agg(F.count("*").alias("_copies"))
-    sizes = Lookup.compute(rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows")), strata)
-    contenders = (
-        sizes.join(contents, key_source=rows)
-        .withColumn("_lowest", spacing(F.lit(0)))
-        .where(-F.expm1(-F.col("_lowest")) <= n_contenders / stratum_rows)
-    )
     ticket = F.aggregate(F.sequence(F.lit(0), "_index"), F.lit(0.0), lambda total, index: total + spacing(index))
     n_tickets = F.least(copies, F.lit(size)).cast("int")
-    tickets = contenders.withColumn("_index", F.explode(F.sequence(F.lit(0), n_tickets - 1)))
-    winners = (
+    tickets = contents.withColumn("_index", F.explode(F.sequence(F.lit(0), n_tickets - 1)))
+    draws = (
         top_rows(tickets.withColumn("_ticket", ticket), strata, ["_ticket", "_content"], size)
-        .groupBy(*strata, "_content", stratum_rows)
+        .groupBy(*strata, "_content")
         .agg(F.count("*").alias("_draws"))
     )
+    winners = join_on_keys(draws, rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows")), strata)
     drawn = lookup(marked, winners, [*strata, "_content"]).distinct()
     return drawn.withColumn("_draw", F.explode(F.sequence(F.lit(1), "_draws"))).select(
         *map(column, rows.columns), stratum_rows, (stratum_rows / F.least(stratum_rows, F.lit(size))).alias("weight")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +23,16 @@ from wattledger.sources.scratch import materialize, materialize_and_measure
 _BYTES_PER_FIELD = 8
 _HASHED_BYTES_PER_TASK = 32 * 1024**2
 _SAMPLED_ROWS_PER_TASK = 1000
+_FILTER_WORDS = 1 << 19
+_MOST_KEYS_PER_WORD = 24
 
 
-def join_on_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A plain equi-join that keeps the key columns of ``rows`` only."""
+def join_on_keys(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", on: Sequence[Column] | None = None
+) -> DataFrame:
+    """A plain equi-join that keeps the key columns of ``rows`` only. ``on`` gives the rows' keys as expressions."""
     aliases = {key: f"_key_{position}" for position, key in enumerate(keys)}
-    same_key = all_of(column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
+    same_key = all_of(key.eqNullSafe(F.col(alias)) for key, alias in zip(on or map(column, keys), aliases.values()))
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
@@ -69,16 +74,60 @@ class Lookup:
         """The next state of an iteration, with the same keys and new numbers, and so with the same size."""
         return replace(self, table=pin(table) if self.is_small else materialize(table))
 
-    def join(self, rows: DataFrame, how: str = "inner", key_source: DataFrame | None = None) -> DataFrame:
+    def join(
+        self,
+        rows: DataFrame,
+        how: str = "inner",
+        key_source: DataFrame | None = None,
+        key_counts: Column | None = None,
+        on: Sequence[Column] | None = None,
+    ) -> DataFrame:
         """``rows`` joined to the table; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-        If ``rows`` is costly to compute, ``key_source`` can offer the same keys for finding the hot ones.
+        Hot keys are found in a sample of the rows. If those are costly to compute, ``key_source`` can offer the
+        same keys. If the table lists every key that may be hot, ``key_counts`` can tell from its columns how many
+        rows each has, and nothing is sampled. ``on`` gives the rows' keys as expressions.
         """
         if self.is_small:
-            return join_on_keys(rows, F.broadcast(self.table.limit(0) if self.is_empty else self.table), self.keys, how)
-        return self._salted_join(rows, how, _hot_keys(rows if key_source is None else key_source, self.keys))
-
-    def _salted_join(self, rows: DataFrame, how: str, hot_keys: DataFrame) -> DataFrame:
+            table = self.table.limit(0) if self.is_empty else self.table
+            return join_on_keys(rows, F.broadcast(table), self.keys, how, on)
+        on = on or self._key_columns()
+        if key_counts is None:
+            shares = _sampled_shares((rows if key_source is None else key_source).select(_key_hash(on)))
+        else:
+            share = key_counts / self.table.agg(F.sum(key_counts)).first()[0]
+            shares = self.table.select(_key_hash(self._key_columns()), share.alias("share"))
+        return self._salted_join(rows, how, on, _hot_keys(shares))
+
+    def join_rare(
+        self, rows: DataFrame, how: str = "inner", key_counts: Column | None = None, on: Sequence[Column] | None = None
+    ) -> DataFrame:
+        """:meth:`join` for rows of which few have a match, so that the others are not shuffled.
+
+        They are told apart by a Bloom filter of at most 4 MB. A table with too many keys for that is joined in full.
+        """
+        if self.is_small or (n_keys := self.table.count()) > _FILTER_WORDS * _MOST_KEYS_PER_WORD:
+            return self.join(rows, how, key_counts=key_counts, on=on)
+        n_words = min(_FILTER_WORDS, n_keys // 2 + 1)
+        word, bits = _filter_place(self._key_columns(), n_words)
+        words = materialize(self.table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+        word, bits = _filter_place(on or self._key_columns(), n_words)
+        probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+        may_match = F.coalesce(F.col("_bits").bitwiseAND(bits) == bits, F.lit(False))
+        joined = self.join(probed.where(may_match).drop(*words.columns), how, key_counts=key_counts, on=on)
+        if how in ("inner", "left_semi"):
+            return joined
+        return joined.unionByName(probed.where(~may_match).drop(*words.columns), allowMissingColumns=True)
+
+    def part(self, key: str, value: str) -> Lookup:
+        """The rows with one value in one key column, under the other keys. It may be small though the whole is not."""
+        table, keys = self.table.where(column(key) == value).drop(key), [name for name in self.keys if name != key]
+        return Lookup(table, keys, self.n_bytes) if self.is_small else Lookup.of_stored(table, keys)
+
+    def _key_columns(self) -> list[Column]:
+        return list(map(column, self.keys))
+
+    def _salted_join(self, rows: DataFrame, how: str, on: Sequence[Column], hot_keys: DataFrame) -> DataFrame:
         """Only the table rows of hot keys are copied, once for each salt.
 
         The salt of a row is the partition it comes from: that separates even identical rows, and a
@@ -86,18 +135,19 @@ class Lookup:
         """
         n_salts = F.coalesce("_n_salts", F.lit(1))
 
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            marked = side.withColumn("_key_hash", _key_hash(self.keys)).join(F.broadcast(hot_keys), "_key_hash", "left")
+        def salted(side: DataFrame, keys: Sequence[Column], salt: Column) -> DataFrame:
+            marked = side.select("*", _key_hash(keys)).join(F.broadcast(hot_keys), "_key_hash", "left")
             return marked.withColumn("_salt", salt).drop(*hot_keys.columns)
 
         # A hash join spares the sorting of the rows, but each task must hold its part of the table in memory.
         fits_tasks = self.n_bytes <= _HASHED_BYTES_PER_TASK * shuffle_partitions(rows.sparkSession)
-        copies = salted(self.table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        copies = salted(self.table, self._key_columns(), F.explode(F.sequence(F.lit(0), n_salts - 1)))
         return join_on_keys(
-            salted(rows, F.spark_partition_id() % n_salts),
+            salted(rows, on, F.spark_partition_id() % n_salts),
             copies.hint("shuffle_hash" if fits_tasks else "merge"),
             [*self.keys, "_salt"],
             how,
+            [*on, F.col("_salt")],
         ).drop("_salt")
 
 
@@ -106,22 +156,33 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return Lookup.compute(table, keys).join(rows, how)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _sampled_shares(hashes: DataFrame) -> DataFrame:
+    """Each key hash's share of a bounded sample, which only steers rows to tasks and has no effect on a result."""
+    n_rows = max(hashes.count(), 1)
+    n_sampled = min(n_rows, _SAMPLED_ROWS_PER_TASK * shuffle_partitions(hashes.sparkSession))
+    sample = hashes.sample(n_sampled / n_rows, seed=0)
+    return sample.groupBy("_key_hash").agg((F.count("*") / n_sampled).alias("share"))
+
+
+def _hot_keys(shares: DataFrame) -> DataFrame:
     """The hashes of the keys with more than half a task's share of the rows, and the salts that each needs.
 
-    There are fewer such keys than twice the number of tasks. Shares are estimated from a sample,
-    which only steers rows to tasks and has no effect on the result of the join.
+    There are fewer such keys than twice the number of tasks.
     """
-    n_tasks = shuffle_partitions(rows.sparkSession)
-    n_rows = max(rows.count(), 1)
-    n_sampled = min(n_rows, _SAMPLED_ROWS_PER_TASK * n_tasks)
-    sample = rows.select(_key_hash(keys).alias("_key_hash")).sample(n_sampled / n_rows, seed=0)
-    n_salts = F.ceil(F.count("*") * (2 * n_tasks / n_sampled)).cast("int")
-    return materialize(sample.groupBy("_key_hash").agg(n_salts.alias("_n_salts")).where(F.col("_n_salts") > 1))
+    n_salts = F.ceil(F.col("share") * 2 * shuffle_partitions(shares.sparkSession)).cast("int")
+    return materialize(shares.where(n_salts > 1).groupBy("_key_hash").agg(F.max(n_salts).alias("_n_salts")))
+
+
+def _key_hash(keys: Sequence[Column]) -> Column:
+    return F.xxhash64(*keys).alias("_key_hash")
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*map(column, keys))
+def _filter_place(keys: Sequence[Column], n_words: int) -> tuple[Column, Column]:
+    """The word of a Bloom filter that stands for a key, and the three bits that the key sets in it."""
+    hashed = F.xxhash64(*keys)
+    places = (F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return F.pmod(hashed, n_words), reduce(lambda a, b: a.bitwiseOR(b), bits)
 
 
 def _table_bytes(table: DataFrame) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.aggregates import top_label
-from wattledger.functions.labels import fold_label
+from wattledger.functions.labels import cut_digests, fold_label
 from wattledger.operators.components import connected_components, relabel
 from wattledger.operators.joins import lookup
 from wattledger.operators.kpi import category_sums
@@ -59,15 +59,10 @@ def single_edit_links(texts: DataFrame, node: str, text: str) -> DataFrame:
     that share a cut are linked to the smallest among them: one edge per text and cut, not one per
     pair. A cut travels as a digest, and is shared by at most one text per Unicode character.
     """
-    length, at = F.length(text), F.col("at")
-    end = F.substr(text, at + F.col("gap") + 1)
-    cut = F.unhex(F.sha2(F.concat_ws(":", at, F.left(text, at), end), 224))
     # The texts are few and their cuts many, so Spark must not size this stage by its input.
     return (
         texts.repartition(parallel_tasks(texts.sparkSession), node)
-        .withColumn("at", F.explode(F.sequence(F.lit(0), length)))
-        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.least(length - at, F.lit(1)))))
-        .select(F.col(node).alias("a"), cut.alias("cut"))
+        .select(F.col(node).alias("a"), F.explode_outer(cut_digests(text)).alias("cut"))
         .select("a", F.min("a").over(Window.partitionBy("cut")).alias("b"))
         .where(F.col("a") != F.col("b"))
     )

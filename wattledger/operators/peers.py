@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.columns import first_label
 from wattledger.functions.numbers import intensity
-from wattledger.operators.joins import lookup
+from wattledger.operators.joins import Lookup
 from wattledger.operators.kpi import measure_sums, pooled_intensity, usable_rows
 from wattledger.operators.ordering import has_large_group, with_rank, with_running_sums
 from wattledger.operators.percentiles import exact_percentiles
@@ -43,12 +43,13 @@ def intensity_outliers(declarations: DataFrame, ranges: float = 3, min_rows: int
 
     Categories with fewer than ``min_rows`` rows have no reliable quartiles and give no outliers.
     """
-    quartiles = intensity_percentiles(declarations, (25, 75)).where(F.col("n_rows") >= min_rows).drop("n_rows")
+    quartiles = intensity_percentiles(declarations, (25, 75)).where(F.col("n_rows") >= min_rows)
     own, lower, upper = F.col("intensity"), F.col("p25"), F.col("p75")
     reach = ranges * (upper - lower)
     side = first_label({"high": own > upper + reach, "low": own < lower - reach})
     rows = row_intensities(declarations, CATEGORY).select(RUN_DATE, CATEGORY, SITE, YEAR, SURFACE, CONSUMPTION, own)
-    return lookup(rows, quartiles, [RUN_DATE, CATEGORY]).withColumn("side", side).where(F.col("side").isNotNull())
+    placed = Lookup.compute(quartiles, [RUN_DATE, CATEGORY]).join(rows, key_counts=F.col("n_rows"))
+    return placed.drop("n_rows").withColumn("side", side).where(F.col("side").isNotNull())
 
 
 def site_peer_ranking(declarations: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.columns import any_of
 from wattledger.functions.numbers import clamp
 from wattledger.operators.joins import Lookup
-from wattledger.operators.ordering import has_large_group, with_running_sums
+from wattledger.operators.ordering import with_running_sums
 from wattledger.settings import max_group_rows
 
 # Neighbouring bins differ by about 1%. All doubles together fall into fewer than 300,000 bins.
@@ -27,11 +27,10 @@ def exact_percentiles(rows: DataFrame, by: Sequence[str], value: str, percents:
     the wanted positions, and only the values in those are shuffled and put in order.
     """
     values = rows.select(*by, F.col(value).alias("value"))
-    if has_large_group(values, by):
-        large = Lookup.compute(_wanted_bins(values, by, percents), by)
-        placed = _place_all(large.join(values, "left_anti"), by).unionByName(_place_in_bins(large.join(values), by))
-    else:
-        placed = _place_all(values, by)
+    large = Lookup.compute(_wanted_bins(values, by, percents), by)
+    placed = _place_all(large.join(values, "left_anti", key_counts=F.col("group_size")), by)
+    if not large.is_empty:
+        placed = placed.unionByName(_place_in_bins(large.join(values, key_counts=F.col("group_size")), by))
 
     neighbours, percentiles = [], []
     for percent in percents:

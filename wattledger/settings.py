@@ -22,7 +22,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def parallel_tasks(spark: SparkSession) -> int:
-    """The number of tasks that keeps the cluster busy with a table that is already aggregated."""
+    """The number of tasks that keeps the cluster busy with a table that is already aggregated.
+
+    A cluster that grows on demand may have almost no executors yet, so its present size is not asked.
+    """
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return shuffle_partitions(spark)
     return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
 
