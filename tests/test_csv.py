@@ -17,7 +17,7 @@ from tests.comparison import assert_same_rows
 from tests.plain_csv import accepted_dates, archive, as_integer, as_number, deliveries, narrowest_type, read_plainly
 from wattledger.functions import csv_text
 from wattledger.functions.values import MISSING_MARKERS, parse_integer, parse_number
-from wattledger.operators.csv_structure import normalize_columns, parse_files
+from wattledger.operators.csv_structure import inspect_files, normalize_columns, parse_files
 from wattledger.operators.csv_types import DECLARED_TYPES
 from wattledger.queries import ingestion
 from wattledger.schema import CONTENT, CRITICAL
@@ -80,18 +80,21 @@ def test_a_large_file_is_cut_into_pieces_with_the_same_records(spark, tmp_path,
 
     texts = [sound(draw.randrange(12)) for _ in range(60)] + [sound(1500), sound(40) + '"open\n' + "x\n" * 40, "\n\n"]
     texts += ["".join(draw.choices('a,"\n\n', k=25)) for _ in range(150)] + ["a,b\n1,2\r"]
+    texts += ["", "\ufeff", sound(9) + '1,2,3,4\n"open\n' + "x\n" * 9, "a,a\n1,2,3\n" * 9]
     for number, text in enumerate(texts):
         (tmp_path / f"{number}.csv").write_bytes(text.encode())
 
+    split = CsvFiles(spark, [str(tmp_path)], whole_file_bytes=1, lines_per_piece=lines_per_piece).texts()
+    statuses = {int(Path(file.path).stem): file.status for file in inspect_files(split).collect()}
     pieces = defaultdict(list)
-    for piece in parsed(CsvFiles(spark, [str(tmp_path)], whole_file_bytes=1, lines_per_piece=lines_per_piece).texts()):
+    for piece in parsed(split):
         pieces[int(Path(piece.path).stem)].append(piece)
     assert len(pieces[60]) > 300
     for number, text in enumerate(texts):
-        expected, statuses = read_plainly(text), {piece.status for piece in pieces[number]}
-        assert expected.status in statuses, repr(text)
+        expected = read_plainly(text)
+        assert statuses[number] == expected.status, repr(text)
         if expected.status == "ok":
-            assert statuses == {"ok"} and all(piece.column_names == expected.names for piece in pieces[number])
+            assert all(piece.column_names == expected.names for piece in pieces[number])
             assert sorted(r for piece in pieces[number] for r in piece.records) == sorted(expected.records), repr(text)
 
 
@@ -150,7 +153,15 @@ def test_misshapen_records(spark, data_dir):
                 expected.append((row["file_id"], number, "long" if len(record) > len(file.names) else "short"))
         if file.status == "unclosed_quote" and file.names:
             expected.append((row["file_id"], len(file.records) + 1, "unclosed_quote"))
-    assert_same_rows(ingestion.csv_misshapen_records(spark, data_dir).drop("record"), expected)
+    found = ingestion.csv_misshapen_records(spark, data_dir)
+    assert_same_rows(found.drop("record"), expected)
+    files = {row["file_id"]: (row["csv_text"], file) for row, file in archive(data_dir)}
+    for file_id, number, fault, record in found.collect():
+        text, file = files[file_id]
+        if fault == "unclosed_quote":
+            assert text.endswith(record)
+        else:
+            assert record in text and read_plainly(f"header\n{record}").records == [file.records[number - 1]]
 
 
 def test_header_check(spark, data_dir):

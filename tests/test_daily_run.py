@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 from dataclasses import replace
 from datetime import date
@@ -30,11 +31,11 @@ from tests.plain_csv import accepted_dates, deliveries
 from wattledger.operators.quality import DECLARATION_RULES
 from wattledger.plans.backfill import backfill
 from wattledger.plans.daily import Locations, RunFailed, run_day, run_days
-from wattledger.plans.extract import extract_dates
+from wattledger.plans.extract import MAX_COLUMNS, extract_dates
 from wattledger.queries.indicators_sql import KPI_SUMMARY
 from wattledger.queries.runs import daily_run
 from wattledger.queries.runs_sql import BACKFILL_OUTCOMES
-from wattledger.schema import COMMENT, CRITICAL, RUN_DATE, SITE, STORED_CATEGORY, SURFACE
+from wattledger.schema import CRITICAL, RUN_DATE, SITE, STORED_CATEGORY, SURFACE
 from wattledger.sources.lake import Lake
 from wattledger.sources.landing import LandingZone
 from wattledger.sources.warehouse import Warehouse
@@ -160,6 +161,35 @@ def test_one_faulty_file_rejects_the_date_and_keeps_its_old_snapshot(spark, at,
     assert at.lake.read().count() == 1
 
 
+def test_the_size_at_which_files_are_split_changes_nothing(spark, at, tmp_path, as_if_large):
+    sound = (csv_of(distinct_declarations(25_000)) + '2020,"two\nlines"\n' * 9_001).encode()
+    long, unclosed, latin = b"," * 10 + b"\n", b'"never closed\n' + b"x\n" * 11_000, b"\xe9\n"
+    cases = [
+        ("a.csv", sound, ()),
+        ("a.csv.gz", gzip.compress(sound), ()),
+        ("a.csv.gz", gzip.compress(b""), ("bad_header",)),
+        ("a.csv", sound + long, ("long_record",)),
+        ("a.csv", b"a\n" + long + sound + unclosed, ("unclosed_quote",)),
+        ("a.csv", sound + long + unclosed + latin, ("bad_encoding",)),
+        ("a.csv", sound + b"\xc3", ("bad_encoding",)),
+    ]
+    for number, (name, content, _) in enumerate(cases, 1):
+        deliver(at.landing, date(2025, 3, number), {name: content})
+    splitting = LandingZone(spark, at.landing.folder.path, whole_file_bytes=1)
+    other = Lake(spark, str(tmp_path / "other"))
+    extractions = extract_dates(at.landing, at.lake)
+    assert [(e.problems, e.rows_extracted) for e in extractions] == [(bad, 0 if bad else 34_001) for *_, bad in cases]
+    assert extract_dates(splitting, other) == extractions
+    assert other.dates() == [DAY_1, DAY_2] and other.read().exceptAll(at.lake.read()).isEmpty()
+    assert not data_files(tmp_path / "other" / "_staged")
+
+
+def test_a_delivery_without_real_headers_is_rejected(at):
+    deliver(at.landing, DAY_1, {f"{n}.csv": ",".join(f"{n}.{m}" for m in range(MAX_COLUMNS)) for n in range(3)})
+    (extraction,) = extract_dates(at.landing, at.lake)
+    assert (extraction.problems, extraction.n_files) == (("too_many_columns",), 3)
+
+
 def test_extra_columns_are_kept_on_their_own_date_only(at):
     files = {"a.csv": "Code Zone,Site Id,N.1\nH1,7,x\n", "b.csv": "site_id,Date Execution\n8,today\n"}
     deliver(at.landing, DAY_1, files)
@@ -170,7 +200,7 @@ def test_extra_columns_are_kept_on_their_own_date_only(at):
         at.lake.snapshot(DAY_1).select(SITE, "code_zone", "`n.1`", f"{RUN_DATE}_"),
         [(7, "H1", "x", None), (8, None, None, "today")],
     )
-    assert at.lake.snapshot(DAY_2).columns[-2:] == [COMMENT, RUN_DATE]
+    assert at.lake.snapshot(DAY_2).columns == [SURFACE, RUN_DATE]
     assert_same_rows(at.lake.read().select(SURFACE), [(None,), (None,), (2.0,)])
 
 

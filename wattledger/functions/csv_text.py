@@ -44,6 +44,11 @@ def leading_record(text: Column) -> Column:
     return F.regexp_substr(text, F.lit(rf"\A(?:\r?\n)*+{_CLOSED_RECORD}\r?\n"))
 
 
+def complete_records_length(text: Column) -> Column:
+    """The length of the text up to and including the line end of its last record that has one."""
+    return F.length(F.regexp_extract(text, rf"\A(?:(?:{_CLOSED_RECORD})?+\r?\n)*+", 0))
+
+
 def ends_inside_quote(text: Column) -> Column:
     """Whether a text that starts at the beginning of a record ends inside a quoted field."""
     return ~text.rlike(rf'\A(?:[^"]+|(?<=[^,\n])"|{_CLOSED_FIELD})*+\z')

@@ -1,7 +1,7 @@
 """Headers, records and structural faults of CSV files.
 
 Every function takes a DataFrame with the text of one file per row in ``csv_text`` and passes the
-other columns through. Each file is read by its own header, and nothing here shuffles.
+other columns through. Each file is read by its own header, and no text is shuffled.
 """
 
 from __future__ import annotations
@@ -16,6 +16,10 @@ from wattledger.functions.columns import first_label
 from wattledger.schema import CRITICAL
 
 TEXT = "csv_text"
+IS_LONG = "_is_long"
+
+# A file with several faults has the first of these.
+STATUSES = ("bad_encoding", "unclosed_quote", "bad_header", "long_record", "ok")
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -24,11 +28,11 @@ def parse_files(files: DataFrame) -> DataFrame:
     The status is the first that applies of ``unclosed_quote``, ``bad_header`` (none, or one with a
     blank or repeated name), ``long_record`` (more fields than the header) and ``ok``.
     """
-    lines, names = F.col("_lines"), F.col("column_names")
+    lines = F.col("_lines")
     faults = {
         "unclosed_quote": csv_text.ends_inside_quote(F.try_element_at(lines, F.lit(-1))),
-        "bad_header": (F.size(names) == 0) | F.array_contains(names, "") | (F.array_distinct(names) != names),
-        "long_record": F.array_max("widths") > F.size(names),
+        "bad_header": _has_bad_header(),
+        "long_record": F.array_max("widths") > F.size("column_names"),
     }
     return (
         files.withColumn("_lines", csv_text.split_records(csv_text.without_byte_order_mark(F.col(TEXT))))
@@ -40,6 +44,24 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
 
 
+def inspect_files(pieces: DataFrame, headers_only: bool = False) -> DataFrame:
+    """One ``status`` and the ``column_names`` for each file, whether it comes as one row or as several pieces.
+
+    The other columns must name the file. With ``headers_only`` no text is split into records, so long ones go unseen.
+    """
+    checked = pieces.withColumn("_is_utf8", F.is_valid_utf8(TEXT))
+    if headers_only:
+        text = csv_text.without_byte_order_mark(F.col(TEXT))
+        faults = {"unclosed_quote": csv_text.ends_inside_quote(text), "bad_header": _has_bad_header()}
+        checked = _with_column_names(checked).withColumn("status", first_label(faults, otherwise="ok"))
+    else:
+        checked = parse_files(checked)
+    order = F.lit(list(STATUSES))
+    rank = F.when(F.col("_is_utf8"), F.array_position(order, F.col("status"))).otherwise(1).cast("int")
+    worst = checked.groupBy(*_other_columns(pieces)).agg(F.min(F.struct(rank.alias("rank"), "column_names")).alias("_"))
+    return worst.select(*_other_columns(pieces), F.element_at(order, F.col("_.rank")).alias("status"), "_.column_names")
+
+
 def audit_files(files: DataFrame) -> DataFrame:
     """Each file's status, and its numbers of columns and of all, short and long records.
 
@@ -90,8 +112,7 @@ def check_headers(files: DataFrame, critical: Sequence[str] = CRITICAL) -> DataF
     """Each file's normalised column names, those that collide, and the critical columns that it lacks."""
     names = F.col("column_names")
     repeats = F.filter(names, lambda name, position: F.array_position(names, name) <= position)
-    headers = files.withColumn("_header", csv_text.header_record(csv_text.without_byte_order_mark(F.col(TEXT))))
-    return headers.withColumn("column_names", _column_names(F.col("_header"))).select(
+    return _with_column_names(files).select(
         *_other_columns(files),
         names,
         F.sort_array(F.array_distinct(repeats)).alias("colliding_names"),
@@ -104,11 +125,11 @@ def absent_columns(wanted: Sequence[str]) -> Column:
     return F.array_except(F.lit(list(wanted)).cast("array<string>"), "column_names")
 
 
-def read_fields(files: DataFrame, names: Sequence[str], audited: bool = False) -> tuple[DataFrame, dict[str, Column]]:
+def read_fields(files: DataFrame, names: Sequence[str], unchecked: bool = False) -> tuple[DataFrame, dict[str, Column]]:
     """One row per record, and for each column name the expression that gives its unquoted text there.
 
     The text is null where a file lacks the column or a record is too short. Faulty files give no
-    rows; ``audited`` skips that check for files that are known to be sound.
+    rows, unless they are left ``unchecked``; ``IS_LONG`` then marks the records that outrun their header.
     """
     kept, slots = _other_columns(files), range(len(names))
     positions = [F.array_position("column_names", name).cast("int") - 1 for name in names]
@@ -117,12 +138,17 @@ def read_fields(files: DataFrame, names: Sequence[str], audited: bool = False) -
         .select(
             *kept,
             *(positions[slot].alias(f"_position_{slot}") for slot in slots),
-            "records" if audited else _if_sound("records"),
+            F.size("column_names").alias("_n_columns"),
+            "records" if unchecked else _if_sound("records"),
         )
         .withColumn("_record", F.explode_outer("records"))
         .where(F.col("_record").isNotNull())
         .withColumn("_fields", csv_text.split_fields(F.col("_record")))
-        .select(*kept, *(csv_text.unquote(F.get("_fields", f"_position_{s}")).alias(f"_text_{s}") for s in slots))
+        .select(
+            *kept,
+            (F.size("_fields") > F.col("_n_columns")).alias(IS_LONG),
+            *(csv_text.unquote(F.get("_fields", f"_position_{slot}")).alias(f"_text_{slot}") for slot in slots),
+        )
     )
     return records, {name: F.col(f"_text_{slot}") for slot, name in enumerate(names)}
 
@@ -158,6 +184,16 @@ def normalize_columns(table: DataFrame) -> DataFrame:
     return table.toDF(*names)
 
 
+def _with_column_names(files: DataFrame) -> DataFrame:
+    headers = files.withColumn("_header", csv_text.header_record(csv_text.without_byte_order_mark(F.col(TEXT))))
+    return headers.withColumn("column_names", _column_names(F.col("_header")))
+
+
+def _has_bad_header() -> Column:
+    names = F.col("column_names")
+    return (F.size(names) == 0) | F.array_contains(names, "") | (F.array_distinct(names) != names)
+
+
 def _column_names(header: Column) -> Column:
     """The normalised names in a header record; none unless it is complete."""
     names = F.transform(csv_text.split_fields(header), lambda name: csv_text.normalize_name(csv_text.unquote(name)))

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.concurrency import map_concurrently
 from wattledger.functions.values import PARSERS
-from wattledger.operators.csv_structure import TEXT, absent_columns, parse_files, read_fields
+from wattledger.operators.csv_structure import IS_LONG, inspect_files, read_fields
 from wattledger.operators.csv_types import DECLARED_TYPES
+from wattledger.operators.ordering import top_rows
 from wattledger.operators.run_dates import on_dates
 from wattledger.schema import CONTENT, CRITICAL, RUN_DATE
 from wattledger.sources.lake import Lake
@@ -23,6 +25,9 @@ from wattledger.sources.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
+# Files without a real header each bring their own names. A delivery with more than this many is rejected.
+MAX_COLUMNS = 999
+
 REPORT_LAYOUT = (
     "date_execution date, delivery_no int, n_files bigint, problems array<string>, rows_extracted bigint, "
     "missing_critical array<string>, extra_columns array<string>"
@@ -33,8 +38,8 @@ REPORT_LAYOUT = (
 class Extraction:
     """What became of one date's delivery.
 
-    Any of the ``problems`` rejects the date: ``no_delivery``, ``bad_encoding``, or the status of a
-    faulty file. ``missing_critical`` names the critical columns that at least one file lacks.
+    Any of the ``problems`` rejects the date: ``no_delivery``, ``too_many_columns``, or the status of
+    a faulty file. ``missing_critical`` names the critical columns that at least one file lacks.
     """
 
     date_execution: date
@@ -56,24 +61,31 @@ def extract_dates(
 ) -> list[Extraction]:
     """Extract the given dates, or all that have landed.
 
-    The files are audited in a first pass and written in a second. An accepted date replaces its
-    snapshot whole, even by an empty one. A rejected date changes nothing, and no date affects
-    another. Known columns get the same types on every date, so that all snapshots can be read
-    together; extra columns are kept as text.
+    A look at the headers tells each date's columns. The records are then parsed once, into a staging
+    folder from which only sound dates are published. An accepted date replaces its snapshot whole,
+    even by an empty one. A rejected date changes nothing, and no date affects another.
+
+    A snapshot has the columns that any of its files names. Known columns get the same types on every
+    date, so that all snapshots can be read together; extra columns are kept as text.
     """
     dates = sorted(set(landing.dates() if dates is None else dates))
-    deliveries = landing.current_deliveries(dates)
+    numbers = landing.current_deliveries(dates)
     with scratch_scope(landing.spark):
-        texts = landing.read(deliveries)
-        extractions = _audit(dates, {day: int(number) for day, number in deliveries.items()}, texts, critical)
-        _store([extraction for extraction in extractions if extraction.accepted], texts, lake)
-    for extraction in extractions:
-        if extraction.accepted:
-            logger.info("Extracted %d rows for %s.", extraction.rows_extracted, extraction.date_execution)
-        else:
-            problems = ", ".join(extraction.problems)
-            logger.warning("Rejected the delivery for %s: %s.", extraction.date_execution, problems)
-    return extractions
+        texts = landing.read(numbers)
+        deliveries = _inspect(texts, headers_only=True)
+        layouts: dict[tuple[str, ...], list[date]] = defaultdict(list)
+        for day, delivery in deliveries.items():
+            layouts[() if delivery.problems else delivery.columns].append(day)
+
+        def finish(names: tuple[str, ...]) -> None:
+            of_layout = on_dates(texts, layouts[names])
+            if names:
+                _store(of_layout, names, {day: deliveries[day] for day in layouts[names]}, lake)
+            else:
+                deliveries.update(_inspect(of_layout, headers_only=False))
+
+        map_concurrently(landing.spark, finish, layouts)
+    return [_report(day, numbers.get(day), deliveries.get(day, _Delivery()), critical) for day in dates]
 
 
 def extraction_table(spark: SparkSession, extractions: Iterable[Extraction]) -> DataFrame:
@@ -81,64 +93,71 @@ def extraction_table(spark: SparkSession, extractions: Iterable[Extraction]) ->
     return literal_table(spark, map(asdict, extractions), REPORT_LAYOUT)
 
 
-def _audit(
-    dates: Sequence[date], deliveries: Mapping[date, int], texts: DataFrame, critical: Sequence[str]
-) -> list[Extraction]:
-    """The outcome of each date, from one pass over the files that brings back one row per date."""
-
-    def all_names(names: str) -> Column:
-        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(F.sort_array(names)))))
-
-    status = F.when(F.col("is_utf8"), F.col("status")).otherwise("bad_encoding")
-    findings = (
-        parse_files(texts.withColumn("is_utf8", F.is_valid_utf8(TEXT)))
-        .select(
-            RUN_DATE,
-            "path",
-            status.alias("status"),
-            F.size("records").alias("n_records"),
-            absent_columns(critical).alias("absent"),
-            F.array_except("column_names", F.lit(list(CONTENT))).alias("extra"),
-        )
-        .groupBy(RUN_DATE)
-        .agg(
-            F.count_distinct("path").alias("n_files"),
-            F.collect_set("status").alias("statuses"),
-            F.sum("n_records").alias("n_records"),
-            all_names("absent").alias("absent"),
-            all_names("extra").alias("extra"),
-        )
+@dataclass
+class _Delivery:
+    """How many of a date's files have each status and each column, and what parsing them has shown."""
+
+    files_by_status: Counter[str] = field(default_factory=Counter)
+    files_by_column: Counter[str] = field(default_factory=Counter)
+    has_long_record: bool = False
+    n_rows: int = 0
+
+    @property
+    def problems(self) -> tuple[str, ...]:
+        others = {
+            "no_delivery": not self.files_by_status,
+            "too_many_columns": len(self.files_by_column) > MAX_COLUMNS,
+            "long_record": self.has_long_record,
+        }
+        return tuple(sorted({*self.files_by_status, *filter(others.get, others)} - {"ok"}))
+
+    @property
+    def extra_columns(self) -> tuple[str, ...]:
+        return tuple(sorted(set(self.files_by_column) - set(CONTENT)))
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return (*(name for name in CONTENT if name in self.files_by_column), *self.extra_columns)
+
+
+def _inspect(texts: DataFrame, headers_only: bool) -> dict[date, _Delivery]:
+    """Brings back at most ``MAX_COLUMNS + 1`` names and five statuses per date, however many files it has."""
+    facts = inspect_files(texts, headers_only).select(
+        RUN_DATE, F.posexplode(F.array_prepend("column_names", F.col("status"))).alias("position", "fact")
     )
-    by_date = {row[RUN_DATE]: row for row in findings.collect()}
-
-    def outcome(day: date) -> Extraction:
-        found = by_date.get(day)
-        if found is None:
-            return Extraction(day, deliveries.get(day), 0, problems=("no_delivery",))
-        if found.statuses != ["ok"]:
-            return Extraction(day, deliveries[day], found.n_files, tuple(sorted(set(found.statuses) - {"ok"})))
-        absent = tuple(name for name in critical if name in found.absent)
-        return Extraction(day, deliveries[day], found.n_files, (), found.n_records, absent, tuple(found.extra))
-
-    return [outcome(day) for day in dates]
-
-
-def _store(accepted: Sequence[Extraction], texts: DataFrame, lake: Lake) -> None:
-    """Write all dates that have the same columns in one job."""
-    layouts: dict[tuple[str, ...], list[Extraction]] = defaultdict(list)
-    for extraction in accepted:
-        layouts[(*CONTENT, *extraction.extra_columns)].append(extraction)
-    records, text = read_fields(texts, sorted(set().union(*layouts)), audited=True)
-    values = {name: PARSERS[DECLARED_TYPES.get(name, "string")](text[name]) for name in text}
-    for names, extractions in layouts.items():
-        rows = records.select(RUN_DATE, *(values[name].alias(_stored_name(name, names)) for name in names))
-        filled = [extraction.date_execution for extraction in extractions if extraction.rows_extracted]
-        if len(filled) == 1:
-            # With a constant date, Spark need not sort each task's rows by partition before it writes them.
-            lake.write(on_dates(rows, filled).withColumn(RUN_DATE, F.lit(filled[0])))
-        elif filled:
-            lake.write(on_dates(rows, filled))
-        lake.write_empty((e.date_execution for e in extractions if not e.rows_extracted), like=rows)
+    counts = facts.groupBy(RUN_DATE, (F.col("position") == 0).alias("is_status"), "fact").count()
+    deliveries: dict[date, _Delivery] = defaultdict(_Delivery)
+    for row in top_rows(counts, [RUN_DATE, "is_status"], ["fact"], MAX_COLUMNS + 1).collect():
+        delivery = deliveries[row[RUN_DATE]]
+        (delivery.files_by_status if row.is_status else delivery.files_by_column)[row.fact] = row["count"]
+    return dict(deliveries)
+
+
+def _store(texts: DataFrame, names: Sequence[str], deliveries: dict[date, _Delivery], lake: Lake) -> None:
+    """Stage all dates that have the same columns in one job, and publish those without a long record."""
+    records, text = read_fields(texts, names, unchecked=True)
+    parsers = {name: PARSERS[DECLARED_TYPES.get(name, "string")] for name in names}
+    values = (parse(text[name]).alias(_stored_name(name, names)) for name, parse in parsers.items())
+    # With a constant date, Spark need not sort each task's rows by partition before it writes them.
+    day = F.lit(min(deliveries)) if len(deliveries) == 1 else F.col(RUN_DATE)
+    parsed = Observation()
+    observed = records.observe(parsed, F.collect_set(F.when(F.col(IS_LONG), F.col(RUN_DATE))).alias("faulty"))
+    with lake.staging(observed.select(day.alias(RUN_DATE), *values)) as staged:
+        n_rows = dict(staged.read().groupBy(RUN_DATE).count().collect())
+        for run_date, delivery in deliveries.items():
+            delivery.has_long_record, delivery.n_rows = run_date in parsed.get["faulty"], n_rows.get(run_date, 0)
+        lake.publish(staged, [run_date for run_date, delivery in deliveries.items() if not delivery.problems])
+
+
+def _report(day: date, number: str | None, delivery: _Delivery, critical: Sequence[str]) -> Extraction:
+    n_files = delivery.files_by_status.total()
+    outcome = (day, None if number is None else int(number), n_files, delivery.problems)
+    if delivery.problems:
+        logger.warning("Rejected the delivery for %s: %s.", day, ", ".join(delivery.problems))
+        return Extraction(*outcome)
+    logger.info("Extracted %d rows for %s.", delivery.n_rows, day)
+    absent = tuple(name for name in critical if delivery.files_by_column[name] < n_files)
+    return Extraction(*outcome, delivery.n_rows, absent, delivery.extra_columns)
 
 
 def _stored_name(name: str, names: Sequence[str]) -> str:

@@ -7,25 +7,30 @@ short pass over the answers settles which of them holds.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import csv_text
-from wattledger.operators.csv_structure import TEXT, audit_files
+from wattledger.operators.csv_structure import TEXT, inspect_files
 from wattledger.operators.csv_types import typed_table
-from wattledger.operators.joins import lookup
-from wattledger.sources.literals import literal_table
+from wattledger.operators.joins import Lookup
 from wattledger.sources.scratch import materialize
 from wattledger.sources.storage import Folder
 
 WHOLE_FILE_BYTES = 16 * 1024**2
-LINES_PER_PIECE = 20_000
+LINES_PER_PIECE = 10_000
+
+# The endings by which Spark's text reader knows that it has to unpack a file.
+_COMPRESSED = r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+_CHUNK_KEY = ("path", "chunk")
 
 
 class MalformedCsv(ValueError):
-    """A CSV file ends inside a quote, has no usable header or has a record longer than its header."""
+    """A CSV file is no UTF-8, ends inside a quote, has no usable header or has a record longer than its header."""
 
 
 class CsvFiles:
@@ -45,25 +50,25 @@ class CsvFiles:
         self._files = self._reader().format("binaryFile").load(self._paths)
 
     def texts(self) -> DataFrame:
-        """``path`` and ``csv_text``: one row for a small file, and several for a large one.
+        """``path`` and ``csv_text``: one row for a small plain file, and several for a large or compressed one.
 
-        Each piece of a large file is a CSV text of its own, made of the header and whole records.
+        Each piece is a CSV text of its own, made of the header and whole records. Together they have the
+        records of the file, and :func:`inspect_files` finds the same status in them as in the whole.
         A filter on the path spares the reading of the small files that it excludes.
         """
-        is_small = F.col("length") <= self._whole_file_bytes
         path = F.col("_metadata.file_path").alias("path")
-        texts = self._files.where(is_small).select(path, F.col("content").cast("string").alias(TEXT))
-        n_small, n_large = self._files.agg(F.count_if(is_small), F.count_if(~is_small)).first()
-        if n_large:
-            lines = self._reader().text(self._paths, lineSep="\n")
-            large = lines.where(F.col("_metadata.file_size") > self._whole_file_bytes)
-            chunks = materialize(_chunks(large, self._lines_per_piece))
-            texts = texts.union(_with_headers(materialize(_whole_records(chunks))))
-        listed = self._files.inputFiles()
-        if len(listed) > n_small + n_large:
-            # Spark lists files of zero bytes but reads no row from them.
-            paths = literal_table(self._spark, ({"path": name} for name in listed), "path string")
-            unread = _plain(paths).subtract(_plain(self._files.select(path)))
+        is_whole = (F.col("_metadata.file_size") <= self._whole_file_bytes) & ~path.rlike(_COMPRESSED)
+        texts = self._files.where(is_whole).select(path, F.col("content").cast("string").alias(TEXT))
+        n_read, n_split = self._files.agg(F.count_if(is_whole), F.count_if(~is_whole)).first()
+        read = texts.select("path")
+        if n_split:
+            lines = self._reader().text(self._paths, lineSep="\n").where(~is_whole)
+            pieces, headers = _with_headers(_whole_records(materialize(_chunks(lines, self._lines_per_piece))))
+            texts, read, n_read = texts.union(pieces), read.union(headers.select("path")), n_read + headers.count()
+        listed = self._files._jdf.inputFiles()
+        if len(listed) > n_read:
+            # Spark lists files without content but reads no row from them.
+            unread = materialize(_plain(_as_table(self._spark, listed)).subtract(_plain(read)))
             texts = texts.union(unread.withColumn(TEXT, F.lit("")))
         return texts
 
@@ -76,7 +81,7 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"There is no CSV file or folder at {path}.")
     texts = CsvFiles(spark, [path]).texts()
-    fault = audit_files(texts).agg(F.min(F.when(F.col("status") != "ok", F.struct("path", "status")))).first()[0]
+    fault = inspect_files(texts).agg(F.min(F.when(F.col("status") != "ok", F.struct("path", "status")))).first()[0]
     if fault:
         raise MalformedCsv(f"{fault.path}: {fault.status}")
     return typed_table(texts)
@@ -87,18 +92,47 @@ def _plain(paths: DataFrame) -> DataFrame:
     return paths.select(F.replace("path", F.lit(":///"), F.lit(":/")).alias("path"))
 
 
+def _as_table(spark: SparkSession, java_strings) -> DataFrame:
+    """Spark's own list of file names as a column ``path``. The names pass through neither Python nor the plan."""
+    sequence = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(java_strings)
+    spread = spark._jsc.parallelize(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(sequence)).rdd()
+    names = spark._jsparkSession.createDataset(spread, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(names.toDF(), spark).toDF("path")
+
+
 def _chunks(lines: DataFrame, lines_per_chunk: int) -> DataFrame:
-    """Runs of consecutive lines, each with how it would end if it began outside or inside a quoted field."""
-    line_id, text = F.col("line_id"), F.col("text")
-    chunk = F.struct(F.col("file.file_block_start").alias("block"), (line_id - line_id % lines_per_chunk).alias("run"))
+    """Runs of consecutive lines, each with how it would end if it began outside or inside a quoted field.
+
+    The task that reads the lines joins them; an aggregate would shuffle them all.
+    """
+
+    # Nested, so that it travels with the task and executors do not need this package installed.
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_lines = 0
+        for batch in batches:
+            changes = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("path", "block")))
+            new_blocks = pc.add(pc.indices_nonzero(changes), 1).to_pylist()
+            firsts = sorted({*new_blocks, *range(0, len(batch), lines_per_chunk)})
+            runs = pa.ListArray.from_arrays([*firsts, len(batch)], batch["text"].cast(pa.binary()))
+            chunks = batch.drop_columns("text").take(firsts).append_column("text", pc.binary_join(runs, b"\n"))
+            yield chunks.append_column("line", pc.add(firsts, n_lines))
+            n_lines += len(batch)
+
+    text = F.col("text")
+    located = lines.select(
+        F.col("_metadata.file_path").alias("path"),
+        "_metadata.file_size",
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").cast("binary").alias("text"),
+    )
     return (
-        lines.select(F.col("_metadata").alias("file"), F.monotonically_increasing_id().alias("line_id"), "value")
-        .withColumn("line", F.concat("value", F.lit("\n")))
-        .groupBy(F.col("file.file_path").alias("path"), "file.file_size", chunk.alias("chunk"))
-        .agg(_concat_in_order("line", "line_id").alias("text"))
+        located.mapInArrow(join_lines, "path string, file_size long, block long, text binary, line long")
+        .withColumn("text", F.concat(text.cast("string"), F.lit("\n")))
+        .select("path", "file_size", F.struct("block", "line").alias("chunk"), text)
         .withColumns(
             {
                 "n_bytes": F.octet_length(text),
+                "is_utf8": F.is_valid_utf8(text),
                 "opens_quote": csv_text.ends_inside_quote(text),
                 "keeps_quote": csv_text.ends_inside_quote(F.concat(F.lit('"'), text)),
                 "outlasts_record": F.octet_length(_rest_of_record(text)) < F.octet_length(text),
@@ -122,6 +156,7 @@ def _chunk_states(chunks: DataFrame) -> DataFrame:
     record_start = F.when(~F.col("begins_inside") | F.col("outlasts_record"), F.col("chunk"))
     # The lines are one byte longer than the file if its last had no LF, less three if the reader dropped a BOM.
     has_added_line_feed = (F.sum("n_bytes").over(whole) - F.col("file_size")).isin(1, -2)
+    has_added_line_feed &= ~F.col("path").rlike(_COMPRESSED)
     return (
         chunks.withColumn("flips", F.count_if(opens & ~keeps).over(so_far))
         .withColumn("ends_inside", (F.zeroifnull(settled) + F.col("flips")) % 2 == 1)
@@ -139,48 +174,60 @@ def _chunk_states(chunks: DataFrame) -> DataFrame:
 
 
 def _whole_records(chunks: DataFrame) -> DataFrame:
-    """Hand the head of each chunk to the chunk whose last record it completes. The other chunks stay where they are."""
-    text, begins_inside = F.col("text"), F.col("begins_inside")
-    placed = lookup(chunks, _chunk_states(chunks), ["path", "chunk"])
-    placed = placed.withColumn("text", F.when(F.col("has_surplus"), F.left(text, F.length(text) - 1)).otherwise(text))
-    cuts_record = begins_inside | F.col("ends_inside")
-    head = F.coalesce(_rest_of_record(text), text)
-    # A quote that never closes would pull the rest of the file into one piece. Its opening is enough to report it.
-    head_owner = F.when(begins_inside, F.nullif("continues", "never_closed"))
+    """Bodies of whole records. Only a record that crosses from one chunk into the next is moved, to become a piece.
+
+    A chunk that is no UTF-8 is left uncut, so that its fault is sure to be seen.
+    """
+    text, head_length, body_length = F.col("text"), F.col("head_length"), F.col("body_length")
+    states = _chunk_states(chunks).where("begins_inside OR ends_inside OR has_surplus")
+    after_head = F.substr(text, head_length + 1)
+    cuts = materialize(
+        Lookup.compute(states, _CHUNK_KEY)
+        .join_rare(chunks.where("is_utf8"))
+        .withColumn("text", F.left(text, F.length(text) - F.col("has_surplus").cast("int")))
+        .withColumn("head", F.when(F.col("begins_inside"), F.coalesce(_rest_of_record(text), text)).otherwise(""))
+        .withColumn("head_length", F.length("head"))
+        .withColumn("body_length", F.when(F.col("ends_inside"), csv_text.complete_records_length(after_head)))
+        .withColumn("body_length", F.coalesce(body_length, F.length(after_head)))
+        .withColumn("tail", F.substr(after_head, body_length + 1))
+        .drop("text")
+    )
+    # A quote that never closes would pull the rest of the file into one piece. Its opening gives the same status.
     fragments = F.array(
-        F.struct(head_owner.alias("piece"), F.left(text, "head_length").alias("fragment")),
-        F.struct(F.col("chunk").alias("piece"), F.substr(text, F.col("head_length") + 1).alias("fragment")),
+        F.struct(F.nullif("continues", "never_closed").alias("owner"), F.col("head").alias("fragment")),
+        F.struct(F.col("chunk").alias("owner"), F.col("tail").alias("fragment")),
+    )
+    crossing = (
+        cuts.select("path", "chunk", F.inline(fragments))
+        .where(F.col("owner").isNotNull() & (F.col("fragment") != ""))
+        .groupBy("path", F.struct(F.col("owner").alias("chunk"), F.lit(True).alias("is_tail")).alias("piece"))
+        .agg(F.concat_ws("", F.sort_array(F.collect_list(F.struct("chunk", "fragment")))["fragment"]).alias("body"))
     )
-    mended = (
-        placed.where(cuts_record)
-        .withColumn("head_length", F.when(begins_inside, F.length(head)).otherwise(0))
-        .select("path", "chunk", F.inline(fragments))
-        .where(F.col("piece").isNotNull())
-        .groupBy("path", "piece")
-        .agg(_concat_in_order("fragment", "chunk").alias("body"))
+    borders = Lookup.of_stored(cuts.select(*_CHUNK_KEY, head_length, body_length), _CHUNK_KEY)
+    return crossing.union(
+        borders.join_rare(chunks, "left").select(
+            "path",
+            F.struct("chunk", F.lit(False).alias("is_tail")),
+            F.coalesce(F.substr(text, head_length + 1, body_length), text),
+        )
     )
-    return mended.union(placed.where(~cuts_record).select("path", "chunk", text))
 
 
-def _with_headers(bodies: DataFrame) -> DataFrame:
-    """Put a file's first record before each of its other pieces."""
+def _with_headers(bodies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The bodies with their file's first record put before each later one, and a row for each file."""
     body = F.col("body")
     candidate = F.when(~body.rlike(r"\A(?:\r?\n)*+\z"), F.struct("piece", csv_text.leading_record(body).alias("text")))
-    headers = bodies.groupBy("path").agg(F.min(candidate).alias("header"))
+    headers = Lookup.compute(
+        bodies.select("path", candidate.alias("header")).groupBy("path").agg(F.min("header").alias("header")), ["path"]
+    )
     borrowed_header = F.when(F.col("piece") != F.col("header.piece"), F.col("header.text"))
     # The reader has dropped the file's byte-order mark. A new one keeps the parser from dropping a second.
-    return lookup(bodies, headers, ["path"]).select(
-        "path", F.concat_ws("", F.lit(csv_text.BYTE_ORDER_MARK), borrowed_header, body).alias(TEXT)
-    )
+    text = F.concat_ws("", F.lit(csv_text.BYTE_ORDER_MARK), borrowed_header, body)
+    # Blank lines before the header are no piece, unless the file has nothing else.
+    pieces = headers.join(bodies).where(F.col("header").isNull() | (F.col("piece") >= F.col("header.piece")))
+    return pieces.select("path", text.alias(TEXT)), headers.table
 
 
 def _rest_of_record(text: Column) -> Column:
     """For a text that begins inside a quoted field, its start up to the end of that record; null if it has none."""
     return F.substr(csv_text.leading_record(F.concat(F.lit('"'), text)), F.lit(2))
-
-
-def _concat_in_order(text: str, order: str) -> Column:
-    """The texts of a group joined together. They nearly always arrive in order, and are sorted only if not."""
-    texts, positions = F.collect_list(text), F.collect_list(order)
-    in_order = F.sort_array(F.arrays_zip(positions.alias("position"), texts.alias("text")))["text"]
-    return F.concat_ws("", F.when(positions == F.sort_array(positions), texts).otherwise(in_order))

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
+from wattledger.concurrency import map_concurrently
 from wattledger.functions.columns import column
 from wattledger.operators.run_dates import dates_in
-from wattledger.schema import DECLARATIONS, RUN_DATE
+from wattledger.schema import DECLARATIONS, RUN_DATE, struct_of
 from wattledger.settings import parallel_tasks
 from wattledger.sources.literals import literal_table
 from wattledger.sources.storage import Folder, every_new_file
 
+# Readers skip folders whose names start with an underscore.
+STAGING = "_staged"
+
 
 def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the partitions in which ``rows`` has rows, once all tasks have succeeded, and no others."""
@@ -51,10 +57,10 @@ class DatedFolder:
         return rows.select(*map(column, self.schema.names))
 
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
-        """A stream of the rows of every file that arrives."""
+        """A stream of the rows of every file that arrives, unless it is replaced before it is read."""
         date_last = StructType(sorted(self.schema, key=lambda field: field.name == RUN_DATE))
-        reader = every_new_file(self.spark.readStream.schema(date_last), files_per_batch)
-        return reader.parquet(self.folder.create().path).select(*self.schema.names)
+        reader = self.spark.readStream.schema(date_last).option("ignoreMissingFiles", True)
+        return every_new_file(reader, files_per_batch).parquet(self.folder.create().path).select(*self.schema.names)
 
     def write(self, rows: DataFrame) -> None:
         """Replace whole every date that ``rows`` holds. Columns beyond the declared ones are stored too."""
@@ -67,12 +73,41 @@ class DatedFolder:
         self.write(rows)
         self.write_empty(emptied)
 
-    def write_empty(self, dates: Iterable[date], like: DataFrame | None = None) -> None:
-        """Store each date as one without rows, with the declared columns or those of ``like``."""
-        for day in dates:
-            empty = (self._no_rows() if like is None else like.limit(0)).drop(RUN_DATE)
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows to their dates as new files."""
+        rows.write.mode("append").partitionBy(RUN_DATE).parquet(self.folder.path, compression="snappy")
+
+    def write_empty(self, dates: Iterable[date]) -> None:
+        """Store each date as one with the declared columns and no rows."""
+        empty = self._no_rows().drop(RUN_DATE)
+
+        def store(day: date) -> None:
             empty.write.mode("overwrite").parquet(self._partition(day).path, compression="snappy")
 
+        map_concurrently(self.spark, store, dates)
+
+    @contextmanager
+    def staging(self, rows: DataFrame) -> Iterator[DatedFolder]:
+        """The rows, written where readers of this table do not see them. What is not published is dropped."""
+        with (self.folder / STAGING).child_until_done("rows") as folder:
+            staged = DatedFolder(self.spark, folder.path, rows.schema)
+            staged.append(rows)
+            yield staged
+
+    def publish(self, staged: DatedFolder, dates: Iterable[date] | None = None) -> None:
+        """Make the given dates, or all staged ones, hold what is staged for them, even if that is nothing.
+
+        A new date is moved into place. A stored one is overwritten by Spark, which takes a copy.
+        """
+        filled, stored = set(staged.dates()), set(self.dates())
+        dates = filled if dates is None else set(dates)
+        for day in dates & filled - stored:
+            staged._partition(day).move_to(self._partition(day))
+        if replaced := dates & filled & stored:
+            self.write(staged.read(replaced))
+        if dates - filled:
+            DatedFolder(self.spark, self.folder.path, staged.schema).write_empty(dates - filled)
+
     def _partition(self, day: date) -> Folder:
         return self.folder / f"{RUN_DATE}={day}"
 
@@ -94,4 +129,19 @@ class Lake(DatedFolder):
         partition = self._partition(day)
         if not partition.exists():
             raise FileNotFoundError(f"The lake at {self.folder.path} has no snapshot for {day}.")
-        return self._reader().parquet(partition.path)
+        return self._reader().option("mergeSchema", True).parquet(partition.path)
+
+    def by_layout(
+        self, dates: Iterable[date], names: Collection[str] | None = None
+    ) -> Iterator[tuple[list[date], DataFrame]]:
+        """The stored ones of ``dates`` in groups that really have the same columns, or the same of ``names``.
+
+        Each group comes with its rows. Only the files' footers are read to form the groups.
+        """
+        stored = sorted(set(self.dates()).intersection(dates))
+        groups: dict[tuple, list[date]] = defaultdict(list)
+        for day, snapshot in zip(stored, map_concurrently(self.spark, self.snapshot, stored)):
+            kept = (field for field in snapshot.schema if names is None or field.name in (RUN_DATE, *names))
+            groups[tuple((field.name, field.dataType) for field in kept)].append(day)
+        for layout, days in groups.items():
+            yield days, DatedFolder(self.spark, self.folder.path, struct_of(dict(layout))).read(days)

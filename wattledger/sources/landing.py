@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wattledger.operators.csv_structure import TEXT
 from wattledger.schema import DELIVERY, RUN_DATE
-from wattledger.sources.csv_files import CsvFiles
+from wattledger.sources.csv_files import WHOLE_FILE_BYTES, CsvFiles
 from wattledger.sources.storage import Folder, every_new_file
 
 _DATE_IN_PATH = rf".*/{RUN_DATE}=([0-9-]+)/{DELIVERY}="
@@ -28,10 +28,11 @@ _WITHOUT_CHECKSUM_FILES = {
 
 
 class LandingZone:
-    """A folder of deliveries."""
+    """A folder of deliveries. A file over ``whole_file_bytes`` is parsed by many tasks, with the same result."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
         self.spark = spark
+        self.whole_file_bytes = whole_file_bytes
         self.folder = Folder(spark, path)
 
     def dates(self) -> list[date]:
@@ -49,7 +50,8 @@ class LandingZone:
 
     def read(self, deliveries: Mapping[date, int | str]) -> DataFrame:
         """The CSV texts of some deliveries, each with its file's path and run date."""
-        return _with_run_date(CsvFiles(self.spark, [self.delivery_path(*item) for item in deliveries.items()]).texts())
+        paths = [self.delivery_path(*item) for item in deliveries.items()]
+        return _with_run_date(CsvFiles(self.spark, paths, self.whole_file_bytes).texts())
 
     def restore(self, archive: DataFrame) -> None:
         """Write every row of an archive of downloads back as a file of its delivery."""
@@ -60,7 +62,7 @@ class LandingZone:
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
         """A stream with the path and run date of each file that lands. The files are not opened."""
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_LAYOUT).option("recursiveFileLookup", True)
-        return _with_run_date(every_new_file(reader, files_per_batch).load(self.folder.path).select("path"))
+        return _with_run_date(every_new_file(reader, files_per_batch).load(self.folder.create().path).select("path"))
 
 
 def _with_run_date(files: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -54,6 +54,28 @@ class Folder:
         prefix = f"{column}="
         return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
 
+    def extent(self) -> str:
+        """The numbers of files, folders and bytes under this path, as one text."""
+        summary = self._file_system.getContentSummary(self._hadoop_path)
+        return f"{summary.getFileCount()} files, {summary.getDirectoryCount()} folders, {summary.getLength()} bytes"
+
+    def read_text(self) -> str:
+        """The content of a small file; empty if there is none."""
+        if not self.exists():
+            return ""
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Make this a small file with the given content."""
+        with closing(self._file_system.create(self._hadoop_path, True)) as stream:
+            stream.write(text.encode())
+
+    def move_to(self, target: Folder) -> None:
+        """Give the folder another name, which must be free, on the same file system."""
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"Could not move {self.path} to {target.path}.")
+
     def unique_child(self, label: str) -> Folder:
         """A path in this folder that nothing else uses."""
         return self / f"{label}-{uuid.uuid4().hex}"
@@ -72,7 +94,7 @@ class Folder:
         child._file_system.delete(child._hadoop_path, True)
 
 
-def every_new_file(reader: DataStreamReader, files_per_batch: int | None) -> DataStreamReader:
+def every_new_file(reader: DataStreamReader, files_per_batch: int | None = None) -> DataStreamReader:
     """Make a file stream take every file it has not seen; by default it skips those stamped a week too early."""
     reader = reader.option("maxFileAge", "36500d")
     return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
