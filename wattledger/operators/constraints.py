@@ -44,13 +44,18 @@ def conform(rows: DataFrame, table: TableSpec, columns: Sequence[str] | None = N
     return rows.select(*(F.col(name).try_cast(table.schema[name].dataType).alias(name) for name in names))
 
 
+def touched_dates(table: TableSpec) -> Column:
+    """An aggregate for the run dates of some rows of the table; none if the table is not kept by date."""
+    return F.collect_set(RUN_DATE if table.is_dated else F.lit(None).cast("date"))
+
+
 def require_loadable(rows: DataFrame, table: TableSpec, columns: Sequence[str] | None = None) -> list[date]:
     """Raise :class:`ConstraintViolation` unless every row fits and no key repeats; return the rows' run dates."""
     checks = {f"{kind} in {name}": broken for (kind, name), broken in violations(table, columns).items()}
     per_key = rows.groupBy(*table.keys).agg(
         first_label({**{k: F.bool_or(v) for k, v in checks.items()}, "repeated_key": F.count("*") > 1}).alias("problem")
     )
-    problems, dates = per_key.agg(F.collect_set("problem"), F.collect_set(RUN_DATE)).first()
+    problems, dates = per_key.agg(F.collect_set("problem"), touched_dates(table)).first()
     if problems:
         raise ConstraintViolation(f"Nothing was written to {table.name}: {', '.join(sorted(problems))}.")
     return sorted(dates)

@@ -82,6 +82,11 @@ class TableSpec:
         """The columns that are not part of the key."""
         return tuple(name for name in self.schema.names if name not in self.keys)
 
+    @property
+    def is_dated(self) -> bool:
+        """Whether the run date is part of the key, so that the table can be stored and read date by date."""
+        return RUN_DATE in self.keys
+
     def widened(self) -> TableSpec:
         """The same table with 64-bit counts and 30-digit figures, for totals that outgrow the usual types."""
 

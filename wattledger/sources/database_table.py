@@ -12,6 +12,7 @@ from contextlib import closing, contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import TimestampNTZType
 
 from wattledger.operators.run_dates import dates_in, on_dates
 from wattledger.schema import RUN_DATE, TableSpec
@@ -36,43 +37,45 @@ class DatabaseTable(KeyedTable):
     ):
         super().__init__(spark, spec)
         self._url = url
-        self._dialect = dialect_for(url, spec)
-        self._properties = {"driver": self._dialect.jdbc_class, **(properties or {})}
+        self.dialect = dialect_for(url, spec)
+        self._properties = {"driver": self.dialect.jdbc_class, **(properties or {})}
         self._max_connections = max_connections
 
     def create(self) -> None:
         """Create the table with its constraints, unless it exists."""
         with self._connect() as connection:
             if not _exists(connection, self.spec.name):
-                _execute(connection, self._dialect.create_table(self.spec.name))
+                _execute(connection, self.dialect.create_table(self.spec.name))
 
-    def create_view(self, name: str, query: str) -> None:
-        """Create the table and a view over it, unless they exist. In ``query``, ``{table}`` stands for the table."""
+    def replace_view(self, name: str, query: str) -> None:
+        """Create the table unless it exists, and define a view anew in one transaction."""
         self.create()
-        with self._connect() as connection:
-            if not _exists(connection, name):
-                definition = query.format(table=identifier(self.spec.name))
-                _execute(connection, f"CREATE VIEW {identifier(name)} AS {definition}")
+        with self._transaction() as connection:
+            if _exists(connection, name):
+                _execute(connection, f"DROP VIEW {identifier(name)}")
+            _execute(connection, f"CREATE VIEW {identifier(name)} AS {query}")
+
+    def read_view(self, name: str) -> DataFrame:
+        """The rows of a small view in the table's database."""
+        return self.spark.read.jdbc(self._url, identifier(name), properties=self._properties)
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """The stored rows of the given dates, or of all, fetched in parallel by ranges of dates."""
+        """The stored rows of the given dates, or of all. Even one date is fetched over all connections."""
         self.create()
-        table, run_date = identifier(self.spec.name), identifier(RUN_DATE)
-        first, last = self._load(query=f"SELECT MIN({run_date}) AS lo, MAX({run_date}) AS hi FROM {table}").first()
-        ranges = {
-            "partitionColumn": RUN_DATE,
-            "lowerBound": str(first),
-            "upperBound": str(last),
-            "numPartitions": self._max_connections,
-        }
-        rows = self._load(dbtable=table, fetchsize=10_000, **(ranges if first else {})).select(*self.spec.schema.names)
-        return rows if dates is None else on_dates(rows, dates)
+        share = f"ABS(MOD({self.dialect.key_number()}, {self._max_connections}))"
+        shares = [f"{share} = {number}" for number in range(self._max_connections)]
+        has_local_times = any(isinstance(field.dataType, TimestampNTZType) for field in self.spec.schema)
+        reader = self.spark.read.options(fetchsize=10_000, preferTimestampNTZ=has_local_times)
+        rows = reader.jdbc(self._url, identifier(self.spec.name), predicates=shares, properties=self._properties)
+        rows = rows.select(*self.spec.schema.names)
+        return on_dates(rows, dates) if dates is not None and self.spec.is_dated else rows
 
     def restore(self, export: DataFrame, dates: Iterable[date] = ()) -> None:
-        days = ", ".join(f"'{day.isoformat()}'" for day in sorted({*dates, *dates_in(export)}))
-        if days:
-            clearing = f"DELETE FROM {identifier(self.spec.name)} WHERE {identifier(RUN_DATE)} IN ({days})"
+        clearing = f"DELETE FROM {identifier(self.spec.name)}"
+        if not self.spec.is_dated:
             self._merge_after([clearing], export, self.spec.values)
+        elif days := ", ".join(f"'{day.isoformat()}'" for day in sorted({*dates, *dates_in(export)})):
+            self._merge_after([f"{clearing} WHERE {identifier(RUN_DATE)} IN ({days})"], export, self.spec.values)
 
     def _merge(self, rows: DataFrame, dates: Collection[date], columns: Sequence[str]) -> None:
         self._merge_after([], rows, columns)
@@ -83,12 +86,9 @@ class DatabaseTable(KeyedTable):
             writer = rows.repartition(self._max_connections, *self.spec.keys).write.option("batchsize", 10_000)
             writer.jdbc(self._url, identifier(incoming), properties=self._properties)
             with self._transaction() as connection:
-                for statement in (*statements, *self._dialect.merge(self.spec.name, incoming, spare, columns)):
+                for statement in (*statements, *self.dialect.merge(self.spec.name, incoming, spare, columns)):
                     _execute(connection, statement)
 
-    def _load(self, **options) -> DataFrame:
-        return self.spark.read.format("jdbc").options(url=self._url, **self._properties, **options).load()
-
     def _connect(self):
         # Java finds a JDBC class that was added with --jars only once Spark has registered it.
         registry = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry

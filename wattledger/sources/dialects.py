@@ -3,12 +3,25 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, DecimalType, StringType
 
 from wattledger.schema import TableSpec
 
+# Spark's types by their names in standard SQL.
+_STANDARD_TYPES = {
+    "boolean": "BOOLEAN",
+    "tinyint": "SMALLINT",
+    "smallint": "SMALLINT",
+    "int": "INTEGER",
+    "bigint": "BIGINT",
+    "float": "REAL",
+    "double": "DOUBLE PRECISION",
+    "date": "DATE",
+    "timestamp_ntz": "TIMESTAMP",
+}
+
 
 def identifier(name: str) -> str:
     """``name`` in the double quotes of standard SQL."""
@@ -24,12 +37,30 @@ class Dialect(ABC):
 
     jdbc_class: str
     units_per_character = 1
+    own_types: Mapping[str, str]
 
     def __init__(self, spec: TableSpec):
         self.spec = spec
         self.keys = list(spec.keys)
-        text = f"VARCHAR({self.units_per_character * spec.max_text_length})"
-        self.types = {f.name: text if f.dataType == StringType() else f.dataType.simpleString() for f in spec.schema}
+        self.types = {field.name: self._sql_type(field.dataType) for field in spec.schema}
+
+    def _sql_type(self, data_type: DataType) -> str:
+        if isinstance(data_type, DecimalType):
+            return f"NUMERIC({data_type.precision}, {data_type.scale})"
+        if isinstance(data_type, StringType) and self.spec.max_text_length is not None:
+            return f"VARCHAR({self.units_per_character * self.spec.max_text_length})"
+        known = {**_STANDARD_TYPES, **self.own_types}
+        if data_type.simpleString() not in known:
+            raise ValueError(f"A database table cannot hold a column of type {data_type.simpleString()}.")
+        return known[data_type.simpleString()]
+
+    @abstractmethod
+    def by_code_point(self, name: str) -> str:
+        """An expression that orders a text column by its characters alone, whatever the database's collation."""
+
+    @abstractmethod
+    def key_number(self) -> str:
+        """An integer expression that varies with the whole key, for dealing rows to readers."""
 
     def create_table(self, table: str) -> str:
         """The statement that creates the table with its constraints."""
@@ -52,6 +83,13 @@ class PostgresDialect(Dialect):
     """PostgreSQL."""
 
     jdbc_class = "org.postgresql.Driver"
+    own_types = {"string": "TEXT", "timestamp": "TIMESTAMP WITH TIME ZONE"}
+
+    def by_code_point(self, name: str) -> str:
+        return f'{identifier(name)} COLLATE "C"'
+
+    def key_number(self) -> str:
+        return f"HASHTEXT(CONCAT({_identifiers(self.keys)}))"
 
     def merge(self, table: str, incoming: str, spare: str, columns: Sequence[str]) -> list[str]:
         names = _identifiers([*self.keys, *columns])
@@ -71,12 +109,21 @@ class DerbyDialect(Dialect):
 
     jdbc_class = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
     units_per_character = 2
+    own_types = {"string": "VARCHAR(32672)", "timestamp": "TIMESTAMP"}
 
     def __init__(self, spec: TableSpec):
         super().__init__(spec)
         self._lengths = {f"{key}_length": key for key in spec.keys if spec.schema[key].dataType == StringType()}
         self.keys += self._lengths
-        self.types |= dict.fromkeys(self._lengths, "int")
+        self.types |= dict.fromkeys(self._lengths, "INTEGER")
+
+    def by_code_point(self, name: str) -> str:
+        # The terminator keeps Derby from padding the shorter text with spaces.
+        return f"{identifier(name)} || '\0'"
+
+    def key_number(self) -> str:
+        numbers = {"DATE": "DAY({})", "SMALLINT": "{}", "INTEGER": "MOD({}, 9973)", "BIGINT": "MOD({}, 9973)"}
+        return " + ".join(numbers.get(self.types[key], "0").format(identifier(key)) for key in self.keys)
 
     def merge(self, table: str, incoming: str, spare: str, columns: Sequence[str]) -> list[str]:
         values = {name: f"CAST({identifier(name)} AS {self.types[name]})" for name in (*self.spec.keys, *columns)}

@@ -7,15 +7,14 @@ from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wattledger.operators.constraints import conform, require_loadable
-from wattledger.schema import RUN_DATE, TableSpec
+from wattledger.operators.constraints import conform, require_loadable, touched_dates
+from wattledger.schema import TableSpec
 from wattledger.sources.scratch import materialize_and_measure
 
 
 class KeyedTable(ABC):
-    """A table with the layout and constraints of ``spec``, whose key includes the run date."""
+    """A table with the layout and constraints of ``spec``. One whose key has no run date is read and restored whole."""
 
     def __init__(self, spark: SparkSession, spec: TableSpec):
         self.spark = spark
@@ -38,12 +37,12 @@ class KeyedTable(ABC):
 
     def upsert_valid(self, rows: DataFrame, columns: Sequence[str] | None = None) -> None:
         """:meth:`upsert` for rows that meet the constraints by construction. They are computed only once."""
-        stored, measured = materialize_and_measure(rows, dates=F.collect_set(RUN_DATE))
+        stored, measured = materialize_and_measure(rows, dates=touched_dates(self.spec))
         self.upsert_checked(stored, measured["dates"], columns)
 
     def upsert_checked(self, rows: DataFrame, dates: Collection[date], columns: Sequence[str] | None = None) -> None:
         """:meth:`upsert` for rows that are known to meet the constraints and to have exactly the given dates."""
-        if dates:
+        if dates or not self.spec.is_dated:
             self._merge(conform(rows, self.spec, columns), dates, columns or self.spec.values)
 
     @abstractmethod

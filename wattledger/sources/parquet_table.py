@@ -1,4 +1,4 @@
-"""A keyed table on plain Parquet, partitioned by run date."""
+"""A keyed table on plain Parquet, partitioned by run date if that is part of its key."""
 
 from __future__ import annotations
 
@@ -8,38 +8,49 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators.upsert import upsert_columns
-from wattledger.schema import TableSpec
+from wattledger.schema import RUN_DATE, TableSpec
 from wattledger.sources.keyed_table import KeyedTable
-from wattledger.sources.lake import DatedFolder, in_date_ranges
+from wattledger.sources.lake import STAGING, DatedFolder, in_date_ranges
+from wattledger.sources.literals import literal_table
 from wattledger.sources.storage import Folder
 
 _COMPLETE = "_complete"
 _PUBLISHED = "_published"
+_UNDATED_ROWS = "rows"
 
 
 class ParquetTable(KeyedTable):
-    """An upsert rewrites only the partitions of the dates that it touches.
+    """An upsert rewrites only the partitions of the dates that it touches, or all of a table without dates.
 
     Swapping partitions is not atomic, so their new content is first staged in the table's
-    ``_staged`` folder. If an upsert stops during the swap, the next read or write finishes it from
-    there, and no stored row is lost. Only one job may use a table in this way at a time; other
-    readers go through the catalog or read the Parquet files.
+    ``_staged`` folder. If an upsert stops during the swap, reads take its dates from there and the
+    next write finishes it, so no stored row is lost. Only one job may write to a table at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, catalog_name: str | None = None):
         super().__init__(spark, spec)
         self.path = path
         self.catalog_name = catalog_name
-        self._partitions = DatedFolder(spark, path, spec.schema)
-        self._staging = Folder(spark, path) / "_staged"
+        self._folder = Folder(spark, path)
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        self._finish_interrupted_upsert()
-        return self._partitions.read(dates)
+        pending = self._interrupted_upsert()
+        if not self.spec.is_dated:
+            return self._undated_rows(pending or self._folder)
+        stored = self._partitions(self._folder)
+        if pending is None:
+            return stored.read(dates)
+        staged = self._partitions(pending)
+        wanted = {*stored.dates(), *staged.dates()} if dates is None else set(dates)
+        return stored.read(wanted.difference(staged.dates())).union(staged.read(wanted))
 
     def restore(self, export: DataFrame, dates: Iterable[date] = ()) -> None:
         self._finish_interrupted_upsert()
-        self._publish(export, dates)
+        if self.spec.is_dated:
+            self._partitions(self._folder).replace(in_date_ranges(export, *self.spec.keys), dates)
+            self.sync_catalog()
+        else:
+            self._stage_and_publish(export)
 
     def sync_catalog(self) -> None:
         """Tell the catalog, if the table is registered there, about new partitions and files."""
@@ -47,21 +58,39 @@ class ParquetTable(KeyedTable):
             self.spark.catalog.recoverPartitions(self.catalog_name)
 
     def _merge(self, rows: DataFrame, dates: Collection[date], columns: Sequence[str]) -> None:
-        merged = upsert_columns(self.read(dates), rows, self.spec.keys, columns)
-        with self._staging.child_until_done("upsert") as staged:
-            merged.write.parquet((staged / "rows").path)
+        self._finish_interrupted_upsert()
+        self._stage_and_publish(upsert_columns(self.read(dates), rows, self.spec.keys, columns))
+
+    def _stage_and_publish(self, rows: DataFrame) -> None:
+        with (self._folder / STAGING).child_until_done("upsert") as staged:
+            if self.spec.is_dated:
+                self._partitions(staged).append(rows.hint("rebalance", RUN_DATE))
+            else:
+                rows.write.parquet((staged / _UNDATED_ROWS).path)
             (staged / _COMPLETE).create()
-            self._publish_staged(staged)
+            self._publish(staged)
+
+    def _publish(self, staged: Folder) -> None:
+        if self.spec.is_dated:
+            self._partitions(self._folder).publish(self._partitions(staged))
+            self.sync_catalog()
+        else:
+            self._undated_rows(staged).write.mode("overwrite").parquet((self._folder / _UNDATED_ROWS).path)
+        (staged / _PUBLISHED).create()
+
+    def _interrupted_upsert(self) -> Folder | None:
+        """Every write first finishes the one before it, so there is at most one."""
+        attempts = (self._folder / STAGING / name for name in (self._folder / STAGING).names())
+        return next((f for f in attempts if (f / _COMPLETE).exists() and not (f / _PUBLISHED).exists()), None)
 
     def _finish_interrupted_upsert(self) -> None:
-        for staged in (self._staging / name for name in self._staging.names()):
-            if (staged / _COMPLETE).exists() and not (staged / _PUBLISHED).exists():
-                self._publish_staged(staged)
+        if pending := self._interrupted_upsert():
+            self._publish(pending)
 
-    def _publish_staged(self, staged: Folder) -> None:
-        self._publish(self.spark.read.schema(self.spec.schema).parquet((staged / "rows").path))
-        (staged / _PUBLISHED).create()
+    def _partitions(self, folder: Folder) -> DatedFolder:
+        return DatedFolder(self.spark, folder.path, self.spec.schema)
 
-    def _publish(self, rows: DataFrame, dates: Iterable[date] = ()) -> None:
-        self._partitions.replace(in_date_ranges(rows, *self.spec.keys), dates)
-        self.sync_catalog()
+    def _undated_rows(self, folder: Folder) -> DataFrame:
+        if not (folder / _UNDATED_ROWS).exists():
+            return literal_table(self.spark, [], self.spec.schema)
+        return self.spark.read.schema(self.spec.schema).parquet((folder / _UNDATED_ROWS).path)

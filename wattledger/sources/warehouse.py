@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
 from wattledger.functions.columns import quoted
-from wattledger.schema import CATEGORY_TABLE, RUN_DATE, SUMMARY_TABLE, TableSpec
+from wattledger.schema import CATEGORY_TABLE, RUN_DATE, STORED_CATEGORY, SUMMARY_TABLE, TableSpec
 from wattledger.sources.database_table import DatabaseTable
+from wattledger.sources.dialects import identifier
 from wattledger.sources.keyed_table import KeyedTable
 from wattledger.sources.parquet_table import ParquetTable
 from wattledger.sources.storage import Folder
@@ -21,10 +22,19 @@ _TOP_CONSUMERS = """
     SELECT "activity_category", "avg_consumption_m2", "nb_declarations", "total_consumption"
     FROM {table}
     WHERE "date_execution" = (SELECT MAX("date_execution") FROM {table})
-    ORDER BY "avg_consumption_m2" DESC NULLS FIRST, "activity_category"
+    ORDER BY "avg_consumption_m2" DESC NULLS FIRST, {label_order}
 """
 
 
+@dataclass(frozen=True)
+class ObjectNames:
+    """What the two tables and the view are called in a database."""
+
+    category: str = CATEGORY_TABLE.name
+    summary: str = SUMMARY_TABLE.name
+    view: str = TOP_CONSUMERS_VIEW
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The two tables that the jobs load, on Parquet or in a database.
@@ -49,10 +59,16 @@ class Warehouse:
 
     @classmethod
     def in_database(
-        cls, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, wide: bool = False
+        cls,
+        spark: SparkSession,
+        url: str,
+        properties: Mapping[str, str] | None = None,
+        wide: bool = False,
+        names: ObjectNames = ObjectNames(),
     ) -> Warehouse:
         """The warehouse in the database at a JDBC address."""
-        return cls(*(DatabaseTable(spark, url, spec, properties) for spec in _specs(wide)))
+        specs = (replace(spec, name=name) for spec, name in zip(_specs(wide), (names.category, names.summary)))
+        return cls(*(DatabaseTable(spark, url, spec, properties) for spec in specs))
 
 
 def init_warehouse(spark: SparkSession, path: str, namespace: str, wide: bool = False) -> Warehouse:
@@ -73,18 +89,25 @@ def init_warehouse(spark: SparkSession, path: str, namespace: str, wide: bool =
             args={"path": table.path},
         )
         table.sync_catalog()
-    ranking = _TOP_CONSUMERS.replace('"', "`").format(table=warehouse.category.catalog_name)
+    in_backticks = _TOP_CONSUMERS.replace('"', "`")
+    ranking = in_backticks.format(table=warehouse.category.catalog_name, label_order=STORED_CATEGORY)
     spark.sql(f"CREATE OR REPLACE VIEW {catalog_name(namespace, TOP_CONSUMERS_VIEW)} AS {ranking} LIMIT 5")
     return warehouse
 
 
 def init_database_warehouse(
-    spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, wide: bool = False
+    spark: SparkSession,
+    url: str,
+    properties: Mapping[str, str] | None = None,
+    wide: bool = False,
+    names: ObjectNames = ObjectNames(),
 ) -> Warehouse:
-    """Create, where they are absent, the same two tables and the same view in a database."""
-    warehouse = Warehouse.in_database(spark, url, properties, wide)
+    """Set the same warehouse up in a database: both tables if they are absent, and the view anew."""
+    warehouse = Warehouse.in_database(spark, url, properties, wide, names)
     warehouse.summary.create()
-    warehouse.category.create_view(TOP_CONSUMERS_VIEW, f"{_TOP_CONSUMERS} FETCH FIRST 5 ROWS ONLY")
+    label_order = warehouse.category.dialect.by_code_point(STORED_CATEGORY)
+    ranking = _TOP_CONSUMERS.format(table=identifier(names.category), label_order=label_order)
+    warehouse.category.replace_view(names.view, f"{ranking} FETCH FIRST 5 ROWS ONLY")
     return warehouse
 
 
