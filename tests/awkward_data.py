@@ -15,6 +15,7 @@ LAYOUTS = {
     "source_files": schema.SOURCE_FILES,
     "category_history": schema.CATEGORY_TABLE.schema,
     "summary_history": schema.SUMMARY_TABLE.schema,
+    "source_downloads": schema.SOURCE_FILES,
     "category_updates": schema.CATEGORY_UPDATES,
     "stage_log": schema.STAGE_LOG,
     "quality_specs": schema.QUALITY_SPECS,
@@ -41,6 +42,7 @@ def write_awkward_tables(folder: Path) -> None:
     rows = {
         "declarations": _declarations(draw),
         "source_files": _source_files(),
+        "source_downloads": _source_files(),
         "category_history": _category_history(draw),
         "summary_history": [
             (day, draw.choice([1, None]), Decimal("10.00"), None, draw.choice(["a", None]), 3, Decimal("0.5"), 7)

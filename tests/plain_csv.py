@@ -86,18 +86,18 @@ def narrowest_type(values: list[str], n_records: int) -> str:
     return "boolean" if all(value.lower() in ("true", "false") for value in values) else "string"
 
 
-def archive(data_dir):
-    rows = pq.read_table(f"{data_dir}/source_files.parquet").to_pylist()
+def archive(data_dir, name="source_files"):
+    rows = pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
     return [(row, read_plainly(row["csv_text"])) for row in rows]
 
 
-def deliveries(data_dir):
+def deliveries(data_dir, name="source_files"):
     grouped = defaultdict(list)
-    for row, file in archive(data_dir):
+    for row, file in archive(data_dir, name):
         grouped[row["date_execution"], row["delivery_no"]].append(file)
     return dict(sorted(grouped.items()))
 
 
-def accepted_dates(data_dir):
-    current = {day: files for (day, _), files in deliveries(data_dir).items()}
+def accepted_dates(data_dir, name="source_files"):
+    current = {day: files for (day, _), files in deliveries(data_dir, name).items()}
     return {day: files for day, files in current.items() if all(file.status == "ok" for file in files)}

@@ -65,6 +65,24 @@ def test_the_maintenance_commands_one_after_the_other(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "screened" / "destination=clean")).count() == 3
 
 
+def test_every_refused_batch_is_reported(spark, run, tmp_path):
+    updates = [(n, n, datetime(2025, 3, 3), DAY_1, None, *[1.0] * 5) for n in range(25)]
+    write_table(tmp_path / "updates" / "1.parquet", updates, CATEGORY_UPDATES)
+    status, refused = run("apply-updates @updates @warehouse")
+    assert (status, sorted(batch["batch_id"] for batch in refused)) == (1, list(range(25)))
+    assert run("apply-updates @updates @warehouse @refused") == (1, [])
+    assert spark.read.parquet(str(tmp_path / "refused")).count() == 25
+
+
+def test_the_jobs_take_their_own_column_lists(run):
+    rules = "--critical site_id --numeric puissance --date-columns date_releve --date-format guess --threshold 0.8"
+    status, (day,) = run(f"daily {DAY_2} @landing @lake @warehouse @reports {rules}")
+    assert (status, day["valid_rows"]) == (0, 10)
+    status, checks = run(f"check {DAY_1} {DAY_2} @lake {rules}")
+    found = [(check["status"], check["skipped_columns"]) for check in checks]
+    assert (status, found) == (1, [("no_snapshot", None), ("passed", ["puissance"])])
+
+
 def test_the_gate_on_a_csv_file(run, tmp_path):
     command = f"gate {tmp_path}/landing/date_execution={DAY_2} --csv --critical"
     assert run(f"{command} site_id")[0] == 0

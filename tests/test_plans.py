@@ -8,12 +8,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import DAY_1, DAY_2, HEADER, deliver
+from wattledger.operators.joins import Lookup
 from wattledger.operators.run_dates import on_dates
 from wattledger.queries.catalog import all_queries
 from wattledger.settings import MAX_GROUP_ROWS, max_group_rows, shuffle_partitions, unless_set
-from wattledger.sources import scratch
+from wattledger.sources import scratch, tables
 from wattledger.sources.landing import LandingZone
 
 # The queries that build one lazy plan, and how many shuffles each needs.
@@ -83,6 +85,27 @@ def test_a_filter_on_the_run_date_spares_the_files_of_other_deliveries(spark, tm
     assert scan.metrics().apply("numFiles").value() == 2
 
 
+@pytest.mark.parametrize(("name", "most_scans"), [("row_validity", 3), ("intensity_outliers", 4)])
+def test_large_data_is_scanned_only_a_few_times(spark, sample_dir, as_if_large, monkeypatch, name, most_scans):
+    rows, n_read = tables.declarations(spark, sample_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(tables, "declarations", lambda *_: rows.mapInArrow(counted, rows.schema))
+    all_queries()[name](spark, sample_dir).write.format("noop").mode("overwrite").save()
+    assert n_read.value <= most_scans * rows.count()
+
+
+def test_a_small_part_of_a_large_lookup_is_still_broadcast(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    feature = F.when(F.col("id") < 5, "bin").otherwise("text").alias("feature")
+    whole = Lookup.compute(spark.range(1000).select(feature, "id"), ["feature", "id"])
+    assert [whole.part("feature", name).is_small for name in ("bin", "text")] == [True, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):

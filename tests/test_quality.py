@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.builders import DAY_1, DAY_2, NAN, WORKED_EXAMPLE, declaration, distinct_declarations, table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, duckdb_over
 from wattledger.operators.quality import (
     DECLARATION_RULES,
     BadSpec,
@@ -29,6 +29,7 @@ from wattledger.operators.quality_specs import verdicts_by_spec
 from wattledger.operators.reading_dates import guess_date_format, with_guessed_formats
 from wattledger.plans.screening import ScreenedTables, check_snapshot
 from wattledger.queries.quality import date_rule_guessed_format, quality_gate_by_spec
+from wattledger.queries.shared_sql import IS_REAL_DATE
 from wattledger.schema import CATEGORY, COUNT, CRITICAL, QUALITY_SPECS, READING_DATE, RUN_DATE, SITE, SURFACE, YEAR
 from wattledger.sources.lake import Lake
 
@@ -124,11 +125,13 @@ def test_stored_settings_against_a_count_in_pandas(spark, sample_dir):
     found = {(r.spec_name, r[RUN_DATE]): r.valid_rows for r in quality_gate_by_spec(spark, sample_dir).collect()}
     settings = pq.read_table(f"{sample_dir}/quality_specs.parquet").to_pylist()
     assert len(found) == len(settings) * rows[RUN_DATE].nunique()
+    has_date = duckdb_over(sample_dir).execute(f"SELECT {IS_REAL_DATE} FROM declarations").df().iloc[:, 0]
     for setting in settings:
         critical, numeric = setting["critical_columns"], rows.columns.intersection(setting["numeric_columns"] or [])
-        if critical and set(critical) <= set(rows) and READING_DATE not in (setting["date_columns"] or []):
+        if critical and set(critical) <= set(rows):
             is_alone = rows.groupby([RUN_DATE, *critical])[RUN_DATE].transform("size") == 1
-            expected = (is_alone & rows[numeric].ge(0).all(axis=1)).groupby(rows[RUN_DATE]).sum()
+            is_dated = has_date | (READING_DATE not in (setting["date_columns"] or []))
+            expected = (is_alone & is_dated & rows[numeric].ge(0).all(axis=1)).groupby(rows[RUN_DATE]).sum()
             assert {day: found[setting["spec_name"], day] for day in expected.index} == expected.to_dict()
 
 

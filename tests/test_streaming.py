@@ -15,6 +15,7 @@ from tests.builders import (
     DAY_1,
     DAY_2,
     DAY_3,
+    DAY_4,
     NAN,
     csv_of,
     data_files,
@@ -26,6 +27,8 @@ from tests.builders import (
 )
 from tests.comparison import assert_same_rows
 from tests.plain_csv import deliveries
+from wattledger.operators.kpi import category_kpis, category_sums
+from wattledger.operators.quality import DECLARATION_RULES, quality_verdicts
 from wattledger.plans.backfill import backfill
 from wattledger.queries.streams import stream_extract_snapshots
 from wattledger.schema import CATEGORY_UPDATES, DECLARATIONS, RUN_DATE, SITE, STAGE_LOG, STORED_CATEGORY
@@ -43,7 +46,7 @@ from wattledger.streaming.updates import apply_update_stream, versioned
 
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
-    return Lake(spark, str(tmp_path / "lake"))
+    return Lake(spark, str(tmp_path / "lac gelé"))
 
 
 @pytest.fixture
@@ -132,6 +135,55 @@ def test_an_incremental_run_does_not_undo_what_it_never_loaded(spark, tmp_path,
     assert warehouse.summary.read().first().rows_processed == 7
 
 
+def test_a_rollback_spares_what_others_wrote_and_notices_an_emptied_snapshot(spark, tmp_path, lake, checkpoint):
+    warehouse = Warehouse.on_parquet(spark, str(tmp_path / "warehouse"))
+    arrive(lake, [declaration(day, category=label) for day in (DAY_1, DAY_2, DAY_3) for label in "AB"])
+    load_new_snapshots(lake, warehouse, checkpoint)
+    layout = f"{RUN_DATE} date, {STORED_CATEGORY} string, nb_declarations int"
+    warehouse.category.upsert(table(spark, [(DAY_1, "A", 7), (DAY_1, "Added", 8)], layout), ["nb_declarations"])
+    warehouse.summary.upsert(table(spark, [(DAY_1, 60)], f"{RUN_DATE} date, run_duration_s int"), ["run_duration_s"])
+
+    lake.write(table(spark, [declaration(DAY_1, count=-1), declaration(DAY_3, category="B")]))
+    lake.write_empty([DAY_2])
+    load_new_snapshots(lake, warehouse, checkpoint, settled_before=DAY_4)
+    categories = warehouse.category.read().select(RUN_DATE, STORED_CATEGORY, "nb_declarations")
+    assert_same_rows(categories, [(DAY_1, "A", 7), (DAY_1, "Added", 8), (DAY_3, "B", 1)])
+    summaries = warehouse.summary.read().select(RUN_DATE, "rows_processed", "run_duration_s")
+    assert_same_rows(summaries, [(DAY_1, None, 60), (DAY_3, 1, None)])
+    assert spark.read.parquet(f"{checkpoint}/journal/category_history").isEmpty()
+
+
+def test_a_file_of_zero_bytes_is_noticed_as_a_late_file_and_as_a_replacement(spark, tmp_path, lake, checkpoint):
+    landing = LandingZone(spark, str(tmp_path / "landing"))
+    for day in (DAY_1, DAY_2, DAY_3):
+        deliver(landing, day, {"a.csv": csv_of(distinct_declarations(3))})
+    extract_landed_files(landing, lake, checkpoint)
+    deliver(landing, DAY_1, {"late.csv": ""})
+    deliver(landing, DAY_2, {"a.csv": ""}, number=2)
+    restarted = extract_landed_files(landing, lake, checkpoint)
+    at_once = extract_landed_files(landing, Lake(spark, str(tmp_path / "other")), str(tmp_path / "other-checkpoint"))
+    assert_same_rows(restarted, at_once)
+    expected = [(DAY_1, 1, 2, ["bad_header"]), (DAY_2, 2, 1, ["bad_header"]), (DAY_3, 1, 1, [])]
+    assert_same_rows(restarted.select(restarted.columns[:4]), expected)
+    assert lake.read().count() == 3
+
+
+def test_running_results_follow_dates_that_are_written_anew(spark, tmp_path, lake, checkpoint, as_if_large):
+    def assert_as_in_batch():
+        verdicts = track_quality(lake.watch(files_per_batch=1), str(tmp_path / "verdicts"), checkpoint)
+        assert_same_rows(verdicts, quality_verdicts(lake.read(), DECLARATION_RULES, [RUN_DATE]))
+        figures = track_category_kpis(lake.watch(), str(tmp_path / "kpis"), checkpoint)
+        assert_same_rows(figures, category_kpis(category_sums(lake.read())))
+
+    for start in (0, 2, 4):
+        arrive(lake, distinct_declarations(3, start, category="Old"))
+    arrive(lake, [declaration(DAY_2)])
+    assert_as_in_batch()
+    lake.write(table(spark, distinct_declarations(4)).coalesce(1))
+    lake.write_empty([DAY_2])
+    assert_as_in_batch()
+
+
 def test_the_lake_follows_late_faulty_and_replacing_files(spark, tmp_path, lake, checkpoint, with_replay):
     landing = LandingZone(spark, str(tmp_path / "landing"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from datetime import datetime
 from decimal import Decimal
 
 import duckdb
@@ -13,20 +14,25 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.types import StructType
 
 from tests.builders import DAY_1, DAY_2, DAY_3, INF, NAN, data_files, declaration, table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, duckdb_over
 from wattledger.operators.constraints import ConstraintViolation, conform
 from wattledger.operators.history import latest_top_consumers
 from wattledger.operators.upsert import upsert_by_key, upsert_columns
 from wattledger.plans.load import Indicators, Load, load_whole_dates
+from wattledger.queries.runs_sql import BACKFILL, BACKFILLED_SUMMARIES
 from wattledger.queries.sandbox import Sandbox
-from wattledger.schema import CATEGORY_TABLE, RUN_DATE, STORED_CATEGORY
+from wattledger.queries.warehouse import database_warehouse_refresh
+from wattledger.queries.warehouse_sql import LATEST_TOP_CONSUMERS
+from wattledger.schema import CATEGORY_TABLE, RUN_DATE, STORED_CATEGORY, TableSpec
 from wattledger.sources.database_table import DatabaseTable
 from wattledger.sources.dialects import PostgresDialect
 from wattledger.sources.lake import DatedFolder
 from wattledger.sources.parquet_table import ParquetTable
-from wattledger.sources.warehouse import Warehouse, init_warehouse
+from wattledger.sources.warehouse import ObjectNames, Warehouse, init_database_warehouse, init_warehouse
+from wattledger.streaming.updates import versioned
 
 UNCHECKED = f"{RUN_DATE} date, {STORED_CATEGORY} string, " + ", ".join(f"{n} double" for n in CATEGORY_TABLE.values)
 
@@ -145,8 +151,9 @@ def test_a_write_that_dies_while_swapping_partitions_loses_no_row(spark, tmp_pat
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(DatedFolder, "write", empty_the_date_and_die)
         stored.upsert(figures(spark, (DAY_1, "B", 3)))
-    reopened = ParquetTable(spark, str(tmp_path), CATEGORY_TABLE)
+    reopened, before = ParquetTable(spark, str(tmp_path), CATEGORY_TABLE), data_files(tmp_path)
     assert_same_rows(counts(reopened), [(DAY_1, "A", 1), (DAY_1, "B", 3)])
+    assert data_files(tmp_path) == before
     reopened.upsert(figures(spark, (DAY_1, "B", 4)))
     assert_same_rows(counts(reopened), [(DAY_1, "A", 1), (DAY_1, "B", 4)])
 
@@ -189,6 +196,35 @@ def test_the_postgres_statements_on_duckdb_which_shares_their_syntax():
     assert rows.fetchall() == [("A", None, 5), ("B", 2, 5), ("C", 3, None)]
 
 
+def test_the_postgres_table_has_no_type_names_of_spark():
+    assert '"last_sent_at" TIMESTAMP, "last_update_id" BIGINT' in PostgresDialect(versioned()).create_table("stored")
+
+
+@pytest.mark.parametrize("store", ["parquet", "database"])
+def test_a_table_without_a_run_date(spark, tmp_path, database_url, store):
+    layout = StructType.fromDDL("site bigint, name string, share double, seen timestamp_ntz")
+    spec, noon = TableSpec("sites", layout, ("site",), max_text_length=None), datetime(2025, 3, 1, 12)
+    kind, location = (ParquetTable, str(tmp_path)) if store == "parquet" else (DatabaseTable, database_url)
+    stored = kind(spark, location, spec)
+    stored.upsert(table(spark, [(-1, "a", 0.5, noon), (2**40, "b", None, None)], layout))
+    stored.upsert(table(spark, [(-1, "c", 0.1, None), (3, "d", 0.1, None)], layout), ["name"])
+    assert_same_rows(stored.read(), [(-1, "c", 0.5, noon), (2**40, "b", None, None), (3, "d", None, None)])
+    stored.restore(table(spark, [(4, "e", 1.0, noon)], layout))
+    assert_same_rows(stored.read(), [(4, "e", 1.0, noon)])
+    assert '"name" TEXT, "share" DOUBLE PRECISION' in PostgresDialect(spec).create_table("sites")
+
+
+def test_a_second_database_setup_replaces_the_view_and_keeps_the_rows(spark, database_url):
+    names = ObjectNames("figures", "days", "top five")
+    stored = init_database_warehouse(spark, database_url, names=names).category
+    tied = [(DAY_2, label, 1) for label in ("b", "a ", "a\t", "a", "B", "c")]
+    stored.upsert(figures(spark, (DAY_1, "old", 1, 9.0), *tied))
+    stored.replace_view(names.view, 'SELECT * FROM "figures"')
+    init_database_warehouse(spark, database_url, names=names)
+    assert [row[0] for row in stored.read_view(names.view).collect()] == ["B", "a", "a\t", "a ", "b"]
+    assert stored.read().count() == 7
+
+
 def test_an_unknown_database_is_named_in_the_error(spark):
     with pytest.raises(ValueError, match="mysql"):
         DatabaseTable(spark, "jdbc:mysql://example.invalid/figures", CATEGORY_TABLE)
@@ -210,3 +246,17 @@ def test_the_view_follows_later_loads_and_survives_a_second_setup(spark, tmp_pat
     assert view().collect() == latest_top_consumers(warehouse.category.read()).sort("rank").drop("rank").collect()
     assert spark.table("reporting.category_history").count() == 8
     assert re.search(r"PartitionFilters: \[[^\]]*Subquery", view()._jdf.queryExecution().executedPlan().toString())
+
+
+def test_the_refreshed_database_serves_the_top_five_of_a_backfill(spark, data_dir):
+    database = duckdb_over(data_dir)
+    for name, loaded in (("category_history", BACKFILL), ("summary_history", BACKFILLED_SUMMARIES)):
+        database.execute(f"CREATE TABLE loaded_{name} AS {loaded}")
+        database.execute(f"CREATE OR REPLACE VIEW {name} AS FROM loaded_{name}")
+    expected = f"""
+        SELECT top.*, category_rows, (SELECT count(*) FROM summary_history),
+            date_execution, rows_processed, quality_ratio
+        FROM ({LATEST_TOP_CONSUMERS}) top,
+            (SELECT count(*) AS category_rows, max(date_execution) AS date_execution FROM category_history)
+            LEFT JOIN summary_history USING (date_execution)"""
+    assert_same_rows(database_warehouse_refresh(spark, data_dir), database.execute(expected).fetchall())

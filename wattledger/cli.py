@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wattledger.operators.quality import (
     DECLARATION_RULES,
     DEFAULT_THRESHOLD,
+    GUESS,
     BadSpec,
     MissingColumn,
     QualitySpec,
     explained_verdicts,
-    quality_verdicts,
 )
 from wattledger.operators.reading_dates import with_guessed_formats
 from wattledger.operators.run_dates import on_dates
@@ -28,10 +28,10 @@ from wattledger.plans.backfill import Outcome, backfill, resume_unfinished_runs
 from wattledger.plans.daily import Locations, run_days
 from wattledger.plans.extract import extract_dates, extraction_table
 from wattledger.plans.load import record_run_figures
-from wattledger.plans.screening import ScreenedTables
+from wattledger.plans.screening import ScreenedTables, Status, check_snapshots, check_table
 from wattledger.plans.updates import apply_batches
 from wattledger.queries.catalog import all_queries
-from wattledger.schema import CATEGORY_UPDATES, RUN_DATE, STAGE_LOG
+from wattledger.schema import CATEGORY_UPDATES, STAGE_LOG
 from wattledger.sources.csv_files import MalformedCsv, read_csv
 from wattledger.sources.lake import Lake
 from wattledger.sources.landing import LandingZone
@@ -102,42 +102,54 @@ def _backfill(spark: SparkSession, arguments: Arguments) -> bool:
 def _load_new(spark: SparkSession, arguments: Arguments) -> bool:
     """Gate and load the dates whose snapshots have changed since the last call."""
     lake, warehouse = Lake(spark, arguments.lake), _warehouse(spark, arguments)
-    load_new_snapshots(lake, warehouse, arguments.checkpoint, _declaration_rules(arguments))
+    rules = _declaration_rules(arguments)
+    load_new_snapshots(lake, warehouse, arguments.checkpoint, rules, settled_before=arguments.settled_before)
     return True
 
 
 def _resume(spark: SparkSession, arguments: Arguments) -> bool:
     """Finish, from their snapshots, the runs that the stage log shows as unfinished."""
-    log, snapshots = _stage_log(spark, arguments), Lake(spark, arguments.lake).read()
-    resumed = resume_unfinished_runs(log, snapshots, _warehouse(spark, arguments), _declaration_rules(arguments))
+    log, lake = _stage_log(spark, arguments), Lake(spark, arguments.lake)
+    resumed = resume_unfinished_runs(log, lake, _warehouse(spark, arguments), _declaration_rules(arguments))
     return all(result["outcome"] == Outcome.LOADED for result in _print_rows(resumed))
 
 
 def _record(spark: SparkSession, arguments: Arguments) -> bool:
     """Fill the summary table's quality ratio and run duration for the given run dates, or for all."""
-    snapshots = Lake(spark, arguments.lake).read(arguments.dates or None)
+    lake = Lake(spark, arguments.lake)
+    checks = check_snapshots(lake, arguments.dates or lake.dates(), _declaration_rules(arguments))
     durations = run_durations(_stage_log(spark, arguments))
     record_run_figures(
         _warehouse(spark, arguments).summary,
-        quality_verdicts(snapshots, DECLARATION_RULES, [RUN_DATE]),
+        check_table(spark, checks),
         on_dates(durations, arguments.dates) if arguments.dates else durations,
     )
     return True
 
 
 def _apply_updates(spark: SparkSession, arguments: Arguments) -> bool:
-    """Upsert pending batches of category figures, and show those that are refused."""
+    """Upsert pending batches of category figures, and list all that are refused."""
     updates = spark.read.schema(CATEGORY_UPDATES).parquet(arguments.updates)
     refused = apply_batches(_warehouse(spark, arguments).category, updates)
-    if refused.isEmpty():
-        return True
-    refused.show()
-    return False
+    if arguments.refused:
+        refused.write.mode("append").parquet(arguments.refused)
+    else:
+        for batch in refused.toLocalIterator():
+            _print_row(batch.asDict())
+    return refused.isEmpty()
+
+
+def _check(spark: SparkSession, arguments: Arguments) -> bool:
+    """Apply the quality gate to the stored snapshots of the given run dates, or of all."""
+    lake = Lake(spark, arguments.lake)
+    checks = check_snapshots(lake, arguments.dates or lake.dates(), _declaration_rules(arguments))
+    return all(check["status"] == Status.PASSED for check in _print_rows(check_table(spark, checks)))
 
 
 def _screen(spark: SparkSession, arguments: Arguments) -> bool:
     """Split the snapshots of the given run dates, or of all, into a clean table and a quarantine."""
-    ScreenedTables(spark, arguments.screened).split(Lake(spark, arguments.lake).read(arguments.dates or None))
+    lake, screened = Lake(spark, arguments.lake), ScreenedTables(spark, arguments.screened)
+    screened.split_stored(lake, arguments.dates or lake.dates(), _declaration_rules(arguments))
     return True
 
 
@@ -145,7 +157,7 @@ def _gate(spark: SparkSession, arguments: Arguments) -> bool:
     """Apply the quality gate to any Parquet or CSV table."""
     rows = read_csv(spark, arguments.table) if arguments.csv else spark.read.parquet(arguments.table)
     spec = QualitySpec(arguments.critical, arguments.numeric, arguments.date_columns, arguments.threshold)
-    if arguments.date_format == "guess":
+    if arguments.date_format == GUESS:
         spec = with_guessed_formats(spec, rows)
     elif arguments.date_format:
         spec = replace(spec, date_formats=dict.fromkeys(spec.dates, arguments.date_format))
@@ -196,21 +208,26 @@ def _parser() -> argparse.ArgumentParser:
     load_new = command("load-new", _load_new, "lake", "warehouse", "checkpoint")
     resume = command("resume", _resume, "stage-log", "lake", "warehouse")
     record = command("record", _record, "stage-log", "lake", "warehouse")
-    command("apply-updates", _apply_updates, "updates", "warehouse")
+    apply_updates = command("apply-updates", _apply_updates, "updates", "warehouse")
+    check = command("check", _check, "lake")
     screen = command("screen", _screen, "lake", "screened")
     gate = command("gate", _gate)
     query = command("query", _query, "data")
 
-    for dated in (daily, extract, refill, record, screen):
+    for dated in (daily, extract, refill, record, check, screen):
         dated.add_argument("dates", nargs="+" if dated is daily else "*", type=date.fromisoformat, metavar="YYYY-MM-DD")
-    for gated in (daily, refill, load_new, resume, gate):
+    for gated in (daily, refill, load_new, resume, record, check, screen, gate):
+        gated.add_argument(
+            "--critical", nargs="+", required=gated is gate, help="columns that must be filled and unique together"
+        )
+        gated.add_argument("--numeric", nargs="*", help="columns that must not be negative")
+        gated.add_argument("--date-columns", nargs="*", default=(), help="columns that must hold dates")
+        gated.add_argument("--date-format", help="for dates that are not ISO: a Spark datetime pattern, or 'guess'")
         gated.add_argument("--threshold", type=float, default=DEFAULT_THRESHOLD, help="least share of valid rows")
     gate.add_argument("table", help="file or folder to check")
     gate.add_argument("--csv", action="store_true", help="the table is CSV and not Parquet")
-    gate.add_argument("--critical", nargs="+", required=True, help="columns that must be filled and unique together")
-    gate.add_argument("--numeric", nargs="+", help="columns that must not be negative")
-    gate.add_argument("--date-columns", nargs="+", help="columns that must hold dates")
-    gate.add_argument("--date-format", help="for dates that are not ISO: a Spark datetime pattern, or 'guess'")
+    load_new.add_argument("--settled-before", type=date.fromisoformat, help="loads of earlier dates become final")
+    apply_updates.add_argument("--refused", help="folder to which the refused batches are added, instead of printed")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--output", help="new folder for the result as Parquet")
     return parser
@@ -231,12 +248,23 @@ def _credentials() -> dict[str, str]:
 
 
 def _declaration_rules(arguments: Arguments) -> QualitySpec:
-    return replace(DECLARATION_RULES, threshold=arguments.threshold)
+    """The usual rules, with each list that the arguments give in place of its default."""
+    return QualitySpec(
+        arguments.critical or DECLARATION_RULES.critical,
+        DECLARATION_RULES.numeric if arguments.numeric is None else arguments.numeric,
+        arguments.date_columns,
+        arguments.threshold,
+        dict.fromkeys(arguments.date_columns, arguments.date_format) if arguments.date_format else {},
+    )
 
 
 def _print_rows(outcomes: DataFrame) -> list[dict]:
     """Print a table of at most one row per run date as JSON lines, and return them."""
     rows = [row.asDict() for row in sorted(outcomes.collect())]
     for row in rows:
-        print(json.dumps(row, default=str, ensure_ascii=False))
+        _print_row(row)
     return rows
+
+
+def _print_row(row: dict) -> None:
+    print(json.dumps(row, default=str, ensure_ascii=False))

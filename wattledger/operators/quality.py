@@ -15,11 +15,14 @@ from pyspark.sql.types import DateType, NumericType, StringType, StructType, Tim
 from wattledger.functions.aggregates import sum_or_zero, sum_where
 from wattledger.functions.columns import all_of, column, value_of, values_of
 from wattledger.functions.dates import parse_day, parse_iso_day
-from wattledger.operators.joins import lookup
+from wattledger.operators.joins import Lookup
 from wattledger.schema import CRITICAL, MEASURES, types_of
 
 DEFAULT_THRESHOLD = 0.95
 
+# In place of a date format: the jobs on a lake then find the format of each snapshot by a vote of its rows.
+GUESS = "guess"
+
 _DATE_LIKE = (StringType, DateType, TimestampType, TimestampNTZType)
 
 
@@ -38,6 +41,9 @@ class MissingColumn(ValueError):
 class QualityGateFailed(ValueError):
     """Too few of a table's rows are valid."""
 
+    def __init__(self, valid_rows: int, total_rows: int, threshold: float):
+        super().__init__(f"{valid_rows} of {total_rows} rows are valid; the gate needs {threshold:.2%}.")
+
 
 @dataclass(frozen=True)
 class QualitySpec:
@@ -62,6 +68,11 @@ class QualitySpec:
         if not self.critical:
             raise BadSpec("A quality spec needs at least one critical column.")
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """Every column that a rule names: the critical, then the numeric, then the date columns."""
+        return tuple(dict.fromkeys([*self.critical, *self.numeric, *self.dates]))
+
     def check(self, schema: StructType) -> None:
         """Raise :class:`BadSpec` or :class:`MissingColumn` if the rules cannot apply to such a table."""
         types = types_of(schema)
@@ -158,9 +169,7 @@ def validate_quality(rows: DataFrame, spec: QualitySpec) -> DataFrame:
     """Return ``rows`` unchanged if they pass the gate, else raise; for use with ``DataFrame.transform``."""
     verdict = quality_verdicts(rows, spec).first()
     if not verdict.passed:
-        raise QualityGateFailed(
-            f"{verdict.valid_rows} of {verdict.total_rows} rows are valid; the gate needs {spec.threshold:.2%}."
-        )
+        raise QualityGateFailed(verdict.valid_rows, verdict.total_rows, spec.threshold)
     return rows
 
 
@@ -172,8 +181,8 @@ def flag_rows(rows: DataFrame, spec: QualitySpec, by: Sequence[str] = ()) -> Dat
     """
     flags = {f"{rule}_ok": passes for rule, passes in row_rules(rows, spec).items()}
     flags["unique_ok"] = F.col("_copies").isNull()
-    keys = {f"_part_{n}": value_of(rows, name) for n, name in enumerate(dict.fromkeys([*by, *spec.critical]))}
-    keyed = rows.withColumns(keys)
-    repeated = keyed.groupBy(*keys).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
-    flagged = lookup(keyed, repeated, list(keys), "left").withColumns(flags)
-    return flagged.withColumn("is_valid", all_of(map(F.col, flags))).drop(*keys, "_copies")
+    keys = list(dict.fromkeys([*by, *spec.critical]))
+    groups = rows.groupBy(*values_of(rows, keys)).agg(F.count("*").alias("_copies"))
+    repeated = Lookup.compute(groups.where(F.col("_copies") > 1), keys)
+    flagged = repeated.join_rare(rows, "left", F.col("_copies"), on=[value_of(rows, name) for name in keys])
+    return flagged.withColumns(flags).withColumn("is_valid", all_of(map(F.col, flags))).drop("_copies")

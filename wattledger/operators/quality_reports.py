@@ -21,7 +21,7 @@ from wattledger.operators.quality import (
     with_verdict,
 )
 from wattledger.operators.run_dates import join_per_date
-from wattledger.schema import CONSUMPTION, RUN_DATE, SITE, SURFACE, YEAR
+from wattledger.schema import CONSUMPTION, MEASURES, RUN_DATE, SITE, YEAR
 from wattledger.sources.scratch import materialize
 
 
@@ -74,7 +74,8 @@ def conflicting_site_years(declarations: DataFrame) -> DataFrame:
 
     ``excess_kwh`` is the least that the indicators overstate: all the rows' consumption but the highest.
     """
-    disagree = any_of(F.min(name) != F.max(name) for name in (SURFACE, CONSUMPTION))
+    measures = [value_of(declarations, name) for name in MEASURES]
+    disagree = any_of((F.min(m) != F.max(m)) | F.count(m).between(1, F.count("*") - 1) for m in measures)
     return (
         usable_rows(declarations, SITE, YEAR)
         .groupBy(RUN_DATE, SITE, YEAR)

@@ -22,6 +22,7 @@ from wattledger.sources.warehouse import Warehouse
 
 _FAILED_STAGE = {
     Outcome.NO_SNAPSHOT: "validate",
+    Outcome.MISSING_COLUMN: "validate",
     Outcome.GATE_FAILED: "validate",
     Outcome.NO_CATEGORIES: "kpi",
     Outcome.REFUSED: "load",
@@ -58,6 +59,9 @@ def run_day(day: date, locations: Locations, spec: QualitySpec = DECLARATION_RUL
 def run_days(dates: Iterable[date], locations: Locations, spec: QualitySpec = DECLARATION_RULES) -> DataFrame:
     """Run several dates together, and return each one's ``status``, ``failed_stage`` and report figures.
 
+    The gate's findings follow: the first critical column that a file lacks, or else the number of valid
+    rows. ``spec`` may name any column of the files.
+
     The snapshot is stored before it is validated, so a failed gate keeps the evidence and leaves the
     warehouse untouched. One date's failure never affects another. Every stage replaces or upserts
     its output, so a run that stopped anywhere is finished by repeating it.
@@ -68,17 +72,24 @@ def run_days(dates: Iterable[date], locations: Locations, spec: QualitySpec = DE
     loaded = backfill(locations.lake, locations.warehouse, complete, spec)
     failed_stage |= {result.date_execution: _FAILED_STAGE[result.outcome] for result in loaded.dates}
 
-    runs = literal_table(
-        locations.lake.spark,
-        ({**vars(e), "failed_stage": failed_stage[e.date_execution]} for e in extractions),
-        "date_execution date, failed_stage string, rows_extracted bigint",
+    valid_rows = {result.date_execution: result.valid_rows for result in loaded.dates}
+    outcomes = (
+        {
+            **vars(e),
+            "failed_stage": failed_stage[e.date_execution],
+            "missing_column": next(iter(e.missing_critical), None),
+            "valid_rows": valid_rows.get(e.date_execution),
+        }
+        for e in extractions
     )
+    layout = "date_execution date, failed_stage string, rows_extracted bigint, missing_column string, valid_rows bigint"
+    runs = literal_table(locations.lake.spark, outcomes, layout)
     succeeded = [day for day, stage in failed_stage.items() if stage is None]
     summaries = on_dates(loaded.indicators.summaries, succeeded)
     write_reports(daily_reports(on_dates(runs, succeeded), summaries), locations.reports)
     status = F.when(F.col("failed_stage").isNull(), "SUCCESS").otherwise("FAILED")
     return join_per_date(runs, summaries, "left").select(
-        RUN_DATE, status.alias("status"), "failed_stage", *figures_or_defaults()
+        RUN_DATE, status.alias("status"), "failed_stage", *figures_or_defaults(), "missing_column", "valid_rows"
     )
 
 

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.operators import labels, quality_reports, reading_dates
+from wattledger.operators import labels, quality_reports, reading_dates, site_years
 from wattledger.operators.quality import DECLARATION_RULES, QualitySpec, explained_verdicts, flag_rows, quality_verdicts
 from wattledger.operators.quality_specs import verdicts_by_spec
-from wattledger.plans.screening import ScreenedTables
-from wattledger.schema import CATEGORY, READING_DATE, RUN_DATE, YEAR
+from wattledger.plans.extract import extract_dates
+from wattledger.plans.screening import ScreenedTables, check_snapshots, check_table
+from wattledger.queries.sandbox import Sandbox
+from wattledger.schema import CATEGORY, CRITICAL, MEASURES, READING_DATE, RUN_DATE, YEAR
 from wattledger.sources import tables
 from wattledger.sources.scratch import scratch_path
 
@@ -25,6 +28,9 @@ OTHER_TABLE_RULES = {
     ),
 }
 
+# The rules for snapshots of which some have a zone code and a filing date.
+SNAPSHOT_RULES = QualitySpec(critical=CRITICAL, numeric=(*MEASURES, "code_zone"), dates=(READING_DATE, "date_depot"))
+
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether at least 95% of each snapshot's rows pass the null, sign and duplicate rules."""
@@ -45,6 +51,15 @@ def quality_gate_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, verdicts)
 
 
+def check_stored_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the deliveries, and check every calendar day's snapshot on the columns that it really has."""
+    sandbox = Sandbox(spark, data_dir)
+    lake, landing = sandbox.empty_lake(), sandbox.landing_zone()
+    landed = [extraction.date_execution for extraction in extract_dates(landing, lake)]
+    days = [landed[0] + timedelta(n) for n in range((landed[-1] - landed[0]).days + 1)] if landed else []
+    return check_table(spark, check_snapshots(lake, days, SNAPSHOT_RULES))
+
+
 def row_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declaration with its result under each of the four rules, the date rule on its reading date."""
     spec = replace(DECLARATION_RULES, dates=(READING_DATE,))
@@ -66,6 +81,11 @@ def conflicting_site_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_reports.conflicting_site_years(tables.declarations(spark, data_dir))
 
 
+def resolve_site_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one declaration that counts for each site and year, and the consumption that is counted on top of it."""
+    return site_years.resolve_site_years(tables.declarations(spark, data_dir))
+
+
 def quality_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of each category and consumption year, to find those that pull a snapshot down."""
     return quality_reports.quality_by(tables.declarations(spark, data_dir), [CATEGORY, YEAR])

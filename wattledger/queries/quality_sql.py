@@ -54,7 +54,27 @@ CONFLICTING_SITE_YEARS = f"""
 SELECT date_execution, site_id, annee_consommation, count(*) AS n_rows, min(consommation_declaree) AS lowest_kwh,
     max(consommation_declaree) AS highest_kwh, sum(consommation_declaree) - highest_kwh AS excess_kwh
 FROM {USABLE} WHERE site_id IS NOT NULL AND annee_consommation IS NOT NULL
-GROUP BY 1, 2, 3 HAVING count(DISTINCT (surface_declaree, consommation_declaree)) > 1"""
+GROUP BY 1, 2, 3 HAVING count(DISTINCT (nombre_declaration, surface_declaree, consommation_declaree)) > 1"""
+
+RESOLVE_SITE_YEARS = f"""
+WITH seen AS (
+    SELECT *, min(date_execution) OVER (PARTITION BY site_id, {CRITICAL}) AS first_seen
+    FROM {USABLE} WHERE site_id IS NOT NULL AND annee_consommation IS NOT NULL
+), placed AS (
+    SELECT *, row_number() OVER by_precedence AS place, dense_rank() OVER by_precedence AS version
+    FROM seen
+    WINDOW by_precedence AS (
+        PARTITION BY date_execution, site_id, annee_consommation
+        ORDER BY first_seen DESC, consommation_declaree DESC, surface_declaree DESC, nombre_declaration DESC NULLS LAST,
+            meta_categorie_activite DESC NULLS LAST, categorie_activite DESC NULLS LAST,
+            sous_categorie_activite DESC NULLS LAST)
+)
+SELECT date_execution, site_id, {CRITICAL}, first_seen, count(*) OVER site_year AS n_rows,
+    max(version) OVER site_year AS n_versions,
+    sum(if(place > 1, consommation_declaree, 0)) OVER site_year AS surplus_kwh
+FROM placed
+WINDOW site_year AS (PARTITION BY date_execution, site_id, annee_consommation)
+QUALIFY place = 1"""
 
 QUALITY_BY_CATEGORY = f"""
 SELECT *, (total_rows - valid_rows) / nullif(sum(total_rows - valid_rows) OVER (PARTITION BY date_execution), 0)

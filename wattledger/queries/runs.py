@@ -2,24 +2,41 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.operators import kpi, report, stage_log
-from wattledger.operators.quality import DECLARATION_RULES, quality_verdicts
+from wattledger.operators.quality import DECLARATION_RULES, GUESS, QualitySpec, quality_verdicts
 from wattledger.operators.run_dates import every_day, join_per_date
 from wattledger.plans import backfill as backfilling
 from wattledger.plans.daily import Locations, run_days, write_reports
 from wattledger.queries.sandbox import Sandbox
-from wattledger.schema import RUN_DATE
+from wattledger.schema import CRITICAL, MEASURES, RUN_DATE, SITE
 from wattledger.sources import tables
 from wattledger.sources.scratch import scratch_path
 
+# The rules for downloads that also give each site's subscribed power and the day on which it filed.
+DOWNLOAD_RULES = QualitySpec(
+    critical=(*CRITICAL, SITE),
+    numeric=(*MEASURES, "puissance"),
+    dates=("date_depot",),
+    threshold=0.9,
+    date_formats={"date_depot": GUESS},
+)
+
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily job, from CSV files to warehouse and report, for every date that has a delivery."""
-    sandbox = Sandbox(spark, data_dir)
-    warehouse, landing = sandbox.together(sandbox.warehouse, sandbox.landing_zone)
-    return run_days(landing.dates(), Locations(landing, sandbox.empty_lake(), warehouse, sandbox.path("reports")))
+    runs = _run_archive(Sandbox(spark, data_dir), tables.source_files(spark, data_dir), DECLARATION_RULES)
+    return runs.drop("missing_column", "valid_rows")
+
+
+def daily_run_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily job on whole downloads, under rules that reach their extra columns and dates of unknown format."""
+    runs = _run_archive(Sandbox(spark, data_dir), tables.source_downloads(spark, data_dir), DOWNLOAD_RULES)
+    findings = ("failed_stage", "rows_extracted", "missing_column", "valid_rows")
+    return runs.select(RUN_DATE, *findings, "nb_categories", "total_consumption_kwh")
 
 
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +67,9 @@ def backfill_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_unfinished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs that stopped part-way, finish them from their snapshots, and report on each."""
-    log, snapshots = tables.stage_log(spark, data_dir), tables.declarations(spark, data_dir)
-    return backfilling.resume_unfinished_runs(log, snapshots, Sandbox(spark, data_dir).warehouse())
+    sandbox = Sandbox(spark, data_dir)
+    stores = sandbox.together(sandbox.lake, sandbox.warehouse)
+    return backfilling.resume_unfinished_runs(tables.stage_log(spark, data_dir), *stores)
 
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +81,8 @@ def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_retry_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """By week and stage: how often tasks are retried, whether that helps, and what the failures cost."""
     return stage_log.retry_stats(tables.stage_log(spark, data_dir))
+
+
+def _run_archive(sandbox: Sandbox, archive: DataFrame, spec: QualitySpec) -> DataFrame:
+    warehouse, landing = sandbox.together(sandbox.warehouse, partial(sandbox.landing_zone, archive))
+    return run_days(landing.dates(), Locations(landing, sandbox.empty_lake(), warehouse, sandbox.path("reports")), spec)

@@ -2,33 +2,34 @@
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
-from typing import Any
+from typing import Any, TypeVar
 
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wattledger.concurrency import map_concurrently
 from wattledger.schema import CATEGORY_TABLE, SUMMARY_TABLE, TableSpec
 from wattledger.sources import tables
+from wattledger.sources.dialects import identifier
 from wattledger.sources.lake import Lake
 from wattledger.sources.landing import LandingZone
 from wattledger.sources.parquet_table import ParquetTable
 from wattledger.sources.scratch import scratch_path
 from wattledger.sources.storage import every_new_file
-from wattledger.sources.warehouse import Warehouse
+from wattledger.sources.warehouse import TOP_CONSUMERS_VIEW, Warehouse
 
-# Stored data is replayed to a stream in about this many batches.
-REPLAY_BATCHES = 3
+Result = TypeVar("Result")
 
+_N_WAVES = 2
 
-def files_per_batch(n_files: int) -> int:
-    """How many of some files a stream must take at a time to replay them."""
-    return max(1, math.ceil(n_files / REPLAY_BATCHES))
+
+def waves(rows: DataFrame) -> list[DataFrame]:
+    """All rows of a stored table, dealt in turn into arrivals, so that dates and copies of a row are torn apart."""
+    return [rows.where(F.monotonically_increasing_id() % _N_WAVES == wave) for wave in range(_N_WAVES)]
 
 
 class Sandbox:
@@ -45,14 +46,12 @@ class Sandbox:
 
     def together(self, *stores: Callable[[], Any]) -> list[Any]:
         """Fill several stores at the same time, and return them in order."""
-        with ThreadPoolExecutor(len(stores)) as threads:
-            filling = [threads.submit(inheritable_thread_target(self._spark)(store)) for store in stores]
-            return [store.result() for store in filling]
+        return map_concurrently(self._spark, lambda fill: fill(), stores)
 
-    def landing_zone(self) -> LandingZone:
-        """A landing zone with every archived download as a file."""
+    def landing_zone(self, archive: DataFrame | None = None) -> LandingZone:
+        """A landing zone with every download of an archive, by default ``source_files``, as a file."""
         landing = LandingZone(self._spark, self.path("landing"))
-        landing.restore(tables.source_files(self._spark, self._data_dir))
+        landing.restore(tables.source_files(self._spark, self._data_dir) if archive is None else archive)
         return landing
 
     def empty_lake(self) -> Lake:
@@ -77,13 +76,21 @@ class Sandbox:
         """Both tables as earlier runs left them."""
         return Warehouse(*self.together(self.category_table, self.summary_table))
 
-    def replay(self, rows: DataFrame) -> DataFrame:
-        """The rows as a stream of Parquet files that takes several batches."""
+    def outdated_database_warehouse(self, url: str) -> Warehouse:
+        """Both tables in a database as earlier runs left them, with a view that still shows every date."""
+        warehouse = Warehouse.in_database(self._spark, url)
+        warehouse.category.restore(tables.category_history(self._spark, self._data_dir))
+        warehouse.summary.restore(tables.summary_history(self._spark, self._data_dir))
+        warehouse.category.replace_view(TOP_CONSUMERS_VIEW, f"SELECT * FROM {identifier(CATEGORY_TABLE.name)}")
+        return warehouse
+
+    def replay(self, rows: DataFrame, job: Callable[[DataFrame], Result]) -> Result:
+        """Store the rows in :func:`waves`, restart a job on their stream after each, and return its last result."""
         folder = self.path("arrivals")
-        rows_per_file = math.ceil(rows.count() / (REPLAY_BATCHES * self._spark.sparkContext.defaultParallelism))
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        n_files = len(self._spark.read.schema(rows.schema).parquet(folder).inputFiles())
-        return every_new_file(self._spark.readStream.schema(rows.schema), files_per_batch(n_files)).parquet(folder)
+        for wave in waves(rows):
+            wave.write.mode("append").parquet(folder)
+            result = job(every_new_file(self._spark.readStream.schema(rows.schema)).parquet(folder))
+        return result
 
     @contextmanager
     def embedded_database(self) -> Iterator[str]:

@@ -1,12 +1,14 @@
-"""Queries that replay stored data through the streaming jobs, in several batches, and return the final state."""
+"""Queries that replay stored data through the streaming jobs, with a restart between arrivals."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.operators.deliveries import with_snapshot_totals
-from wattledger.queries.sandbox import Sandbox, files_per_batch
+from wattledger.operators.deliveries import DUE_AFTER, with_snapshot_totals
+from wattledger.queries.sandbox import Sandbox, waves
 from wattledger.schema import DELIVERY, RUN_DATE
 from wattledger.sources import tables
 from wattledger.streaming.extract import extract_landed_files
@@ -20,17 +22,20 @@ from wattledger.streaming.updates import apply_update_stream, versioned
 def incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate and load the lake's dates as their files are noticed, and read the summary table back."""
     sandbox = Sandbox(spark, data_dir)
-    lake, warehouse = sandbox.together(sandbox.lake, sandbox.warehouse)
-    batch_size = files_per_batch(len(lake.read().inputFiles()))
-    load_new_snapshots(lake, warehouse, sandbox.path("checkpoint"), files_per_batch=batch_size)
+    lake, warehouse = sandbox.empty_lake(), sandbox.warehouse()
+    for wave in waves(tables.declarations(spark, data_dir)):
+        lake.append(wave)
+        load_new_snapshots(lake, warehouse, sandbox.path("checkpoint"))
     return warehouse.summary.read()
 
 
 def stream_extract_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the deliveries as their files are noticed, and report what the lake then holds for each date."""
     sandbox = Sandbox(spark, data_dir)
-    lake, batch_size = sandbox.empty_lake(), files_per_batch(tables.source_files(spark, data_dir).count())
-    extractions = extract_landed_files(sandbox.landing_zone(), lake, sandbox.path("checkpoint"), batch_size)
+    lake, archive = sandbox.empty_lake(), tables.source_files(spark, data_dir)
+    is_late = F.col("landed_at") > F.col(RUN_DATE).cast("timestamp_ntz") + F.lit(DUE_AFTER)
+    for files in (archive.where(~is_late), archive.where(is_late)):
+        extractions = extract_landed_files(sandbox.landing_zone(files), lake, sandbox.path("checkpoint"))
     deliveries = extractions.select(RUN_DATE, DELIVERY, "n_files", (F.size("problems") == 0).alias("accepted"))
     return with_snapshot_totals(deliveries, lake.read())
 
@@ -38,27 +43,27 @@ def stream_extract_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's verdict, kept current while its rows arrive, with duplicates found across batches."""
     sandbox = Sandbox(spark, data_dir)
-    arriving = sandbox.replay(tables.declarations(spark, data_dir))
-    return track_quality(arriving, sandbox.path("verdicts"), sandbox.path("checkpoint"))
+    job = partial(track_quality, path=sandbox.path("verdicts"), checkpoint=sandbox.path("checkpoint"))
+    return sandbox.replay(tables.declarations(spark, data_dir), job)
 
 
 def stream_category_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category figures of each snapshot, kept current while its rows arrive."""
     sandbox = Sandbox(spark, data_dir)
-    arriving = sandbox.replay(tables.declarations(spark, data_dir))
-    return track_category_kpis(arriving, sandbox.path("kpis"), sandbox.path("checkpoint"))
+    job = partial(track_category_kpis, path=sandbox.path("kpis"), checkpoint=sandbox.path("checkpoint"))
+    return sandbox.replay(tables.declarations(spark, data_dir), job)
 
 
 def stream_category_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category table after a stream of updates, with the update that last set each row."""
     sandbox = Sandbox(spark, data_dir)
-    table, arriving = sandbox.category_table(versioned()), sandbox.replay(tables.category_updates(spark, data_dir))
-    apply_update_stream(arriving, table, sandbox.path("quarantine"), sandbox.path("checkpoint"))
+    table, folders = sandbox.category_table(versioned()), (sandbox.path("quarantine"), sandbox.path("checkpoint"))
+    sandbox.replay(tables.category_updates(spark, data_dir), lambda rows: apply_update_stream(rows, table, *folders))
     return table.read().drop("last_sent_at")
 
 
 def stream_stage_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tries and failures per stage and five minutes, with an alert where more than a fifth fail."""
     sandbox = Sandbox(spark, data_dir)
-    arriving = sandbox.replay(tables.stage_log(spark, data_dir))
-    return track_stage_failures(arriving, sandbox.path("windows"), sandbox.path("checkpoint"))
+    job = partial(track_stage_failures, path=sandbox.path("windows"), checkpoint=sandbox.path("checkpoint"))
+    return sandbox.replay(tables.stage_log(spark, data_dir), job)

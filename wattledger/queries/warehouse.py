@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from wattledger.operators import history, run_dates, updates
 from wattledger.operators.quality import DECLARATION_RULES, quality_verdicts
 from wattledger.operators.stage_log import run_durations
+from wattledger.plans.backfill import backfill
 from wattledger.plans.load import Indicators, Load, load_whole_dates, record_run_figures
 from wattledger.plans.updates import apply_batches, apply_columns
 from wattledger.queries.sandbox import Sandbox
 from wattledger.schema import CATEGORY_TABLE, RUN_DATE, SUMMARY_TABLE
 from wattledger.sources import tables
 from wattledger.sources.database_table import DatabaseTable
+from wattledger.sources.literals import pin
 from wattledger.sources.scratch import materialize
-from wattledger.sources.warehouse import TOP_CONSUMERS_VIEW, catalog_name, init_warehouse
+from wattledger.sources.warehouse import TOP_CONSUMERS_VIEW, catalog_name, init_database_warehouse, init_warehouse
 
 
 def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +97,30 @@ def database_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(table.read())
 
 
+def database_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up a database warehouse that has an outdated view, load the lake into it, and read its top five.
+
+    As in :func:`database_upsert`, an embedded database stands in for the real one.
+    """
+    sandbox = Sandbox(spark, data_dir)
+    with sandbox.embedded_database() as url:
+        lake, _ = sandbox.together(sandbox.lake, partial(sandbox.outdated_database_warehouse, url))
+        warehouse = init_database_warehouse(spark, url)
+        backfill(lake, warehouse)
+
+        n_categories, latest = warehouse.category.read().agg(F.count("*"), F.max(RUN_DATE)).first()
+        summaries = pin(warehouse.summary.read())
+        served = warehouse.category.read_view(TOP_CONSUMERS_VIEW).withColumn(RUN_DATE, F.lit(latest).cast("date"))
+        ranking = history.latest_top_consumers(pin(served)).select(
+            "*",
+            F.lit(n_categories).cast("long").alias("category_rows"),
+            F.lit(summaries.count()).cast("long").alias("summary_rows"),
+            F.lit(latest).cast("date").alias(RUN_DATE),
+        )
+        described = run_dates.join_per_date(ranking, summaries, "left")
+        return described.select(*ranking.columns, "rows_processed", "quality_ratio")
+
+
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current figures: every row of the category table's latest date."""
     return run_dates.latest_snapshot(tables.category_history(spark, data_dir))

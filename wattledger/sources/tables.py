@@ -19,17 +19,22 @@ def declarations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "declarations", schema.DECLARATIONS)
 
 
-def source_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive of downloaded CSV files, one row per file.
+def source_files(spark: SparkSession, data_dir: str, name: str = "source_files") -> DataFrame:
+    """An archive of downloaded CSV files, one row per file.
 
     CSV text compresses well and is costly to parse, so a small archive is spread over all cores.
     One that already has enough partitions is not shuffled.
     """
-    files = read_table(spark, data_dir, "source_files", schema.SOURCE_FILES)
+    files = read_table(spark, data_dir, name, schema.SOURCE_FILES)
     cores = spark.sparkContext.defaultParallelism
     return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "file_id")
 
 
+def source_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of later downloads, which landed whole and may have extra columns."""
+    return source_files(spark, data_dir, "source_downloads")
+
+
 def category_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """An export of the warehouse's category table."""
     return read_table(spark, data_dir, "category_history", schema.CATEGORY_TABLE.schema)

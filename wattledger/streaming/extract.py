@@ -29,5 +29,5 @@ def extract_landed_files(
         lake.write_empty({e.date_execution for e in extractions if not e.accepted}.intersection(lake.dates()))
         log.write(extraction_table(lake.spark, extractions))
 
-    process_changed_dates(landing.watch(files_per_batch), f"{checkpoint}/landed-files", extract_again)
+    process_changed_dates(landing.watch(files_per_batch), landing.folder, f"{checkpoint}/landed-files", extract_again)
     return log.read()

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.operators.run_dates import dates_in
 from wattledger.operators.stage_log import TRY_KEY, failure_windows
 from wattledger.schema import RUN_DATE
 from wattledger.sources.lake import DatedFolder, in_date_ranges
-from wattledger.streaming.ledger import record_batch
+from wattledger.streaming.ledger import Ledger
 from wattledger.streaming.runner import process_available
 
 
@@ -19,13 +20,15 @@ def track_stage_failures(log: DataFrame, path: str, checkpoint: str) -> DataFram
     day, so counting the touched days again from the ledger counts each try once, however late it is.
     """
     windows = DatedFolder(log.sparkSession, path, _windows_by_day(log).schema)
+    tries = log.drop("error_text", "ended_at").withColumn(RUN_DATE, F.col("started_at").cast("date"))
+    ledger = Ledger(log.sparkSession, f"{checkpoint}/tries", tries.schema)
 
     def add_batch(batch: DataFrame, number: int) -> None:
-        tries = batch.dropDuplicates(TRY_KEY).withColumn(RUN_DATE, F.col("started_at").cast("date"))
-        touched_days = record_batch(in_date_ranges(tries, *TRY_KEY), number, f"{checkpoint}/tries")
-        windows.write(in_date_ranges(_windows_by_day(touched_days)))
+        with ledger.batch(number, dict.fromkeys(dates_in(batch))) as posting:
+            posting.append(in_date_ranges(batch.dropna(subset=RUN_DATE).dropDuplicates(TRY_KEY), *TRY_KEY))
+            windows.write(in_date_ranges(_windows_by_day(posting.entries())))
 
-    process_available(log.drop("error_text", "ended_at"), f"{checkpoint}/logged-files", add_batch)
+    process_available(tries, f"{checkpoint}/logged-files", add_batch)
     return windows.read().drop(RUN_DATE)
 
 

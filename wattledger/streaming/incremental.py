@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wattledger.functions.columns import all_of
+from wattledger.operators.constraints import conform
 from wattledger.operators.quality import DECLARATION_RULES, QualitySpec
+from wattledger.operators.run_dates import dates_in, on_dates
 from wattledger.plans.backfill import assess
+from wattledger.plans.load import RUN_COLUMNS, Load
+from wattledger.sources.keyed_table import KeyedTable
 from wattledger.sources.lake import DatedFolder, Lake
-from wattledger.sources.storage import Folder
+from wattledger.sources.scratch import materialize
 from wattledger.sources.warehouse import Warehouse
 from wattledger.streaming.runner import process_changed_dates
 
@@ -19,49 +27,65 @@ def load_new_snapshots(
     checkpoint: str,
     spec: QualitySpec = DECLARATION_RULES,
     files_per_batch: int | None = None,
+    settled_before: date | None = None,
 ) -> None:
-    """Gate and load the dates that have got new files since the last run, however long ago that was.
+    """Gate and load the dates whose files have changed since the last run, however long ago that was.
 
     The gate and the indicators are defined over whole snapshots, so a batch only tells which dates
     changed, and those are read again in full. A date can pass while it is incomplete and fail once
-    the rest has arrived. It is then put back to what the warehouse held before this job loaded it.
+    the rest has arrived, so this job's earlier load of a changed date is first taken back. Whatever
+    others have written since then stays. Loads of dates before ``settled_before`` become final, and
+    what was kept to take them back is let go.
     """
-    originals = _Originals(Folder(lake.spark, checkpoint) / "originals", warehouse)
+    journals = [_Journal(table, checkpoint) for table in (warehouse.category, warehouse.summary)]
 
     def reload(dates: list[date]) -> None:
-        assessment = assess(lake.read(dates), dates, warehouse, spec, stored=dates)
-        originals.keep(assessment.loadable_dates)
+        assessment = assess(lake, dates, warehouse, spec)
+        for journal in reversed(journals):
+            journal.undo(dates)
+        for journal, load in zip(journals, assessment.loads):
+            journal.record(load, assessment.loadable_dates)
         assessment.load()
-        originals.restore(set(dates).difference(assessment.loadable_dates))
-
-    process_changed_dates(lake.watch(files_per_batch), f"{checkpoint}/snapshot-files", reload)
-
-
-class _Originals:
-    """The rows that the warehouse held for each date before the stream first loaded it."""
-
-    def __init__(self, folder: Folder, warehouse: Warehouse):
-        self._markers = folder / "dates"
-        self._copies = [
-            (table, DatedFolder(folder.spark, (folder / table.spec.name).path, table.spec.schema))
-            for table in (warehouse.summary, warehouse.category)
-        ]
-
-    def keep(self, dates: Iterable[date]) -> None:
-        """Copy the rows of those dates that have no complete copy yet."""
-        new = set(dates) - self._kept_dates()
-        if new:
-            for table, copy in self._copies:
-                copy.write(table.read(new))
-            for day in new:
-                (self._markers / day.isoformat()).create()
-
-    def restore(self, dates: Iterable[date]) -> None:
-        """Put those of the dates that the stream has loaded back as they were, the summary first."""
-        loaded = self._kept_dates().intersection(dates)
-        if loaded:
-            for table, copy in self._copies:
-                table.restore(copy.read(loaded), loaded)
-
-    def _kept_dates(self) -> set[date]:
-        return set(map(date.fromisoformat, self._markers.names()))
+
+    process_changed_dates(lake.watch(files_per_batch), lake.folder, f"{checkpoint}/snapshot-files", reload)
+    for journal in journals if settled_before else ():
+        journal.forget_before(settled_before)
+
+
+class _Journal:
+    """For each key that the stream has set in one table: the values it has ``written``, and those ``before``."""
+
+    def __init__(self, table: KeyedTable, checkpoint: str):
+        self._table, self._keys = table, list(table.spec.keys)
+        self._columns = [name for name in table.spec.values if name not in RUN_COLUMNS]
+        values = StructType([table.spec.schema[name] for name in self._columns])
+        layout = StructType([table.spec.schema[key] for key in self._keys]).add("written", values).add("before", values)
+        self._entries = DatedFolder(table.spark, f"{checkpoint}/journal/{table.spec.name}", layout)
+
+    def record(self, load: Load, dates: Collection[date]) -> None:
+        """Note what a load of these dates is about to change."""
+        if dates:
+            values = F.struct(*self._columns)
+            sent = conform(on_dates(load.rows, dates), self._table.spec, self._columns)
+            stored = self._table.read(dates).select(*self._keys, values.alias("before"))
+            self._entries.write(sent.select(*self._keys, values.alias("written")).join(stored, self._keys, "left"))
+
+    def undo(self, dates: Iterable[date]) -> None:
+        """Put back the rows that still hold the written values. A new row goes, unless another job has added to it."""
+        if not (loaded := self._recorded(dates)):
+            return
+        is_unchanged = F.struct(*self._columns).eqNullSafe(F.col("written"))
+        has_no_other_values = all_of(F.col(name).isNull() for name in RUN_COLUMNS if name in self._table.spec.values)
+        earlier = {name: F.when(is_unchanged, F.col("before")[name]).otherwise(F.col(name)) for name in self._columns}
+        rows = self._table.read(loaded).join(self._entries.read(loaded), self._keys, "left")
+        rows = rows.where(~(is_unchanged & F.col("before").isNull() & has_no_other_values)).withColumns(earlier)
+        self._table.restore(materialize(rows.select(*self._table.spec.schema.names)), loaded)
+        self._entries.write_empty(loaded)
+
+    def forget_before(self, first_open: date) -> None:
+        """Drop the entries of all earlier dates."""
+        self._entries.write_empty(self._recorded(day for day in self._entries.dates() if day < first_open))
+
+    def _recorded(self, dates: Iterable[date]) -> list[date]:
+        stored = set(self._entries.dates()).intersection(dates)
+        return dates_in(self._entries.read(stored)) if stored else []

@@ -3,29 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattledger.operators.kpi import category_kpis, category_sums
-from wattledger.schema import CATEGORY, RUN_DATE, TableSpec
-from wattledger.settings import parallel_tasks, unless_set
-from wattledger.sources.parquet_table import ParquetTable
+from wattledger.schema import CATEGORY, MEASURES, RUN_DATE
+from wattledger.sources.lake import DatedFolder
+from wattledger.streaming.ledger import Ledger, source_file, witnesses_in
 from wattledger.streaming.runner import process_available
 
 
 def track_category_kpis(declarations: DataFrame, path: str, checkpoint: str) -> DataFrame:
     """Keep the category figures of a stream of declarations current at ``path``, and return them.
 
-    The state store holds one row of unrounded sums per date and category, so only totals are ever
-    rounded. No row is dropped for being late, hence no watermark. Each batch hands on the new totals
-    of the keys that it changed, and upserting totals is safe to repeat.
+    A ledger holds one row of unrounded sums per date and category, so only totals are ever rounded.
+    No row is dropped for being late. A date that is written anew is summed anew.
     """
-    spark, totals = declarations.sparkSession, category_kpis(category_sums(declarations))
-    spec = TableSpec("running_figures", totals.schema, keys=(RUN_DATE, CATEGORY), max_text_length=None)
-    table = ParquetTable(spark, path, spec)
-
-    def store_changed(changed: DataFrame, _number: int) -> None:
-        table.upsert_valid(changed)
-
-    # Every partition opens a state store and none are ever merged, so Spark's 200 would be too many for these sums.
-    with unless_set(spark, {"spark.sql.shuffle.partitions": str(parallel_tasks(spark))}):
-        process_available(totals, f"{checkpoint}/summed-files", store_changed, output_mode="update")
-    return table.read()
+    spark, keys, layout = declarations.sparkSession, (RUN_DATE, CATEGORY), category_sums(declarations)
+    figures = DatedFolder(spark, path, category_kpis(layout).schema)
+    ledger = Ledger(spark, f"{checkpoint}/sums", layout.schema)
+    totals = [F.sum(name).alias(name) for name in layout.drop(*keys).columns]
+
+    def add_batch(batch: DataFrame, number: int) -> None:
+        with ledger.batch(number, witnesses_in(batch)) as posting:
+            sums = category_sums(batch.dropna(subset=RUN_DATE)).unionByName(posting.entries())
+            posting.replace(sums.groupBy(*keys).agg(*totals))
+            figures.replace(category_kpis(posting.entries()), posting.accounts)
+
+    needed = declarations.select(*keys, *MEASURES, source_file(declarations))
+    process_available(needed, f"{checkpoint}/summed-files", add_batch)
+    ledger.clear_withdrawn(figures)
+    return figures.read()

@@ -1,27 +1,139 @@
-"""What a stream has seen, kept as Parquet by date and batch.
+"""What a stream has seen of each run date, kept as Parquet.
 
 A copy of a row may arrive at any time, so a stream that looks for copies can never forget a key.
 In the state store such keys would pile up for ever, and all copies of one would meet in one task.
 A ledger takes no memory, receives rows that are already aggregated, and is read only for the dates
 that a batch touches.
+
+A date's entries lie in a few segments. Each batch writes a new one into a free slot, and then a
+small manifest that names the segments in use. A replayed batch starts from the manifest before its
+own, so nothing is recorded twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+import json
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, suppress
+from dataclasses import asdict, dataclass, field
+from datetime import date
+from itertools import count
+from urllib.parse import unquote
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wattledger.operators.run_dates import dates_in
 from wattledger.schema import RUN_DATE
 from wattledger.sources.lake import DatedFolder, overwrite_partitions
+from wattledger.sources.literals import literal_table
+from wattledger.sources.storage import Folder
+
+_SLOT = "_slot"
+_SOURCE_FILE = "_source_file"
+
+
+def source_file(stream: DataFrame) -> Column:
+    """A column that names the file of each row; null for a stream that does not read files."""
+    try:
+        return stream.metadataColumn("_metadata")["file_path"].alias(_SOURCE_FILE)
+    except AnalysisException:
+        return F.lit(None).cast("string").alias(_SOURCE_FILE)
+
+
+def witnesses_in(batch: DataFrame) -> dict[date, str | None]:
+    """Each run date of a batch, with one :func:`source_file` of its rows."""
+    return dict(batch.dropna(subset=RUN_DATE).groupBy(RUN_DATE).agg(F.min(_SOURCE_FILE)).collect())
+
+
+@dataclass
+class Account:
+    """One date: a file that its rows came from, its segments as slot and number of batches, and its counters."""
+
+    witness: str | None = None
+    segments: list[tuple[int, int]] = field(default_factory=list)
+    totals: dict[str, int] = field(default_factory=dict)
+
+
+class Ledger:
+    """The entries of one stream. A snapshot is replaced whole, so a date whose witness is gone starts afresh."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.folder = Folder(spark, path)
+        self.schema = schema
+
+    @contextmanager
+    def batch(self, number: int, witnesses: Mapping[date, str | None]) -> Iterator[Posting]:
+        """Open the given dates for one batch. Its changes count only if the block succeeds."""
+        accounts = self._accounts(before=number)
+        taken = {slot for day in witnesses for slot, _ in accounts.get(day, Account()).segments}
+        for day, witness in witnesses.items():
+            if day not in accounts or not self._is_current(accounts[day]):
+                accounts[day] = Account(witness)
+        yield Posting(self, {day: accounts[day] for day in witnesses}, next(n for n in count() if n not in taken))
+        manifest = {"batch": number, "accounts": {str(day): asdict(account) for day, account in accounts.items()}}
+        self._manifest(number).write_text(json.dumps(manifest))
+
+    def clear_withdrawn(self, results: DatedFolder) -> None:
+        """Empty the results of dates whose rows are gone without any new ones, which no batch would show."""
+        current = {day for day, account in self._accounts().items() if self._is_current(account)}
+        if withdrawn := set(results.dates()) - current:
+            results.write_empty(dates_in(results.read(withdrawn)))
+
+    def read(self, segments: Iterable[tuple[date, int]]) -> DataFrame:
+        """The entries in the given slots of the given dates."""
+        spark, paths = self.folder.spark, [f"{self.folder.path}/{RUN_DATE}={day}/{_SLOT}={n}" for day, n in segments]
+        if not paths:
+            return literal_table(spark, [], self.schema)
+        return spark.read.option("basePath", self.folder.path).schema(self.schema).parquet(*paths).drop(_SLOT)
+
+    def _is_current(self, account: Account) -> bool:
+        return account.witness is None or Folder(self.folder.spark, unquote(account.witness)).exists()
+
+    def _manifest(self, number: int) -> Folder:
+        """Two files take turns, so that one is whole even if the job dies while it writes the other."""
+        return self.folder / f"_manifest-{number % 2}.json"
+
+    def _accounts(self, before: int | None = None) -> dict[date, Account]:
+        latest = {"batch": -1, "accounts": {}}
+        for turn in (0, 1):
+            with suppress(json.JSONDecodeError):
+                manifest = json.loads(self._manifest(turn).read_text())
+                if manifest["batch"] > latest["batch"] and (before is None or manifest["batch"] < before):
+                    latest = manifest
+        return {date.fromisoformat(day): Account(**account) for day, account in latest["accounts"].items()}
+
+
+@dataclass(frozen=True)
+class Posting:
+    """The accounts that one batch touches. It may either append or replace, once."""
 
-BATCH = "_batch"
+    ledger: Ledger
+    accounts: dict[date, Account]
+    slot: int
 
+    def entries(self) -> DataFrame:
+        """All entries of the touched dates."""
+        return self.ledger.read((day, slot) for day, account in self.accounts.items() for slot, _ in account.segments)
 
-def record_batch(rows: DataFrame, number: int, path: str) -> DataFrame:
-    """Add a batch's rows to the ledger at ``path``, and return all entries of their dates with their batch numbers.
+    def append(self, rows: DataFrame) -> None:
+        """Add entries. A new segment absorbs those of no more batches, so n batches leave at most log2(n) + 1."""
+        absorbed, n_batches = [], dict.fromkeys(self.accounts, 1)
+        for day, account in self.accounts.items():
+            while account.segments and account.segments[-1][1] <= n_batches[day]:
+                slot, size = account.segments.pop()
+                absorbed.append((day, slot))
+                n_batches[day] += size
+        entries, written = rows.unionByName(self.ledger.read(absorbed)), Observation()
+        entries = entries.withColumn(_SLOT, F.lit(self.slot)).observe(written, F.collect_set(RUN_DATE).alias("dates"))
+        overwrite_partitions(entries, self.ledger.folder.path, RUN_DATE, _SLOT)
+        for day in written.get["dates"]:
+            self.accounts[day].segments.append((self.slot, n_batches[day]))
 
-    A replayed batch replaces its own entries, so nothing is recorded twice.
-    """
-    entries, written = rows.withColumn(BATCH, F.lit(number).cast("bigint")), Observation()
-    overwrite_partitions(entries.observe(written, F.collect_set(RUN_DATE).alias("dates")), path, RUN_DATE, BATCH)
-    return DatedFolder(rows.sparkSession, path, entries.schema).read(written.get["dates"])
+    def replace(self, rows: DataFrame) -> None:
+        """Make these the only entries of the touched dates. They may be computed from the present ones."""
+        for account in self.accounts.values():
+            account.segments = []
+        self.append(rows)

@@ -7,43 +7,54 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattledger.functions.columns import column
+from wattledger.operators.joins import Lookup
 from wattledger.operators.quality import DECLARATION_RULES, QualitySpec, key_groups, row_counts, with_verdict
 from wattledger.schema import RUN_DATE
 from wattledger.sources.lake import DatedFolder
-from wattledger.streaming.ledger import BATCH, record_batch
+from wattledger.sources.literals import literal_table
+from wattledger.streaming.ledger import Ledger, source_file, witnesses_in
 from wattledger.streaming.runner import process_available
 
-_VERDICT_LAYOUT = "date_execution date, total_rows bigint, valid_rows bigint, valid_ratio double, passed boolean"
+_COUNTS_LAYOUT = "date_execution date, total_rows bigint, valid_rows bigint"
+_VERDICT_LAYOUT = f"{_COUNTS_LAYOUT}, valid_ratio double, passed boolean"
 
 
 def track_quality(rows: DataFrame, path: str, checkpoint: str, spec: QualitySpec = DECLARATION_RULES) -> DataFrame:
     """Keep a verdict per date at ``path`` current for a stream of snapshot rows, and return the verdicts.
 
     A copy that arrives in a later batch also spoils the earlier row, so a date's valid rows can fall.
-    One ledger holds the critical values seen so far, and another what each batch did to the counts.
+    A ledger holds the critical values seen so far and the counts. A date that is written anew is
+    counted anew.
     """
-    verdicts = DatedFolder(rows.sparkSession, path, StructType.fromDDL(_VERDICT_LAYOUT))
+    spark, keys = rows.sparkSession, list(dict.fromkeys([RUN_DATE, *spec.critical]))
+    verdicts = DatedFolder(spark, path, StructType.fromDDL(_VERDICT_LAYOUT))
+    ledger = Ledger(spark, f"{checkpoint}/keys", key_groups(rows, spec, [RUN_DATE]).drop("_n_rows").schema)
 
     def add_batch(batch: DataFrame, number: int) -> None:
-        keys = record_batch(key_groups(batch, spec, [RUN_DATE]), number, f"{checkpoint}/keys")
-        tally = _tally(keys.where(F.col(BATCH) == number), keys.where(F.col(BATCH) < number), spec)
-        tallies = record_batch(tally, number, f"{checkpoint}/tallies")
-        totals = tallies.groupBy(RUN_DATE).agg(*(F.sum(name).alias(name) for name in ("total_rows", "valid_rows")))
-        verdicts.write(with_verdict(totals, spec.threshold))
-
-    needed = dict.fromkeys([RUN_DATE, *spec.critical, *spec.numeric, *spec.dates])
-    checked = rows.select(*(column(name) for name in needed if name in rows.columns))
-    process_available(checked, f"{checkpoint}/checked-files", add_batch)
+        with ledger.batch(number, witnesses_in(batch)) as posting:
+            arrived = Lookup.compute(key_groups(batch.dropna(subset=RUN_DATE), spec, [RUN_DATE]), keys)
+            for change in _tally(arrived, posting.entries()).collect():
+                totals = posting.accounts[change[RUN_DATE]].totals
+                totals |= {name: totals.get(name, 0) + change[name] for name in ("total_rows", "valid_rows")}
+            posting.append(arrived.table.drop("_n_rows"))
+            counts = ({RUN_DATE: day, **account.totals} for day, account in posting.accounts.items())
+            verdicts.write(with_verdict(literal_table(spark, counts, _COUNTS_LAYOUT), spec.threshold))
+
+    needed = (column(name) for name in dict.fromkeys([RUN_DATE, *spec.columns]) if name in rows.columns)
+    process_available(rows.select(*needed, source_file(rows)), f"{checkpoint}/checked-files", add_batch)
+    ledger.clear_withdrawn(verdicts)
     return verdicts.read()
 
 
-def _tally(arrived: DataFrame, earlier: DataFrame, spec: QualitySpec) -> DataFrame:
-    """What a batch adds to each date's counts: its own, less the rows on either side that have met a copy."""
-    keys = list(dict.fromkeys([RUN_DATE, *spec.critical]))
-    met = arrived.join(earlier.select(*map(column, keys), F.col("_is_valid").alias("_was_valid")), keys)
+def _tally(arrived: Lookup, earlier: DataFrame) -> DataFrame:
+    """What a batch adds to each date's counts: its own, less the rows on either side that have met a copy.
+
+    Earlier keys are only scanned. Those that the batch's keys cannot match are dropped before any shuffle.
+    """
+    met = arrived.join_rare(earlier.withColumnRenamed("_is_valid", "_was_valid"), key_counts=F.lit(1))
     earlier_loss = (F.count("*") == 1) & F.bool_and("_was_valid")
-    losses = met.groupBy(*map(column, keys)).agg(
+    losses = met.groupBy(*map(column, arrived.keys)).agg(
         (earlier_loss.cast("int") + F.bool_and("_is_valid").cast("int")).alias("_n_spoiled")
     )
     lost = losses.groupBy(RUN_DATE).agg(F.lit(0).alias("total_rows"), (-F.sum("_n_spoiled")).alias("valid_rows"))
-    return arrived.groupBy(RUN_DATE).agg(*row_counts()).unionByName(lost)
+    return arrived.table.groupBy(RUN_DATE).agg(*row_counts()).unionByName(lost)

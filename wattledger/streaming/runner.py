@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattledger.concurrency import map_concurrently
 from wattledger.operators.run_dates import dates_in
 from wattledger.schema import RUN_DATE
-from wattledger.settings import unless_set
+from wattledger.settings import parallel_tasks, unless_set
 from wattledger.sources.scratch import scratch_scope
+from wattledger.sources.storage import Folder
 
 
-def process_available(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
-) -> None:
+def process_available(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Hand each batch that is new since the checkpoint to ``handle``, with its number, then stop.
 
     A batch that was interrupted is handed over again under the same number, so ``handle`` must be
@@ -26,35 +26,40 @@ def process_available(
         with scratch_scope(batch.sparkSession):
             handle(batch, number)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_in_scope)
+    writer = stream.writeStream.foreachBatch(handle_in_scope)
     with unless_set(stream.sparkSession, _stream_defaults(stream.sparkSession)):
         writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
 
 
-def process_changed_dates(files: DataFrame, checkpoint: str, redo: Callable[[list[date]], None]) -> None:
-    """Call ``redo`` for the run dates that have new files, which it must read again in full.
+def process_changed_dates(
+    files: DataFrame, folder: Folder, checkpoint: str, redo: Callable[[list[date]], None]
+) -> None:
+    """Call ``redo`` for the run dates of ``folder`` whose files have changed, which it must read again in full.
 
     Which files count as arrived is settled before the first batch. A date that was redone has
     therefore seen them all, and is skipped when later batches of the same run name it again.
+
+    A file without rows shows in no batch. So the extent of each date's folder is noted when the date is
+    redone, and the run ends by redoing those whose extent has changed since.
     """
-    redone: set[date] = set()
+    extents, redone = Folder(folder.spark, f"{checkpoint}-extents"), set()
+
+    def extent(day: date) -> str:
+        return (folder / f"{RUN_DATE}={day}").extent()
 
-    def redo_new_dates(batch: DataFrame, _number: int) -> None:
-        dates = [day for day in dates_in(batch) if day not in redone]
-        if dates:
-            redo(dates)
-            redone.update(dates)
+    def redo_once(dates: Iterable[date]) -> None:
+        seen = {day: extent(day) for day in dates if day not in redone}
+        if seen:
+            redo(list(seen))
+            redone.update(seen)
+            map_concurrently(folder.spark, lambda day: (extents / str(day)).write_text(seen[day]), seen)
 
-    process_available(files.select(RUN_DATE), checkpoint, redo_new_dates)
+    process_available(files.select(RUN_DATE), checkpoint, lambda batch, _number: redo_once(dates_in(batch)))
+    others = (day for day in map(date.fromisoformat, folder.partition_values(RUN_DATE)) if day not in redone)
+    with scratch_scope(folder.spark):
+        redo_once(day for day in others if extent(day) != (extents / str(day)).read_text())
 
 
 def _stream_defaults(spark: SparkSession) -> dict[str, str]:
-    return {
-        # State that never expires belongs on disk and not on the heap.
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # Spark would otherwise start one task for each file of a batch, only to look up its size.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-    }
+    # Spark would otherwise start one task for each file of a batch, only to look up its size.
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallel_tasks(spark))}
