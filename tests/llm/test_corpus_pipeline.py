@@ -73,5 +73,6 @@ for query in (q.license_findings, q.benchmark_leaks, q.simhash_groups, q.secret_
     assert query(spark, {str(data_root / "sf0.001")!r}).collect()
 """
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
-    done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, capture_output=True, timeout=600)
+    command = [sys.executable, "-c", script]
+    done = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, timeout=600)
     assert done.returncode == 0, done.stderr.decode()[-2000:]

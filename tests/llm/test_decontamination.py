@@ -54,7 +54,8 @@ def test_verbatim_and_reworded_items_are_found_and_clean_texts_are_not(spark):
     clean = [around(n + 120, " ".join(sorted(item.split()))) for n, item in enumerate(ITEMS)]
     clean += [around(n + 180, " ".join(item.split()[:6])) for n, item in enumerate(ITEMS)]
     clean += [prose(n, 900) for n in range(300, 500)]
-    leaks = find_leaks(corpus(spark, enumerate(texts + clean)), benchmark_of(spark, enumerate(ITEMS)), LeakSearch(rank=48))
+    documents = corpus(spark, enumerate(texts + clean))
+    leaks = find_leaks(documents, benchmark_of(spark, enumerate(ITEMS)), LeakSearch(rank=48))
     assert pairs(leaks) == {(n, n % 60) for n in range(120)}
 
 
@@ -70,7 +71,7 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
 def test_odd_rows_an_item_in_every_third_text_and_a_benchmark_in_blocks(spark):
     unspaced = "一辆火车每小时行驶六十公里三小时后走了多远"
     rows = [(n, f"{prose(n, 80)} {ITEMS[2] if n % 3 == 0 else ''} {prose(-n - 1, 50)}") for n in range(90)]
-    rows += [(100, f"{prose(1, 300_000)} {ITEMS[0]}"), (None, ITEMS[1]), (101, ITEMS[3]), (101, ITEMS[3]), (101, "clean")]
+    rows += [(100, f"{prose(1, 300_000)} {ITEMS[0]}"), (None, ITEMS[1]), *[(101, ITEMS[3])] * 2, (101, "clean")]
     rows += [(102, f"请问{unspaced}呢"), *enumerate(ODD_TEXTS, 200)]
     documents = corpus(spark, rows).withColumns(dict.fromkeys(["id", "words", "item_id", "row"], F.lit("x")))
     benchmark = benchmark_of(spark, [*enumerate(ITEMS), (3, ITEMS[3]), (None, unspaced), *enumerate(ODD_TEXTS, 70)])

@@ -52,11 +52,13 @@ def test_near_misses_are_refused(text):
 
 def test_a_callers_template_needs_no_usual_cue():
     scanner = LicenseScanner([Template("LicenseRef-House", "reserved", "For internal circulation among staff")])
-    assert [finding.license for finding in scanner.scan("NB: for internal circulation among staff!")] == ["LicenseRef-House"]
+    [finding] = scanner.scan("NB: for internal circulation among staff!")
+    assert finding.license == "LicenseRef-House"
 
 
 def test_odd_rows_and_long_texts_with_many_notices(spark):
-    long = " ".join(f"{prose(n, 20)} {notice}" for n in range(40) for notice in NOTICES) + prose(1, 200_000) + " CC0 1.0"
+    long = " ".join(f"{prose(n, 20)} {notice}" for n in range(40) for notice in NOTICES)
+    long += f"{prose(1, 200_000)} CC0 1.0"
     rows = [*enumerate(ODD_TEXTS), (None, long), (None, long)]
     found = scan_licenses(corpus(spark, rows).withColumn("licenses", F.lit(1))).drop("text").orderBy("doc_id").collect()
     assert [row[1:] for row in found[2:]] == [([], None, [])] * len(ODD_TEXTS)

@@ -20,8 +20,8 @@ from tests.llm.corpora import ODD_TEXTS, corpus, prose, sample_rows
 from wattledger.llm import queries
 from wattledger.llm.pieces import decode, encode, load_model
 
-TRICKY = [*"ab ▁\n\r\t\0\x01é🧪漢ﬁ㍿Ａ½¨ 　​�", "  ", "é", "ｶﾞ", "the", "<s>", "<0x41>", ");"]
-TEXTS = st.lists(st.lists(st.sampled_from(TRICKY), max_size=25).map("".join) | st.text(max_size=20), min_size=1, max_size=5)
+TRICKY = [*"ab ▁\n\r\t\0\x01é🧪漢ﬁ㍿Ａ½¨\xa0\u3000\u200b\ufffd", "  ", "e\u0301", "ｶﾞ", "the", "<s>", "<0x41>", ");"]
+TEXT = st.lists(st.sampled_from(TRICKY), max_size=25).map("".join) | st.text(max_size=20)
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +46,7 @@ def variant(request, model_path, tmp_path_factory):
 
 
 @settings(deadline=None, max_examples=300)
-@given(texts=TEXTS)
+@given(texts=st.lists(TEXT, min_size=1, max_size=5))
 def test_ids_and_source_spans_are_the_librarys(variant, texts):
     ours, library = variant
     encoded = ours.encode(pa.array(texts))

@@ -49,7 +49,7 @@ def test_merged_transforms_give_the_sorted_order_and_its_common_prefixes(shards,
     window = depth * symbol_bytes
     transforms = [bwt.transform(symbols, symbol_bytes, window) for symbols in bwt.as_symbols(shards, symbol_bytes)]
     slots, common = bwt.merge([transform.preceding for transform in transforms], depth)
-    rotations = [(2 * shard)[at : at + window] for shard, transform in zip(shards, transforms) for at in transform.suffixes]
+    rotations = [(2 * shard)[at : at + window] for shard, (suffixes, _) in zip(shards, transforms) for at in suffixes]
     merged = [rotations[row] for row in np.argsort(slots)]
     assert merged == sorted(rotations)
     assert common[1:].tolist() == [len(commonprefix(pair)) // symbol_bytes for pair in zip(merged, merged[1:])]
@@ -90,5 +90,8 @@ def test_an_empty_table(spark):
 def test_query_on_the_sample(spark, data_root):
     folder = str(data_root / "sf0.001")
     rows = [(row["doc_id"], row["text"]) for row in sample_rows(folder, "documents")]
-    expected = [(i, n, n - len(kept), len(runs), hashlib.sha256(kept).hexdigest()) for i, n, runs, kept in plainly_cut(rows, 400)]
+    expected = [
+        (doc_id, n_bytes, n_bytes - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
+        for doc_id, n_bytes, runs, kept in plainly_cut(rows, 400)
+    ]
     assert sorted(queries.repeated_bytes(spark, folder).collect()) == sorted(expected)

@@ -32,7 +32,8 @@ def test_the_order_follows_the_seed_and_not_the_partitioning(spark, tmp_path, se
     documents = corpus(spark, [(n, prose(n, 5)) for n in range(1000)])
 
     def order(rows, name: str, seed: int) -> list[int]:
-        return [row.doc_id for row in write_shards(rows, str(tmp_path / name), 3, seed).orderBy("shard", "slot").collect()]
+        stored = write_shards(rows, str(tmp_path / name), 3, seed)
+        return [row.doc_id for row in stored.orderBy("shard", "slot").collect()]
 
     first, other_seed = order(documents, "a", 1), order(documents, "b", 2)
     settings({"spark.sql.shuffle.partitions": 5, "spark.wattledger.maxGroupRows": 20})

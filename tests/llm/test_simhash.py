@@ -58,7 +58,8 @@ def test_anchors_lose_no_link_even_when_crowded(spark, as_if_large, max_distance
 def test_groups_with_many_exact_and_near_copies(spark, as_if_large):
     texts = [prose(n, 300) for n in range(40)] + [reworded(prose(n % 3, 300), n, 1 + n % 4) for n in range(80)]
     texts += ODD_TEXTS + [texts[7]] * 60
-    documents = corpus(spark, enumerate(texts)).withColumns(dict.fromkeys(["fingerprint", "id", "group", "row"], F.lit(1)))
+    clashing = dict.fromkeys(["fingerprint", "id", "group", "row"], F.lit(1))
+    documents = corpus(spark, enumerate(texts)).withColumns(clashing)
     found = near_duplicate_groups(documents).orderBy("doc_id").collect()
     assert [row.component_id for row in found] == plain_groups([plain_fingerprint(text) for text in texts])
 
@@ -80,5 +81,6 @@ def test_an_empty_table(spark):
 def test_query_on_the_sample(spark, sample_dir):
     rows = sorted(sample_rows(sample_dir, "documents"), key=lambda row: row["doc_id"])
     values = [plain_fingerprint(row["text"]) for row in rows]
-    expected = [(row["doc_id"], f"{v:016x}", rows[first]["doc_id"]) for row, v, first in zip(rows, values, plain_groups(values))]
+    ids = [row["doc_id"] for row in rows]
+    expected = [(i, f"{value:016x}", ids[first]) for i, value, first in zip(ids, values, plain_groups(values))]
     assert sorted(queries.simhash_groups(spark, sample_dir).collect()) == expected

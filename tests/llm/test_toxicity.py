@@ -21,7 +21,7 @@ MATCHER = term_matcher(["dolt", "slob", "waste of space"], ["Slob ice"])
     [
         ("DOLT, dolt dolt!!!", {0: 3}),
         ("d0l7 d01t $lob 5l0b", {0: 2, 1: 2}),
-        ("dоlt ԁοlt ｄｏｌｔ 𝐝𝐨𝐥𝐭 dôlt dól​t", {0: 6}),
+        ("d\u043elt \u0501\u03bflt ｄｏｌｔ 𝐝𝐨𝐥𝐭 dôlt do\u0301l\u200bt", {0: 6}),
         ("a waste  of\n- $$$ space", {2: 1}),
         ("doltish slobber 5108", {}),
         ("slob ice and a slob", {1: 1}),
@@ -48,7 +48,7 @@ def test_the_words_of_a_much_copied_toxic_text_do_not_condemn_others(spark):
     labels = [(n, int(n < len(toxic))) for n in range(len(texts))] + [(0, 1), (None, 1), (1, None)]
     lexicon = learn_lexicon(corpus(spark, enumerate(texts)), spark.createDataFrame(labels, "doc_id long, toxic int"))
     unseen = corpus(spark, [(0, f"you d0lt {prose(900, 50)} $lob"), (1, prose(1, 12)), (2, prose(901, 80))])
-    assert [row.score > 0.5 for row in score_toxicity(unseen, lexicon).orderBy("doc_id").collect()] == [True, False, False]
+    assert [row.doc_id for row in score_toxicity(unseen, lexicon).collect() if row.score >= 0.5] == [0]
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 1), (1, 1)], [(0, 1), (3, 0)]])
@@ -67,6 +67,7 @@ def test_held_out_labels_are_never_read(spark, sample_dir, tmp_path):
 
 def test_held_out_accuracy_on_the_sample(spark, data_root):
     folder = str(data_root / "sf0.1")
-    judged = queries.toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
+    held_out = queries.toxicity_scores(spark, folder).where("held_out")
+    judged = held_out.join(read_table(spark, folder, "labels"), "doc_id")
     n_both, n_predicted, n_toxic = judged.agg(*map(F.sum, (F.expr("toxic * predicted"), "predicted", "toxic"))).first()
     assert n_both >= 0.97 * max(n_predicted, n_toxic) > 0

@@ -179,7 +179,8 @@ def _search_block(
                 for passage, part, cosine in _close_pairs(vectors, part_vectors, search.min_cosine):
                     row, start, end = (int(values[passage]) for values in passages)
                     text, origin = words[offsets[row] : offsets[row + 1]], int(offsets[row])
-                    for item_id, first_word, *checks in _confirm(text, start - origin, end - origin, parts[part], search):
+                    leaks = _confirm(text, start - origin, end - origin, parts[part], search)
+                    for item_id, first_word, *checks in leaks:
                         rows.append(row)
                         evidence.append((item_id, first_word, cosine, *checks))
                 if rows:
@@ -239,6 +240,7 @@ def _confirm(
     n_common, place = part.closest_stretch(text[start:end].tolist(), at_least)
     for item_id, answer in part.answers if n_common else ():
         nearby = text[start : end + len(answer)].tolist()
-        is_answered = any(nearby[at : at + len(answer)] == answer for at, word in enumerate(nearby) if word == answer[0])
+        places = (at for at, word in enumerate(nearby) if word == answer[0])
+        is_answered = any(nearby[at : at + len(answer)] == answer for at in places)
         if is_answered or n_common >= search.min_overlap * n_words:
             yield item_id, start + place, n_common / n_words, is_answered

@@ -113,7 +113,8 @@ class LicenseScanner:
     @cached_property
     def _cues(self) -> set[bytes]:
         """A template that holds none of the usual cues is looked for around its longest word."""
-        uncued = (words for t, words in zip(self.templates, self._wordings) if not any(c in t.text.lower() for c in CUES))
+        texts = (template.text.lower() for template in self.templates)
+        uncued = (words for text, words in zip(texts, self._wordings) if not any(cue in text for cue in CUES))
         return {cue.encode("ascii", "replace") for cue in (*CUES, *(max(words, key=len) for words in uncued))}
 
     @cached_property

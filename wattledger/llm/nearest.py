@@ -84,7 +84,8 @@ def _in_parts(
 
 def _matrices(shard: pa.ChunkedArray, block: pa.ChunkedArray, dtype: type) -> list[np.ndarray]:
     """Both sides at one width. Integers are multiplied as doubles where that is exact, which is much faster."""
-    lists = pa.concat_arrays([side.combine_chunks().cast(pa.list_(pa.from_numpy_dtype(dtype))) for side in (shard, block)])
+    list_type = pa.list_(pa.from_numpy_dtype(dtype))
+    lists = pa.concat_arrays([side.combine_chunks().cast(list_type) for side in (shard, block)])
     lengths = lists.value_lengths().to_numpy()
     matrix = np.zeros((len(lists), lengths.max()), dtype)
     matrix[np.arange(lengths.max()) < lengths[:, None]] = lists.flatten().to_numpy()

@@ -22,6 +22,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wattledger.functions.columns import column
 from wattledger.llm.batches import chunks, flat_bytes, merge_spans, outside_spans, true_runs, whole_bytes
@@ -113,7 +115,8 @@ def _stretches(texts: DataFrame, window: int, gram: int) -> DataFrame:
     group = F.when(F.col("n_segments") > _FREQUENT_SEGMENTS, F.col("anchor")).otherwise(F.col("passage"))
     shared = lookup(segments.drop("uses"), anchors.where("uses > 1").select("anchor", group.alias("group")), ["anchor"])
     routes = shared.groupBy("key").agg(F.collect_set(F.array("first", "n_windows", "group")).alias("segments"))
-    layout = {"source": pa.binary(), "offset": pa.int32(), "group": pa.int64(), "data": pa.binary(), "copies": pa.int64()}
+    schema = StructType.fromDDL("source binary, offset int, group long, data binary, copies long")
+    layout = {field.name: field.type for field in to_arrow_schema(schema)}
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
@@ -126,7 +129,7 @@ def _stretches(texts: DataFrame, window: int, gram: int) -> DataFrame:
         yield _batch(found, layout)
 
     routed = _fold_copies(texts, "key").join(routes, "key")
-    return routed.mapInArrow(cut_out, "source binary, offset int, group long, data binary, copies long")
+    return routed.mapInArrow(cut_out, schema)
 
 
 def _segments(texts: DataFrame, window: int, gram: int) -> DataFrame:

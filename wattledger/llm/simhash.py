@@ -62,7 +62,8 @@ def drop_near_duplicates(
     member = F.struct(F.col("id").isNull().alias("is_unnamed"), *keys)
     leaders = grouped.groupBy("group").agg(F.min(member).alias("leader"), F.count("*").alias("n_members"))
     contested = lookup(grouped, leaders.where(F.col("n_members") > 1), ["group"])
-    verdicts = contested.groupBy(*keys).agg(F.bool_or(member == F.col("leader")).alias("leads"), F.count("*").alias("n"))
+    leads = F.bool_or(member == F.col("leader")).alias("leads")
+    verdicts = contested.groupBy(*keys).agg(leads, F.count("*").alias("n"))
     surplus = materialize(verdicts.where(~F.col("leads") | (F.col("n") > 1)))
 
     rows = documents.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in identity.items()))
