@@ -64,7 +64,7 @@ def write_shards(
         slots = positions - (shards * n_rows + n_shards - 1) // n_shards
         return pa.table({"row": bucket["row"].take(order), "slot": slots, "shard": shards.astype(np.int32)})
 
-    layout = StructType([rows.schema["row"]]).add("slot", "long").add("shard", "integer")
+    layout = StructType([scattered.schema["row"]]).add("slot", "long").add("shard", "integer")
     buckets = scattered.groupBy("bucket").cogroup(first_positions.groupBy("bucket"))
     shuffled = buckets.applyInArrow(shuffle_bucket, layout).select("row.*", "slot", "shard")
     shuffled.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
