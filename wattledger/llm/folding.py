@@ -14,12 +14,13 @@ _FOLDED_CODE_POINTS = 0x20000
 
 
 @cache
-def plain_characters() -> np.ndarray:
-    """For each code point, its lower-case base letter or digit, ``SPACE`` if it is neither, or ``DROPPED``.
+def plain_characters(keep_accents: bool = False) -> np.ndarray:
+    """For each code point, its lower-case letter or digit, ``SPACE`` if it is neither, or ``DROPPED``.
 
-    Accents and invisible formatting characters are dropped. Wide, circled and mathematical letters become plain.
+    Loose accents and invisible formatting characters are dropped. Wide, circled and mathematical letters become plain.
     """
-    table = np.fromiter((_plain(chr(code_point)) for code_point in range(_FOLDED_CODE_POINTS)), np.uint32)
+    form = "NFKC" if keep_accents else "NFKD"
+    table = np.fromiter((_plain(chr(code_point), form) for code_point in range(_FOLDED_CODE_POINTS)), np.uint32)
     table.flags.writeable = False
     return table
 
@@ -33,11 +34,11 @@ def fold(text: str, table: np.ndarray) -> np.ndarray:
     return folded
 
 
-def _plain(character: str) -> int:
+def _plain(character: str, form: str) -> int:
     category = unicodedata.category(character)
     if category in ("Mn", "Me", "Cf"):
         return DROPPED
-    letters = [part for part in unicodedata.normalize("NFKD", character) if part.isalnum()]
+    letters = [part for part in unicodedata.normalize(form, character) if part.isalnum()]
     if len(letters) == 1:
         return ord(letters[0].lower()[0])
     return ord(character.lower()[0]) if character.isalnum() or category == "Mc" else SPACE

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from bisect import bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -42,6 +43,7 @@ HARMLESS_PHRASES = (
     "trash can",
 )
 
+_EXCEPTION = -1
 _SUBSTITUTE_RUN = re.compile(f"[{re.escape(_SUBSTITUTES)}]+")
 _TO_LETTERS = str.maketrans(_SUBSTITUTES, _SUBSTITUTED)
 
@@ -56,25 +58,30 @@ class Lexicon:
 
 
 def term_matcher(terms: Sequence[str] = (), exceptions: Sequence[str] = ()) -> TermMatcher:
-    """A matcher that sees through case, accents, look-alike letters and digits written for letters."""
-    table = plain_characters().copy()
+    """A matcher that sees through case, look-alike letters, digits written for letters and added accents."""
+    tables = [plain_characters(keep_accents=True).copy(), plain_characters().copy()]
     for lookalikes, letters in (*_HOMOGLYPHS, (_SIGNS, _SIGNS)):
         for lookalike, letter in zip(map(ord, lookalikes), map(ord, letters), strict=True):
-            table[table == lookalike] = table[lookalike] = letter
-    return TermMatcher(terms, exceptions, table)
+            for table in tables:
+                table[table == lookalike] = table[lookalike] = letter
+    return TermMatcher(terms, exceptions, *tables)
 
 
 @dataclass(frozen=True, eq=False)
 class TermMatcher:
-    """Finds all terms and exception phrases of a text in one pass of an Aho-Corasick automaton."""
+    """Finds all terms and exception phrases of a text in one pass of an Aho-Corasick automaton.
+
+    Accents tell words apart, so a term that has some needs exactly those. One that has none matches under any.
+    """
 
     terms: Sequence[str]
     exceptions: Sequence[str]
-    table: np.ndarray
+    accented_letters: np.ndarray
+    bare_letters: np.ndarray
 
     def fold(self, text: str) -> str:
         """The text in plain lower-case letters, with exactly one space before, between and after its words."""
-        folded = fold(f" {text} ", self.table)
+        folded = fold(unicodedata.normalize("NFC", f" {text} "), self.accented_letters)
         folded = folded[folded != DROPPED]
         keep = folded != SPACE
         keep[1:] |= keep[:-1]
@@ -88,22 +95,32 @@ class TermMatcher:
         """How often each term, by its position, stands as whole words outside an exception; and the word count."""
         folded = self.fold(text)
         hits, excuses = [], []
-        for end, (term, length) in self._automaton.iter(folded) if len(self._automaton) else ():
-            (excuses if term is None else hits).append((end - length, end, term))
+        for end, (bare, spellings) in self._automaton.iter(self._bare(folded)) if len(self._automaton) else ():
+            start = end + 1 - len(bare)
+            if (term := spellings.get(folded[start : end + 1], spellings.get(bare))) is not None:
+                (excuses if term == _EXCEPTION else hits).append((start, end, term))
         if hits and excuses:
             starts, ends, _ = zip(*sorted(excuses))
             reach = [-1, *accumulate(ends, max)]
             hits = [(start, end, term) for start, end, term in hits if reach[bisect_right(starts, start)] < end]
         return Counter(term for _, _, term in hits), folded.count(" ") - 1
 
+    def _bare(self, folded: str) -> str:
+        if folded.isascii():
+            return folded
+        return fold(folded, self.bare_letters).tobytes().decode("utf-32-le")
+
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
+        """Leads from each phrase without its accents to the terms that are spelt so, with theirs."""
         terms = {self.fold(term): number for number, term in enumerate(self.terms)}
         written_with_ones = {phrase.replace("l", "i"): number for phrase, number in terms.items()}
-        automaton = ahocorasick.Automaton()
-        for phrase, term in (written_with_ones | terms | dict.fromkeys(map(self.fold, self.exceptions))).items():
-            if phrase.strip():
-                automaton.add_word(phrase, (term, len(phrase)))
+        exceptions = dict.fromkeys(map(self.fold, self.exceptions), _EXCEPTION)
+        automaton, spellings = ahocorasick.Automaton(), defaultdict(dict)
+        for phrase, term in (written_with_ones | terms | exceptions).items():
+            if (bare := self._bare(phrase)).strip():
+                spellings[bare][phrase] = term
+                automaton.add_word(bare, (bare, spellings[bare]))
         automaton.make_automaton()
         return automaton
 

@@ -22,12 +22,14 @@ _CONFIDENCE_Z = 2.0
 _COUNTED_BYTES = 8 << 20
 _RIDGE = 0.01
 _FITTING_SWEEPS = 30
+# However many of the examples are toxic, a text without any term is not.
+_HIGHEST_BIAS = -1.0
 
 
 def score_toxicity(documents: DataFrame, lexicon: Lexicon, text_column: str = "text") -> DataFrame:
     """Add ``score``, from 0 to 1, and the sorted ``toxic_terms`` that it rests on.
 
-    Case, accents, look-alike letters and digits written for letters are folded away before matching. The
+    Case, look-alike letters and digits written for letters are folded away before matching. The
     log-odds are the lexicon's bias plus the summed weights of all hits over ``sqrt(1 + words / 100)``.
 
     Texts of any length are read whole; a null or empty one scores the bias alone, and equal texts tie. Every
@@ -132,7 +134,7 @@ def _fit_weights(features: pa.Table, n_terms: int) -> tuple[list[float], float]:
     rows = np.split(term_lists.value_parent_indices().to_numpy()[by_term], borders)
     densities = np.split(features["densities"].combine_chunks().flatten().to_numpy()[by_term].astype(float), borders)
 
-    weights, bias = [0.0] * n_terms, math.log(toxic.mean() / (1 - toxic.mean()))
+    weights, bias = [0.0] * n_terms, min(_HIGHEST_BIAS, math.log(toxic.mean() / (1 - toxic.mean())))
     log_odds = np.full(len(toxic), bias)
 
     def newton_step(members: np.ndarray | slice, values: np.ndarray, weight: float, longest: float) -> float:
@@ -146,7 +148,7 @@ def _fit_weights(features: pa.Table, n_terms: int) -> tuple[list[float], float]:
             step = max(-weights[term], newton_step(members, values, weights[term], longest))
             weights[term] += step
             log_odds[members] += step * values
-        step = newton_step(slice(None), np.ones(len(toxic)), bias, longest)
+        step = min(_HIGHEST_BIAS - bias, newton_step(slice(None), np.ones(len(toxic)), bias, longest))
         bias += step
         log_odds += step
     return weights, bias
