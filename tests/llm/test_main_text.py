@@ -25,6 +25,12 @@ LAYOUTS = {
     "named boxes": f'<body class="sidebar"><div class="cookieNotice">{prose(3, 90)}</div><div class="page has-sidebar">'
     f'<div>{BODY}</div><div id="side-menu">{prose(4, 90)}</div></div><form>{prose(5, 90)}</form>',
     "unnamed boxes": f"<div>{LINKS}</div><div>{prose(3, 15)}</div><div>{BODY}</div><div>{prose(4, 20)}</div>",
+    "pictures and adverts in an unnamed box": f"<div>{prose(3, 15)}</div><div>"
+    + BODY.replace("<p>End", '<div><div><img></div></div><div class="ad">Buy</div><div><a href=/>Share</a></div><p>End')
+    + "</div>"
+    + "".join(f'<div><a href="/{n}">Reader</a><p>{prose(n, 20)}</p></div>' for n in range(9, 19)),
+    "unnamed comments beside the article": f"<main><article>{BODY}</article><div><p>{prose(3, 150)}</div></main>",
+    "line breaks": f"<div>{LINKS}</div><div>{'<br> <br/>'.join(BLOCKS)}</div><div>{LINKS}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>{LINKS}<tr><td>{prose(3, 10)}</table>",
     "interrupted": "<article>"
     + BODY.replace("<h1>", "<header>By someone<h1>")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from wattledger.llm.batches import annotate, whole_text
 from wattledger.llm.markup import FULL_GAP, Line, text_lines
 
+_BLANK = ("", 0)
 _MENU_LINES = 3
 _WEIGHT_BESIDE_ARTICLE = 0.05
 
@@ -44,7 +45,7 @@ def extract_main_text(
 
 def main_text(page: str, window_lines: int = FULL_GAP, surge_share: float = 0.3) -> str:
     """The main text of one page."""
-    texts, lengths = _line_lengths(text_lines(page))
+    texts, lengths = zip(*_weighed_lines(text_lines(page)), _BLANK)
     stretches = dense_stretches(lengths, window_lines, surge_share)
     return "\n\n".join(text for surge, dive in stretches for text in texts[surge:dive] if text)
 
@@ -64,21 +65,19 @@ def dense_stretches(lengths: Sequence[float], window_lines: int, surge_share: fl
             has_surged = has_surged or window >= threshold
 
 
-def _line_lengths(lines: Sequence[Line]) -> tuple[list[str], list[float]]:
+def _weighed_lines(lines: Sequence[Line]) -> Iterator[tuple[str, float]]:
     """The lines with their blanks written out, and how much each counts.
 
-    Lists of links are menus. A single link counts only inside a marked article, and where a page marks
-    one, text beside it counts little.
+    A list of links is a menu, and a link in a box of its own a button. Other links count only inside a marked
+    article, and where a page marks one, text beside it counts little.
     """
     weight_outside = _WEIGHT_BESIDE_ARTICLE if any(line.in_article and not line.is_link for line in lines) else 1
-    texts: list[str] = []
-    lengths: list[float] = []
     for (is_link, in_article), group in groupby(lines, lambda line: (line.is_link, line.in_article)):
-        alike = list(group)
-        if is_link and in_article and len(alike) >= _MENU_LINES:
-            alike = [alike[0]._replace(text="")]
-        weight = 1 if in_article else 0 if is_link else weight_outside
+        alike, weight = list(group), 1 if in_article else 0 if is_link else weight_outside
+        is_menu = is_link and len(alike) >= _MENU_LINES
         for line in alike:
-            texts += [""] * line.gap + [line.text]
-            lengths += [0] * line.gap + [weight * len(line.text)]
-    return texts, lengths
+            yield from [_BLANK] * line.gap
+            if not is_menu and not (is_link and line.fills_box):
+                yield line.text, weight * len(line.text)
+            elif is_menu and not in_article:
+                yield _BLANK

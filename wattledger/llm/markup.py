@@ -11,7 +11,8 @@ from typing import NamedTuple
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ARTICLES = frozenset("article main".split())
-_BOXES = frozenset("center div".split())
+_BOXES = frozenset("center div td".split())
+_LANDMARKS = frozenset("footer header nav".split()) | _ARTICLES
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _WIDGETS = frozenset("audio button canvas label object select svg template video".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li td th tr".split())
@@ -44,8 +45,10 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
-# Blank lines at the border of a box that holds text, of one that holds blocks, and of an article or furniture.
-_TEXT_BOX_GAP, _BLOCK_BOX_GAP, FULL_GAP = 1, 2, 3
+# The blank lines that set off an article, a menu, a header or a footer.
+FULL_GAP = 3
+_LINK_SHARE = 0.7
+_BREAK = "\N{LINE SEPARATOR}"
 
 
 class Line(NamedTuple):
@@ -55,11 +58,13 @@ class Line(NamedTuple):
     gap: int
     is_link: bool
     in_article: bool
+    fills_box: bool
 
 
 class _Element(NamedTuple):
     name: str = ""
     block_depth: int = 0
+    n_boxes: int = 0
     is_furniture: bool = False
     in_article: bool = False
     in_link: bool = False
@@ -87,13 +92,17 @@ def text_lines(page: str) -> list[Line]:
 
 
 class _Reader:
-    """Follows the open elements, and gathers text until a block begins or ends."""
+    """Follows the open elements, and gathers text until a block begins or ends.
+
+    Outside an article, each box that is left or entered between two lines sets them two blank lines apart, or one if
+    it holds the line's text directly. Boxes without text, such as those around pictures, leave no trace.
+    """
 
     def __init__(self):
         self.lines: list[Line] = []
         self.elements, self.n_open = [_Element()], Counter()
         self.parts: list[str] = []
-        self.gap = self.link_length = 0
+        self.gap = self.link_length = self.last_boxes = self.shared_boxes = 0
 
     def add_text(self, text: str) -> None:
         element = self.elements[-1]
@@ -101,66 +110,83 @@ class _Reader:
             return
         self.parts.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
         if element.in_link and not element.in_heading:
-            self.link_length += len(self.parts[-1].strip())
-
-    def end_line(self) -> bool:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            is_link = self.link_length > 0 and self.link_length > 0.8 * sum(map(str.isalnum, text))
-            self.lines.append(Line(text, self.gap, is_link, self.elements[-1].in_article))
-            self.gap = 0
+            self.link_length += sum(map(str.isalnum, self.parts[-1]))
+
+    def end_line(self) -> None:
+        if text := " ".join("".join(self.parts).split()):
+            element = self.elements[-1]
+            fills_box = self.elements[element.block_depth].name in _BOXES
+            if self.last_boxes > self.shared_boxes:
+                self.gap += 2 * (self.last_boxes - self.shared_boxes) - self.lines[-1].fills_box
+            if element.n_boxes > self.shared_boxes:
+                self.gap += 2 * (element.n_boxes - self.shared_boxes) - fills_box
+            is_link = self.link_length > 0 and self.link_length > _LINK_SHARE * sum(map(str.isalnum, text))
+            self.lines.append(Line(text, self.gap, is_link, element.in_article, fills_box))
+            self.gap, self.last_boxes, self.shared_boxes = 0, element.n_boxes, element.n_boxes
         self.parts, self.link_length = [], 0
-        return bool(text)
 
     def open(self, name: str, attributes: str) -> None:
         if name in _BLOCKS:
             self._begin_block(name)
         elif name == "br":
-            self.parts.append(" ")
+            self._break_line()
         if name in _VOID or (attributes.endswith("/") and name not in _BLOCKS and name != "a"):
             return
-        parent, words = self.elements[-1], _naming_words(attributes) if name not in ("html", "body") else set()
-        is_header = name == "header" or ("header" in words and name not in _HEADINGS)
-        is_furniture = name in _WIDGETS or "hidden" in words or (name in _FURNITURE and not is_header)
-        if name not in _HEADINGS and not words.isdisjoint(_FURNITURE_WORDS):
-            is_furniture = is_furniture or not self.n_open["pre"] + self.n_open["code"]
-        element = _Element(
-            name,
-            len(self.elements) if name in _BLOCKS else parent.block_depth,
-            name != "main" and (parent.is_furniture or is_furniture or (is_header and not parent.in_article)),
-            parent.in_article or name in _ARTICLES,
-            parent.in_link or (name == "a" and "href" in attributes.lower()),
-            parent.in_heading or name in _HEADINGS,
-            parent.headings_only or (is_header and parent.in_article),
-        )
-        self._add_border(element, _TEXT_BOX_GAP)
+        element = self._new_element(name, attributes)
+        self._set_off(name)
         self.elements.append(element)
         self.n_open[name] += 1
 
     def close(self, name: str) -> None:
         while self.n_open[name]:
-            ends_with_text = self.elements[-1].name in _BLOCKS and self.end_line()
-            element = self.elements.pop()
-            self.n_open[element.name] -= 1
-            self._add_border(element, _TEXT_BOX_GAP if ends_with_text else _BLOCK_BOX_GAP)
-            if element.name == name:
+            if self.elements[-1].name in _BLOCKS:
+                self.end_line()
+            closed = self.elements.pop().name
+            self.n_open[closed] -= 1
+            self.shared_boxes = min(self.shared_boxes, self.elements[-1].n_boxes)
+            self._set_off(closed)
+            if closed == name:
                 return
 
+    def _new_element(self, name: str, attributes: str) -> _Element:
+        """A header is furniture, but inside an article its headings stay. No wrapper's name condemns ``main``."""
+        parent, words = self.elements[-1], _naming_words(attributes) if name not in ("html", "body") else set()
+        names_its_part = name not in _HEADINGS and not self.n_open["pre"] + self.n_open["code"]
+        is_header = name == "header" or (names_its_part and "header" in words)
+        is_furniture = (
+            parent.is_furniture
+            or name in _WIDGETS
+            or "hidden" in words
+            or (not (parent.in_article or self.n_open["main"]) if is_header else name in _FURNITURE)
+            or (names_its_part and not words.isdisjoint(_FURNITURE_WORDS))
+        )
+        return _Element(
+            name,
+            block_depth=len(self.elements) if name in _BLOCKS else parent.block_depth,
+            n_boxes=parent.n_boxes + (name in _BOXES and not parent.in_article),
+            is_furniture=is_furniture and name != "main",
+            in_article=parent.in_article or name == "article",
+            in_link=parent.in_link or (name == "a" and "href" in attributes.lower()),
+            in_heading=parent.in_heading or name in _HEADINGS,
+            headings_only=parent.headings_only or (is_header and not is_furniture),
+        )
+
     def _begin_block(self, name: str) -> None:
         self.end_line()
-        block = self.elements[self.elements[-1].block_depth]
-        if block.name == "p" or (block.name == name and name in _CLOSED_BY_SIBLING):
-            self.close(block.name)
-        elif block.name in _BOXES and self.gap and name not in _BOXES:
-            self._add_border(block, _BLOCK_BOX_GAP - _TEXT_BOX_GAP)
-
-    def _add_border(self, element: _Element, box_gap: int) -> None:
-        if self.elements[-1].in_article or element.name not in _BLOCKS:
-            return
-        if element.in_article or element.is_furniture:
+        if self.elements[self.elements[-1].block_depth].name == "p":
+            self.close("p")
+        if name in _CLOSED_BY_SIBLING and self.elements[self.elements[-1].block_depth].name == name:
+            self.close(name)
+
+    def _break_line(self) -> None:
+        """One break is white space, and a second ends the block."""
+        if "".join(self.parts[-2:]).rstrip(" \t\r\n").endswith(_BREAK):
+            self.end_line()
+        self.parts.append(_BREAK)
+
+    def _set_off(self, name: str) -> None:
+        if name in _LANDMARKS and not self.elements[-1].in_article:
             self.gap += FULL_GAP
-        elif element.name in _BOXES:
-            self.gap += box_gap
 
 
 def _naming_words(attributes: str) -> set[str]:
