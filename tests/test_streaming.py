@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from datetime import datetime
 from decimal import Decimal
@@ -30,6 +31,7 @@ from tests.plain_csv import deliveries
 from wattledger.operators.kpi import category_kpis, category_sums
 from wattledger.operators.quality import DECLARATION_RULES, quality_verdicts
 from wattledger.plans.backfill import backfill
+from wattledger.plans.extract import extract_dates, extraction_table
 from wattledger.queries.streams import stream_extract_snapshots
 from wattledger.schema import CATEGORY_UPDATES, DECLARATIONS, RUN_DATE, SITE, STAGE_LOG, STORED_CATEGORY
 from wattledger.sources.lake import Lake
@@ -199,6 +201,23 @@ def test_the_lake_follows_late_faulty_and_replacing_files(spark, tmp_path, lake,
     assert sites_after("a.csv", csv_of([declaration(site=5)]), 3) == [5]
 
 
+def test_a_late_file_is_parsed_alone_unless_it_looks_old(spark, tmp_path, lake, checkpoint):
+    landing, at_once = LandingZone(spark, str(tmp_path / "landing")), Lake(spark, str(tmp_path / "other"))
+
+    def files_after(name: str, text: str, modified: int) -> dict[str, int]:
+        deliver(landing, DAY_1, {name: text})
+        os.utime(Path(landing.delivery_path(DAY_1, 1), name), (modified, modified))
+        streamed = extract_landed_files(landing, lake, checkpoint)
+        assert_same_rows(streamed, extraction_table(spark, extract_dates(landing, at_once)))
+        assert_same_rows(lake.read(), at_once.read())
+        return data_files(lake.folder.path)
+
+    first = files_after("a.csv", csv_of(distinct_declarations(3)), 2_000)
+    assert first.items() < files_after("b.csv", "site_id,zone\n7,H1\n", 3_000).items()
+    assert "zone" in lake.snapshot(DAY_1).columns
+    assert first.keys().isdisjoint(files_after("c.csv", csv_of([declaration(site=8)]), 1_000))
+
+
 def test_streamed_extraction_against_plain_parsing(spark, data_dir):
     def row(day, number, files):
         accepted = all(file.status == "ok" for file in files)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
@@ -57,7 +57,11 @@ class Extraction:
 
 
 def extract_dates(
-    landing: LandingZone, lake: Lake, dates: Iterable[date] | None = None, critical: Sequence[str] = CRITICAL
+    landing: LandingZone,
+    lake: Lake,
+    dates: Iterable[date] | None = None,
+    critical: Sequence[str] = CRITICAL,
+    after: Mapping[date, int] | None = None,
 ) -> list[Extraction]:
     """Extract the given dates, or all that have landed.
 
@@ -67,11 +71,13 @@ def extract_dates(
 
     A snapshot has the columns that any of its files names. Known columns get the same types on every
     date, so that all snapshots can be read together; extra columns are kept as text.
+
+    For a date in ``after``, only the files modified after that time are extracted, reported and added to its snapshot.
     """
     dates = sorted(set(landing.dates() if dates is None else dates))
     numbers = landing.current_deliveries(dates)
     with scratch_scope(landing.spark):
-        texts = landing.read(numbers)
+        texts = landing.read(numbers, after)
         deliveries = _inspect(texts, headers_only=True)
         layouts: dict[tuple[str, ...], list[date]] = defaultdict(list)
         for day, delivery in deliveries.items():
@@ -80,7 +86,7 @@ def extract_dates(
         def finish(names: tuple[str, ...]) -> None:
             of_layout = on_dates(texts, layouts[names])
             if names:
-                _store(of_layout, names, {day: deliveries[day] for day in layouts[names]}, lake)
+                _store(of_layout, names, {day: deliveries[day] for day in layouts[names]}, lake, after or ())
             else:
                 deliveries.update(_inspect(of_layout, headers_only=False))
 
@@ -133,7 +139,9 @@ def _inspect(texts: DataFrame, headers_only: bool) -> dict[date, _Delivery]:
     return dict(deliveries)
 
 
-def _store(texts: DataFrame, names: Sequence[str], deliveries: dict[date, _Delivery], lake: Lake) -> None:
+def _store(
+    texts: DataFrame, names: Sequence[str], deliveries: dict[date, _Delivery], lake: Lake, growing: Collection[date]
+) -> None:
     """Stage all dates that have the same columns in one job, and publish those without a long record."""
     records, text = read_fields(texts, names, unchecked=True)
     parsers = {name: PARSERS[DECLARED_TYPES.get(name, "string")] for name in names}
@@ -146,7 +154,9 @@ def _store(texts: DataFrame, names: Sequence[str], deliveries: dict[date, _Deliv
         n_rows = dict(staged.read().groupBy(RUN_DATE).count().collect())
         for run_date, delivery in deliveries.items():
             delivery.has_long_record, delivery.n_rows = run_date in parsed.get["faulty"], n_rows.get(run_date, 0)
-        lake.publish(staged, [run_date for run_date, delivery in deliveries.items() if not delivery.problems])
+        sound = {run_date for run_date, delivery in deliveries.items() if not delivery.problems}
+        lake.publish(staged, sound.difference(growing))
+        lake.adopt(staged, sound.intersection(growing))
 
 
 def _report(day: date, number: str | None, delivery: _Delivery, critical: Sequence[str]) -> Extraction:

@@ -49,20 +49,20 @@ class CsvFiles:
         self._lines_per_piece = lines_per_piece
         self._files = self._reader().format("binaryFile").load(self._paths)
 
-    def texts(self) -> DataFrame:
+    def texts(self, wanted: Column | bool = True) -> DataFrame:
         """``path`` and ``csv_text``: one row for a small plain file, and several for a large or compressed one.
 
         Each piece is a CSV text of its own, made of the header and whole records. Together they have the
         records of the file, and :func:`inspect_files` finds the same status in them as in the whole.
-        A filter on the path spares the reading of the small files that it excludes.
+        Files whose ``_metadata`` is not ``wanted`` are not read, nor small ones that a filter on the path excludes.
         """
-        path = F.col("_metadata.file_path").alias("path")
-        is_whole = (F.col("_metadata.file_size") <= self._whole_file_bytes) & ~path.rlike(_COMPRESSED)
-        texts = self._files.where(is_whole).select(path, F.col("content").cast("string").alias(TEXT))
-        n_read, n_split = self._files.agg(F.count_if(is_whole), F.count_if(~is_whole)).first()
-        read = texts.select("path")
+        path, wanted = F.col("_metadata.file_path").alias("path"), F.lit(wanted)
+        is_split = wanted & ((F.col("_metadata.file_size") > self._whole_file_bytes) | path.rlike(_COMPRESSED))
+        texts = self._files.where(wanted & ~is_split).select(path, F.col("content").cast("string").alias(TEXT))
+        n_read, n_split = self._files.agg(F.count_if(~is_split), F.count_if(is_split)).first()
+        read = self._files.where(~is_split).select(path)
         if n_split:
-            lines = self._reader().text(self._paths, lineSep="\n").where(~is_whole)
+            lines = self._reader().text(self._paths, lineSep="\n").where(is_split)
             pieces, headers = _with_headers(_whole_records(materialize(_chunks(lines, self._lines_per_piece))))
             texts, read, n_read = texts.union(pieces), read.union(headers.select("path")), n_read + headers.count()
         listed = self._files._jdf.inputFiles()
@@ -72,6 +72,10 @@ class CsvFiles:
             texts = texts.union(unread.withColumn(TEXT, F.lit("")))
         return texts
 
+    def described(self) -> DataFrame:
+        """The ``_metadata`` of every file that is not empty. No file is opened."""
+        return self._files.select("_metadata")
+
     def _reader(self) -> DataFrameReader:
         return self._spark.read.option("recursiveFileLookup", True)
 

@@ -108,6 +108,12 @@ class DatedFolder:
         if dates - filled:
             DatedFolder(self.spark, self.folder.path, staged.schema).write_empty(dates - filled)
 
+    def adopt(self, staged: DatedFolder, dates: Iterable[date]) -> None:
+        """Move the staged files of stored dates in beside the files that those have."""
+        for day in dates:
+            for name in staged._partition(day).names():
+                (staged._partition(day) / name).move_to(self._partition(day) / name)
+
     def _partition(self, day: date) -> Folder:
         return self.folder / f"{RUN_DATE}={day}"
 

@@ -9,9 +9,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.functions.columns import any_of
 from wattledger.operators.csv_structure import TEXT
 from wattledger.schema import DELIVERY, RUN_DATE
 from wattledger.sources.csv_files import WHOLE_FILE_BYTES, CsvFiles
@@ -48,10 +49,18 @@ class LandingZone:
         landed = {day: (self.folder / f"{RUN_DATE}={day}").partition_values(DELIVERY) for day in dates}
         return {day: max(numbers, key=int) for day, numbers in landed.items() if numbers}
 
-    def read(self, deliveries: Mapping[date, int | str]) -> DataFrame:
-        """The CSV texts of some deliveries, each with its file's path and run date."""
-        paths = [self.delivery_path(*item) for item in deliveries.items()]
-        return _with_run_date(CsvFiles(self.spark, paths, self.whole_file_bytes).texts())
+    def read(self, deliveries: Mapping[date, int | str], after: Mapping[date, int] | None = None) -> DataFrame:
+        """The CSV texts of some deliveries, each with its file's path and run date.
+
+        For a date in ``after``, only the files modified after that time, in microseconds, are read.
+        """
+        return _with_run_date(self._files(deliveries).texts(~_is_as_old_as(after or {})))
+
+    def modification_times(self, deliveries: Mapping[date, int | str], marks: Mapping[date, int]) -> dict[date, Row]:
+        """Per delivery, its ``latest`` modification time, and how many files are ``as_old`` as its date's mark."""
+        times = self._files(deliveries).described().groupBy(_run_date("_metadata.file_path").alias(RUN_DATE))
+        found = times.agg(F.max(_modified()).alias("latest"), F.count_if(_is_as_old_as(marks)).alias("as_old"))
+        return {row[RUN_DATE]: row for row in found.collect()}
 
     def restore(self, archive: DataFrame) -> None:
         """Write every row of an archive of downloads back as a file of its delivery."""
@@ -64,6 +73,21 @@ class LandingZone:
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_LAYOUT).option("recursiveFileLookup", True)
         return _with_run_date(every_new_file(reader, files_per_batch).load(self.folder.create().path).select("path"))
 
+    def _files(self, deliveries: Mapping[date, int | str]) -> CsvFiles:
+        return CsvFiles(self.spark, [self.delivery_path(*item) for item in deliveries.items()], self.whole_file_bytes)
+
+
+def _run_date(path: str) -> Column:
+    return F.regexp_extract(path, _DATE_IN_PATH, 1).try_cast("date")
+
 
 def _with_run_date(files: DataFrame) -> DataFrame:
-    return files.withColumn(RUN_DATE, F.regexp_extract("path", _DATE_IN_PATH, 1).try_cast("date"))
+    return files.withColumn(RUN_DATE, _run_date("path"))
+
+
+def _modified() -> Column:
+    return F.unix_micros("_metadata.file_modification_time")
+
+
+def _is_as_old_as(marks: Mapping[date, int]) -> Column:
+    return any_of((_run_date("_metadata.file_path") == day) & (_modified() <= mark) for day, mark in marks.items())

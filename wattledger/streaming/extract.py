@@ -2,32 +2,90 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from wattledger.plans.extract import REPORT_LAYOUT, extract_dates, extraction_table
+from wattledger.plans.extract import MAX_COLUMNS, REPORT_LAYOUT, Extraction, extract_dates, extraction_table
+from wattledger.schema import CONTENT, CRITICAL, RUN_DATE
 from wattledger.sources.lake import DatedFolder, Lake
 from wattledger.sources.landing import LandingZone
+from wattledger.sources.storage import Folder
 from wattledger.streaming.runner import process_changed_dates
 
 
 def extract_landed_files(
     landing: LandingZone, lake: Lake, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Extract the dates for which files have landed since the last run, and return every date's latest extraction.
+    """Extract the files that have landed since the last run, and return every date's latest extraction.
 
-    A date is always extracted from the whole of its highest-numbered delivery, so files may come
-    late and in any order, and none is stored twice. One faulty file empties the date, since the
-    rows already stored belong to a delivery that is now rejected or replaced.
+    A date always ends up with the whole of its highest-numbered delivery, so files may come late and
+    in any order, and none is stored twice. Files that are merely added to an accepted delivery are
+    parsed on their own; after any other change, or a stop half-way, the date is extracted anew. One
+    faulty file empties the date, since the rows already stored belong to a delivery that is now rejected.
     """
     log = DatedFolder(lake.spark, f"{checkpoint}/extractions", StructType.fromDDL(REPORT_LAYOUT))
+    marks = _Marks(Folder(lake.spark, f"{checkpoint}/marks"), lake)
 
     def extract_again(dates: list[date]) -> None:
-        extractions = extract_dates(landing, lake, dates)
-        lake.write_empty({e.date_execution for e in extractions if not e.accepted}.intersection(lake.dates()))
-        log.write(extraction_table(lake.spark, extractions))
+        deliveries, reached = landing.current_deliveries(dates), marks.take(dates)
+        times = landing.modification_times(deliveries, reached)
+        logged = {row[RUN_DATE]: Extraction(*row) for row in log.read(reached.keys() & times.keys()).collect()}
+        grown = {
+            day: earlier
+            for day, earlier in logged.items()
+            if earlier.delivery_no == int(deliveries[day]) and earlier.n_files == times[day].as_old
+        }
+        found = extract_dates(landing, lake, dates, after={day: reached[day] for day in grown})
+        extractions = {e.date_execution: _continued(grown.get(e.date_execution), e) for e in found}
+        if too_wide := [day for day in grown if len(CONTENT) + len(extractions[day].extra_columns) > MAX_COLUMNS]:
+            extractions |= {e.date_execution: e for e in extract_dates(landing, lake, too_wide)}
+        lake.write_empty({day for day, e in extractions.items() if not e.accepted}.intersection(lake.dates()))
+        log.write(extraction_table(lake.spark, extractions.values()))
+        marks.put({day: times[day].latest for day in times if extractions[day].accepted})
 
     process_changed_dates(landing.watch(files_per_batch), landing.folder, f"{checkpoint}/landed-files", extract_again)
     return log.read()
+
+
+def _continued(earlier: Extraction | None, added: Extraction) -> Extraction:
+    """The extraction of a whole delivery, from those of its accepted earlier files and of the added ones."""
+    if earlier is None or not added.n_files:
+        return earlier or added
+    whole = replace(added, n_files=earlier.n_files + added.n_files)
+    if not added.accepted:
+        return whole
+    absent = {*earlier.missing_critical, *added.missing_critical}
+    return replace(
+        whole,
+        rows_extracted=earlier.rows_extracted + added.rows_extracted,
+        missing_critical=tuple(name for name in CRITICAL if name in absent),
+        extra_columns=tuple(sorted({*earlier.extra_columns, *added.extra_columns})),
+    )
+
+
+class _Marks:
+    """Per date, the modification time up to which its files are stored. It lapses if the snapshot is touched."""
+
+    def __init__(self, folder: Folder, lake: Lake):
+        self._folder, self._lake = folder, lake
+
+    def take(self, dates: list[date]) -> dict[date, int]:
+        """The marks that still hold. All are withdrawn, so that work which stops half-way leaves none."""
+        marks = {}
+        for day in set(self._lake.dates()).intersection(dates):
+            time, _, extent = (self._folder / str(day)).read_text().partition(" ")
+            (self._folder / str(day)).write_text("")
+            if extent == self._extent(day):
+                marks[day] = int(time)
+        return marks
+
+    def put(self, marks: dict[date, int]) -> None:
+        """Set the marks of dates whose snapshots are complete."""
+        for day, time in marks.items():
+            (self._folder / str(day)).write_text(f"{time} {self._extent(day)}")
+
+    def _extent(self, day: date) -> str:
+        return (self._lake.folder / f"{RUN_DATE}={day}").extent()
