@@ -104,20 +104,20 @@ class Lookup:
     ) -> DataFrame:
         """:meth:`join` for rows of which few have a match, so that the others are not shuffled.
 
-        They are told apart by a Bloom filter of at most 4 MB. A table with too many keys for that is joined in full.
+        They are told apart by a Bloom filter of at most 2^19 words. A table too large for that is joined in full.
         """
-        if self.is_small or (n_keys := self.table.count()) > _FILTER_WORDS * _MOST_KEYS_PER_WORD:
-            return self.join(rows, how, key_counts=key_counts, on=on)
-        n_words = min(_FILTER_WORDS, n_keys // 2 + 1)
-        word, bits = _filter_place(self._key_columns(), n_words)
-        words = materialize(self.table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-        word, bits = _filter_place(on or self._key_columns(), n_words)
-        probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
-        may_match = F.coalesce(F.col("_bits").bitwiseAND(bits) == bits, F.lit(False))
-        joined = self.join(probed.where(may_match).drop(*words.columns), how, key_counts=key_counts, on=on)
-        if how in ("inner", "left_semi"):
-            return joined
-        return joined.unionByName(probed.where(~may_match).drop(*words.columns), allowMissingColumns=True)
+        sifted = None if self.is_small else self._sift(rows, on or self._key_columns())
+        joined = self.join(sifted[0] if sifted else rows, how, key_counts=key_counts, on=on)
+        if sifted and how in ("left", "left_anti"):
+            return joined.unionByName(sifted[1], allowMissingColumns=True)
+        return joined
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """All rows that have a match, and as few others as can be told apart without a shuffle."""
+        if self.is_small:
+            return self.join(rows, "left_semi")
+        sifted = self._sift(rows, self._key_columns())
+        return sifted[0] if sifted else rows
 
     def part(self, key: str, value: str) -> Lookup:
         """The rows with one value in one key column, under the other keys. It may be small though the whole is not."""
@@ -127,6 +127,19 @@ class Lookup:
     def _key_columns(self) -> list[Column]:
         return list(map(column, self.keys))
 
+    def _sift(self, rows: DataFrame, on: Sequence[Column]) -> tuple[DataFrame, DataFrame] | None:
+        """The rows that may have a match and those that cannot; nothing if the keys would saturate the filter."""
+        n_keys = self.table.count()
+        if n_keys > _FILTER_WORDS * _MOST_KEYS_PER_WORD:
+            return None
+        n_words = min(_FILTER_WORDS, n_keys // 4 + 1)
+        word, bits = _filter_place(self._key_columns(), n_words)
+        words = materialize(self.table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+        word, bits = _filter_place(on, n_words)
+        probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+        may_match = F.coalesce(F.col("_bits").bitwiseAND(bits) == bits, F.lit(False))
+        return probed.where(may_match).drop(*words.columns), probed.where(~may_match).drop(*words.columns)
+
     def _salted_join(self, rows: DataFrame, how: str, on: Sequence[Column], hot_keys: DataFrame) -> DataFrame:
         """Only the table rows of hot keys are copied, once for each salt.
 
