@@ -16,6 +16,7 @@ from wattledger.operators.run_dates import on_dates
 from wattledger.queries.catalog import all_queries
 from wattledger.settings import MAX_GROUP_ROWS, max_group_rows, shuffle_partitions, unless_set
 from wattledger.sources import scratch, tables
+from wattledger.sources.csv_files import CsvFiles
 from wattledger.sources.landing import LandingZone
 
 # The queries that build one lazy plan, and how many shuffles each needs.
@@ -99,6 +100,21 @@ def test_large_data_is_scanned_only_a_few_times(spark, sample_dir, as_if_large,
     assert n_read.value <= most_scans * rows.count()
 
 
+def test_the_text_of_a_large_file_is_shuffled_only_where_a_record_crosses_a_cut(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    (tmp_path / "a.csv").write_text("a\n" + '1\n"two\nlines"\n' * 10)
+    texts = CsvFiles(spark, [str(tmp_path)], whole_file_bytes=1, lines_per_piece=4).texts()
+    plan = texts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ENSURE_REQUIREMENTS") == 1 and re.search(r"partial_collect_list\(struct\(chunk.*fragment", plan)
+
+
+def test_rows_without_a_match_bypass_the_join_to_a_large_lookup(spark, as_if_large):
+    rows = spark.range(20_000)
+    table = Lookup.compute(rows.where("id % 20 = 0").withColumn("found", F.lit(True)), ["id"])
+    assert 1_000 <= table.candidates(rows).count() < 1_500
+    assert table.join_rare(rows, "left").agg(F.count("*"), F.count("found")).first() == (20_000, 1_000)
+
+
 def test_a_small_part_of_a_large_lookup_is_still_broadcast(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
     feature = F.when(F.col("id") < 5, "bin").otherwise("text").alias("feature")

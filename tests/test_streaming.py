@@ -11,6 +11,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tests.builders import (
     DAY_1,
@@ -42,6 +43,7 @@ from wattledger.streaming.extract import extract_landed_files
 from wattledger.streaming.failures import track_stage_failures
 from wattledger.streaming.incremental import load_new_snapshots
 from wattledger.streaming.indicators import track_category_kpis
+from wattledger.streaming.ledger import Ledger
 from wattledger.streaming.quality import track_quality
 from wattledger.streaming.updates import apply_update_stream, versioned
 
@@ -251,6 +253,15 @@ def test_running_figures_round_only_the_totals(tmp_path, lake, checkpoint, with_
     assert_same_rows(with_replay(run), expected)
 
 
+def test_a_ledger_keeps_few_segments_and_every_entry_once(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), StructType.fromDDL(f"{RUN_DATE} date, entry int"))
+    for number in (0, 1, 2, 3, 3, 4, 5, 6):
+        with ledger.batch(number, {DAY_1: None}) as posting:
+            posting.append(table(spark, [(DAY_1, number)], ledger.schema))
+    assert sorted(row.entry for row in posting.entries().collect()) == list(range(7))
+    assert len(list((tmp_path / f"{RUN_DATE}={DAY_1}").iterdir())) == 3
+
+
 def test_a_try_counts_once_however_late_it_is_logged_again(spark, tmp_path, checkpoint, with_replay):
     def attempt(task, state, minute):
         return (task, 1, DAY_1, "load", state, datetime(2025, 3, 2, 6, minute), None, 10, None)

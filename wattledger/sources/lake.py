@@ -7,6 +7,7 @@ from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
@@ -132,10 +133,10 @@ class Lake(DatedFolder):
 
     def snapshot(self, day: date) -> DataFrame:
         """One date with all the columns that it was stored with; ``FileNotFoundError`` if there is none."""
-        partition = self._partition(day)
-        if not partition.exists():
+        snapshot = self._find_snapshot(day)
+        if snapshot is None:
             raise FileNotFoundError(f"The lake at {self.folder.path} has no snapshot for {day}.")
-        return self._reader().option("mergeSchema", True).parquet(partition.path)
+        return snapshot
 
     def by_layout(
         self, dates: Iterable[date], names: Collection[str] | None = None
@@ -146,8 +147,20 @@ class Lake(DatedFolder):
         """
         stored = sorted(set(self.dates()).intersection(dates))
         groups: dict[tuple, list[date]] = defaultdict(list)
-        for day, snapshot in zip(stored, map_concurrently(self.spark, self.snapshot, stored)):
-            kept = (field for field in snapshot.schema if names is None or field.name in (RUN_DATE, *names))
-            groups[tuple((field.name, field.dataType) for field in kept)].append(day)
+        for day, snapshot in zip(stored, map_concurrently(self.spark, self._find_snapshot, stored)):
+            if snapshot is not None:
+                kept = (field for field in snapshot.schema if names is None or field.name in (RUN_DATE, *names))
+                groups[tuple((field.name, field.dataType) for field in kept)].append(day)
         for layout, days in groups.items():
             yield days, DatedFolder(self.spark, self.folder.path, struct_of(dict(layout))).read(days)
+
+    def _find_snapshot(self, day: date) -> DataFrame | None:
+        """Nothing if the date has no folder, or one without files."""
+        if not self._partition(day).exists():
+            return None
+        try:
+            return self._reader().option("mergeSchema", True).parquet(self._partition(day).path)
+        except AnalysisException as problem:
+            if problem.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return None
