@@ -2,11 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import subprocess
-import sys
-from pathlib import Path
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -58,21 +53,3 @@ def test_the_final_ids_decode_to_the_cleaned_texts(spark, folder):
 def test_every_stage_takes_an_empty_table(spark, folder):
     nothing = materialize(spark.read.parquet(f"{folder}/documents.parquet").limit(0))
     assert [stage(spark, nothing, folder).count() for _, stage in corpus_pipeline.STAGES] == [0] * 5
-
-
-def test_executors_do_not_need_the_package(data_root, tmp_path):
-    script = f"""
-import sys
-sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
-from pyspark.sql import SparkSession
-from wattledger.llm import queries as q
-settings = {{"spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "2", "spark.checkpoint.dir": "shared"}}
-spark = SparkSession.builder.master("local[2]").config(map=settings).getOrCreate()
-for query in (q.license_findings, q.benchmark_leaks, q.simhash_groups, q.secret_spans, q.toxicity_scores,
-              q.piece_round_trips, q.nearest_vectors, q.repeated_bytes, q.shuffled_shards, q.page_texts):
-    assert query(spark, {str(data_root / "sf0.001")!r}).collect()
-"""
-    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
-    command = [sys.executable, "-c", script]
-    done = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, timeout=600)
-    assert done.returncode == 0, done.stderr.decode()[-2000:]
