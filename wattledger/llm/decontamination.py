@@ -43,12 +43,12 @@ class LeakSearch:
     text, at most one and a half times as long, holds in order. It must reach ``min_overlap``, or
     ``min_overlap_with_answer`` if the answer stands nearby, and cover ``min_words``; a shorter item is never found.
 
-    The benchmark is taken about ``block_bytes`` at a time, each block in a search of its own, which bounds what the
-    driver holds and sends to the executors.
+    The benchmark is taken about ``block_bytes`` at a time, each block in a search of its own, which bounds what is
+    collected and sent to the executors.
     """
 
     rank: int = 128
-    min_cosine: float = 0.5
+    min_cosine: float = 0.35
     min_overlap: float = 0.65
     min_overlap_with_answer: float = 0.5
     min_words: int = 8
