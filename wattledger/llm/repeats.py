@@ -29,7 +29,7 @@ from wattledger.functions.columns import column
 from wattledger.llm.batches import chunks, flat_bytes, merge_spans, outside_spans, true_runs, whole_bytes
 from wattledger.llm.bwt import repeated_windows
 from wattledger.llm.minimizers import BLOCK_WINDOWS, MAX_WINDOW, Segments, anchor_segments
-from wattledger.operators.joins import Lookup, lookup
+from wattledger.operators.joins import Lookup
 from wattledger.settings import shuffle_partitions
 from wattledger.sources.scratch import materialize
 
@@ -66,12 +66,16 @@ def remove_repeats(
     if not 1 <= min_bytes <= MAX_WINDOW:
         raise ValueError(f"min_bytes must be from 1 to {MAX_WINDOW}.")
     rows = documents.select(column(id_column).alias("id"), whole_bytes(text_column).alias("data"))
-    rows = rows.withColumn("key", _digest("data"))
-    texts = rows.where(F.length("data") >= min_bytes).select("key", "data", F.lit(1).cast("long").alias("copies"))
+    can_repeat = F.length("data") >= min_bytes
+    texts = rows.where(can_repeat).select(_digest("data").alias("key"), "data", F.lit(1).cast("long").alias("copies"))
+    # A text that is too short to repeat matches nothing, and is keyed by its partition so that its copies stay apart.
+    no_digest = F.unhex(F.hex(F.spark_partition_id()))
+    keyed = rows.withColumn("key", F.when(can_repeat, _digest("data")).otherwise(no_digest))
     grams = sorted({max(1, round(share * min_bytes)) for share in _GRAM_SHARES})
-    marked = lookup(rows, _repeated_spans(texts, min_bytes, grams, max_group_bytes), ["key"], "left")
+    spans = Lookup.compute(_repeated_spans(texts, min_bytes, grams, max_group_bytes), ["key"])
+    marked = spans.join_rare(keyed, "left", key_counts=F.col("copies")).select("id", "data", "spans")
     id_type = rows.schema["id"].dataType.simpleString()
-    cut = marked.drop("key").mapInArrow(_cut, f"id {id_type}, n_bytes long, removed {_SPANS}, kept binary")
+    cut = marked.mapInArrow(_cut, f"id {id_type}, n_bytes long, removed {_SPANS}, kept binary")
     return cut.withColumnRenamed("id", id_column)
 
 
@@ -80,7 +84,7 @@ def _digest(name: str) -> Column:
 
 
 def _repeated_spans(texts: DataFrame, window: int, grams: Sequence[int], max_group_bytes: int) -> DataFrame:
-    """From texts as ``key``, ``data`` and ``copies``, to each key's ``spans`` of repeated bytes, which may overlap."""
+    """For texts as ``key``, ``data`` and ``copies``: each key's repeated ``spans``, unmerged, and all its copies."""
     uses = materialize(_stretches(texts, window, grams[0]).withColumn("key", _digest("data")))
     stretches = materialize(_fold_copies(uses, "key", "group").withColumn("size", F.length("data")))
 
@@ -90,14 +94,15 @@ def _repeated_spans(texts: DataFrame, window: int, grams: Sequence[int], max_gro
         by_stretch = _merge_groups(stretches, window)
     else:
         undivided = crowded.join(stretches, "left_semi").select(*texts.columns)
-        by_stretch = _repeated_spans(undivided, window, grams[1:], max_group_bytes).unionByName(
-            _merge_groups(crowded.join(stretches, "left_anti"), window)
-        )
+        divided = _repeated_spans(undivided, window, grams[1:], max_group_bytes).drop("copies")
+        by_stretch = divided.unionByName(_merge_groups(crowded.join(stretches, "left_anti"), window))
 
-    placed = lookup(uses.select("key", "source", "offset"), by_stretch, ["key"])
-    placed = placed.select(F.col("source").alias("key"), "offset", F.inline("spans"))
+    located = uses.select("key", "source", "offset", F.col("copies").alias("source_copies"))
+    placed = Lookup.compute(by_stretch, ["key"]).join(located).select("*", F.inline("spans"))
     span = F.struct(*((F.col("offset") + F.col(border)).alias(border) for border in ("start", "end")))
-    return placed.groupBy("key").agg(F.collect_list(span).alias("spans"))
+    return placed.groupBy(F.col("source").alias("key")).agg(
+        F.collect_list(span).alias("spans"), F.max("source_copies").alias("copies")
+    )
 
 
 def _fold_copies(texts: DataFrame, *keys: str) -> DataFrame:
@@ -113,22 +118,24 @@ def _stretches(texts: DataFrame, window: int, gram: int) -> DataFrame:
         F.min(F.xxhash64("key", F.floor(F.col("first") / _PASSAGE_WINDOWS))).alias("passage"),
     )
     group = F.when(F.col("n_segments") > _FREQUENT_SEGMENTS, F.col("anchor")).otherwise(F.col("passage"))
-    shared = lookup(segments.drop("uses"), anchors.where("uses > 1").select("anchor", group.alias("group")), ["anchor"])
-    routes = shared.groupBy("key").agg(F.collect_set(F.array("first", "n_windows", "group")).alias("segments"))
+    shared = Lookup.compute(anchors.where("uses > 1").select("anchor", "n_segments", group.alias("group")), ["anchor"])
+    route = F.collect_set(F.array("first", "n_windows", "group")).alias("segments")
+    by_text = shared.join_rare(segments, key_counts=F.col("n_segments")).groupBy("key")
+    routes = Lookup.compute(by_text.agg(route), ["key"])
     schema = StructType.fromDDL("source binary, offset int, group long, data binary, copies long")
     layout = {field.name: field.type for field in to_arrow_schema(schema)}
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
-        for key, data, copies, route in _rows(batches):
-            for first, stop, destination in _joined_segments(route):
+        for key, data, copies, wanted in _rows(batches):
+            for first, stop, destination in _joined_segments(wanted):
                 found.append((key, first, destination, data[first : stop + window - 1], copies))
                 if len(found) == _STRETCHES_PER_BATCH:
                     yield _batch(found, layout)
                     found = []
         yield _batch(found, layout)
 
-    routed = _fold_copies(texts, "key").join(routes, "key")
+    routed = _fold_copies(routes.candidates(texts), "key").join(routes.table, "key")
     return routed.mapInArrow(cut_out, schema)
 
 
