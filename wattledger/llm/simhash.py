@@ -14,6 +14,7 @@ from wattledger.llm.batches import annotate, whole_bytes
 from wattledger.llm.covering import spanning_links
 from wattledger.operators.components import connected_components, relabel
 from wattledger.operators.joins import Lookup, lookup
+from wattledger.settings import shuffle_partitions
 from wattledger.sources.scratch import materialize
 
 _HASH_SEED = 42
@@ -103,6 +104,8 @@ def _grouped(
         "fingerprint long",
     )
     fingerprints = materialize(hashed.drop("text"))
-    distinct = fingerprints.select("fingerprint").distinct()
+    # Each fingerprint becomes many visits, so Spark must not size that stage by its input.
+    n_tasks = shuffle_partitions(documents.sparkSession)
+    distinct = fingerprints.select("fingerprint").distinct().repartition(n_tasks)
     components = connected_components(spanning_links(distinct, max_distance))
     return materialize(relabel(fingerprints.withColumn("group", F.col("fingerprint")), "group", components))
