@@ -25,7 +25,7 @@ from wattledger.llm.batches import annotate, flat_bytes, offsets_of, packed_rows
 from wattledger.llm.folding import plain_characters
 from wattledger.llm.latent import right_singular_vectors, sum_over_batches, unit_rows
 from wattledger.llm.passages import Passages, Vocabulary, Weighting, sliding_passages
-from wattledger.operators.joins import lookup
+from wattledger.operators.joins import Lookup
 from wattledger.sources.literals import literal_table
 from wattledger.sources.scratch import materialize
 
@@ -89,8 +89,8 @@ def drop_leaks(
     """The rows, with all their columns, in whose text :func:`find_leaks` finds no item. Ids play no part."""
     digest = F.unhex(F.substring(F.sha2(whole_text(text_column), 256), 1, 32)).alias("id")
     texts = documents.select(digest, whole_text(text_column).alias("text"))
-    leaked = _matches(texts, benchmark, search, answer_column).select("id").distinct()
-    return lookup(documents.select(F.struct("*").alias("row"), digest), leaked, ["id"], "left_anti").select("row.*")
+    leaked = Lookup.compute(_matches(texts, benchmark, search, answer_column).select("id").distinct(), ["id"])
+    return leaked.join_rare(documents.select(F.struct("*").alias("row"), digest), "left_anti").select("row.*")
 
 
 @dataclass(frozen=True)

@@ -68,10 +68,10 @@ def drop_near_duplicates(
     surplus = materialize(verdicts.where(~F.col("leads") | (F.col("n") > 1)))
 
     rows = documents.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in identity.items()))
-    kept = Lookup.of_stored(surplus.select(*keys), keys).join(rows, "left_anti", grouped)
-    repeated_leaders = Lookup.of_stored(surplus.where("leads").select(*keys), keys)
+    kept = Lookup.of_stored(surplus, keys).join_rare(rows, "left_anti", key_counts=F.col("n"))
+    repeated_leaders = Lookup.of_stored(surplus.where("leads"), keys)
     if not repeated_leaders.is_empty:
-        kept = kept.unionByName(repeated_leaders.join(rows, "left_semi", grouped).dropDuplicates(keys))
+        kept = kept.unionByName(repeated_leaders.join_rare(rows, "left_semi", F.col("n")).dropDuplicates(keys))
     return kept.select("row.*")
 
 
