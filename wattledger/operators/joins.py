@@ -134,7 +134,7 @@ class Lookup:
             return None
         n_words = min(_FILTER_WORDS, n_keys // 4 + 1)
         word, bits = _filter_place(self._key_columns(), n_words)
-        words = materialize(self.table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+        words = _store_bounded(self.table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
         word, bits = _filter_place(on, n_words)
         probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
         may_match = F.coalesce(F.col("_bits").bitwiseAND(bits) == bits, F.lit(False))
@@ -183,7 +183,12 @@ def _hot_keys(shares: DataFrame) -> DataFrame:
     There are fewer such keys than twice the number of tasks.
     """
     n_salts = F.ceil(F.col("share") * 2 * shuffle_partitions(shares.sparkSession)).cast("int")
-    return materialize(shares.where(n_salts > 1).groupBy("_key_hash").agg(F.max(n_salts).alias("_n_salts")))
+    return _store_bounded(shares.where(n_salts > 1).groupBy("_key_hash").agg(F.max(n_salts).alias("_n_salts")))
+
+
+def _store_bounded(table: DataFrame) -> DataFrame:
+    """Store an aggregate whose size does not depend on the data as one file, and not as one for every task."""
+    return materialize(table.coalesce(1))
 
 
 def _key_hash(keys: Sequence[Column]) -> Column:
