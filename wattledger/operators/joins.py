@@ -52,13 +52,13 @@ class Lookup:
     @classmethod
     def compute(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
         """Store ``table`` and measure it on the way."""
-        stored, measured = materialize_and_measure(table, n_bytes=_table_bytes(table))
+        stored, measured = materialize_and_measure(table, n_bytes=table_bytes(table))
         return cls(stored, keys, measured["n_bytes"])
 
     @classmethod
     def of_stored(cls, table: DataFrame, keys: Sequence[str]) -> Lookup:
         """Measure a table that is already read from files."""
-        return cls(table, keys, table.agg(_table_bytes(table)).first()[0])
+        return cls(table, keys, table.agg(table_bytes(table)).first()[0])
 
     @property
     def is_empty(self) -> bool:
@@ -203,7 +203,8 @@ def _filter_place(keys: Sequence[Column], n_words: int) -> tuple[Column, Column]
     return F.pmod(hashed, n_words), reduce(lambda a, b: a.bitwiseOR(b), bits)
 
 
-def _table_bytes(table: DataFrame) -> Column:
+def table_bytes(table: DataFrame) -> Column:
+    """An aggregate for about how many bytes the table's rows take in memory."""
     return sum_or_zero(F.lit(sum(_bytes_in_memory(column(field.name), field.dataType) for field in table.schema)))
 
 
