@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, sample_rows
-from wattledger.llm import queries
+from wattledger.llm import queries, sharding
 from wattledger.llm.sharding import fisher_yates, write_shards
 
 
@@ -50,6 +50,20 @@ def test_odd_rows_are_all_kept_and_copies_are_scattered(spark, tmp_path):
     assert min(sum(row.text == "copy" and row.shard == shard for row in stored) for shard in range(5)) > 35
 
 
+def test_columns_beside_the_text_count_towards_a_buckets_size(spark, tmp_path, monkeypatch):
+    store, bucket_counts = sharding.materialize, []
+
+    def count_and_store(buckets):
+        bucket_counts.append(buckets.count())
+        return store(buckets)
+
+    monkeypatch.setattr(sharding, "materialize", count_and_store)
+    wide = {"html": F.repeat(F.lit("x"), 1000), "embedding": F.array_repeat(F.lit(0.5), 125)}
+    documents = corpus(spark, [(n, "short") for n in range(1000)]).withColumns(wide)
+    assert write_shards(documents, str(tmp_path / "shards"), 2, bucket_bytes=2000).count() == 1000
+    assert bucket_counts[0] > 600
+
+
 def test_fewer_rows_than_shards_and_a_path_in_use(spark, tmp_path):
     assert write_shards(corpus(spark, []), str(tmp_path / "none"), 4).collect() == []
     assert_even_and_gapless(write_shards(corpus(spark, [(1, "a"), (2, "b")]), str(tmp_path / "two"), 9).collect(), 9)

@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattledger.functions.columns import column
-from wattledger.llm.batches import whole_bytes
-from wattledger.operators.joins import Lookup
+from wattledger.operators.joins import Lookup, table_bytes
 from wattledger.operators.ordering import with_row_number, with_running_sums
 from wattledger.settings import max_group_rows
 from wattledger.sources.scratch import materialize
 
 _MIN_BUCKETS = 256
-_BYTES_BESIDE_TEXT = 128
+# What a task needs to keep track of one row's place.
+_BYTES_BESIDE_ROW = 128
 
 
 def write_shards(
@@ -39,18 +39,19 @@ def write_shards(
 
     Each row gains its ``shard`` and its ``slot`` there, which counts from 0 without gaps; existing columns of
     those names are replaced. The shards' row counts are at most one apart. The order follows from the rows,
-    ``seed`` and ``bucket_bytes`` alone, so a retried task or another cluster repeats it.
+    ``seed`` and ``bucket_bytes`` alone, so a retried task or another cluster repeats it. A bucket holds
+    ``bucket_bytes`` on average, with all columns counted.
 
     Every row is written once and unchanged, be its text null, empty or longer than a bucket. Rows whose id is
     repeated or null are scattered independently, however many they are. An empty table gives no shards.
     """
     if n_shards < 1 or bucket_bytes < 1 or seed < 0:
         raise ValueError("n_shards and bucket_bytes must be positive, and seed must not be negative.")
-    size = F.octet_length(whole_bytes(text_column)) + F.lit(_BYTES_BESIDE_TEXT).cast("long")
-    n_rows, n_bytes = documents.agg(F.count("*"), F.zeroifnull(F.sum(size))).first()
-    n_buckets = max(_MIN_BUCKETS, math.ceil(n_bytes / bucket_bytes))
+    records = documents.drop("shard", "slot")
+    n_rows, n_bytes = records.agg(F.count("*"), table_bytes(records)).first()
+    n_buckets = max(_MIN_BUCKETS, math.ceil((n_bytes + n_rows * _BYTES_BESIDE_ROW) / bucket_bytes))
 
-    rows = documents.select(F.struct(*map(column, documents.drop("shard", "slot").columns)).alias("row"))
+    rows = records.select(F.struct(*map(column, records.columns)).alias("row"))
     scattered = _with_tickets(rows, seed, id_column, text_column).withColumn("bucket", F.pmod("ticket", n_buckets))
     is_long = n_buckets > max_group_rows(documents.sparkSession)
     sizes = with_running_sums(scattered.groupBy("bucket").count(), [], ["bucket"], {"rows": F.col("count")}, is_long)
