@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, reworded, sample_rows
-from wattledger.llm import bwt, queries
+from wattledger.llm import bwt, queries, repeats
 from wattledger.llm.batches import true_runs
 from wattledger.llm.minimizers import anchor_segments
 from wattledger.llm.repeats import remove_repeats
@@ -83,6 +83,19 @@ def test_crowded_groups_are_divided_without_changing_the_result(spark, as_if_lar
     assert_cut_right(corpus(spark, rows), rows, 60, max_group_bytes=500)
 
 
+def test_runs_of_one_byte_in_many_lengths_stay_within_the_group_limit(spark, monkeypatch):
+    merge_groups, sizes = repeats._merge_groups, []
+
+    def measure_and_merge(stretches, window):
+        sizes.extend(size for _, size in stretches.groupBy("group").agg(F.sum(F.length("data"))).collect())
+        return merge_groups(stretches, window)
+
+    monkeypatch.setattr(repeats, "_merge_groups", measure_and_merge)
+    rows = [(n, f"{prose(n, 3)}{'-' * n}{prose(-n - 999, 3)}") for n in range(55, 400)]
+    assert_cut_right(corpus(spark, rows), rows, 60, max_group_bytes=8_000)
+    assert 0 < max(sizes) <= 8_000
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(corpus(spark, [])).collect() == []
 

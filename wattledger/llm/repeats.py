@@ -9,7 +9,8 @@ the suffixes are divided by anchor into groups that can be ordered independently
 3. A task deals its stretches into shards, merges the shards' Burrows-Wheeler transforms and reads the repeated
    intervals off the common prefixes. Hashes only route; this step compares the bytes themselves.
 4. A group too large for a task, such as a stock phrase in a million contexts, is divided again by longer anchors.
-   The longest are whole windows.
+   The longest are whole windows. What is still too large then gets a group for each window and is cut into short
+   stretches, so that even runs of one byte in every length fold into a few.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,7 @@ _GRAM_SHARES = (0.2, 0.9, 1.0)
 # An anchor of more segments than this is a group of its own, so that its many equal segments fold into one.
 _FREQUENT_SEGMENTS = 64
 _PASSAGE_WINDOWS = 4096
+_SHORT_STRETCH_WINDOWS = 64
 _SHARD_BYTES = 16 << 10
 _MERGED_BYTES = 64 << 10
 _STRETCHES_PER_BATCH = 512
@@ -46,6 +49,14 @@ _SPANS = "array<struct<start: int, end: int>>"
 _ARROW_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 
+class _Division(NamedTuple):
+    """One way of dividing windows into groups."""
+
+    gram: int
+    frequent_segments: int = _FREQUENT_SEGMENTS
+    stretch_windows: int = BLOCK_WINDOWS
+
+
 def remove_repeats(
     documents: DataFrame,
     min_bytes: int = 400,
@@ -58,7 +69,8 @@ def remove_repeats(
     One row per document has its id, ``n_bytes``, the maximal ``removed`` runs as ``start`` and exclusive ``end``,
     and the remaining bytes as ``kept``, which may end or resume inside a character. All occurrences go, the first
     too. They may overlap or lie in one text, but never span two. ``max_group_bytes`` bounds the text whose
-    suffixes one task orders at a time, at about 120 bytes of memory each, and does not change the result.
+    suffixes one task orders at a time, at about 120 bytes of memory each, and does not change the result. The
+    bound holds on any corpus if it is at least ``64 * (min_bytes + 63)``.
 
     Texts of any length are read whole, and a null one is empty. Rows are told apart by neither id nor position: a
     repeated row is a copy and is repeated in the result. An empty table gives no rows; other columns are ignored.
@@ -72,7 +84,8 @@ def remove_repeats(
     no_digest = F.unhex(F.hex(F.spark_partition_id()))
     keyed = rows.withColumn("key", F.when(can_repeat, _digest("data")).otherwise(no_digest))
     grams = sorted({max(1, round(share * min_bytes)) for share in _GRAM_SHARES})
-    spans = Lookup.compute(_repeated_spans(texts, min_bytes, grams, max_group_bytes), ["key"])
+    divisions = [*map(_Division, grams), _Division(min_bytes, 0, _SHORT_STRETCH_WINDOWS)]
+    spans = Lookup.compute(_repeated_spans(texts, min_bytes, divisions, max_group_bytes), ["key"])
     marked = spans.join_rare(keyed, "left", key_counts=F.col("copies")).select("id", "data", "spans")
     id_type = rows.schema["id"].dataType.simpleString()
     cut = marked.mapInArrow(_cut, f"id {id_type}, n_bytes long, removed {_SPANS}, kept binary")
@@ -83,18 +96,18 @@ def _digest(name: str) -> Column:
     return F.unhex(F.substring(F.sha2(name, 256), 1, 32))
 
 
-def _repeated_spans(texts: DataFrame, window: int, grams: Sequence[int], max_group_bytes: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, window: int, divisions: Sequence[_Division], max_group_bytes: int) -> DataFrame:
     """For texts as ``key``, ``data`` and ``copies``: each key's repeated ``spans``, unmerged, and all its copies."""
-    uses = materialize(_stretches(texts, window, grams[0]).withColumn("key", _digest("data")))
+    uses = materialize(_stretches(texts, window, divisions[0]).withColumn("key", _digest("data")))
     stretches = materialize(_fold_copies(uses, "key", "group").withColumn("size", F.length("data")))
 
     sizes = stretches.groupBy("group").agg(F.sum("size").alias("size"))
     crowded = Lookup.compute(sizes.where(F.col("size") > max_group_bytes).select("group"), ["group"])
-    if crowded.is_empty or len(grams) == 1:
+    if crowded.is_empty or len(divisions) == 1:
         by_stretch = _merge_groups(stretches, window)
     else:
         undivided = crowded.join(stretches, "left_semi").select(*texts.columns)
-        divided = _repeated_spans(undivided, window, grams[1:], max_group_bytes).drop("copies")
+        divided = _repeated_spans(undivided, window, divisions[1:], max_group_bytes).drop("copies")
         by_stretch = divided.unionByName(_merge_groups(crowded.join(stretches, "left_anti"), window))
 
     located = uses.select("key", "source", "offset", F.col("copies").alias("source_copies"))
@@ -109,15 +122,15 @@ def _fold_copies(texts: DataFrame, *keys: str) -> DataFrame:
     return texts.groupBy(*keys).agg(F.first("data").alias("data"), F.sum("copies").alias("copies"))
 
 
-def _stretches(texts: DataFrame, window: int, gram: int) -> DataFrame:
+def _stretches(texts: DataFrame, window: int, division: _Division) -> DataFrame:
     """The parts of each distinct text whose windows have a shared anchor, cut where the group changes."""
-    segments = materialize(_segments(texts, window, gram))
+    segments = materialize(_segments(texts, window, division.gram))
     anchors = segments.groupBy("anchor").agg(
         F.sum("uses").alias("uses"),
         F.count("*").alias("n_segments"),
         F.min(F.xxhash64("key", F.floor(F.col("first") / _PASSAGE_WINDOWS))).alias("passage"),
     )
-    group = F.when(F.col("n_segments") > _FREQUENT_SEGMENTS, F.col("anchor")).otherwise(F.col("passage"))
+    group = F.when(F.col("n_segments") > division.frequent_segments, F.col("anchor")).otherwise(F.col("passage"))
     shared = Lookup.compute(anchors.where("uses > 1").select("anchor", "n_segments", group.alias("group")), ["anchor"])
     route = F.collect_set(F.array("first", "n_windows", "group")).alias("segments")
     by_text = shared.join_rare(segments, key_counts=F.col("n_segments")).groupBy("key")
@@ -128,7 +141,7 @@ def _stretches(texts: DataFrame, window: int, gram: int) -> DataFrame:
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for key, data, copies, wanted in _rows(batches):
-            for first, stop, destination in _joined_segments(wanted):
+            for first, stop, destination in _joined_segments(wanted, division.stretch_windows):
                 found.append((key, first, destination, data[first : stop + window - 1], copies))
                 if len(found) == _STRETCHES_PER_BATCH:
                     yield _batch(found, layout)
@@ -158,15 +171,17 @@ def _segments(texts: DataFrame, window: int, gram: int) -> DataFrame:
     return texts.mapInArrow(find_anchors, "key binary, anchor long, first long, n_windows long, uses long")
 
 
-def _joined_segments(segments: Iterable[Sequence[int]]) -> list[list[int]]:
-    """Join neighbours of one group into ``[first window, stop, group]``, within blocks of bounded length."""
+def _joined_segments(segments: Iterable[Sequence[int]], max_windows: int) -> Iterator[tuple[int, int, int]]:
+    """Join neighbours of one group and block into runs of at most ``max_windows``: first window, stop and group."""
     joined: list[list[int]] = []
     for first, n_windows, group in sorted(segments):
         if joined and joined[-1][1:] == [first, group] and first % BLOCK_WINDOWS:
             joined[-1][1] += n_windows
         else:
             joined.append([first, first + n_windows, group])
-    return joined
+    for first, stop, group in joined:
+        for start in range(first, stop, max_windows):
+            yield start, min(start + max_windows, stop), group
 
 
 def _merge_groups(stretches: DataFrame, window: int) -> DataFrame:
