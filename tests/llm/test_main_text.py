@@ -32,6 +32,11 @@ LAYOUTS = {
     "unnamed comments beside the article": f"<main><article>{BODY}</article><div><p>{prose(3, 150)}</div></main>",
     "line breaks": f"<div>{LINKS}</div><div>{'<br> <br/>'.join(BLOCKS)}</div><div>{LINKS}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>{LINKS}<tr><td>{prose(3, 10)}</table>",
+    "page-wide form": f'<form id="page"><nav>{LINKS}</nav><div>{BODY}</div><div class="ad">{prose(3, 60)}</div></form>',
+    "wrappers named after their sidebar": f'<div class="menu-open"><div id="content-sidebar-wrap"><div>{BODY}</div>'
+    f'<div class="sidebar"><h1>More</h1>{prose(3, 70)}</div></div><p>{prose(4, 5)}',
+    "article named after its buttons": f'<article class="post share-enabled">{BODY}<p class="share">Tell</article>',
+    "long notice with a headline": f'<div class="consent"><h1>Cookies</h1><p>{prose(3, 400)}</div><div>{BODY}</div>',
     "interrupted": "<article>"
     + BODY.replace("<h1>", "<header>By someone<h1>")
     .replace("</h1>", "</h1></header>")
@@ -58,8 +63,11 @@ def test_stretches_run_from_the_foot_of_a_surge_to_its_dive():
         ('<p>see <a href="/x">this</a> page</i></div><p>next', "see this page\n\nnext"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
         (f"<nav>menu</nav>{LINKS}", ""),
+        (f'<div class="masthead"><h1>Site</h1>{LINKS}</div>', ""),
+        ('<div class="modal"><h1>Join</h1>Get our weekly letter</div><article>Short.</article>', "Short."),
+        ('<form hidden><h1>Sign in</h1>Type your name</form><aside><h1>More</h1>Other things to read here</aside>', ""),
     ],
-    ids=range(5),
+    ids=range(8),
 )
 def test_markup_details(page, text):
     assert main_text(page) == text

@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Collection
 from typing import NamedTuple
 
 # HTML elements by the part that they play in a page.
@@ -13,11 +14,12 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ARTICLES = frozenset("article main".split())
 _BOXES = frozenset("center div td".split())
 _LANDMARKS = frozenset("footer header nav".split()) | _ARTICLES
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+_FURNITURE = frozenset("aside dialog footer header menu nav".split())
 _WIDGETS = frozenset("audio button canvas label object select svg template video".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 _PARAGRAPHS = frozenset(
-    "address blockquote body caption details dl fieldset figcaption figure hr ol p pre section summary table ul".split()
+    """address blockquote body caption details dl fieldset figcaption figure form hr ol p pre section summary table
+    ul""".split()
 )
 _BLOCKS = _HEADINGS | _ARTICLES | _BOXES | _FURNITURE | _CLOSED_BY_SIBLING | _PARAGRAPHS
 
@@ -61,6 +63,14 @@ class Line(NamedTuple):
     fills_box: bool
 
 
+class _Progress(NamedTuple):
+    """How many elements, headlines and characters of prose have been read, furniture included."""
+
+    n_elements: int
+    n_headlines: int
+    prose_length: int
+
+
 class _Element(NamedTuple):
     name: str = ""
     block_depth: int = 0
@@ -70,14 +80,24 @@ class _Element(NamedTuple):
     in_link: bool = False
     in_heading: bool = False
     headings_only: bool = False
+    suspect_since: _Progress | None = None
 
 
 def text_lines(page: str) -> list[Line]:
     """The visible blocks of a page, without those that its markup calls menus, adverts, comments and the like.
 
+    Markup can mislead, as when a form or a box named "content-sidebar-wrap" encloses the whole page. So if neither
+    a headline nor an article is left, such elements are let through where they hold a headline and most of the prose.
+
     Any text is accepted: unclosed elements end with their parent, and stray end tags are ignored.
     """
-    reader, position = _Reader(), 0
+    reader = _read(page)
+    wrappers = {number for number, length in reader.suspects.items() if 2 * length > reader.prose_length}
+    return reader.lines if reader.has_article or not wrappers else _read(page, wrappers).lines
+
+
+def _read(page: str, wrappers: Collection[int] = ()) -> _Reader:
+    reader, position = _Reader(wrappers), 0
     for markup in _MARKUP.finditer(page):
         if markup.start() > position:
             reader.add_text(page[position : markup.start()])
@@ -87,8 +107,8 @@ def text_lines(page: str) -> list[Line]:
         elif markup["name"]:
             reader.open(markup["name"].lower(), markup["attributes"])
     reader.add_text(page[position:])
-    reader.end_line()
-    return reader.lines
+    reader.end_page()
+    return reader
 
 
 class _Reader:
@@ -96,9 +116,15 @@ class _Reader:
 
     Outside an article, each box that is left or entered between two lines sets them two blank lines apart, or one if
     it holds the line's text directly. Boxes without text, such as those around pictures, leave no trace.
+
+    A suspect is furniture only by its class, id or role, or for being a form. Those that hold a headline are noted
+    by their number, with the length of their prose; those among ``wrappers`` are read like any other box.
     """
 
-    def __init__(self):
+    def __init__(self, wrappers: Collection[int]):
+        self.wrappers, self.has_article = wrappers, False
+        self.suspects: dict[int, int] = {}
+        self.n_elements = self.n_headlines = self.prose_length = 0
         self.lines: list[Line] = []
         self.elements, self.n_open = [_Element()], Counter()
         self.parts: list[str] = []
@@ -106,6 +132,8 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         element = self.elements[-1]
+        if not (element.in_link or element.in_heading):
+            self.prose_length += len(text.strip())
         if element.is_furniture or (element.headings_only and not element.in_heading):
             return
         self.parts.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
@@ -123,8 +151,14 @@ class _Reader:
             is_link = self.link_length > 0 and self.link_length > _LINK_SHARE * sum(map(str.isalnum, text))
             self.lines.append(Line(text, self.gap, is_link, element.in_article, fills_box))
             self.gap, self.last_boxes, self.shared_boxes = 0, element.n_boxes, element.n_boxes
+            self.has_article = self.has_article or element.in_article or self.n_open["h1"] > 0
         self.parts, self.link_length = [], 0
 
+    def end_page(self) -> None:
+        self.end_line()
+        while len(self.elements) > 1:
+            self.close(self.elements[-1].name)
+
     def open(self, name: str, attributes: str) -> None:
         if name in _BLOCKS:
             self._begin_block(name)
@@ -136,29 +170,36 @@ class _Reader:
         self._set_off(name)
         self.elements.append(element)
         self.n_open[name] += 1
+        self.n_elements += 1
+        self.n_headlines += name == "h1"
 
     def close(self, name: str) -> None:
         while self.n_open[name]:
             if self.elements[-1].name in _BLOCKS:
                 self.end_line()
-            closed = self.elements.pop().name
-            self.n_open[closed] -= 1
+            closed = self.elements.pop()
+            self.n_open[closed.name] -= 1
             self.shared_boxes = min(self.shared_boxes, self.elements[-1].n_boxes)
-            self._set_off(closed)
-            if closed == name:
+            self._set_off(closed.name)
+            if (before := closed.suspect_since) and self.n_headlines > before.n_headlines:
+                self.suspects[before.n_elements] = self.prose_length - before.prose_length
+            if closed.name == name:
                 return
 
     def _new_element(self, name: str, attributes: str) -> _Element:
         """A header is furniture, but inside an article its headings stay. No wrapper's name condemns ``main``."""
         parent, words = self.elements[-1], _naming_words(attributes) if name not in ("html", "body") else set()
         names_its_part = name not in _HEADINGS and not self.n_open["pre"] + self.n_open["code"]
-        is_header = name == "header" or (names_its_part and "header" in words)
+        is_wrapper = self.n_elements in self.wrappers
+        is_named_header = names_its_part and "header" in words and not is_wrapper
+        is_header = name == "header" or is_named_header
+        is_suspect = name == "form" or (names_its_part and not words.isdisjoint(_FURNITURE_WORDS))
         is_furniture = (
             parent.is_furniture
             or name in _WIDGETS
             or "hidden" in words
             or (not (parent.in_article or self.n_open["main"]) if is_header else name in _FURNITURE)
-            or (names_its_part and not words.isdisjoint(_FURNITURE_WORDS))
+            or (is_suspect and not is_wrapper)
         )
         return _Element(
             name,
@@ -169,8 +210,12 @@ class _Reader:
             in_link=parent.in_link or (name == "a" and "href" in attributes.lower()),
             in_heading=parent.in_heading or name in _HEADINGS,
             headings_only=parent.headings_only or (is_header and not is_furniture),
+            suspect_since=self._progress() if is_suspect or is_named_header else None,
         )
 
+    def _progress(self) -> _Progress:
+        return _Progress(self.n_elements, self.n_headlines, self.prose_length)
+
     def _begin_block(self, name: str) -> None:
         self.end_line()
         if self.elements[self.elements[-1].block_depth].name == "p":
