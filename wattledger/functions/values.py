@@ -41,7 +41,8 @@ _BOOLEAN = r"\A(?i:true|false)\z"
 
 def is_missing_marker(text: Column) -> Column:
     """Whether the whole text, in its exact case, stands for a missing value."""
-    return text.isin(*MISSING_MARKERS)
+    # Spark folds this into a constant array. Unlike ``isin``, it takes no call to the JVM for each marker.
+    return F.array_contains(F.split(F.lit(",".join(MISSING_MARKERS)), ","), text)
 
 
 def parse_text(text: Column) -> Column:

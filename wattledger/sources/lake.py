@@ -15,13 +15,16 @@ from wattledger.concurrency import map_concurrently
 from wattledger.functions.columns import column
 from wattledger.operators.run_dates import dates_in
 from wattledger.schema import DECLARATIONS, RUN_DATE, struct_of
-from wattledger.settings import parallel_tasks
+from wattledger.settings import parallel_tasks, unless_set
 from wattledger.sources.literals import literal_table
 from wattledger.sources.storage import Folder, every_new_file
 
 # Readers skip folders whose names start with an underscore.
 STAGING = "_staged"
 
+# By default, Spark starts a task for every single folder that it has to list.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def overwrite_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the partitions in which ``rows`` has rows, once all tasks have succeeded, and no others."""
@@ -54,7 +57,8 @@ class DatedFolder:
         stored = self.dates() if dates is None else sorted(set(self.dates()).intersection(dates))
         if not stored:
             return self._no_rows()
-        rows = self._reader().schema(self.schema).parquet(*(self._partition(day).path for day in stored))
+        with unless_set(self.spark, {_LISTING_TASKS: str(parallel_tasks(self.spark))}):
+            rows = self._reader().schema(self.schema).parquet(*(self._partition(day).path for day in stored))
         return rows.select(*map(column, self.schema.names))
 
     def watch(self, files_per_batch: int | None = None) -> DataFrame:

@@ -24,12 +24,16 @@ class Folder:
 
     @cached_property
     def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return self._java_class("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def _java_class(self, name: str):
+        """Asking for the full name takes one call to the JVM, and not one for each package."""
+        return getattr(self.spark._jvm, name)
+
     def absolute(self) -> str:
         """The path in full, with its file system."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
@@ -47,7 +51,11 @@ class Folder:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
+        entries = self._file_system.listStatus(self._hadoop_path)
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # As one text, any number of paths reaches Python in one call. No path holds a NUL.
+        listing = self._java_class("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def partition_values(self, column: str) -> list[str]:
         """The values in the names of the sub-folders called ``column=value``."""
