@@ -41,6 +41,16 @@ def test_the_order_follows_the_seed_and_not_the_partitioning(spark, tmp_path, se
     assert sorted(first) == list(range(1000)) and abs(np.corrcoef(first, range(1000))[0, 1]) < 0.1
 
 
+def test_rows_that_differ_only_beside_id_and_text_get_their_places_however_they_arrive(spark, tmp_path):
+    def order(numbers: range, name: str) -> list[int]:
+        rows = [(1, "same", {"page": number}) for number in numbers]
+        documents = spark.createDataFrame(rows, "doc_id long, text string, tags map<string, int>")
+        stored = write_shards(documents, str(tmp_path / name), 3)
+        return [row.tags["page"] for row in stored.orderBy("shard", "slot").collect()]
+
+    assert order(range(40), "forwards") == order(range(39, -1, -1), "backwards")
+
+
 def test_odd_rows_are_all_kept_and_copies_are_scattered(spark, tmp_path):
     rows = [*enumerate([*ODD_TEXTS, *map(str, range(500))]), *[(1, "copy")] * 300, *[(None, None)] * 50]
     documents = corpus(spark, rows).withColumns(dict.fromkeys(["Shard", "slot", "row", "bucket", "a.b"], F.lit("x")))

@@ -33,7 +33,6 @@ def write_shards(
     seed: int = 0,
     bucket_bytes: int = 32 << 20,
     id_column: str = "doc_id",
-    text_column: str = "text",
 ) -> DataFrame:
     """Write the rows as Parquet to ``<path>/shard=<n>``, and return them as stored. ``path`` must be new.
 
@@ -52,7 +51,7 @@ def write_shards(
     n_buckets = max(_MIN_BUCKETS, math.ceil((n_bytes + n_rows * _BYTES_BESIDE_ROW) / bucket_bytes))
 
     rows = records.select(F.struct(*map(column, records.columns)).alias("row"))
-    scattered = _with_tickets(rows, seed, id_column, text_column).withColumn("bucket", F.pmod("ticket", n_buckets))
+    scattered = _with_tickets(rows, seed, id_column).withColumn("bucket", F.pmod("ticket", n_buckets))
     is_long = n_buckets > max_group_rows(documents.sparkSession)
     sizes = with_running_sums(scattered.groupBy("bucket").count(), [], ["bucket"], {"rows": F.col("count")}, is_long)
     first_positions = materialize(sizes.select("bucket", "rows_before"))
@@ -81,13 +80,16 @@ def fisher_yates(n: int, generator: np.random.Generator) -> list[int]:
     return order
 
 
-def _with_tickets(rows: DataFrame, seed: int, id_column: str, text_column: str) -> DataFrame:
-    """Give every row a hash of its id. Rows that would share one are numbered, and hashed with their number."""
+def _with_tickets(rows: DataFrame, seed: int, id_column: str) -> DataFrame:
+    """Give every row a hash of its id. Rows that would share one are numbered, and hashed with their number.
+
+    The numbers follow all columns, as JSON because Spark hashes no maps. Arrival decides only between equal rows.
+    """
     ticketed = rows.withColumn("ticket", F.xxhash64(F.lit(seed), F.col("row")[id_column]))
     shared = Lookup.compute(ticketed.groupBy("ticket").count().where(F.col("count") > 1).drop("count"), ["ticket"])
     if shared.is_empty:
         return ticketed
-    order = {"content": F.xxhash64(F.col("row")[text_column]), "arrival": F.monotonically_increasing_id()}
+    order = {"content": F.xxhash64(F.to_json("row")), "arrival": F.monotonically_increasing_id()}
     copies = materialize(shared.join(ticketed, "left_semi").withColumns(order))
     numbered = with_row_number(copies, ["ticket"], list(order), "copy")
     renewed = numbered.select("row", F.xxhash64("ticket", "copy").alias("ticket"))
