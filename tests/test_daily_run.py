@@ -107,6 +107,19 @@ def test_a_run_that_stops_between_the_two_upserts_is_finished_by_repeating_it(at
     assert (at.warehouse.category.read().count(), at.warehouse.summary.read().count()) == (1, 1)
 
 
+def test_a_prepared_summary_is_never_seen_if_its_categories_are_not_stored(at, monkeypatch):
+    def stop(*_arguments, **_options):
+        raise OSError("stopped")
+
+    deliver(at.landing, DAY_1, {"a.csv": csv_of(distinct_declarations(3))})
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(at.warehouse.category, "read", stop)
+        run_day(DAY_1, at)
+    assert (at.warehouse.category.read().count(), at.warehouse.summary.read().count()) == (0, 0)
+    run_day(DAY_1, at)
+    assert (at.warehouse.category.read().count(), at.warehouse.summary.read().count()) == (1, 1)
+
+
 def test_daily_run_against_plain_parsing_and_sql(spark, data_dir, tmp_path):
     accepted = accepted_dates(data_dir)
     rows = [(day, *row) for day, files in accepted.items() for file in files for row in file.declarations()]

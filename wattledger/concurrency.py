@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -15,9 +15,30 @@ _MAX_THREADS = 8
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Returns once some earlier work is done, and raises if that has failed.
+Wait = Callable[[], object]
+
+
+def no_wait() -> None:
+    """The :data:`Wait` of work that follows no other."""
+
 
 def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """The results in order. Each call keeps the caller's job properties and scratch scope."""
     with ThreadPoolExecutor(_MAX_THREADS) as threads:
-        calls = [threads.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
+        calls = [_start(spark, threads, work, item) for item in items]
         return [call.result() for call in calls]
+
+
+def overlap_in_order(spark: SparkSession, steps: Iterable[Callable[[Wait], None]]) -> None:
+    """Start the steps together. Each can prepare its work, and then wait for the step before it to finish."""
+    with ThreadPoolExecutor(_MAX_THREADS) as threads:
+        waits: list[Wait] = [no_wait]
+        for step in steps:
+            waits.append(_start(spark, threads, step, waits[-1]).result)
+        for wait in waits:
+            wait()
+
+
+def _start(spark: SparkSession, threads: ThreadPoolExecutor, work: Callable[[Item], Result], item: Item) -> Future:
+    return threads.submit(copy_context().run, inheritable_thread_target(spark)(work), item)

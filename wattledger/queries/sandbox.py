@@ -44,9 +44,9 @@ class Sandbox:
         """A location for a job's output."""
         return f"{self._root}/{name}"
 
-    def together(self, *stores: Callable[[], Any]) -> list[Any]:
-        """Fill several stores at the same time, and return them in order."""
-        return map_concurrently(self._spark, lambda fill: fill(), stores)
+    def together(self, *steps: Callable[[], Any]) -> list[Any]:
+        """Take independent steps, such as filling stores, at the same time, and return their results in order."""
+        return map_concurrently(self._spark, lambda step: step(), steps)
 
     def landing_zone(self, archive: DataFrame | None = None) -> LandingZone:
         """A landing zone with every download of an archive, by default ``source_files``, as a file."""

@@ -40,15 +40,17 @@ def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_category_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert every snapshot's category figures, without the gate, and read the category table back."""
-    table = Sandbox(spark, data_dir).category_table()
-    load_whole_dates(Load(table, Indicators(tables.declarations(spark, data_dir)).category_rows()))
+    sandbox, declarations = Sandbox(spark, data_dir), tables.declarations(spark, data_dir)
+    table, rows = sandbox.together(sandbox.category_table, lambda: Indicators(declarations).category_rows())
+    load_whole_dates(Load(table, rows))
     return table.read()
 
 
 def load_summary_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert every snapshot's summary, without the gate, and read the summary table back."""
-    table = Sandbox(spark, data_dir).summary_table()
-    load_whole_dates(Load(table, Indicators(tables.declarations(spark, data_dir)).summary_rows()))
+    sandbox, declarations = Sandbox(spark, data_dir), tables.declarations(spark, data_dir)
+    table, rows = sandbox.together(sandbox.summary_table, lambda: Indicators(declarations).summary_rows())
+    load_whole_dates(Load(table, rows))
     return table.read()
 
 

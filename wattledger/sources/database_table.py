@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import TimestampNTZType
 
+from wattledger.concurrency import Wait
 from wattledger.operators.run_dates import dates_in, on_dates
 from wattledger.schema import RUN_DATE, TableSpec
 from wattledger.sources.dialects import dialect_for, identifier
@@ -77,7 +78,8 @@ class DatabaseTable(KeyedTable):
         elif days := ", ".join(f"'{day.isoformat()}'" for day in sorted({*dates, *dates_in(export)})):
             self._merge_after([f"{clearing} WHERE {identifier(RUN_DATE)} IN ({days})"], export, self.spec.values)
 
-    def _merge(self, rows: DataFrame, dates: Collection[date], columns: Sequence[str]) -> None:
+    def _merge(self, rows: DataFrame, dates: Collection[date], columns: Sequence[str], wait: Wait) -> None:
+        wait()
         self._merge_after([], rows, columns)
 
     def _merge_after(self, statements: Sequence[str], rows: DataFrame, columns: Sequence[str]) -> None:

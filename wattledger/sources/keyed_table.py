@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattledger.concurrency import Wait, no_wait
 from wattledger.operators.constraints import conform, require_loadable, touched_dates
 from wattledger.schema import TableSpec
 from wattledger.sources.scratch import materialize_and_measure
@@ -40,11 +41,16 @@ class KeyedTable(ABC):
         stored, measured = materialize_and_measure(rows, dates=touched_dates(self.spec))
         self.upsert_checked(stored, measured["dates"], columns)
 
-    def upsert_checked(self, rows: DataFrame, dates: Collection[date], columns: Sequence[str] | None = None) -> None:
-        """:meth:`upsert` for rows that are known to meet the constraints and to have exactly the given dates."""
+    def upsert_checked(
+        self, rows: DataFrame, dates: Collection[date], columns: Sequence[str] | None = None, wait: Wait = no_wait
+    ) -> None:
+        """:meth:`upsert` for rows that are known to meet the constraints and to have exactly the given dates.
+
+        The rows are stored only once ``wait`` has returned, and not at all if it raises.
+        """
         if dates or not self.spec.is_dated:
-            self._merge(conform(rows, self.spec, columns), dates, columns or self.spec.values)
+            self._merge(conform(rows, self.spec, columns), dates, columns or self.spec.values, wait)
 
     @abstractmethod
-    def _merge(self, rows: DataFrame, dates: Collection[date], columns: Sequence[str]) -> None:
+    def _merge(self, rows: DataFrame, dates: Collection[date], columns: Sequence[str], wait: Wait) -> None:
         """Upsert rows that already have the table's types."""

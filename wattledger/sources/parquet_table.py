@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattledger.concurrency import Wait, no_wait
 from wattledger.operators.upsert import upsert_columns
 from wattledger.schema import RUN_DATE, TableSpec
 from wattledger.sources.keyed_table import KeyedTable
@@ -57,16 +58,17 @@ class ParquetTable(KeyedTable):
         if self.catalog_name and self.spark.catalog.tableExists(self.catalog_name):
             self.spark.catalog.recoverPartitions(self.catalog_name)
 
-    def _merge(self, rows: DataFrame, dates: Collection[date], columns: Sequence[str]) -> None:
+    def _merge(self, rows: DataFrame, dates: Collection[date], columns: Sequence[str], wait: Wait) -> None:
         self._finish_interrupted_upsert()
-        self._stage_and_publish(upsert_columns(self.read(dates), rows, self.spec.keys, columns))
+        self._stage_and_publish(upsert_columns(self.read(dates), rows, self.spec.keys, columns), wait)
 
-    def _stage_and_publish(self, rows: DataFrame) -> None:
+    def _stage_and_publish(self, rows: DataFrame, wait: Wait = no_wait) -> None:
         with (self._folder / STAGING).child_until_done("upsert") as staged:
             if self.spec.is_dated:
                 self._partitions(staged).append(rows.hint("rebalance", RUN_DATE))
             else:
                 rows.write.parquet((staged / _UNDATED_ROWS).path)
+            wait()
             (staged / _COMPLETE).create()
             self._publish(staged)
 

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattledger.concurrency import map_concurrently
 from wattledger.functions.columns import all_of
 from wattledger.operators.constraints import conform
 from wattledger.operators.quality import DECLARATION_RULES, QualitySpec
@@ -43,8 +44,8 @@ def load_new_snapshots(
         assessment = assess(lake, dates, warehouse, spec)
         for journal in reversed(journals):
             journal.undo(dates)
-        for journal, load in zip(journals, assessment.loads):
-            journal.record(load, assessment.loadable_dates)
+        loads, loadable = dict(zip(journals, assessment.loads)), assessment.loadable_dates
+        map_concurrently(lake.spark, lambda journal: journal.record(loads[journal], loadable), journals)
         assessment.load()
 
     process_changed_dates(lake.watch(files_per_batch), lake.folder, f"{checkpoint}/snapshot-files", reload)
