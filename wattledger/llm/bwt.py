@@ -5,7 +5,7 @@ next suffix. It starts as one shard after the other, and each pass over the tran
 leading symbol (Holt and McMillan, 2014). The pass in which two neighbours part is the length of their common
 prefix (Egidi and Manzini, 2017), so those that never part form an interval of equal windows.
 
-A symbol is a run of up to 32 bytes, so a window of 400 bytes takes 16 passes and not 400.
+A symbol is a run of up to 64 bytes, so a window of 400 bytes takes 8 passes and not 400.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import numpy as np
 
 from wattledger.llm.batches import offsets_of, ranges
 
-_MAX_SYMBOL_BYTES = 32
+_MAX_SYMBOL_BYTES = 64
 _LOW_HALF = (1 << 32) - 1
 
 
@@ -66,7 +66,7 @@ def as_symbols(shards: Sequence[bytes], symbol_bytes: int) -> list[np.ndarray]:
 
 def transform(symbols: np.ndarray, symbol_bytes: int, window: int) -> Transform:
     """Sort one shard's rotations by their first ``window`` bytes, which is as far as the merge looks."""
-    suffixes = np.argsort(_widen(symbols, symbol_bytes, window))
+    suffixes = _order(_widen(symbols, symbol_bytes, window))
     return Transform(suffixes, symbols[suffixes - symbol_bytes])
 
 
@@ -101,6 +101,17 @@ def _widen(ranks: np.ndarray, width: int, target: int) -> np.ndarray:
     """From the ranks of each position's first ``width`` bytes to those of its first ``target``, by doubling."""
     while width < target:
         step = min(width, target - width)
-        distinct, ranks = np.unique((ranks << 32) | np.roll(ranks, -step), return_inverse=True)
-        width = target if len(distinct) == len(ranks) else width + step
+        pairs = ranks * (ranks.max() + 1) + np.roll(ranks, -step)
+        order = _order(pairs)
+        pairs, ranks = pairs.take(order), np.zeros_like(ranks)
+        ranks[order[1:]] = np.cumsum(pairs[1:] != pairs[:-1])
+        width = target if ranks[order[-1]] == len(ranks) - 1 else width + step
     return ranks
+
+
+def _order(values: np.ndarray) -> np.ndarray:
+    """The positions that sort non-negative values. Where each fits in one word with its position, that is faster."""
+    position_bits = len(values).bit_length()
+    if int(values.max()).bit_length() + position_bits > 63:
+        return np.argsort(values)
+    return np.sort(values << position_bits | np.arange(len(values))) & ((1 << position_bits) - 1)
