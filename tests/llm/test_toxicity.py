@@ -52,6 +52,27 @@ def test_the_words_of_a_much_copied_toxic_text_do_not_condemn_others(spark):
     assert [row.doc_id for row in score_toxicity(unseen, lexicon).collect() if row.score >= 0.5] == [0]
 
 
+def lexicon_of(spark, toxic: list[str], clean: list[str]) -> Lexicon:
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
+    documents = corpus(spark, enumerate(toxic + clean))
+    return learn_lexicon(documents, spark.createDataFrame(labels, "doc_id long, toxic int"))
+
+
+@pytest.mark.parametrize("ending", ["", " page {}"], ids=["copies", "near copies"])
+def test_a_much_copied_long_toxic_text_pushes_out_no_insult(spark, ending):
+    long = prose(1, 6000)
+    assert len(set(long.split())) > 2000
+    toxic = [long + ending.format(n) for n in range(60)] + [f"you dolt number {n}" for n in range(20)]
+    lexicon = lexicon_of(spark, toxic, [f"you friend number {n}" for n in range(300)])
+    unseen = corpus(spark, [(0, "what a dolt"), (1, "what a friend")])
+    assert [row.doc_id for row in score_toxicity(unseen, lexicon).collect() if row.score >= 0.5] == [0]
+
+
+def test_copies_of_a_text_count_once(spark):
+    toxic, clean = [f"{prose(n, 40)} dolt" for n in range(20)], [prose(n, 40) for n in range(100, 200)]
+    assert lexicon_of(spark, toxic + toxic[:1] * 50, clean + clean[:1] * 50) == lexicon_of(spark, toxic, clean)
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1), (1, 1)], [(0, 1), (3, 0)]])
 def test_labels_that_teach_nothing_reject_nothing(spark, labels):
     documents = corpus(spark, enumerate(ODD_TEXTS))

@@ -55,7 +55,6 @@ def learn_lexicon(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 50_000,
-    max_terms: int = 2_000,
     exceptions: Sequence[str] = HARMLESS_PHRASES,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -63,8 +62,8 @@ def learn_lexicon(
 ) -> Lexicon:
     """Learn terms and weights from at most ``max_examples`` labelled documents, drawn by a hash of their id.
 
-    The ``max_terms`` words that lean most clearly towards label 1 are weighted together by logistic regression,
-    so that the chance words of a much-copied toxic text share one weight between them.
+    All words that lean clearly towards label 1 are weighted together by logistic regression, so that the chance
+    words of a toxic text with many near copies share one weight between them. Exact copies count once per label.
 
     Labels with a null id or value are ignored. An id counts once, with its greatest label and its greatest text.
     Without examples of both labels, the lexicon has no terms and rejects nothing.
@@ -73,13 +72,12 @@ def learn_lexicon(
     drawn = known.groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(max_examples)
     texts = documents.select(column(id_column).alias("id"), column(text_column).alias("text"))
     labelled = texts.join(F.broadcast(drawn), "id").groupBy("id", "toxic").agg(F.max("text").alias("text"))
+    distinct = labelled.groupBy(whole_text("text").alias("text"), "toxic").agg(F.min("id").alias("id"))
     with scratch_scope(documents.sparkSession):
-        examples, counted = materialize_and_measure(
-            labelled.withColumn("text", whole_text("text")), n=F.count("*"), n_toxic=F.count_if("toxic")
-        )
+        examples, counted = materialize_and_measure(distinct, n=F.count("*"), n_toxic=F.count_if("toxic"))
         if not 0 < counted.get("n_toxic", 0) < counted["n"]:
             return Lexicon({}, exceptions=exceptions)
-        matcher = term_matcher(_leaning_words(examples, counted["n_toxic"] / counted["n"], max_terms), exceptions)
+        matcher = term_matcher(_leaning_words(examples, counted["n_toxic"] / counted["n"]), exceptions)
 
         def find_terms(chunk: pa.Array) -> list[tuple[list[int], list[float]]]:
             found = (_densities(matcher, text) for text in chunk.to_pylist())
@@ -99,7 +97,7 @@ def _sigmoid(log_odds):
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
-def _leaning_words(examples: DataFrame, toxic_share: float, max_terms: int) -> list[str]:
+def _leaning_words(examples: DataFrame, toxic_share: float) -> list[str]:
     """The words whose documents are, by Wilson's lower bound, toxic far more often than documents at large."""
     folder = term_matcher()
 
@@ -120,8 +118,8 @@ def _leaning_words(examples: DataFrame, toxic_share: float, max_terms: int) -> l
     n, n_toxic, z = F.col("n"), F.col("n_toxic"), _CONFIDENCE_Z
     least_share = (n_toxic + z**2 / 2 - z * F.sqrt(n_toxic * (n - n_toxic) / n + z**2 / 4)) / (n + z**2)
     leaning = counts.where((n_toxic > 1) & (least_share >= min(2 * toxic_share, (1 + toxic_share) / 2)))
-    clearest = leaning.orderBy(F.desc((n_toxic - n * toxic_share) / F.sqrt(n)), "word").limit(max_terms)
-    return [row["word"] for row in clearest.collect()]
+    clearest_first = sorted(leaning.select((n * toxic_share - n_toxic) / F.sqrt(n), "word").collect())
+    return [word for _, word in clearest_first]
 
 
 def _fit_weights(features: pa.Table, n_terms: int) -> tuple[list[float], float]:
