@@ -11,6 +11,8 @@ from tests.llm.corpora import ODD_TEXTS, corpus, prose, reworded, sample_rows
 from wattledger.llm import queries
 from wattledger.llm.decontamination import ItemPart, LeakSearch, drop_leaks, find_leaks
 from wattledger.llm.latent import SparseRows, right_singular_vectors
+from wattledger.llm.passages import sliding_passages
+from wattledger.llm.word_index import RareWordIndex
 
 ITEMS = [prose(1000 + n, 12 + 2 * n) for n in range(60)]
 
@@ -59,6 +61,44 @@ def test_verbatim_and_reworded_items_are_found_and_clean_texts_are_not(spark):
     assert pairs(leaks) == {(n, n % 60) for n in range(120)}
 
 
+def test_the_index_of_rare_words_misses_no_stretch(monkeypatch):
+    monkeypatch.setattr("wattledger.llm.word_index._HITS_AT_ONCE", 500)
+    monkeypatch.setattr("wattledger.llm.passages._PASSAGES_AT_ONCE", 7)
+    rng = np.random.default_rng(0)
+    for n_words in (5, 20, 200):
+        parts = [ItemPart(tuple(rng.integers(1, n_words, length).tolist()), ()) for length in range(8, 49, 2)]
+        at_least = [LeakSearch().fewest_common_words(len(part.words)) for part in parts]
+        words = np.concatenate([part.words for part in parts] * 2)
+        words = np.where(rng.random(len(words)) < 0.4, rng.integers(0, n_words, len(words)), words)
+        words = np.insert(words, rng.integers(0, len(words), len(words) // 3), 0)
+        frequencies = np.bincount(words, minlength=n_words)
+        index = RareWordIndex.of([part.words for part in parts], at_least, [part.span for part in parts], frequencies)
+        for passages in sliding_passages(np.array([0, len(words)])):
+            candidates = set(index.candidates(words, passages))
+            for passage, (_, start, end) in enumerate(zip(*passages)):
+                for number, part in enumerate(parts):
+                    text = words[max(start - len(part.words), 0) : end + len(part.words)].tolist()
+                    assert (passage, number) in candidates or not part.closest_stretch(text, at_least[number])[0]
+
+
+def test_thousands_of_items_are_found_as_by_comparing_every_pair(spark):
+    items = [prose(10_000 + n, 12 + n % 13).split() for n in range(4000)]
+    texts = []
+    for n in range(250):
+        scraps = [" ".join(item[:5]) for item in items[250 + 14 * n : 264 + 14 * n]]
+        texts.append(" ".join([*scraps[:7], reworded(" ".join(items[n]), n, n % 2 * len(items[n]) // 4), *scraps[7:]]))
+    expected, parts = set(), [ItemPart(tuple(item), ()) for item in items]
+    for doc_id, words in enumerate(map(str.split, texts)):
+        is_present = set(words).__contains__
+        for item_id, part in enumerate(parts):
+            at_least = 0.65 * len(part.words)
+            if sum(map(is_present, part.words)) >= at_least and part.closest_stretch(words, at_least)[0]:
+                expected.add((doc_id, item_id))
+    assert expected >= {(n, n) for n in range(250)}
+    found = pairs(find_leaks(corpus(spark, enumerate(texts)), benchmark_of(spark, enumerate(map(" ".join, items)))))
+    assert found == expected, f"{len(found & expected)} of {len(expected)} found"
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     question = prose(1, 40)
     loose = " ".join("other" if place % 5 in (1, 2) else word for place, word in enumerate(question.split()))

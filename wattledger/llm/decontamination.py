@@ -2,7 +2,8 @@
 
 1. Every document is read once, and stored as the numbers of the benchmark's words.
 2. Its passages, with the benchmark's, form a TF-IDF matrix, whose randomised SVD gives a space of few dimensions.
-3. A passage is a candidate for every part of an item that lies within a cosine of it in that space.
+3. A passage is a candidate for every part of an item that lies within a cosine of it in that space. The space
+   blurs as the benchmark grows, so an index of each part's rarest words adds every other pair that could be confirmed.
 4. A candidate is confirmed by the longest common subsequence of their words, and by the item's answer.
 """
 
@@ -25,6 +26,7 @@ from wattledger.llm.batches import annotate, flat_bytes, offsets_of, packed_rows
 from wattledger.llm.folding import plain_characters
 from wattledger.llm.latent import right_singular_vectors, sum_over_batches, unit_rows
 from wattledger.llm.passages import Passages, Vocabulary, Weighting, sliding_passages
+from wattledger.llm.word_index import RareWordIndex
 from wattledger.operators.joins import Lookup
 from wattledger.sources.literals import literal_table
 from wattledger.sources.scratch import materialize
@@ -42,6 +44,7 @@ class LeakSearch:
     An item is compared in parts of at most 48 words. The overlap is the share of a part's words that a stretch of
     text, at most one and a half times as long, holds in order. It must reach ``min_overlap``, or
     ``min_overlap_with_answer`` if the answer stands nearby, and cover ``min_words``; a shorter item is never found.
+    Every such stretch is found, whatever its cosine.
 
     The benchmark is taken about ``block_bytes`` at a time, each block in a search of its own, which bounds what is
     collected and sent to the executors.
@@ -54,6 +57,10 @@ class LeakSearch:
     min_words: int = 8
     block_bytes: int = 2 << 20
 
+    def fewest_common_words(self, n_words: int) -> int:
+        """How many words of a part of this length the least overlap that can count holds."""
+        return max(self.min_words, math.ceil(min(self.min_overlap, self.min_overlap_with_answer) * n_words))
+
 
 def find_leaks(
     documents: DataFrame,
@@ -100,6 +107,11 @@ class ItemPart:
     words: tuple[int, ...]
     answers: Sequence[tuple[int | None, list[int]]]
 
+    @property
+    def span(self) -> int:
+        """The length of the longest stretch of text that is compared with the part."""
+        return len(self.words) * 3 // 2
+
     @cached_property
     def _places(self) -> dict[int, int]:
         places: dict[int, int] = {}
@@ -121,7 +133,7 @@ class ItemPart:
         if most < at_least:
             return best
         for start in (start for start, word in enumerate(text) if word in self._places):
-            n_common = self.common_words(text[start : start + len(self.words) * 3 // 2])
+            n_common = self.common_words(text[start : start + self.span])
             if best[0] == most and n_common < most:
                 break
             if n_common >= max(best[0], at_least):
@@ -167,7 +179,13 @@ def _search_block(
         return pa.StructArray.from_arrays([packed_rows(*vocabulary.number_words(chunk.to_pylist()))], ["words"])
 
     corpus = materialize(annotate(texts, F.col("text"), number_words, "words binary").drop("text"))
-    weighting, basis, part_vectors = _latent_space(corpus.select("words"), vocabulary, parts, search.rank)
+    in_corpus, weighting, basis, part_vectors = _latent_space(corpus.select("words"), vocabulary, parts, search.rank)
+    rare_words = RareWordIndex.of(
+        [part.words for part in parts],
+        [search.fewest_common_words(len(part.words)) for part in parts],
+        [part.span for part in parts],
+        in_corpus[: len(vocabulary.words) + 1],
+    )
     evidence_type = to_arrow_type(StructType.fromDDL(_EVIDENCE))
 
     def retrieve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,13 +194,14 @@ def _search_block(
             for passages in sliding_passages(offsets):
                 vectors = unit_rows(weighting.rows(words, passages).times(basis))
                 rows, evidence = [], []
-                for passage, part, cosine in _close_pairs(vectors, part_vectors, search.min_cosine):
+                close = _close_pairs(vectors, part_vectors, search.min_cosine)
+                for passage, part in {*close, *rare_words.candidates(words, passages)}:
                     row, start, end = (int(values[passage]) for values in passages)
                     text, origin = words[offsets[row] : offsets[row + 1]], int(offsets[row])
                     leaks = _confirm(text, start - origin, end - origin, parts[part], search)
                     for item_id, first_word, *checks in leaks:
                         rows.append(row)
-                        evidence.append((item_id, first_word, cosine, *checks))
+                        evidence.append((item_id, first_word, float(vectors[passage] @ part_vectors[part]), *checks))
                 if rows:
                     confirmed = pa.RecordBatch.from_struct_array(pa.array(evidence, evidence_type))
                     yield confirmed.add_column(0, "id", batch["id"].take(rows))
@@ -192,8 +211,8 @@ def _search_block(
 
 def _latent_space(
     corpus: DataFrame, vocabulary: Vocabulary, parts: list[ItemPart], rank: int
-) -> tuple[Weighting, np.ndarray, np.ndarray]:
-    """The term weights, the basis of the space, and the parts' unit vectors in it.
+) -> tuple[np.ndarray, Weighting, np.ndarray, np.ndarray]:
+    """The terms' corpus counts and weights, the basis of the space, and the parts' unit vectors in it.
 
     In the decomposition the benchmark as a whole weighs as much as the corpus, or none of its topics would show.
     """
@@ -213,7 +232,7 @@ def _latent_space(
     part_rows = weighting.rows(part_words, part_passages)
     weighted = part_rows._replace(values=part_rows.values * math.sqrt(max(in_corpus[0] / len(parts), 1)))
     basis = right_singular_vectors(corpus, over_passages(weighting.rows), weighted, weighting.n_columns, rank)
-    return weighting, basis, unit_rows(part_rows.times(basis))
+    return in_corpus, weighting, basis, unit_rows(part_rows.times(basis))
 
 
 def _unpack(batch: pa.RecordBatch, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
@@ -221,12 +240,12 @@ def _unpack(batch: pa.RecordBatch, vocabulary: Vocabulary) -> tuple[np.ndarray,
     return data.view(vocabulary.dtype), offsets // vocabulary.dtype.itemsize
 
 
-def _close_pairs(passages: np.ndarray, parts: np.ndarray, min_cosine: float) -> Iterator[tuple[int, int, float]]:
+def _close_pairs(passages: np.ndarray, parts: np.ndarray, min_cosine: float) -> Iterator[tuple[int, int]]:
     step = max(1, _COSINES_AT_ONCE // len(parts))
     for first in range(0, len(passages), step):
         cosines = (passages[first : first + step] @ parts.T).ravel()
         for cell in np.flatnonzero(cosines >= min_cosine).tolist():
-            yield first + cell // len(parts), cell % len(parts), float(cosines[cell])
+            yield first + cell // len(parts), cell % len(parts)
 
 
 def _confirm(
@@ -235,8 +254,7 @@ def _confirm(
     """The items that a passage and the words around it give away: id, first word, overlap and answer found."""
     n_words = len(part.words)
     start, end = max(start - n_words, 0), end + n_words
-    least_overlap = min(search.min_overlap, search.min_overlap_with_answer)
-    at_least = max(search.min_words, math.ceil(least_overlap * n_words))
+    at_least = search.fewest_common_words(n_words)
     n_common, place = part.closest_stretch(text[start:end].tolist(), at_least)
     for item_id, answer in part.answers if n_common else ():
         nearby = text[start : end + len(answer)].tolist()
