@@ -99,6 +99,18 @@ def test_thousands_of_items_are_found_as_by_comparing_every_pair(spark):
     assert found == expected, f"{len(found & expected)} of {len(expected)} found"
 
 
+def test_a_long_unbroken_run_counts_wherever_it_lies_in_the_item(spark):
+    short, long = prose(1, 48).split(), prose(2, 96).split()
+    items = [short, long, long[:48] + prose(3, 48).split()]
+    quotes = [long[start : start + 13] for start in range(84)] + [short[:31], short[5:17], long[42:54]]
+    texts = [f"{prose(n + 100, n)} quote {' '.join(quote)} unquote" for n, quote in enumerate(quotes)]
+    texts += [" ".join(half) for half in (short[:7], short[7:14])]
+    documents = corpus(spark, enumerate(texts)).coalesce(1).sortWithinPartitions("doc_id")
+    leaks = find_leaks(documents, benchmark_of(spark, enumerate(map(" ".join, items)))).collect()
+    assert {row[:2] for row in leaks} == {(n, 1) for n in range(84)} | {(n, 2) for n in range(36)} | {(84, 0)}
+    assert [(row.first_word, row.overlap) for row in leaks if row.doc_id == 84] == [(85, 31 / 48)]
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     question = prose(1, 40)
     loose = " ".join("other" if place % 5 in (1, 2) else word for place, word in enumerate(question.split()))

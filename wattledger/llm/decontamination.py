@@ -5,12 +5,13 @@
 3. A passage is a candidate for every part of an item that lies within a cosine of it in that space. The space
    blurs as the benchmark grows, so an index of each part's rarest words adds every other pair that could be confirmed.
 4. A candidate is confirmed by the longest common subsequence of their words, and by the item's answer.
+5. A long unbroken run of an item's words is looked up directly, and needs no other evidence.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -26,7 +27,7 @@ from wattledger.llm.batches import annotate, flat_bytes, offsets_of, packed_rows
 from wattledger.llm.folding import plain_characters
 from wattledger.llm.latent import right_singular_vectors, sum_over_batches, unit_rows
 from wattledger.llm.passages import Passages, Vocabulary, Weighting, sliding_passages
-from wattledger.llm.word_index import RareWordIndex
+from wattledger.llm.word_index import RareWordIndex, RunIndex
 from wattledger.operators.joins import Lookup
 from wattledger.sources.literals import literal_table
 from wattledger.sources.scratch import materialize
@@ -44,7 +45,8 @@ class LeakSearch:
     An item is compared in parts of at most 48 words. The overlap is the share of a part's words that a stretch of
     text, at most one and a half times as long, holds in order. It must reach ``min_overlap``, or
     ``min_overlap_with_answer`` if the answer stands nearby, and cover ``min_words``; a shorter item is never found.
-    Every such stretch is found, whatever its cosine.
+    Every such stretch is found, whatever its cosine. An unbroken run of ``min_run_words`` words from anywhere in an
+    item counts too, whatever its overlap.
 
     The benchmark is taken about ``block_bytes`` at a time, each block in a search of its own, which bounds what is
     collected and sent to the executors.
@@ -56,6 +58,7 @@ class LeakSearch:
     min_overlap_with_answer: float = 0.5
     min_words: int = 8
     block_bytes: int = 2 << 20
+    min_run_words: int = 13
 
     def fewest_common_words(self, n_words: int) -> int:
         """How many words of a part of this length the least overlap that can count holds."""
@@ -152,28 +155,40 @@ def _matches(texts: DataFrame, benchmark: DataFrame, search: LeakSearch, answer_
     found = [literal_table(texts.sparkSession, [], layout)]
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64(*items.columns), n_blocks) == block).collect()
-        vocabulary, parts = _item_parts(sorted(rows, key=lambda row: (row["text"], row["answer"])), search.min_words)
+        rows.sort(key=lambda row: (row["text"], row["answer"]))
+        vocabulary, parts, whole_items = _item_parts(rows, search.min_words)
         if parts:
-            found.append(_search_block(texts, vocabulary, parts, search, layout))
+            runs = RunIndex.of(whole_items, max(search.min_run_words, 1))
+            found.append(_search_block(texts, vocabulary, parts, runs, search, layout))
     return reduce(DataFrame.unionByName, found)
 
 
-def _item_parts(items: Sequence[Row], min_words: int) -> tuple[Vocabulary, list[ItemPart]]:
+def _item_parts(items: Sequence[Row], min_words: int) -> tuple[Vocabulary, list[ItemPart], list[tuple]]:
+    """The vocabulary, the distinct parts, and each item's id and words with the number of every word's part."""
     texts = [text for item in items for text in (item["text"], item["answer"])]
     vocabulary = Vocabulary.of(texts, plain_characters())
     numbers, offsets = vocabulary.number_words(texts)
     sequences = np.split(numbers, offsets[1:-1])
     answers: dict[tuple[int, ...], list] = {}
+    part_numbers, whole_items = {}, []
     for item, words, answer in zip(items, sequences[::2], sequences[1::2]):
         if len(words) >= max(min_words, 1):
             answer = answer if len(answer) else words[-_CLOSING_WORDS:]
-            for part in np.array_split(words, math.ceil(len(words) / _PART_WORDS)):
-                answers.setdefault(tuple(part.tolist()), []).append((item["item_id"], answer.tolist()))
-    return vocabulary, [ItemPart(*entry) for entry in answers.items()]
+            parts = [tuple(part.tolist()) for part in np.array_split(words, math.ceil(len(words) / _PART_WORDS))]
+            for part in parts:
+                answers.setdefault(part, []).append((item["item_id"], answer.tolist()))
+            numbered = [part_numbers.setdefault(part, len(part_numbers)) for part in parts]
+            whole_items.append((item["item_id"], words, np.repeat(numbered, [len(part) for part in parts])))
+    return vocabulary, [ItemPart(*entry) for entry in answers.items()], whole_items
 
 
 def _search_block(
-    texts: DataFrame, vocabulary: Vocabulary, parts: list[ItemPart], search: LeakSearch, layout: StructType
+    texts: DataFrame,
+    vocabulary: Vocabulary,
+    parts: list[ItemPart],
+    runs: RunIndex,
+    search: LeakSearch,
+    layout: StructType,
 ) -> DataFrame:
     def number_words(chunk: pa.Array) -> pa.StructArray:
         return pa.StructArray.from_arrays([packed_rows(*vocabulary.number_words(chunk.to_pylist()))], ["words"])
@@ -195,10 +210,12 @@ def _search_block(
                 vectors = unit_rows(weighting.rows(words, passages).times(basis))
                 rows, evidence = [], []
                 close = _close_pairs(vectors, part_vectors, search.min_cosine)
-                for passage, part in {*close, *rare_words.candidates(words, passages)}:
+                quoted = runs.quoted(words, offsets, passages)
+                for passage, part in {*close, *rare_words.candidates(words, passages), *quoted}:
                     row, start, end = (int(values[passage]) for values in passages)
                     text, origin = words[offsets[row] : offsets[row + 1]], int(offsets[row])
-                    leaks = _confirm(text, start - origin, end - origin, parts[part], search)
+                    quoted_items = quoted.get((passage, part), ())
+                    leaks = _confirm(text, start - origin, end - origin, parts[part], quoted_items, search)
                     for item_id, first_word, *checks in leaks:
                         rows.append(row)
                         evidence.append((item_id, first_word, float(vectors[passage] @ part_vectors[part]), *checks))
@@ -249,16 +266,17 @@ def _close_pairs(passages: np.ndarray, parts: np.ndarray, min_cosine: float) ->
 
 
 def _confirm(
-    text: np.ndarray, start: int, end: int, part: ItemPart, search: LeakSearch
+    text: np.ndarray, start: int, end: int, part: ItemPart, quoted_items: Collection[int | None], search: LeakSearch
 ) -> Iterator[tuple[int | None, int, float, bool]]:
     """The items that a passage and the words around it give away: id, first word, overlap and answer found."""
     n_words = len(part.words)
     start, end = max(start - n_words, 0), end + n_words
     at_least = search.fewest_common_words(n_words)
-    n_common, place = part.closest_stretch(text[start:end].tolist(), at_least)
+    n_common, place = part.closest_stretch(text[start:end].tolist(), 1 if quoted_items else at_least)
     for item_id, answer in part.answers if n_common else ():
         nearby = text[start : end + len(answer)].tolist()
         places = (at for at, word in enumerate(nearby) if word == answer[0])
         is_answered = any(nearby[at : at + len(answer)] == answer for at in places)
-        if is_answered or n_common >= search.min_overlap * n_words:
+        overlaps = n_common >= at_least and (is_answered or n_common >= search.min_overlap * n_words)
+        if overlaps or item_id in quoted_items:
             yield item_id, start + place, n_common / n_words, is_answered

@@ -6,9 +6,11 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from wattledger.llm.batches import offsets_of, ranges
-from wattledger.llm.passages import Passages
+from wattledger.llm.batches import offsets_of, packed_rows, ranges
+from wattledger.llm.passages import OTHER_WORD, Passages
 
 _WITNESSES = 4
 _HITS_AT_ONCE = 1 << 20
@@ -88,3 +90,48 @@ class RareWordIndex:
             first, last, unmatched, n_missing = (values[is_open] for values in (first, last + 1, unmatched, n_missing))
         found = np.hstack(found)
         return parts[found[0]], *(places[found] & (1 << _POSITION_BITS) - 1)
+
+
+@dataclass(frozen=True, eq=False)
+class RunIndex:
+    """Leads from every run of ``length`` words in an item to the item, and to the part that holds the run's middle."""
+
+    length: int
+    runs: pa.Array
+    offsets: np.ndarray
+    parts: np.ndarray
+    item_ids: np.ndarray
+
+    @classmethod
+    def of(cls, items: Sequence[tuple[int | None, np.ndarray, np.ndarray]], length: int) -> RunIndex:
+        """The index of items that are given by their id, their words and the number of each word's part."""
+        item_ids, words, parts = zip(*items)
+        borders = offsets_of([len(item) for item in words])
+        counts = np.maximum(np.diff(borders) - length + 1, 0)
+        starts = ranges(borders[:-1], counts)
+        runs = _packed_runs(np.concatenate(words), starts, length).dictionary_encode()
+        numbers = runs.indices.to_numpy()
+        order = np.argsort(numbers, kind="stable")
+        parts, item_ids = np.concatenate(parts)[starts + length // 2], np.repeat(np.array(item_ids, object), counts)
+        return cls(length, runs.dictionary, offsets_of(np.bincount(numbers)), parts[order], item_ids[order])
+
+    def quoted(self, words: np.ndarray, offsets: np.ndarray, passages: Passages) -> dict[tuple[int, int], set]:
+        """By passage and part, the ids of the items of which a run starts in the passage and ends in its text."""
+        origin = passages.starts[0]
+        n_known = offsets_of(words[origin : passages.ends[-1] + self.length - 1] != OTHER_WORD)
+        starts = origin + np.flatnonzero(n_known[self.length :] - n_known[: -self.length] == self.length)
+        runs = pc.index_in(_packed_runs(words, starts, self.length), self.runs).fill_null(-1).to_numpy()
+        starts, runs = starts[runs >= 0], runs[runs >= 0]
+        ends = np.minimum(passages.ends, offsets[passages.texts + 1] - self.length + 1)
+        heads, tails = np.searchsorted(starts, passages.starts), np.searchsorted(starts, ends)
+        quoted: dict[tuple[int, int], set] = {}
+        for passage in np.flatnonzero(heads < tails).tolist():
+            found = runs[heads[passage] : tails[passage]]
+            holders = ranges(self.offsets[found], self.offsets[found + 1] - self.offsets[found])
+            for part, item_id in zip(self.parts[holders].tolist(), self.item_ids[holders]):
+                quoted.setdefault((passage, part), set()).add(item_id)
+        return quoted
+
+
+def _packed_runs(words: np.ndarray, starts: np.ndarray, length: int) -> pa.Array:
+    return packed_rows(words[starts[:, None] + np.arange(length)].ravel(), np.arange(len(starts) + 1) * length)
