@@ -16,6 +16,7 @@ from wattledger.llm.main_text import dense_stretches, extract_main_text, main_te
 
 BLOCKS = ["A headline", prose(1, 80), "Yes.", prose(2, 60), "End."]
 BODY = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+WRAPPED = re.sub(r"<(h1|p)>.*?</\1>", r"<div>\g<0></div>", BODY)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 5)}</a>' for n in range(6)) + "</ul>"
 COMMENTS = "".join(f'<article class="comment"><p>{prose(n, 150)}</p></article>' for n in range(9, 14))
 
@@ -37,6 +38,9 @@ LAYOUTS = {
     f'<div class="sidebar"><h1>More</h1>{prose(3, 70)}</div></div><p>{prose(4, 5)}',
     "article named after its buttons": f'<article class="post share-enabled">{BODY}<p class="share">Tell</article>',
     "long notice with a headline": f'<div class="consent"><h1>Cookies</h1><p>{prose(3, 400)}</div><div>{BODY}</div>',
+    "wrapped paragraphs": f"<div>{LINKS}</div>{WRAPPED}<div>{prose(4, 10)}</div>",
+    "wrapped paragraphs between notes": f"<div><p>{prose(3, 9)}</div><div>{WRAPPED}</div><div><p>{prose(4, 9)}</div>",
+    "twice wrapped paragraphs": re.sub("</?div>", r"\g<0>\g<0>", WRAPPED),
     "interrupted": "<article>"
     + BODY.replace("<h1>", "<header>By someone<h1>")
     .replace("</h1>", "</h1></header>")
@@ -49,6 +53,15 @@ def test_only_the_article_stays(layout):
     assert main_text(LAYOUTS[layout]) == "\n\n".join(BLOCKS)
 
 
+def test_prose_between_wrapped_surges_stays_only_under_their_own_parent():
+    first, last = prose(1, 100), prose(2, 100)
+    between = f"<div><h2>Part two</h2><p>Short.</p></div><div>{LINKS}</div>"
+    page = f"<div><div><p>{first}</div>{between}<div><p>{last}</div></div>"
+    assert main_text(page).split("\n\n") == [first, "Part two", "Short.", last]
+    columns = f"<div><div><p>Top</div><div><p>{first}</div><div>{LINKS}</div></div>{between}<div><p>{last}</div>"
+    assert main_text(columns).split("\n\n") == ["Top", first, last]
+
+
 def test_stretches_run_from_the_foot_of_a_surge_to_its_dive():
     lengths = [9, 0, 0, 0, 5, 100, 0, 0, 4, 0, 0, 0, 20, 0, 0, 0, 40]
     kept = [[length for length in lengths[foot:dive] if length] for foot, dive in dense_stretches(lengths, 3, 0.3)]

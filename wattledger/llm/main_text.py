@@ -13,9 +13,9 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 
 from wattledger.llm.batches import annotate, whole_text
-from wattledger.llm.markup import FULL_GAP, Line, text_lines
+from wattledger.llm.markup import FULL_GAP, SET_OFF, Line, text_lines
 
-_BLANK = ("", 0)
+_PAGE_END = ("", 0, SET_OFF)
 _MENU_LINES = 3
 _WEIGHT_BESIDE_ARTICLE = 0.05
 
@@ -27,7 +27,8 @@ def extract_main_text(
 
     Character references are decoded and white space inside a block becomes one space. A surge is a window of
     ``window_lines`` lines with at least ``surge_share`` of the text of the page's fullest one, so short
-    articles are found as well as long ones, and stretches that tie are all kept.
+    articles are found as well as long ones, and stretches that tie are all kept. So is the prose between two
+    stretches in the same parent box. Neighbouring paragraphs that each have a box of their own form one stretch.
 
     Pages of any length are read whole. A null or empty page, or one of menus only, gives the empty text.
     Every row stays, repeats and nulls included, so an empty table stays empty. An existing ``text`` column
@@ -45,8 +46,8 @@ def extract_main_text(
 
 def main_text(page: str, window_lines: int = FULL_GAP, surge_share: float = 0.3) -> str:
     """The main text of one page."""
-    texts, lengths = zip(*_weighed_lines(text_lines(page)), _BLANK)
-    stretches = dense_stretches(lengths, window_lines, surge_share)
+    texts, lengths, shared_boxes = zip(*_weighed_lines(_unwrapped(text_lines(page))), _PAGE_END)
+    stretches = _with_prose_between(dense_stretches(lengths, window_lines, surge_share), lengths, shared_boxes)
     return "\n\n".join(text for surge, dive in stretches for text in texts[surge:dive] if text)
 
 
@@ -65,8 +66,32 @@ def dense_stretches(lengths: Sequence[float], window_lines: int, surge_share: fl
             has_surged = has_surged or window >= threshold
 
 
-def _weighed_lines(lines: Sequence[Line]) -> Iterator[tuple[str, float]]:
-    """The lines with their blanks written out, and how much each counts.
+def _with_prose_between(
+    stretches: Iterator[tuple[int, int]], lengths: Sequence[float], shared_boxes: Sequence[int]
+) -> Iterator[tuple[int, int]]:
+    """The stretches, and each line of prose between two of them that have the same parent box."""
+    before = None
+    for foot, dive in stretches:
+        if before:
+            parent = min(shared_boxes[before[1] : foot + 1])
+            if parent != SET_OFF and parent == max(shared_boxes[border] for border in (*before, foot, dive)):
+                yield from ((line, line + 1) for line in range(before[1], foot) if lengths[line])
+        before = foot, dive
+        yield before
+
+
+def _unwrapped(lines: Sequence[Line]) -> list[Line]:
+    """The lines without blanks between neighbouring paragraphs that only boxes around each alone set apart."""
+    shared, unwrapped = [*(line.shared_boxes for line in lines), SET_OFF], list(lines[:1])
+    for number, (before, line) in enumerate(zip(lines, lines[1:]), 1):
+        are_wrapped = line.gap and shared[number] >= max(shared[number - 1], shared[number + 1], 0)
+        are_paragraphs = not (before.is_link or before.fills_box or line.is_link or line.fills_box)
+        unwrapped.append(line._replace(gap=0) if are_wrapped and are_paragraphs else line)
+    return unwrapped
+
+
+def _weighed_lines(lines: Sequence[Line]) -> Iterator[tuple[str, float, int]]:
+    """The lines with their blanks written out, how much each counts, and the boxes shared with the line before.
 
     A list of links is a menu, and a link in a box of its own a button. Other links count only inside a marked
     article, and where a page marks one, text beside it counts little.
@@ -76,8 +101,8 @@ def _weighed_lines(lines: Sequence[Line]) -> Iterator[tuple[str, float]]:
         alike, weight = list(group), 1 if in_article else 0 if is_link else weight_outside
         is_menu = is_link and len(alike) >= _MENU_LINES
         for line in alike:
-            yield from [_BLANK] * line.gap
+            yield from [("", 0, line.shared_boxes)] * line.gap
             if not is_menu and not (is_link and line.fills_box):
-                yield line.text, weight * len(line.text)
+                yield line.text, weight * len(line.text), line.shared_boxes
             elif is_menu and not in_article:
-                yield _BLANK
+                yield "", 0, line.shared_boxes

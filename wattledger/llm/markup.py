@@ -49,18 +49,23 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # The blank lines that set off an article, a menu, a header or a footer.
 FULL_GAP = 3
+SET_OFF = -1
 _LINK_SHARE = 0.7
 _BREAK = "\N{LINE SEPARATOR}"
 
 
 class Line(NamedTuple):
-    """One block of text, and the number of blank lines before it."""
+    """One block of text, and the number of blank lines before it.
+
+    ``shared_boxes`` is how many boxes enclose both it and the line before, or ``SET_OFF`` if a landmark parts them.
+    """
 
     text: str
     gap: int
     is_link: bool
     in_article: bool
     fills_box: bool
+    shared_boxes: int
 
 
 class _Progress(NamedTuple):
@@ -144,12 +149,13 @@ class _Reader:
         if text := " ".join("".join(self.parts).split()):
             element = self.elements[-1]
             fills_box = self.elements[element.block_depth].name in _BOXES
+            shared_boxes = SET_OFF if self.gap or not self.lines else self.shared_boxes
             if self.last_boxes > self.shared_boxes:
                 self.gap += 2 * (self.last_boxes - self.shared_boxes) - self.lines[-1].fills_box
             if element.n_boxes > self.shared_boxes:
                 self.gap += 2 * (element.n_boxes - self.shared_boxes) - fills_box
             is_link = self.link_length > 0 and self.link_length > _LINK_SHARE * sum(map(str.isalnum, text))
-            self.lines.append(Line(text, self.gap, is_link, element.in_article, fills_box))
+            self.lines.append(Line(text, self.gap, is_link, element.in_article, fills_box, shared_boxes))
             self.gap, self.last_boxes, self.shared_boxes = 0, element.n_boxes, element.n_boxes
             self.has_article = self.has_article or element.in_article or self.n_open["h1"] > 0
         self.parts, self.link_length = [], 0
