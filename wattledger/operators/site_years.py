@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions.columns import values_of
-from wattledger.operators.joins import Lookup, lookup
+from wattledger.operators.joins import Lookup
 from wattledger.operators.kpi import usable_rows
 from wattledger.schema import ACTIVITY, CONSUMPTION, COUNT, CRITICAL, MEASURES, RUN_DATE, SITE, SURFACE, YEAR
-from wattledger.sources.scratch import materialize
+from wattledger.settings import max_group_rows, parallel_tasks, shuffle_partitions
 
 _SITE_YEAR = [RUN_DATE, SITE, YEAR]
+# A task holds its rows in a hash table and in two sorts, at about 1 kB a row in all.
+_ROWS_PER_TASK = 400_000
 
 
 def resolve_site_years(declarations: DataFrame) -> DataFrame:
@@ -20,32 +22,50 @@ def resolve_site_years(declarations: DataFrame) -> DataFrame:
     A version is a site with one combination of critical values. The one that the source published last
     counts, going by the date on which each was ``first_seen``. Ties go to the greatest consumption,
     surface, count and labels, in that order, and null loses. Later snapshots change no earlier result.
+
+    The rows are shuffled once, by site and year. Where those have too many rows for one task, copies are
+    folded first, the versions compete in slices, and only the winners of the slices meet.
     """
-    usable = usable_rows(declarations, SITE, YEAR)
-    copies = usable.groupBy(RUN_DATE, SITE, *values_of(usable, CRITICAL)).agg(F.count("*").alias("copies"))
+    spark, usable = declarations.sparkSession, usable_rows(declarations, SITE, YEAR)
+    sizes = usable.groupBy(SITE, YEAR).count()
+    crowded = Lookup.compute(sizes.where(F.col("count") > max_group_rows(spark)).drop("count"), [SITE, YEAR])
+    n_tasks = max(parallel_tasks(spark), usable.count() // _ROWS_PER_TASK + 1)
+    chosen = _winners(_candidates(crowded.join(usable, "left_anti").repartition(n_tasks, SITE, YEAR)))
+    if not crowded.is_empty:
+        own_slice = F.pmod(F.xxhash64("version"), shuffle_partitions(spark))
+        sliced = _candidates(crowded.join(usable, "left_semi")).withColumn("slice", own_slice)
+        chosen = chosen.unionByName(_winners(_winners(sliced, "slice")))
+    shown = (f"version.{name}" for name in (*ACTIVITY, *MEASURES, "first_seen"))
+    return chosen.select(*_SITE_YEAR, *shown, "n_rows", "n_versions", "surplus_kwh")
+
+
+def _candidates(usable: DataFrame) -> DataFrame:
+    """One row per date and version, with the figures that its site and year would have without other versions."""
+    n_rows = F.col("n_rows")
+    copies = usable.groupBy(RUN_DATE, SITE, *values_of(usable, CRITICAL)).agg(F.count("*").alias("n_rows"))
     # A version has at most one row per run date here, so this window is small.
     first_seen = F.min(RUN_DATE).over(Window.partitionBy(SITE, *CRITICAL)).alias("first_seen")
-    version = F.struct(first_seen, CONSUMPTION, SURFACE, COUNT, *ACTIVITY).alias("version")
-    versions = materialize(copies.select(*_SITE_YEAR, "copies", version))
-    chosen = materialize(
-        versions.groupBy(*_SITE_YEAR).agg(
-            F.max("version").alias("winner"), F.sum("copies").alias("n_rows"), F.count("*").alias("n_versions")
-        )
+    return copies.select(
+        *_SITE_YEAR,
+        F.struct(first_seen, CONSUMPTION, SURFACE, COUNT, *ACTIVITY).alias("version"),
+        n_rows,
+        F.lit(1).alias("n_versions"),
+        F.when(n_rows > 1, (n_rows - 1) * F.col(CONSUMPTION)).otherwise(0.0).alias("surplus_kwh"),
     )
 
+
+def _winners(candidates: DataFrame, *within: str) -> DataFrame:
+    """The greatest version per date, site, year and ``within``, with the figures of all the candidates there."""
+    in_order = Window.partitionBy(SITE, YEAR, RUN_DATE, *within).orderBy("version")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    beaten = in_order.rowsBetween(Window.unboundedPreceding, -1)
     # Taking the winner from the total would lose a small surplus beside a huge winner, so the rest is summed.
-    repeated = Lookup.of_stored(chosen.where(F.col("n_rows") > 1), _SITE_YEAR)
-    n_surplus = F.col("copies") - (F.col("version") == F.col("winner")).cast("int")
-    surpluses = (
-        repeated.join_rare(versions, key_counts=F.col("n_versions"))
-        .where(n_surplus > 0)
-        .groupBy(*_SITE_YEAR)
-        .agg(F.sum(n_surplus * F.col("version")[CONSUMPTION]).alias("surplus_kwh"))
-    )
-    return lookup(chosen, surpluses, _SITE_YEAR, "left").select(
+    beaten_kwh = F.coalesce(F.sum(F.col("version")[CONSUMPTION]).over(beaten), F.lit(0.0))
+    running = candidates.select(
         *_SITE_YEAR,
-        *(f"winner.{name}" for name in (*ACTIVITY, *MEASURES, "first_seen")),
-        "n_rows",
-        "n_versions",
-        F.zeroifnull("surplus_kwh").alias("surplus_kwh"),
+        "version",
+        *(F.sum(name).over(so_far).alias(name) for name in ("n_rows", "n_versions")),
+        (F.sum("surplus_kwh").over(so_far) + beaten_kwh).alias("surplus_kwh"),
+        F.lead(SITE).over(in_order).isNull().alias("wins"),
     )
+    return running.where("wins").drop("wins")
