@@ -19,6 +19,7 @@ from wattledger.operators.csv_structure import TEXT, inspect_files
 from wattledger.operators.csv_types import typed_table
 from wattledger.operators.joins import Lookup
 from wattledger.sources.scratch import materialize
+from wattledger.sources.splits import CSV_SPLITS, read_in_splits
 from wattledger.sources.storage import Folder
 
 WHOLE_FILE_BYTES = 16 * 1024**2
@@ -47,7 +48,7 @@ class CsvFiles:
         self._paths = list(paths)
         self._whole_file_bytes = whole_file_bytes
         self._lines_per_piece = lines_per_piece
-        self._files = self._reader().format("binaryFile").load(self._paths)
+        self._files = read_in_splits(spark, CSV_SPLITS, self._open_whole)
 
     def texts(self, wanted: Column | bool = True) -> DataFrame:
         """``path`` and ``csv_text``: one row for a small plain file, and several for a large or compressed one.
@@ -62,7 +63,7 @@ class CsvFiles:
         n_read, n_split = self._files.agg(F.count_if(~is_split), F.count_if(is_split)).first()
         read = self._files.where(~is_split).select(path)
         if n_split:
-            lines = self._reader().text(self._paths, lineSep="\n").where(is_split)
+            lines = self._spark.read.text(self._paths, lineSep="\n", recursiveFileLookup=True).where(is_split)
             pieces, headers = _with_headers(_whole_records(materialize(_chunks(lines, self._lines_per_piece))))
             texts, read, n_read = texts.union(pieces), read.union(headers.select("path")), n_read + headers.count()
         listed = self._files._jdf.inputFiles()
@@ -76,8 +77,8 @@ class CsvFiles:
         """The ``_metadata`` of every file that is not empty. No file is opened."""
         return self._files.select("_metadata")
 
-    def _reader(self) -> DataFrameReader:
-        return self._spark.read.option("recursiveFileLookup", True)
+    def _open_whole(self, reader: DataFrameReader) -> DataFrame:
+        return reader.load(self._paths, "binaryFile", recursiveFileLookup=True).select("_metadata", "content")
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
