@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import DAY_1, distinct_declarations, write_table
 from wattledger.schema import RUN_DATE
 from wattledger.sources import tables
+from wattledger.sources.lake import Lake
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
@@ -36,3 +37,9 @@ def test_declarations_are_read_in_bounded_splits_and_other_tables_as_before(spar
 def test_smaller_splits_of_the_session_still_hold(spark, snapshot_dir, settings):
     settings({SPLIT_BYTES: "1m"})
     assert rows_per_task(tables.declarations(spark, snapshot_dir)) == [10] * 12
+
+
+def test_the_lake_is_read_in_bounded_splits(spark, snapshot_dir):
+    lake = Lake(spark, f"{snapshot_dir}/declarations.parquet")
+    ((_, alike),) = lake.by_layout([DAY_1])
+    assert rows_per_task(lake.read()) == rows_per_task(alike) == [40, 40, 40]
