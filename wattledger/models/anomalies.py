@@ -43,7 +43,9 @@ def anomaly_scores(declarations: DataFrame, review_from: float = 5.0) -> DataFra
     few thousand counters however large a category or site is.
     """
     logs = dict(zip(_MEASURES, (log_intensity(), log_of(SURFACE), log_of(COUNT))))
-    rows = declarations.withColumns({name: round_scaled(value, 2) for name, value in logs.items()})
+    # Side by side, a declaration's daily copies fold before each later shuffle, or compress to little within it.
+    by_site = materialize(declarations.hint("rebalance", SITE, YEAR).sortWithinPartitions(SITE, YEAR))
+    rows = by_site.withColumns({name: round_scaled(value, 2) for name, value in logs.items()})
     seen = materialize(rows.groupBy(SITE, YEAR, GROUP, CATEGORY, *_MEASURES).agg(F.count("*").alias("copies")))
 
     sites = Lookup.compute(_site_norms(seen), [SITE])
