@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -31,3 +32,18 @@ def changed_settings(spark: SparkSession, values: Mapping[str, str | int]) -> It
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def stage_sizes(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, once the block has ended, holds the number of tasks of each of its stages."""
+    context, group, sizes = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield sizes
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status = context.statusTracker()
+    stages = {stage for job in status.getJobIdsForGroup(group) for stage in status.getJobInfo(job).stageIds}
+    sizes.extend(info.numTasks for info in map(status.getStageInfo, stages) if info)
