@@ -16,6 +16,7 @@ from wattledger.operators.ordering import has_large_group, with_running_sums
 from wattledger.operators.run_dates import beside_previous, date_sequence, join_per_date
 from wattledger.schema import CATEGORY, CONSUMPTION, CRITICAL, MEASURES, RUN_DATE, SITE, YEAR
 from wattledger.sources.literals import pin
+from wattledger.sources.scratch import in_bounded_tasks
 
 
 def snapshot_diff(snapshots: DataFrame, dates_per_block: int = 15) -> DataFrame:
@@ -39,7 +40,8 @@ def snapshot_diff(snapshots: DataFrame, dates_per_block: int = 15) -> DataFrame:
         .where(F.col("row_delta") != 0)
         .withColumn("position", start + F.col("_step") + 1)
     )
-    return changes.join(F.broadcast(sequence), "position").select(RUN_DATE, "previous_date", *content, "row_delta")
+    feed = changes.join(F.broadcast(sequence), "position").select(RUN_DATE, "previous_date", *content, "row_delta")
+    return in_bounded_tasks(feed, snapshots)
 
 
 def version_ranges(snapshots: DataFrame, version: Sequence[str] = (SITE, *CRITICAL)) -> DataFrame:
