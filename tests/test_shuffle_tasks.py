@@ -10,7 +10,7 @@ from tests.awkward_data import write_empty_tables
 from tests.builders import DAY_1, DAY_2, WORKED_EXAMPLE, distinct_declarations, write_table
 from tests.comparison import assert_same_rows
 from tests.sessions import stage_sizes
-from wattledger.queries import changes, runs
+from wattledger.queries import changes, quality, runs
 from wattledger.schema import RUN_DATE, STAGE_LOG
 from wattledger.settings import SHUFFLE_PARTITIONS
 from wattledger.sources.scratch import materialize
@@ -19,6 +19,7 @@ N_FILES = 22
 QUERIES = (
     runs.backfill_outcomes,
     changes.snapshot_diff,
+    quality.duplicate_groups,
 )
 
 

@@ -23,6 +23,7 @@ from wattledger.operators.quality import (
 from wattledger.operators.run_dates import join_per_date
 from wattledger.schema import CONSUMPTION, MEASURES, RUN_DATE, SITE, YEAR
 from wattledger.sources.scratch import materialize
+from wattledger.sources.splits import grouping_tasks
 
 
 def rule_failures(snapshots: DataFrame, spec: QualitySpec = DECLARATION_RULES) -> DataFrame:
@@ -62,7 +63,8 @@ def duplicate_groups(snapshots: DataFrame, spec: QualitySpec = DECLARATION_RULES
     groups = materialize(
         rows.groupBy(*keys)
         .agg(F.count("*").alias("n_rows"), F.when(has_one_site, 1).when(n_named <= 2, n_named).alias("n_sites"))
-        .where(F.col("n_rows") > 1)
+        .where(F.col("n_rows") > 1),
+        grouping_tasks(snapshots),
     )
     unsettled = Lookup.of_stored(groups.where(F.col("n_sites").isNull()), keys)
     counted = unsettled.join(rows).groupBy(*keys, "n_rows").agg(F.count_distinct("_site").alias("n_sites"))
