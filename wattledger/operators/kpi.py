@@ -18,6 +18,7 @@ from wattledger.functions.numbers import intensity, nan_to_null, round_exact, ro
 from wattledger.operators.ordering import top_rows
 from wattledger.operators.quality import DECLARATION_RULES, key_groups
 from wattledger.schema import ACTIVITY, CATEGORY, CONSUMPTION, COUNT, RUN_DATE, SURFACE
+from wattledger.sources.scratch import in_bounded_tasks
 
 
 def usable_rows(declarations: DataFrame, *required: str) -> DataFrame:
@@ -143,7 +144,7 @@ def valid_versus_raw(declarations: DataFrame) -> DataFrame:
     groups = key_groups(usable_rows(declarations, CATEGORY), DECLARATION_RULES, [RUN_DATE])
     copies, is_valid = F.col("_n_rows"), F.col("_is_valid")
     raw_consumption, valid_consumption = F.sum(copies * F.col(CONSUMPTION)), sum_where(is_valid, CONSUMPTION)
-    return groups.groupBy(RUN_DATE, CATEGORY).agg(
+    compared = groups.groupBy(RUN_DATE, CATEGORY).agg(
         F.sum(copies).alias("raw_rows"),
         F.count_if(is_valid).alias("valid_rows"),
         raw_consumption.alias("raw_consumption"),
@@ -151,6 +152,7 @@ def valid_versus_raw(declarations: DataFrame) -> DataFrame:
         intensity(raw_consumption, F.sum(copies * F.col(SURFACE))).alias("raw_intensity"),
         intensity(valid_consumption, sum_where(is_valid, SURFACE)).alias("valid_intensity"),
     )
+    return in_bounded_tasks(compared, declarations)
 
 
 def _published_figures() -> dict[str, Column]:

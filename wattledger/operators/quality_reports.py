@@ -22,7 +22,7 @@ from wattledger.operators.quality import (
 )
 from wattledger.operators.run_dates import join_per_date
 from wattledger.schema import CONSUMPTION, MEASURES, RUN_DATE, SITE, YEAR
-from wattledger.sources.scratch import materialize
+from wattledger.sources.scratch import in_bounded_tasks, materialize
 from wattledger.sources.splits import grouping_tasks
 
 
@@ -47,6 +47,7 @@ def rule_failures(snapshots: DataFrame, spec: QualitySpec = DECLARATION_RULES) -
         .select(RUN_DATE, "total_rows", F.inline("results"))
         .withColumn("failing_share", F.col("failing_rows") / F.col("total_rows"))
         .drop("total_rows")
+        .transform(in_bounded_tasks, snapshots)
     )
 
 
@@ -97,7 +98,8 @@ def quality_by(snapshots: DataFrame, columns: Sequence[str], spec: QualitySpec =
     """The gate's verdict per date and value of some critical columns, with its share of the date's invalid rows."""
     if not set(columns) <= set(spec.critical):
         raise ValueError("Quality can only be split by critical columns, since duplicates agree on no others.")
-    counts = materialize(key_groups(snapshots, spec, [RUN_DATE]).groupBy(RUN_DATE, *columns).agg(*row_counts()))
+    groups = key_groups(snapshots, spec, [RUN_DATE])
+    counts = materialize(groups.groupBy(RUN_DATE, *columns).agg(*row_counts()), grouping_tasks(snapshots))
     invalid_rows = F.col("total_rows") - F.col("valid_rows")
     per_date = counts.groupBy(RUN_DATE).agg(F.sum(invalid_rows).alias("invalid_on_date"))
     return (

@@ -19,6 +19,7 @@ from wattledger.operators.quality import (
     is_lone_valid_row,
     with_verdict,
 )
+from wattledger.sources.scratch import in_bounded_tasks
 
 
 def spec_from_setting(setting: Row) -> QualitySpec:
@@ -69,7 +70,8 @@ def _shared_verdicts(
         for slot, (name, spec) in slots.items()
     ]
     counts = groups.groupBy(*by).agg(F.sum("_n_rows").alias("total_rows"), F.array(*results).alias("results"))
-    return with_verdict(counts.select(*by, "total_rows", F.inline("results")), F.col("threshold")).select(
+    per_spec = in_bounded_tasks(counts.select(*by, "total_rows", F.inline("results")), rows)
+    return with_verdict(per_spec, F.col("threshold")).select(
         "spec_name",
         *by,
         F.when(F.col("passed"), "passed").otherwise("failed").alias("status"),
