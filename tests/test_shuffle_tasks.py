@@ -24,6 +24,7 @@ QUERIES = (
     quality.quality_rule_failures,
     quality.quality_by_category,
     indicators.kpi_valid_vs_raw,
+    runs.run_metrics,
 )
 
 
