@@ -25,6 +25,7 @@ QUERIES = (
     quality.quality_by_category,
     indicators.kpi_valid_vs_raw,
     runs.run_metrics,
+    changes.declaration_versions,
 )
 
 
