@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import DAY_1, DAY_2, csv_of, data_files, deliver, distinct_declarations, table
 from wattledger.operators.csv_structure import TEXT
+from wattledger.operators.run_dates import dates_in
 from wattledger.plans.extract import extract_dates
 from wattledger.schema import DELIVERY, RUN_DATE
+from wattledger.settings import SHUFFLE_PARTITIONS
+from wattledger.sources.csv_files import CsvFiles
 from wattledger.sources.lake import Lake
 from wattledger.sources.landing import LandingZone
+from wattledger.streaming.extract import extract_landed_files
 
 
 def test_small_files_share_their_tasks_and_snapshot_files(spark, tmp_path, settings):
@@ -43,3 +48,23 @@ def test_a_failed_restore_lands_nothing(spark, tmp_path):
     with pytest.raises(Exception, match="unreadable archive"):
         landing.restore(archive)
     assert landing.dates() == []
+
+
+def test_a_stream_finds_the_dates_in_few_tasks_and_lists_their_files_once(spark, tmp_path, settings):
+    settings({SHUFFLE_PARTITIONS: 2, "spark.sql.files.maxPartitionBytes": "1m"})
+    landing, lake = LandingZone(spark, str(tmp_path / "landing")), Lake(spark, str(tmp_path / "lake"))
+    for day in (DAY_1, DAY_2):
+        deliver(landing, day, {f"{n}.csv": csv_of([row]) for n, row in enumerate(distinct_declarations(10))})
+    n_tasks = []
+
+    def counting_tasks(batch):
+        n_tasks.append(batch.rdd.getNumPartitions())
+        return dates_in(batch)
+
+    with (
+        patch("wattledger.streaming.runner.dates_in", counting_tasks),
+        patch("wattledger.sources.landing.CsvFiles", wraps=CsvFiles) as listing,
+    ):
+        extractions = extract_landed_files(landing, lake, str(tmp_path / "checkpoint"))
+    assert [(row.n_files, row.rows_extracted) for row in extractions.collect()] == [(10, 10)] * 2
+    assert (n_tasks, listing.call_count) == ([2], 1)

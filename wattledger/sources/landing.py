@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
+from copy import copy
 from datetime import date
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -62,6 +64,12 @@ class LandingZone:
         found = times.agg(F.max(_modified()).alias("latest"), F.count_if(_is_as_old_as(marks)).alias("as_old"))
         return {row[RUN_DATE]: row for row in found.collect()}
 
+    def listed_once(self) -> LandingZone:
+        """A view that lists the same deliveries only once, so that its reads share the cost and see the same files."""
+        view = copy(self)
+        view._list = cache(self._list)
+        return view
+
     def restore(self, archive: DataFrame) -> None:
         """Write every row of an archive of downloads back as a file of its delivery."""
         files = archive.select(RUN_DATE, DELIVERY, TEXT)
@@ -79,7 +87,10 @@ class LandingZone:
         return _with_run_date(every_new_file(reader, files_per_batch).load(self.folder.path).select("path"))
 
     def _files(self, deliveries: Mapping[date, int | str]) -> CsvFiles:
-        return CsvFiles(self.spark, [self.delivery_path(*item) for item in deliveries.items()], self.whole_file_bytes)
+        return self._list(tuple(self.delivery_path(*item) for item in sorted(deliveries.items())))
+
+    def _list(self, paths: tuple[str, ...]) -> CsvFiles:
+        return CsvFiles(self.spark, paths, self.whole_file_bytes)
 
 
 def _write_to_disk(files: DataFrame, root: str) -> list[Row]:

@@ -31,14 +31,15 @@ def extract_landed_files(
 
     def extract_again(dates: list[date]) -> None:
         deliveries, reached = landing.current_deliveries(dates), marks.take(dates)
-        times = landing.modification_times(deliveries, reached)
+        listed = landing.listed_once()
+        times = listed.modification_times(deliveries, reached)
         logged = {row[RUN_DATE]: Extraction(*row) for row in log.read(reached.keys() & times.keys()).collect()}
         grown = {
             day: earlier
             for day, earlier in logged.items()
             if earlier.delivery_no == int(deliveries[day]) and earlier.n_files == times[day].as_old
         }
-        found = extract_dates(landing, lake, dates, after={day: reached[day] for day in grown})
+        found = extract_dates(listed, lake, dates, after={day: reached[day] for day in grown})
         extractions = {e.date_execution: _continued(grown.get(e.date_execution), e) for e in found}
         if too_wide := [day for day in grown if len(CONTENT) + len(extractions[day].extra_columns) > MAX_COLUMNS]:
             extractions |= {e.date_execution: e for e in extract_dates(landing, lake, too_wide)}

@@ -54,7 +54,11 @@ def process_changed_dates(
             redone.update(seen)
             map_concurrently(folder.spark, lambda day: (extents / str(day)).write_text(seen[day]), seen)
 
-    process_available(files.select(RUN_DATE), checkpoint, lambda batch, _number: redo_once(dates_in(batch)))
+    def redo_batch(batch: DataFrame, _number: int) -> None:
+        # Spark would start a task for every 32 small files, only to tell their dates.
+        redo_once(dates_in(batch.coalesce(parallel_tasks(folder.spark))))
+
+    process_available(files.select(RUN_DATE), checkpoint, redo_batch)
     others = (day for day in map(date.fromisoformat, folder.partition_values(RUN_DATE)) if day not in redone)
     with scratch_scope(folder.spark):
         redo_once(day for day in others if extent(day) != (extents / str(day)).read_text())
