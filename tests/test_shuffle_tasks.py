@@ -26,6 +26,7 @@ QUERIES = (
     indicators.kpi_valid_vs_raw,
     runs.run_metrics,
     changes.declaration_versions,
+    runs.resume_unfinished_runs,
 )
 
 
