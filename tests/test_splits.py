@@ -43,3 +43,9 @@ def test_the_lake_is_read_in_bounded_splits(spark, snapshot_dir):
     lake = Lake(spark, f"{snapshot_dir}/declarations.parquet")
     ((_, alike),) = lake.by_layout([DAY_1])
     assert rows_per_task(lake.read()) == rows_per_task(alike) == [40, 40, 40]
+
+
+def test_staged_snapshots_are_read_in_bounded_splits(spark, snapshot_dir, tmp_path):
+    rows = spark.range(0, 120, numPartitions=12).withColumn(RUN_DATE, F.lit(DAY_1))
+    with Lake(spark, str(tmp_path / "lake")).staging(rows) as staged:
+        assert rows_per_task(staged.read()) == [40, 40, 40]
