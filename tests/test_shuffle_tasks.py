@@ -27,6 +27,7 @@ QUERIES = (
     runs.run_metrics,
     changes.declaration_versions,
     runs.resume_unfinished_runs,
+    quality.row_validity,
 )
 
 

@@ -18,6 +18,7 @@ from wattledger.functions.dates import parse_day, parse_iso_day
 from wattledger.operators.joins import Lookup
 from wattledger.schema import CRITICAL, MEASURES, types_of
 from wattledger.sources.scratch import in_bounded_tasks
+from wattledger.sources.splits import grouping_tasks
 
 DEFAULT_THRESHOLD = 0.95
 
@@ -184,6 +185,6 @@ def flag_rows(rows: DataFrame, spec: QualitySpec, by: Sequence[str] = ()) -> Dat
     flags["unique_ok"] = F.col("_copies").isNull()
     keys = list(dict.fromkeys([*by, *spec.critical]))
     groups = rows.groupBy(*values_of(rows, keys)).agg(F.count("*").alias("_copies"))
-    repeated = Lookup.compute(groups.where(F.col("_copies") > 1), keys)
+    repeated = Lookup.compute(groups.where(F.col("_copies") > 1), keys, grouping_tasks(rows))
     flagged = repeated.join_rare(rows, "left", F.col("_copies"), on=[value_of(rows, name) for name in keys])
     return flagged.withColumns(flags).withColumn("is_valid", all_of(map(F.col, flags))).drop("_copies")
