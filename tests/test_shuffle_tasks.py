@@ -10,7 +10,7 @@ from tests.awkward_data import write_empty_tables
 from tests.builders import DAY_1, DAY_2, WORKED_EXAMPLE, distinct_declarations, write_table
 from tests.comparison import assert_same_rows
 from tests.sessions import stage_sizes
-from wattledger.queries import changes, indicators, quality, runs
+from wattledger.queries import changes, indicators, quality, runs, warehouse
 from wattledger.schema import RUN_DATE, STAGE_LOG
 from wattledger.settings import SHUFFLE_PARTITIONS
 from wattledger.sources.scratch import materialize
@@ -28,6 +28,7 @@ QUERIES = (
     changes.declaration_versions,
     runs.resume_unfinished_runs,
     quality.row_validity,
+    warehouse.summary_with_quality,
 )
 
 
