@@ -29,6 +29,7 @@ QUERIES = (
     runs.resume_unfinished_runs,
     quality.row_validity,
     warehouse.summary_with_quality,
+    quality.quarantine_invalid_rows,
 )
 
 
