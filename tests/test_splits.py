@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tests.builders import DAY_1, distinct_declarations, write_table
@@ -49,3 +50,8 @@ def test_staged_snapshots_are_read_in_bounded_splits(spark, snapshot_dir, tmp_pa
     rows = spark.range(0, 120, numPartitions=12).withColumn(RUN_DATE, F.lit(DAY_1))
     with Lake(spark, str(tmp_path / "lake")).staging(rows) as staged:
         assert rows_per_task(staged.read()) == [40, 40, 40]
+
+
+def test_settings_that_came_too_late_for_the_application_are_passed_over(spark, snapshot_dir):
+    session = SparkSession.builder.config("spark.task.maxFailures", "7").getOrCreate()
+    assert rows_per_task(tables.declarations(session, snapshot_dir)) == [40, 40, 40]
