@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward_data import write_empty_tables
 from tests.builders import DAY_1, DAY_2, WORKED_EXAMPLE, distinct_declarations, write_table
@@ -13,9 +14,10 @@ from tests.sessions import stage_sizes
 from wattledger.queries import changes, indicators, quality, runs, warehouse
 from wattledger.schema import RUN_DATE, STAGE_LOG
 from wattledger.settings import SHUFFLE_PARTITIONS
-from wattledger.sources.scratch import materialize
+from wattledger.sources.scratch import in_bounded_tasks, materialize
 
 N_FILES = 22
+N_KEYS = 2_000_000
 QUERIES = (
     runs.backfill_outcomes,
     changes.snapshot_diff,
@@ -61,3 +63,18 @@ def test_a_task_groups_two_splits_and_the_result_is_the_same(spark, split_dir, s
     assert N_FILES // 2 in sizes
     assert found.sparkSession is spark and spark.conf.get(SHUFFLE_PARTITIONS) == "2"
     assert_same_rows(found, expected)
+
+
+@pytest.fixture
+def unique_keys(spark, settings):
+    """Keys that need more tasks than there are cores, and whose shuffle the session would merge into one."""
+    settings({"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"})
+    n_splits = 2 * (spark.sparkContext.defaultParallelism + 4)
+    return spark.range(0, N_KEYS, numPartitions=n_splits).select(F.xxhash64("id").alias("key"))
+
+
+def test_added_tasks_are_not_merged_again(unique_keys, settings):
+    settings({SHUFFLE_PARTITIONS: 2})
+    per_task = unique_keys.distinct().groupBy(F.spark_partition_id().alias("task")).count()
+    sizes = [n_keys for _, n_keys in in_bounded_tasks(per_task, unique_keys).collect()]
+    assert sum(sizes) == N_KEYS and max(sizes) < N_KEYS / 4

@@ -31,10 +31,11 @@ from wattledger.plans.load import record_run_figures
 from wattledger.plans.screening import ScreenedTables, Status, check_snapshots, check_table
 from wattledger.plans.updates import apply_batches
 from wattledger.queries.catalog import all_queries
-from wattledger.schema import CATEGORY_UPDATES, STAGE_LOG
+from wattledger.schema import CATEGORY_UPDATES
 from wattledger.sources.csv_files import MalformedCsv, read_csv
 from wattledger.sources.lake import Lake
 from wattledger.sources.landing import LandingZone
+from wattledger.sources.tables import read_stage_log
 from wattledger.sources.warehouse import Warehouse, init_database_warehouse, init_warehouse
 from wattledger.streaming.extract import extract_landed_files
 from wattledger.streaming.incremental import load_new_snapshots
@@ -109,7 +110,7 @@ def _load_new(spark: SparkSession, arguments: Arguments) -> bool:
 
 def _resume(spark: SparkSession, arguments: Arguments) -> bool:
     """Finish, from their snapshots, the runs that the stage log shows as unfinished."""
-    log, lake = _stage_log(spark, arguments), Lake(spark, arguments.lake)
+    log, lake = read_stage_log(spark, arguments.stage_log), Lake(spark, arguments.lake)
     resumed = resume_unfinished_runs(log, lake, _warehouse(spark, arguments), _declaration_rules(arguments))
     return all(result["outcome"] == Outcome.LOADED for result in _print_rows(resumed))
 
@@ -118,7 +119,7 @@ def _record(spark: SparkSession, arguments: Arguments) -> bool:
     """Fill the summary table's quality ratio and run duration for the given run dates, or for all."""
     lake = Lake(spark, arguments.lake)
     checks = check_snapshots(lake, arguments.dates or lake.dates(), _declaration_rules(arguments))
-    durations = run_durations(_stage_log(spark, arguments))
+    durations = run_durations(read_stage_log(spark, arguments.stage_log))
     record_run_figures(
         _warehouse(spark, arguments).summary,
         check_table(spark, checks),
@@ -239,10 +240,6 @@ def _warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
     return Warehouse.on_parquet(spark, arguments.warehouse, arguments.namespace, arguments.wide)
 
 
-def _stage_log(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    return spark.read.schema(STAGE_LOG).parquet(arguments.stage_log)
-
-
 def _credentials() -> dict[str, str]:
     return {name: os.environ[variable] for name, variable in _CREDENTIALS.items() if variable in os.environ}
 

@@ -10,6 +10,7 @@ from wattledger.functions.columns import first_label, joined_labels
 from wattledger.functions.dates import seconds_between
 from wattledger.operators.run_dates import join_per_date
 from wattledger.schema import RUN_DATE, STAGES
+from wattledger.sources.scratch import in_bounded_tasks
 
 TRY_KEY = ("task_id", "try_number")
 
@@ -100,7 +101,8 @@ def unfinished_runs(log: DataFrame, snapshots: DataFrame) -> DataFrame:
     unfinished = {
         stage: ~F.bool_and(F.when(F.col("stage") == stage, F.col("finished"))).eqNullSafe(True) for stage in STAGES
     }
-    return stages.groupBy(RUN_DATE).agg(first_label(unfinished).alias("resume_stage")).dropna()
+    runs = stages.groupBy(RUN_DATE).agg(first_label(unfinished).alias("resume_stage")).dropna()
+    return in_bounded_tasks(runs, log)
 
 
 def failure_windows(log: DataFrame, width: str = "5 minutes", alert_share: float = 0.2) -> DataFrame:
