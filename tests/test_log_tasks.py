@@ -19,7 +19,7 @@ from wattledger.sources.scratch import materialize
 
 N_FILES = 28
 ONE_SPLIT = {"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.minPartitionNum": 1}
-QUERIES = (runs.resume_unfinished_runs,)
+QUERIES = (runs.resume_unfinished_runs, runs.run_metrics, runs.stage_retry_stats)
 
 
 def logged_try(task: int, number: int) -> tuple:

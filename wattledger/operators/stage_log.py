@@ -47,7 +47,7 @@ def stage_metrics(log: DataFrame, verdicts: DataFrame, warn_below: float = 0.97)
         "low_quality": (F.col("stage") == "validate") & (F.col("valid_ratio") < warn_below),
         "no_rows": F.col("n_rows") == 0,
     }
-    with_ratio = join_per_date(stages, verdicts.select(RUN_DATE, "valid_ratio"), "left")
+    with_ratio = join_per_date(in_bounded_tasks(stages, log), verdicts.select(RUN_DATE, "valid_ratio"), "left")
     return with_ratio.withColumn("alerts", joined_labels(alerts)).drop("finished", "valid_ratio")
 
 
@@ -85,7 +85,7 @@ def retry_stats(log: DataFrame) -> DataFrame:
         .groupBy(*group)
         .agg(top_label("error_text", "n_tries").alias("top_error"))
     )
-    return stats.join(top_errors, group, "left")
+    return in_bounded_tasks(stats.join(top_errors, group, "left"), log)
 
 
 def unfinished_runs(log: DataFrame, snapshots: DataFrame) -> DataFrame:
