@@ -11,6 +11,7 @@ from tests.awkward_data import write_empty_tables
 from tests.builders import DAY_1, DAY_2, WORKED_EXAMPLE, distinct_declarations, write_table
 from tests.comparison import assert_same_rows
 from tests.sessions import stage_sizes
+from wattledger.operators.quality import QualitySpec, quality_verdicts
 from wattledger.queries import changes, indicators, quality, runs, warehouse
 from wattledger.schema import RUN_DATE, STAGE_LOG
 from wattledger.settings import SHUFFLE_PARTITIONS
@@ -78,3 +79,12 @@ def test_added_tasks_are_not_merged_again(unique_keys, settings):
     per_task = unique_keys.distinct().groupBy(F.spark_partition_id().alias("task")).count()
     sizes = [n_keys for _, n_keys in in_bounded_tasks(per_task, unique_keys).collect()]
     assert sum(sizes) == N_KEYS and max(sizes) < N_KEYS / 4
+
+
+def test_the_gate_keeps_its_tasks_in_a_session_with_enough_partitions(unique_keys, settings):
+    n_splits = unique_keys.rdd.getNumPartitions()
+    settings({SHUFFLE_PARTITIONS: n_splits // 2})
+    with stage_sizes(unique_keys.sparkSession) as sizes:
+        [verdict] = quality_verdicts(unique_keys, QualitySpec(["key"])).collect()
+    assert verdict.total_rows == verdict.valid_rows == N_KEYS
+    assert any(4 < size < n_splits for size in sizes)
