@@ -47,3 +47,14 @@ def stage_sizes(spark: SparkSession) -> Iterator[list[int]]:
     status = context.statusTracker()
     stages = {stage for job in status.getJobIdsForGroup(group) for stage in status.getJobInfo(job).stageIds}
     sizes.extend(info.numTasks for info in map(status.getStageInfo, stages) if info)
+
+
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, once the block has ended, holds the rows that each of its stages read from files, in any thread."""
+    context, counts = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    counts.extend(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)

@@ -76,6 +76,11 @@ class Ledger:
         manifest = {"batch": number, "accounts": {str(day): asdict(account) for day, account in accounts.items()}}
         self._manifest(number).write_text(json.dumps(manifest))
 
+    def known_witnesses(self, number: int, dates: Iterable[date]) -> dict[date, str | None]:
+        """The witnesses of those of the dates that this batch carries on, and does not start afresh."""
+        accounts = self._accounts(before=number)
+        return {day: accounts[day].witness for day in dates if day in accounts and self._is_current(accounts[day])}
+
     def clear_withdrawn(self, results: DatedFolder) -> None:
         """Empty the results of dates whose rows are gone without any new ones, which no batch would show."""
         current = {day for day, account in self._accounts().items() if self._is_current(account)}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,6 +11,7 @@ from pyspark.sql.types import StructType
 from wattledger.functions.columns import column
 from wattledger.operators.joins import Lookup
 from wattledger.operators.quality import DECLARATION_RULES, QualitySpec, key_groups, row_counts, with_verdict
+from wattledger.operators.run_dates import on_dates
 from wattledger.schema import RUN_DATE
 from wattledger.sources.lake import DatedFolder
 from wattledger.sources.literals import literal_table
@@ -31,12 +34,21 @@ def track_quality(rows: DataFrame, path: str, checkpoint: str, spec: QualitySpec
     ledger = Ledger(spark, f"{checkpoint}/keys", key_groups(rows, spec, [RUN_DATE]).drop("_n_rows").schema)
 
     def add_batch(batch: DataFrame, number: int) -> None:
-        with ledger.batch(number, witnesses_in(batch)) as posting:
-            arrived = Lookup.compute(key_groups(batch.dropna(subset=RUN_DATE), spec, [RUN_DATE]), keys)
-            for change in _tally(arrived, posting.entries()).collect():
-                totals = posting.accounts[change[RUN_DATE]].totals
-                totals |= {name: totals.get(name, 0) + change[name] for name in ("total_rows", "valid_rows")}
-            posting.append(arrived.table.drop("_n_rows"))
+        arrived = Lookup.compute(key_groups(batch.dropna(subset=RUN_DATE), spec, [RUN_DATE]), keys)
+        per_date = arrived.table.groupBy(RUN_DATE).agg(*row_counts(), F.count("*").alias("n_keys"))
+        added = {own[RUN_DATE]: own for own in per_date.collect()}
+        arrived = replace(arrived, n_keys=sum(own.n_keys for own in added.values()))
+        # Only a date that starts afresh needs a witness, and only one that goes on has earlier keys to meet.
+        known = ledger.known_witnesses(number, added)
+        witnesses = known if known.keys() == added.keys() else witnesses_in(batch)
+        with ledger.batch(number, witnesses) as posting:
+            spoiled = dict(_tally(arrived, posting.entries()).collect()) if known else {}
+            for day, account in posting.accounts.items():
+                own, totals = added[day], account.totals
+                totals["total_rows"] = totals.get("total_rows", 0) + own.total_rows
+                totals["valid_rows"] = totals.get("valid_rows", 0) + own.valid_rows - spoiled.get(day, 0)
+            # A date whose files were replaced since they were grouped has no witness, and so no account.
+            posting.append(on_dates(arrived.table, witnesses).drop("_n_rows"))
             counts = ({RUN_DATE: day, **account.totals} for day, account in posting.accounts.items())
             verdicts.write(with_verdict(literal_table(spark, counts, _COUNTS_LAYOUT), spec.threshold))
 
@@ -47,14 +59,13 @@ def track_quality(rows: DataFrame, path: str, checkpoint: str, spec: QualitySpec
 
 
 def _tally(arrived: Lookup, earlier: DataFrame) -> DataFrame:
-    """What a batch adds to each date's counts: its own, less the rows on either side that have met a copy.
+    """Per date, how many valid rows of the batch and of earlier ones have met a copy on the other side.
 
     Earlier keys are only scanned. Those that the batch's keys cannot match are dropped before any shuffle.
     """
-    met = arrived.join_rare(earlier.withColumnRenamed("_is_valid", "_was_valid"), key_counts=F.lit(1))
+    met = arrived.join_rare(earlier.withColumnRenamed("_is_valid", "_was_valid"), key_counts=1)
     earlier_loss = (F.count("*") == 1) & F.bool_and("_was_valid")
     losses = met.groupBy(*map(column, arrived.keys)).agg(
         (earlier_loss.cast("int") + F.bool_and("_is_valid").cast("int")).alias("_n_spoiled")
     )
-    lost = losses.groupBy(RUN_DATE).agg(F.lit(0).alias("total_rows"), (-F.sum("_n_spoiled")).alias("valid_rows"))
-    return arrived.table.groupBy(RUN_DATE).agg(*row_counts()).unionByName(lost)
+    return losses.groupBy(RUN_DATE).agg(F.sum("_n_spoiled"))
