@@ -3,21 +3,42 @@
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 
 import pytest
 
 from tests.builders import DAY_1, DAY_2, DAY_3, NAN, declaration, distinct_declarations, table, write_table
 from tests.comparison import assert_same_rows
 from tests.sessions import rows_read
-from wattledger.schema import DECLARATIONS
-from wattledger.sources.lake import Lake
-from wattledger.streaming import quality
+from wattledger.plans.backfill import assess
+from wattledger.schema import DECLARATIONS, RUN_DATE
+from wattledger.sources.lake import DatedFolder, Lake
+from wattledger.sources.warehouse import Warehouse
+from wattledger.streaming import incremental, quality
+from wattledger.streaming.incremental import load_new_snapshots
 from wattledger.streaming.ledger import witnesses_in
 from wattledger.streaming.quality import track_quality
 
 N_ROWS = 1000
 
 
+@pytest.fixture
+def lake(spark, tmp_path) -> Lake:
+    return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def load(spark, tmp_path, lake):
+    """A function that loads what is new in the lake, and returns the summary table."""
+    warehouse = Warehouse.on_parquet(spark, str(tmp_path / "warehouse"))
+
+    def run(**options):
+        load_new_snapshots(lake, warehouse, str(tmp_path / "state"), **options)
+        return warehouse.summary.read().select(RUN_DATE, "top_category", "rows_processed")
+
+    return run
+
+
 @pytest.fixture
 def verdicts_after(spark, tmp_path, as_if_large):
     """A function that lets one more file arrive, and returns the counts of the running gate."""
@@ -47,9 +68,7 @@ def test_the_running_gate_on_empty_files_null_keys_and_new_dates_beside_known_on
     assert_same_rows(verdicts_after(later), [(DAY_1, 7, 1), (DAY_2, 1, 1), (DAY_3, 2, 0)])
 
 
-def test_a_date_that_is_replaced_during_a_batch_counts_only_in_its_new_form(spark, tmp_path, monkeypatch):
-    lake = Lake(spark, str(tmp_path / "lake"))
-
+def test_a_date_that_is_replaced_during_a_batch_counts_only_in_its_new_form(spark, tmp_path, lake, monkeypatch):
     def run():
         return track_quality(lake.watch(), str(tmp_path / "verdicts"), str(tmp_path / "state"))
 
@@ -62,3 +81,50 @@ def test_a_date_that_is_replaced_during_a_batch_counts_only_in_its_new_form(spar
         patch.setattr(quality, "witnesses_in", witnesses_after_replacement)
         run()
     assert_same_rows(run(), [(DAY_1, 3, 3, 1.0, True)])
+
+
+def test_a_load_reads_rows_only_for_gate_and_indicators_and_empties_no_journal_that_it_refills(
+    spark, lake, load, monkeypatch
+):
+    odd = [declaration(category=None), declaration(kwh=NAN), declaration()]
+    lake.append(table(spark, [*distinct_declarations(N_ROWS), *odd, declaration(DAY_2)]))
+    with rows_read(spark) as counts:
+        summary = load()
+    assert_same_rows(summary, [(DAY_1, "Bureaux", N_ROWS + 2), (DAY_2, "Bureaux", 1)])
+    assert N_ROWS <= sum(counts) < 3 * N_ROWS
+
+    emptied, write_empty = [], DatedFolder.write_empty
+
+    def note_and_empty(folder, dates):
+        emptied.extend(dates if "/journal/" in folder.folder.path else ())
+        write_empty(folder, dates)
+
+    monkeypatch.setattr(DatedFolder, "write_empty", note_and_empty)
+    lake.append(table(spark, [*odd, declaration(DAY_2)]))
+    assert_same_rows(load(), [(DAY_1, "Bureaux", N_ROWS + 4)])
+    assert emptied == [DAY_2, DAY_2]
+
+
+def test_a_snapshot_that_is_replaced_at_the_same_size_is_loaded_again(lake, load):
+    folder = lake.folder / f"{RUN_DATE}={DAY_1}"
+    old, new = Path(folder.path, "old.parquet"), Path(folder.path, "new.parquet")
+    write_table(old, [declaration(category="A")[1:]], DECLARATIONS[1:])
+    extent = folder.extent()
+    assert_same_rows(load(), [(DAY_1, "A", 1)])
+    old.unlink()
+    write_table(new, [declaration(category="B")[1:]], DECLARATIONS[1:])
+    assert folder.extent() == extent
+    assert_same_rows(load(), [(DAY_1, "B", 1)])
+
+
+def test_a_limit_on_the_files_of_a_batch_still_spreads_the_dates(spark, lake, load, monkeypatch):
+    batches = []
+
+    def note_and_assess(lake, dates, *others):
+        batches.append(dates)
+        return assess(lake, dates, *others)
+
+    monkeypatch.setattr(incremental, "assess", note_and_assess)
+    lake.append(table(spark, [declaration(day, count=-1) for day in (DAY_1, DAY_2)]))
+    assert load(files_per_batch=1).isEmpty()
+    assert sorted(batches) == [[DAY_1], [DAY_2]]

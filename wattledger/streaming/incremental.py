@@ -42,13 +42,14 @@ def load_new_snapshots(
 
     def reload(dates: list[date]) -> None:
         assessment = assess(lake, dates, warehouse, spec)
-        for journal in reversed(journals):
-            journal.undo(dates)
         loads, loadable = dict(zip(journals, assessment.loads)), assessment.loadable_dates
+        for journal in reversed(journals):
+            journal.undo(dates, recorded_next=loadable)
         map_concurrently(lake.spark, lambda journal: journal.record(loads[journal], loadable), journals)
         assessment.load()
 
-    process_changed_dates(lake.watch(files_per_batch), lake.folder, f"{checkpoint}/snapshot-files", reload)
+    files = lake.watch(files_per_batch)
+    process_changed_dates(files, lake.folder, f"{checkpoint}/snapshot-files", reload, one_batch=files_per_batch is None)
     for journal in journals if settled_before else ():
         journal.forget_before(settled_before)
 
@@ -71,8 +72,11 @@ class _Journal:
             stored = self._table.read(dates).select(*self._keys, values.alias("before"))
             self._entries.write(sent.select(*self._keys, values.alias("written")).join(stored, self._keys, "left"))
 
-    def undo(self, dates: Iterable[date]) -> None:
-        """Put back the rows that still hold the written values. A new row goes, unless another job has added to it."""
+    def undo(self, dates: Iterable[date], recorded_next: Collection[date]) -> None:
+        """Put back the rows that still hold the written values. A new row goes, unless another job has added to it.
+
+        The entries go too, but those of the dates ``recorded_next`` are left for :meth:`record` to overwrite.
+        """
         if not (loaded := self._recorded(dates)):
             return
         is_unchanged = F.struct(*self._columns).eqNullSafe(F.col("written"))
@@ -81,7 +85,7 @@ class _Journal:
         rows = self._table.read(loaded).join(self._entries.read(loaded), self._keys, "left")
         rows = rows.where(~(is_unchanged & F.col("before").isNull() & has_no_other_values)).withColumns(earlier)
         self._table.restore(materialize(rows.select(*self._table.spec.schema.names)), loaded)
-        self._entries.write_empty(loaded)
+        self._entries.write_empty(set(loaded).difference(recorded_next))
 
     def forget_before(self, first_open: date) -> None:
         """Drop the entries of all earlier dates."""

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattledger.concurrency import map_concurrently
 from wattledger.operators.run_dates import dates_in
@@ -32,7 +33,7 @@ def process_available(stream: DataFrame, checkpoint: str, handle: Callable[[Data
 
 
 def process_changed_dates(
-    files: DataFrame, folder: Folder, checkpoint: str, redo: Callable[[list[date]], None]
+    files: DataFrame, folder: Folder, checkpoint: str, redo: Callable[[list[date]], None], one_batch: bool = False
 ) -> None:
     """Call ``redo`` for the run dates of ``folder`` whose files have changed, which it must read again in full.
 
@@ -41,6 +42,9 @@ def process_changed_dates(
 
     A file without rows shows in no batch. So the extent of each date's folder is noted when the date is
     redone, and the run ends by redoing those whose extent has changed since.
+
+    If the stream brings all new files in ``one_batch``, the extents are compared first instead. The dates
+    that they show to be due join that batch unread, and it only has to name those replaced at the same size.
     """
     extents, redone = Folder(folder.spark, f"{checkpoint}-extents"), set()
 
@@ -54,14 +58,19 @@ def process_changed_dates(
             redone.update(seen)
             map_concurrently(folder.spark, lambda day: (extents / str(day)).write_text(seen[day]), seen)
 
+    def resized() -> list[date]:
+        others = (day for day in map(date.fromisoformat, folder.partition_values(RUN_DATE)) if day not in redone)
+        return [day for day in others if extent(day) != (extents / str(day)).read_text()]
+
+    due = resized() if one_batch else []
+
     def redo_batch(batch: DataFrame, _number: int) -> None:
         # Spark would start a task for every 32 small files, only to tell their dates.
-        redo_once(dates_in(batch.coalesce(parallel_tasks(folder.spark))))
+        redo_once(sorted(due + dates_in(batch.coalesce(parallel_tasks(folder.spark)))))
 
-    process_available(files.select(RUN_DATE), checkpoint, redo_batch)
-    others = (day for day in map(date.fromisoformat, folder.partition_values(RUN_DATE)) if day not in redone)
+    process_available(files.select(RUN_DATE).where(~F.col(RUN_DATE).isin(due)), checkpoint, redo_batch)
     with scratch_scope(folder.spark):
-        redo_once(day for day in others if extent(day) != (extents / str(day)).read_text())
+        redo_once(due if one_batch else resized())
 
 
 def _stream_defaults(spark: SparkSession) -> dict[str, str]:
