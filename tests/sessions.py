@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,12 +49,21 @@ def stage_sizes(spark: SparkSession) -> Iterator[list[int]]:
     sizes.extend(info.numTasks for info in map(status.getStageInfo, stages) if info)
 
 
-@contextmanager
-def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+def rows_read(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """A list that, once the block has ended, holds the rows that each of its stages read from files, in any thread."""
+    return _stage_metric(spark, "inputRecords")
+
+
+def bytes_shuffled(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """:func:`rows_read` for the bytes that each stage wrote to a shuffle."""
+    return _stage_metric(spark, "shuffleWriteBytes")
+
+
+@contextmanager
+def _stage_metric(spark: SparkSession, name: str) -> Iterator[list[int]]:
     context, counts = spark.sparkContext._jsc.sc(), []
     first = context.dagScheduler().nextStageId()
     yield counts
     context.listenerBus().waitUntilEmpty()
     stages = range(first, context.dagScheduler().nextStageId())
-    counts.extend(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    counts.extend(getattr(context.statusStore().lastStageAttempt(stage), name)() for stage in stages)

quality_gate_by_spec: shuffle text only for rows that may have a copy

Symptom: Running the stored settings shuffled about eight times the size of the input.
Evidence: For 5.5 million declarations, 528 of 621 shuffled MB came from two groupings that carry three text columns, although about 98% of the rows are unique on those keys.
Fix: For keys with text, find repeated hashes first and compare only those rows by value, then subtract the copies from per-date totals. A key that includes another reuses its candidates. Only a measured small table or the bounded Bloom filter is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1037 -> 908 s, shuffle 6.24 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 3.09 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 117 -> 85 MB; at 6 GB of input CPU 4571 -> 3500 s, shuffle 37.54 -> 10.52 GB, spill 0.00 -> 0.00 GB, read 10.97 -> 18.52 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 269 -> 168 MB; with hot keys, at 1 GB of input CPU 1037 -> 854 s, shuffle 6.14 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 3.04 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 117 -> 84 MB.

@@ -4,22 +4,30 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import values_of
+from wattledger.functions.aggregates import sum_or_zero
+from wattledger.functions.columns import all_of, value_of, values_of
+from wattledger.operators.joins import Lookup
 from wattledger.operators.quality import (
     DEFAULT_THRESHOLD,
     BadSpec,
     MissingColumn,
     QualitySpec,
     is_lone_valid_row,
+    row_rules,
     with_verdict,
 )
-from wattledger.sources.scratch import in_bounded_tasks
+from wattledger.sources.scratch import in_bounded_tasks, materialize_and_measure
+from wattledger.sources.splits import grouping_tasks
+
+# For each column that counts valid rows, the name and the spec of its setting.
+_Slots = Mapping[str, tuple[str, QualitySpec]]
 
 
 def spec_from_setting(setting: Row) -> QualitySpec:
@@ -33,7 +41,8 @@ def verdicts_by_spec(rows: DataFrame, settings: DataFrame, by: Sequence[str]) ->
 
     ``settings`` is hand-written configuration, and is collected to build the rules from it. A
     setting that cannot apply does not stop the others. Settings with the same critical columns
-    share one scan and one shuffle.
+    share their scans and shuffles. Text is costly to shuffle, so where it is among those columns,
+    only the rows whose hash repeats are compared by their values.
     """
     usable: dict[frozenset[str], dict[str, QualitySpec]] = defaultdict(dict)
     unusable: dict[str, tuple[str, str | None]] = {}
@@ -48,28 +57,78 @@ def verdicts_by_spec(rows: DataFrame, settings: DataFrame, by: Sequence[str]) ->
         else:
             usable[frozenset(spec.critical)][setting.spec_name] = spec
 
-    verdicts = [_unusable_verdicts(rows, unusable, by)]
-    verdicts += [_shared_verdicts(rows, sorted(critical), specs, by) for critical, specs in usable.items()]
+    numbers = count()
+    slots = {key: {f"_valid_{next(numbers)}": item for item in specs.items()} for key, specs in usable.items()}
+    texts = {name for name, data_type in rows.dtypes if data_type == "string"}
+    text_keys = [key for key in usable if key & texts]
+    sound = (_sound_rows(rows, spec).alias(slot) for key in text_keys for slot, (_, spec) in slots[key].items())
+    totals = rows.groupBy(*by).agg(F.count("*").alias("_n_rows"), *sound)
+    totals, measured = materialize_and_measure(totals, n_rows=sum_or_zero("_n_rows"))
+    suspects = _possible_copies(rows, text_keys, by, measured["n_rows"])
+
+    verdicts = [_unusable_verdicts(totals, unusable, by)]
+    for key, shared in slots.items():
+        values = values_of(rows, dict.fromkeys([*by, *sorted(key)]))
+        if key in suspects:
+            parts = totals.unionByName(_losses(suspects[key], values, shared), allowMissingColumns=True)
+        else:
+            parts = _group_counts(rows, values, shared)
+        verdicts.append(_shared_verdicts(rows, parts, shared, by))
     return reduce(DataFrame.unionByName, verdicts)
 
 
-def _shared_verdicts(
-    rows: DataFrame, critical: Sequence[str], specs: Mapping[str, QualitySpec], by: Sequence[str]
-) -> DataFrame:
-    slots = {f"_valid_{n}": item for n, item in enumerate(specs.items())}
-    groups = rows.groupBy(*values_of(rows, dict.fromkeys([*by, *critical]))).agg(
-        F.count("*").alias("_n_rows"),
-        *(is_lone_valid_row(rows, spec).alias(slot) for slot, (_, spec) in slots.items()),
+def _sound_rows(rows: DataFrame, spec: QualitySpec) -> Column:
+    """An aggregate for the number of rows that are valid unless they have a copy."""
+    return F.count_if(all_of(row_rules(rows, spec).values()))
+
+
+def _possible_copies(
+    rows: DataFrame, keys: Iterable[frozenset[str]], by: Sequence[str], n_rows: int
+) -> dict[frozenset[str], DataFrame]:
+    """For each set of critical columns on which most rows are unique, a part of the rows that holds all copies.
+
+    Rows that lack a critical value are left out, since they and their copies fail anyway. Copies on some
+    columns are also copies on fewer, so a set that includes another takes its part from that one.
+    """
+    found: dict[frozenset[str], DataFrame] = {}
+    for key in sorted(keys, key=len):
+        if included := [other for other in found if other < key]:
+            found[key] = found[included[-1]]
+            continue
+        filled = rows.where(all_of(value_of(rows, name).isNotNull() for name in sorted(key)))
+        hashed = filled.withColumn("_hash", F.xxhash64(*values_of(rows, [*by, *sorted(key)])))
+        hashes = hashed.groupBy("_hash").agg(F.count("*").alias("_copies"))
+        repeated = Lookup.compute(hashes.where(F.col("_copies") > 1), ["_hash"], grouping_tasks(rows))
+        if repeated.table.agg(sum_or_zero("_copies")).first()[0] < n_rows / 2:
+            found[key] = repeated.candidates(hashed)
+    return found
+
+
+def _group_counts(rows: DataFrame, values: Sequence[Column], slots: _Slots) -> DataFrame:
+    """For each group of equal rows, its size and the valid rows that it has under each setting."""
+    valid = (is_lone_valid_row(rows, spec).cast("bigint").alias(slot) for slot, (_, spec) in slots.items())
+    return rows.groupBy(*values).agg(F.count("*").alias("_n_rows"), *valid)
+
+
+def _losses(rows: DataFrame, values: Sequence[Column], slots: _Slots) -> DataFrame:
+    """For each group of equal rows, what the duplicate rule takes from its :func:`_sound_rows`: 0 or less."""
+    losses = (
+        (is_lone_valid_row(rows, spec).cast("bigint") - _sound_rows(rows, spec)).alias(slot)
+        for slot, (_, spec) in slots.items()
     )
+    return rows.groupBy(*values).agg(*losses)
+
+
+def _shared_verdicts(rows: DataFrame, parts: DataFrame, slots: _Slots, by: Sequence[str]) -> DataFrame:
     results = [
         F.struct(
             F.lit(name).alias("spec_name"),
             F.lit(spec.threshold).alias("threshold"),
-            F.count_if(slot).alias("valid_rows"),
+            sum_or_zero(slot).alias("valid_rows"),
         )
         for slot, (name, spec) in slots.items()
     ]
-    counts = groups.groupBy(*by).agg(F.sum("_n_rows").alias("total_rows"), F.array(*results).alias("results"))
+    counts = parts.groupBy(*by).agg(F.sum("_n_rows").alias("total_rows"), F.array(*results).alias("results"))
     per_spec = in_bounded_tasks(counts.select(*by, "total_rows", F.inline("results")), rows)
     return with_verdict(per_spec, F.col("threshold")).select(
         "spec_name",
@@ -82,11 +141,12 @@ def _shared_verdicts(
     )
 
 
-def _unusable_verdicts(rows: DataFrame, problems: Mapping[str, tuple[str, str | None]], by: Sequence[str]) -> DataFrame:
+def _unusable_verdicts(
+    totals: DataFrame, problems: Mapping[str, tuple[str, str | None]], by: Sequence[str]
+) -> DataFrame:
     results = F.array(*(F.struct(*map(F.lit, (name, *problem))) for name, problem in problems.items()))
     return (
-        rows.groupBy(*by)
-        .agg(F.count("*").alias("total_rows"))
+        totals.withColumnRenamed("_n_rows", "total_rows")
         .select("*", F.inline(results.cast("array<struct<spec_name:string,status:string,missing_column:string>>")))
         .select(
             "spec_name",
